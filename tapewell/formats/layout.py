@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tapewell.functions import codecs
+from tapewell.functions.sql_text import identifier
 from tapewell.functions.text import strip
 
 
@@ -30,21 +31,27 @@ class Field(ABC):
     def width(self) -> int:
         return self.end - self.start
 
-    def raw(self, record: Column | str = "record") -> Column:
-        """The field's bytes."""
-        return F.substring(record, self.start + 1, self.width)
+    @property
+    def raw_sql(self) -> str:
+        """SQL for the field's bytes in the column `record`."""
+        return f"substring(record, {self.start + 1}, {self.width})"
+
+    def raw(self) -> Column:
+        return F.expr(self.raw_sql)
 
-    def read(self, record: Column | str = "record") -> Column:
-        """The field's value, under the field's name."""
-        return self.decode(self.raw(record)).alias(self.name)
+    def read(self) -> Column:
+        """The field's value in the column `record`, under the field's name."""
+        return self._decode(self.raw_sql).alias(self.name)
+
+    def write(self) -> Column:
+        """Exactly `width` bytes for the value in the column that has the field's name."""
+        return self._encode(identifier(self.name))
 
     @abstractmethod
-    def decode(self, raw: Column) -> Column:
-        """Turn the field's bytes into its value."""
+    def _decode(self, raw: str) -> Column: ...
 
     @abstractmethod
-    def encode(self, value: Column) -> Column:
-        """Turn a value into exactly `width` bytes."""
+    def _encode(self, value: str) -> Column: ...
 
 
 @dataclass(frozen=True)
@@ -54,11 +61,11 @@ class Text(Field):
     stripped: bool = False
     data_type = StringType()
 
-    def decode(self, raw: Column) -> Column:
+    def _decode(self, raw: str) -> Column:
         text = codecs.decode_text(raw)
         return strip(text) if self.stripped else text
 
-    def encode(self, value: Column) -> Column:
+    def _encode(self, value: str) -> Column:
         return codecs.encode_text(value, self.width)
 
 
@@ -68,10 +75,10 @@ class Packed(Field):
 
     data_type = LongType()
 
-    def decode(self, raw: Column) -> Column:
-        return codecs.decode_packed(raw, self.width)
+    def _decode(self, raw: str) -> Column:
+        return codecs.decode_packed(raw)
 
-    def encode(self, value: Column) -> Column:
+    def _encode(self, value: str) -> Column:
         return codecs.encode_packed(value, self.width)
 
 
@@ -83,15 +90,13 @@ class Zoned(Field):
     negated: bool = False
     data_type = DoubleType()
 
-    def decode(self, raw: Column) -> Column:
-        return self._oriented(codecs.decode_zoned(raw, self.scale))
-
-    def encode(self, value: Column) -> Column:
-        return codecs.encode_zoned(self._oriented(value), self.width, self.scale)
-
-    def _oriented(self, number: Column) -> Column:
+    def _decode(self, raw: str) -> Column:
+        stored = codecs.decode_zoned(raw, self.scale)
         # Subtracting from zero, unlike unary minus, never gives -0.0.
-        return 0.0 - number if self.negated else number
+        return 0.0 - stored if self.negated else stored
+
+    def _encode(self, value: str) -> Column:
+        return codecs.encode_zoned(f"-{value}" if self.negated else value, self.width, self.scale)
 
 
 SEGMENT_KEY = Text("seg_key", 0, 2)
@@ -101,7 +106,7 @@ SEGMENT_KEY = Text("seg_key", 0, 2)
 class Segment:
     """One kind of record.
 
-    `parent` is the key of the segment it hangs under. `identity` names the fields that its
+    `parent` is the key of the segment it hangs under. `identity` names the text fields that its
     descendants inherit, since they store no key of their parents. A segment with a `table` is
     decoded into that table when the tape is loaded.
     """
@@ -113,6 +118,11 @@ class Segment:
     identity: tuple[str, ...] = ()
     table: str | None = None
 
+    def __post_init__(self) -> None:
+        # A number may decode to null, and its children would then inherit from the record before.
+        if not all(isinstance(field, Text) for field in self.identity_fields):
+            raise ValueError(f"segment {self.key!r}: identity fields must be text")
+
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 

@@ -1 +1,5 @@
-"""Column functions. All are built-in Spark expressions, so they run in generated JVM code."""
+"""Column functions. All are built-in Spark expressions, so they run in generated JVM code.
+
+Expressions that are made by the dozen, one per field or rule, are written as SQL text. Every `Column`
+operation is a call from Python into the JVM, and thousands of them would add seconds to each job.
+"""

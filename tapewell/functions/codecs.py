@@ -1,73 +1,80 @@
 """Decoders and encoders for the three mainframe field types: text, packed and zoned decimal.
 
-Decoders take a BINARY column holding one field; encoders return one. A number that cannot be
-decoded is null, and a number that cannot be encoded becomes bytes 0xFF, which decode to null.
+Each takes a column name or any SQL expression. A number that cannot be decoded is null, and a number
+that cannot be encoded becomes bytes 0xFF, which decode to null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapewell.functions.sql_text import literal
+
 CODE_PAGE = "cp037"
 SPACE = " ".encode(CODE_PAGE)
 UNREADABLE = b"\xff"
 
 # Spark has no EBCDIC charset, but the code page is a permutation of Latin-1. NUL maps to itself
 # and is left out of the permutation, because `translate` deletes whatever it maps to NUL.
-_BYTES_AS_LATIN1 = bytes(range(1, 256)).decode("latin-1")
-_BYTES_AS_TEXT = bytes(range(1, 256)).decode(CODE_PAGE)
+_LATIN1 = "ISO-8859-1"
+_BYTES = bytes(range(1, 256))
+_AS_STORED = f"decode({literal(_BYTES)}, '{_LATIN1}')"
+_AS_MEANT = f"decode({literal(_BYTES.decode(CODE_PAGE).encode(_LATIN1))}, '{_LATIN1}')"
 
 
-def decode_text(field: Column) -> Column:
+def decode_text(field: str) -> Column:
     """One character for each byte; padding and control characters are kept."""
-    return F.translate(F.decode(field, "ISO-8859-1"), _BYTES_AS_LATIN1, _BYTES_AS_TEXT)
+    return F.expr(f"translate(decode({field}, '{_LATIN1}'), {_AS_STORED}, {_AS_MEANT})")
 
 
-def encode_text(text: Column, width: int) -> Column:
+def encode_text(text: str, width: int) -> Column:
     """Pad with spaces or cut to `width` bytes. Characters outside the code page become '?'."""
-    fitted = F.rpad(F.coalesce(text, F.lit("")), width, " ")
-    encodable = F.regexp_replace(fitted, r"[^\x00-\xFF]", "?")
-    return F.encode(F.translate(encodable, _BYTES_AS_TEXT, _BYTES_AS_LATIN1), "ISO-8859-1")
+    fitted = rf"regexp_replace(rpad(coalesce({text}, ''), {width}, ' '), r'[^\x00-\xFF]', '?')"
+    return F.expr(f"encode(translate({fitted}, {_AS_MEANT}, {_AS_STORED}), '{_LATIN1}')")
 
 
-def decode_packed(field: Column, width: Column | int) -> Column:
-    """A COMP-3 integer of `width` bytes: digit nibbles, then a sign that is negative if B or D."""
-    nibbles = F.hex(field)
-    magnitude = F.substring(nibbles, 1, 2 * width - 1).try_cast("bigint")
-    is_negative = F.substring(nibbles, 2 * width, 1).isin("B", "D")
-    return magnitude * F.when(is_negative, -1).otherwise(1)
+def decode_packed(field: str) -> Column:
+    """A COMP-3 integer: digit nibbles, then a sign nibble that is negative if B or D."""
+    nibbles = f"hex({field})"
+    magnitude = f"try_cast(substring({nibbles}, 1, length({nibbles}) - 1) AS BIGINT)"
+    return F.expr(f"{magnitude} * if(endswith({nibbles}, 'D') OR endswith({nibbles}, 'B'), -1, 1)")
 
 
-def encode_packed(number: Column, width: int) -> Column:
+def encode_packed(number: str, width: int) -> Column:
     """A COMP-3 integer of `width` bytes with sign C, or D if negative."""
-    digits, sign = _digits_and_sign(number, 2 * width - 1)
-    return F.coalesce(F.unhex(F.concat(digits, sign)), F.lit(UNREADABLE * width))
+    return _bytes_of(f"{_digits(number, 2 * width - 1)} || {_sign(number)}", width)
 
 
-def zoned_sign(field: Column) -> Column:
+def zoned_sign(field: str) -> Column:
     """The high nibble of a zoned number's last byte, as one hexadecimal digit."""
-    return F.substring(F.hex(F.substring(field, -1, 1)), 1, 1)
+    return F.expr(f"substring(hex({field}), -2, 1)")
 
 
-def decode_zoned(field: Column, scale: int) -> Column:
+def decode_zoned(field: str, scale: int) -> Column:
     """A number with one digit in each low nibble and `scale` implied decimals.
 
     Only sign D is negative. The sign is applied before scaling, so zero is never -0.0.
     """
-    magnitude = F.regexp_replace(F.hex(field), ".(.)", "$1").try_cast("bigint")
+    magnitude = F.expr(f"try_cast(regexp_replace(hex({field}), '.(.)', '$1') AS BIGINT)")
     return magnitude * F.when(zoned_sign(field) == "D", -1).otherwise(1) / 10.0**scale
 
 
-def encode_zoned(number: Column, width: int, scale: int) -> Column:
+def encode_zoned(number: str, width: int, scale: int) -> Column:
     """A zoned number of `width` digits with `scale` decimals and sign C, or D if negative."""
-    units = F.rint(number * 10.0**scale).try_cast("bigint")
-    digits, sign = _digits_and_sign(units, width)
-    leading = F.regexp_replace(F.substring(digits, 1, width - 1), ".", "F$0")
-    nibbles = F.concat(leading, sign, F.substring(digits, width, 1))
-    return F.coalesce(F.unhex(nibbles), F.lit(UNREADABLE * width))
-
-
-def _digits_and_sign(number: Column, digit_count: int) -> tuple[Column, Column]:
-    """An integer's zero-padded digits, null if it has too many, and its sign nibble."""
-    largest = 10**digit_count - 1
-    padded = F.lpad(F.abs(number).cast("string"), digit_count, "0")
-    return F.when(number.between(-largest, largest), padded), F.when(number < 0, "D").otherwise("C")
+    units = f"try_cast(rint(({number}) * 1e{scale}) AS BIGINT)"
+    digits = _digits(units, width)
+    leading = f"regexp_replace(substring({digits}, 1, {width - 1}), '.', 'F$0')"
+    return _bytes_of(f"{leading} || {_sign(units)} || substring({digits}, {width})", width)
+
+
+def _digits(number: str, count: int) -> str:
+    """An integer's magnitude as `count` digits; null if it needs more."""
+    largest = 10**count - 1
+    return f"if(({number}) BETWEEN -{largest} AND {largest}, lpad(string(abs({number})), {count}, '0'), NULL)"
+
+
+def _sign(number: str) -> str:
+    return f"if(({number}) < 0, 'D', 'C')"
+
+
+def _bytes_of(nibbles: str, width: int) -> Column:
+    return F.expr(f"coalesce(unhex({nibbles}), {literal(UNREADABLE * width)})")

@@ -4,27 +4,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the four ASCII separator controls.
-_WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
+BLANK = f"{WHITE_SPACE}*"
+
+
+def anchored(pattern: str) -> str:
+    """A pattern that must match the whole text. A plain `$` would let a trailing line feed through."""
+    return rf"\A(?:{pattern})\z"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches. A plain `$` would let a trailing line feed through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    """Whether the whole text matches."""
+    return text.rlike(anchored(pattern))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return matches(text, f"{_WHITE_SPACE}*")
+    return matches(text, BLANK)
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of any kind; Spark's `trim` removes only spaces."""
-    return F.regexp_replace(text, rf"\A{_WHITE_SPACE}+|{_WHITE_SPACE}+\z", "")
+    """Remove outer white space of any kind. `trim` removes only spaces, but far faster, so it goes first."""
+    return F.regexp_replace(F.trim(text), rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
-def is_digits(text: Column, length: int | None = None) -> Column:
-    """Whether the text is exactly `length` of the digits 0-9, or one or more of them."""
-    return matches(text, "[0-9]+" if length is None else f"[0-9]{{{length}}}")
+def is_digits(text: Column, count: int) -> Column:
+    """Whether the text is exactly `count` of the digits 0-9."""
+    return matches(text, f"[0-9]{{{count}}}")
 
 
 def to_whole_number(text: Column, max_digits: int | None = None) -> Column:

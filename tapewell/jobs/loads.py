@@ -3,16 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.audited import Audited, audit
 from tapewell.operators.relational import literal_table
-from tapewell.operators.segments import decode_segments
+from tapewell.operators.segments import decode_tables
 from tapewell.plans.tape_audits import key_counts
 from tapewell.session import side_by_side
-from tapewell.sources.scratch import stage
 from tapewell.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -27,8 +25,8 @@ def load_tape(tape: DataFrame, tape_format: TapeFormat, store: TableFolder) -> A
 
 def audit_tape(tape: DataFrame, tape_format: TapeFormat) -> Audited:
     """Tally, decode and validate a tape. Each decoded row keeps the `ordinal` of its record."""
-    tables, tally = side_by_side(tape.sparkSession, lambda part: part(tape, tape_format), [_decode, _tally]).values()
-    outputs = tables | {KEY_COUNTS_TABLE: tally}
+    parts = side_by_side(tape.sparkSession, lambda part: part(tape, tape_format), [decode_tables, _tally])
+    outputs = parts[decode_tables] | {KEY_COUNTS_TABLE: parts[_tally]}
     return audit({name: outputs[name] for name in output_names(tape_format)})
 
 
@@ -37,12 +35,6 @@ def output_names(tape_format: TapeFormat) -> list[str]:
     return [*tape_format.tables, *([KEY_COUNTS_TABLE] if tape_format == PRODUCTION else [])]
 
 
-def _decode(tape: DataFrame, tape_format: TapeFormat) -> dict[str, DataFrame]:
-    """Decode all tables in one go, so that checking and storing them does not touch the tape again."""
-    decoded = stage(decode_segments(tape, tape_format, tape_format.tables), tape_format.name)
-    return {name: decoded.select(f"{name}.*").where(F.isnotnull("ordinal")) for name in tape_format.tables}
-
-
 def _tally(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     """Count and log the records of each two-byte key."""
     counts = key_counts({tape_format: tape}).drop("tape")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Segment, TapeFormat
 from tapewell.operators.records import has_key, whole_records
-from tapewell.operators.running import accumulate
+from tapewell.operators.running import fill_forward
 
 
 def open_ordinal(segment: Segment) -> str:
@@ -29,23 +29,20 @@ def with_open_records(records: DataFrame, tape_format: TapeFormat, parents: Sequ
     if not tracked:
         return records
 
-    # Ordinals rise, so the running maximum of a mark that starts with one is the latest mark.
     marks = {}
     for segment in tracked:
         is_own = has_key([segment.key])
-        marks[_latest_ordinal(segment)] = F.when(is_own, F.col("ordinal"))
-        if segment.identity:
-            identity = F.struct("ordinal", *[field.read() for field in segment.identity_fields])
-            marks[_latest_identity(segment)] = F.when(is_own, identity)
-    latest = accumulate(records.withColumns(marks), "ordinal", list(marks), F.max)
+        marks[open_ordinal(segment)] = F.when(is_own, F.col("ordinal"))
+        marks |= {field.name: F.when(is_own, field.read()) for field in segment.identity_fields}
+    latest = fill_forward(records.withColumns(marks), "ordinal", list(marks))
 
-    added = {}
-    for segment in parents:
-        is_open = _is_open(segment, tape_format.ancestors(segment))
-        added[open_ordinal(segment)] = F.when(is_open, F.col(_latest_ordinal(segment)))
-        for name in segment.identity:
-            added[name] = F.when(is_open, F.col(_latest_identity(segment))[name])
-    return latest.withColumns(added).drop(*marks)
+    # A segment's latest record is still open only if no record of a higher segment has come since.
+    still_open = {}
+    for segment in tracked:
+        if ancestors := tape_format.ancestors(segment):
+            is_open = F.col(open_ordinal(segment)) == F.greatest(*map(open_ordinal, [*ancestors, segment]))
+            still_open |= {name: F.when(is_open, F.col(name)) for name in (open_ordinal(segment), *segment.identity)}
+    return latest.withColumns(still_open)
 
 
 def segment_tree(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
@@ -59,32 +56,17 @@ def segment_tree(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
 
     def if_child_of(parent: Segment) -> Column:
         children = [segment.key for segment in tape_format.segments if segment.parent == parent.key]
-        return F.when(F.col("seg_key").isin(children), F.col(open_ordinal(parent)))
+        return F.when(has_key(children), F.col(open_ordinal(parent)))
 
     def if_within(parent: Segment, column: str) -> Column:
         outside = [s.key for s in tape_format.segments if parent not in (s, *tape_format.ancestors(s))]
-        return F.when(~F.col("seg_key").isin(outside), F.col(column))
+        return F.when(~has_key(outside), F.col(column))
 
-    return records.withColumn("seg_key", SEGMENT_KEY.read()).select(
+    return records.select(
         "ordinal",
-        "seg_key",
+        SEGMENT_KEY.read(),
         if_within(tape_format.root, open_ordinal(tape_format.root)).alias("root_ordinal"),
         F.coalesce(*map(if_child_of, parents)).alias("parent_ordinal"),
         *[if_within(parent, name).alias(name) for parent in parents for name in parent.identity],
         "record",
     )
-
-
-def _is_open(segment: Segment, ancestors: Sequence[Segment]) -> Column:
-    """Whether no record of a higher segment has come since this segment's latest record."""
-    if not ancestors:
-        return F.lit(True)
-    return F.col(_latest_ordinal(segment)) == F.greatest(*map(_latest_ordinal, [*ancestors, segment]))
-
-
-def _latest_ordinal(segment: Segment) -> str:
-    return f"_latest_{segment.key}_ordinal"
-
-
-def _latest_identity(segment: Segment) -> str:
-    return f"_latest_{segment.key}_identity"

@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tapewell.functions.text import is_blank
+from tapewell.functions.sql_text import identifier, literal
+from tapewell.functions.text import BLANK, anchored
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """For each column, the number of rows, of nulls, and of blank texts."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(field.name)).alias("null_count"),
-            F.count_if(is_blank(F.col(field.name)) if field.dataType == StringType() else F.lit(False)).alias(
-                "blank_count"
-            ),
+    results = []
+    for field in rows.schema:
+        value = identifier(field.name)
+        is_blank = f"{value} RLIKE {literal(anchored(BLANK))}" if field.dataType == StringType() else "false"
+        results.append(
+            F.expr(
+                f"struct({literal(field.name)} AS column_name, count(*) AS row_count,"
+                f" count_if({value} IS NULL) AS null_count, count_if({is_blank}) AS blank_count)"
+            )
         )
-        for field in rows.schema
-    ]
-    return _one_row_each(rows, columns)
+    return _one_row_each(rows, results)
 
 
 def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:

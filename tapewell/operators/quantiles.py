@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.operators.relational import overall
-from tapewell.operators.running import accumulate
+from tapewell.operators.running import running_sum
 
 
 def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> D
     rank from a running count, and each quantile picks the two values around its position.
     """
     counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("up_to"))
-    ranked = accumulate(counts, column, ["up_to"], F.sum).withColumn("n", overall(counts, F.sum("up_to")))
+    ranked = running_sum(counts, column, ["up_to"]).withColumn("n", overall(counts, F.sum("up_to")))
 
     def quantile(q: str) -> Column:
         position = F.lit(Decimal(q)) * (F.col("n") - 1)

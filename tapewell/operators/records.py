@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
 from tapewell.functions.codecs import CODE_PAGE
+from tapewell.functions.sql_text import literals
 
 
 def whole_records(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     """Leave out cut-off remnants, which have no key or fields and are no one's parent."""
-    return tape.where(F.length("record") == tape_format.record_length)
+    return tape.where(f"length(record) = {tape_format.record_length}")
 
 
 def has_key(keys: Iterable[str]) -> Column:
     """Whether the record belongs to one of these segments."""
-    return SEGMENT_KEY.raw().isin([key.encode(CODE_PAGE) for key in keys])
+    raw_keys = literals(*[key.encode(CODE_PAGE) for key in keys])
+    return F.expr(f"{SEGMENT_KEY.raw_sql} IN ({raw_keys})" if raw_keys else "false")
 
 
 def records_of(tape: DataFrame, tape_format: TapeFormat, keys: Iterable[str]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text
 from tapewell.functions.codecs import CODE_PAGE
-from tapewell.operators.running import accumulate
+from tapewell.operators.running import fill_forward
+from tapewell.sources.scratch import stage
 
 LOOKAHEAD_SLOTS = 2
 
@@ -39,12 +40,18 @@ def realign(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
     window_size = F.length("record")
     ends_file = window_size <= length
 
-    found_at = F.regexp_instr(window, F.lit(_followed_by_record(tape_format, filter(_is_telling, tape_format.segments))))
-    slots = slots.withColumn("anchor", F.when(found_at.between(1, length), found_at - 1))
+    anchor_pattern = _followed_by_record(tape_format, filter(_is_telling, tape_format.segments))
+    slots = slots.withColumn("found_at", F.regexp_instr(window, F.lit(anchor_pattern)) - 1)
+    slots = slots.withColumn("anchor", F.when(F.col("found_at").between(0, length - 1), F.col("found_at")))
 
     # A file starts and ends at a record boundary, so its ends bound the shift as anchors do.
-    slots = _nearest(slots, "before", F.when(ends_file, 0).otherwise(F.col("anchor")), F.col("ordinal"), False)
-    slots = _nearest(slots, "after", F.when(ends_file, window_size % length).otherwise(F.col("anchor")), -F.col("ordinal"), True)
+    bounds = {
+        "before": F.when(ends_file, 0).otherwise(F.col("anchor")),
+        "after": F.when(ends_file, window_size % length).otherwise(F.col("anchor")),
+    }
+    slots = stage(slots.withColumns(bounds), "slots")
+    slots = fill_forward(slots, "ordinal", ["before"], include_current=False)
+    slots = fill_forward(slots.withColumn("backwards", -F.col("ordinal")), "backwards", ["after"])
     before, after = F.coalesce("before", F.lit(0)), F.col("after")
 
     def if_it_fits(shift: Column) -> Column:
@@ -59,13 +66,6 @@ def realign(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
     return slots.where(~is_only_a_tail).select("ordinal", "shift", record.alias("record"))
 
 
-def _nearest(slots: DataFrame, name: str, shift: Column, position: Column, include_current: bool) -> DataFrame:
-    """Add the nearest known shift in one direction."""
-    marked = slots.withColumns({"position": position, name: F.when(shift.isNotNull(), F.array(position, shift))})
-    filled = accumulate(marked, "position", [name], F.max, include_current=include_current)
-    return filled.withColumn(name, F.col(name)[1].cast("int")).drop("position")
-
-
 def _is_telling(segment: Segment) -> bool:
     """Text alone fits at too many places to fix a shift."""
     return any(not isinstance(field, Text) for field in segment.fields)

@@ -1,49 +1,80 @@
-"""Running aggregates over a total order, without sorting the table in one task."""
+"""Running values over a total order, without sorting the table in one task.
 
-from collections.abc import Callable, Sequence
+Spark runs a window that has an order but no partition in a single task. Here rows are cut into blocks
+of neighbouring positions instead. Each block gets one extra seed row that sums up all earlier blocks,
+found by the same method one level up, and then runs its own window. The rows are shuffled once, and
+nothing is joined or broadcast. Blocks depend on position alone, so no value, however common, can make
+one larger.
 
-from pyspark.sql import Column, DataFrame, Window
+`position` must be a unique, non-null integer. The input is read twice, so it must be deterministic.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewell.functions.sql_text import identifier
+
 # A block covers 2^14 positions, a group 2^25 blocks, and 64-bit positions leave 2^25 groups.
 # A trillion records in a row make two groups.
 BLOCK_BITS = (14, 25)
 
 
-def accumulate(
+class _Aggregate(NamedTuple):
+    """How to combine a column's values: for a block's rows in any order, and along a sorted window."""
+
+    of_block: str
+    so_far: str
+
+
+_LAST = _Aggregate("max_by({value}, if({value} IS NULL, NULL, {position}))", "last({value}, true)")
+_SUM = _Aggregate("sum({value})", "sum({value})")
+
+
+def fill_forward(
     rows: DataFrame,
     position: str,
     columns: Sequence[str],
-    combine: Callable[[str], Column],
-    *,
     include_current: bool = True,
     block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
-    """Replace each of `columns` by its aggregate over all rows up to the current one.
-
-    The result is that of `combine(column).over(Window.orderBy(position))`, which Spark would run in
-    a single task. Here rows are cut into blocks of neighbouring positions. Each block gets one extra
-    seed row with the aggregate of all earlier blocks, found by the same method one level up, and
-    then accumulates on its own. The rows are shuffled once; nothing is joined or broadcast. Blocks
-    depend on position alone, so no value, however common, can make one larger.
-
-    `position` must be a unique, non-null integer. `combine` must be associative and skip nulls,
-    like `F.max` and `F.sum`. The input is read twice, so it must be deterministic.
-    """
-    frame = (Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    if not block_bits:
-        window = Window.orderBy(position).rowsBetween(*frame)
-        return rows.withColumns({name: combine(name).over(window) for name in columns})
+    """Replace each of `columns` by its last non-null value up to the current row."""
+    return _run(rows, position, columns, _LAST, include_current, block_bits)
+
 
-    block = f"_{position}_block"
-    rows = rows.withColumn(block, F.shiftright(F.col(position).cast("bigint"), block_bits[0]))
-    totals = rows.groupBy(block).agg(*[combine(name).alias(name) for name in columns])
-    seeds = accumulate(totals, block, columns, combine, include_current=False, block_bits=block_bits[1:])
+def running_sum(
+    rows: DataFrame, position: str, columns: Sequence[str], block_bits: Sequence[int] = BLOCK_BITS
+) -> DataFrame:
+    """Replace each of `columns` by its sum up to and including the current row."""
+    return _run(rows, position, columns, _SUM, True, block_bits)
+
+
+def _run(
+    rows: DataFrame,
+    position: str,
+    columns: Sequence[str],
+    aggregate: _Aggregate,
+    include_current: bool,
+    block_bits: Sequence[int],
+) -> DataFrame:
+    def for_each_column(template: str) -> dict:
+        return {name: F.expr(template.format(value=identifier(name), position=identifier(position))) for name in columns}
+
+    # A seed has no position, so it comes first in its block.
+    last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
+    frame = f"ORDER BY {{position}} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
+    if not block_bits:
+        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER ({frame})"))
 
-    window = Window.partitionBy(block).orderBy(F.asc_nulls_first(position)).rowsBetween(*frame)
+    block = f"_block_{len(block_bits)}"
+    rows = rows.withColumn(block, F.expr(f"shiftright(bigint({identifier(position)}), {block_bits[0]})"))
+    summaries = rows.groupBy(block).agg(*[value.alias(name) for name, value in for_each_column(aggregate.of_block).items()])
+    seeds = _run(summaries, block, columns, aggregate, False, block_bits[1:])
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(window) for name in columns})
-        .where(F.col(position).isNotNull())
+        .withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {block} {frame})"))
+        .where(f"{identifier(position)} IS NOT NULL")
         .drop(block)
     )

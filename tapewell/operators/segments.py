@@ -1,6 +1,6 @@
 """From tape records to typed rows and back, by their segment's layout."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tapewell.formats.layout import SEGMENT_KEY, Segment, TapeFormat
 from tapewell.functions.codecs import CODE_PAGE, SPACE
 from tapewell.operators.hierarchy import with_open_records
 from tapewell.operators.records import has_key, records_of
+from tapewell.sources.scratch import stage
 
 
 def decode_segment(tape: DataFrame, tape_format: TapeFormat, segment: Segment) -> DataFrame:
@@ -17,19 +18,18 @@ def decode_segment(tape: DataFrame, tape_format: TapeFormat, segment: Segment) -
     return records.where(has_key([segment.key])).select(_row(tape_format, segment))
 
 
-def decode_segments(tape: DataFrame, tape_format: TapeFormat, segments: Mapping[str, Segment]) -> DataFrame:
-    """Decode several segments with a single shuffle of the tape.
+def decode_tables(tape: DataFrame, tape_format: TapeFormat) -> dict[str, DataFrame]:
+    """What `decode_segment` gives for each of the tape's tables, with a single shuffle for all of them.
 
-    The result has one struct column per name in `segments`. Each record fills the struct of its own
-    segment with what `decode_segment` gives, and leaves the others null.
+    The records are staged with their inherited fields, one partition per table. Whoever reads a table
+    after that decodes only the fields it uses, and never touches the tape.
     """
-    records = _with_inherited_fields(tape, tape_format, list(segments.values()))
-    return records.where(has_key(segment.key for segment in segments.values())).select(
-        [
-            F.when(has_key([segment.key]), F.struct(_row(tape_format, segment))).alias(name)
-            for name, segment in segments.items()
-        ]
-    )
+    tables = tape_format.tables
+    table = F.coalesce(*[F.when(has_key([segment.key]), name) for name, segment in tables.items()])
+    records = _with_inherited_fields(tape, tape_format, list(tables.values())).withColumn("table", table)
+    inherited = {field.name: None for segment in tables.values() for field in tape_format.inherited_fields(segment)}
+    staged = stage(records.select("ordinal", *inherited, "record", "table"), tape_format.name, partition_by="table")
+    return {name: staged.where(F.col("table") == name).select(_row(tape_format, tables[name])) for name in tables}
 
 
 def encode_record(tape_format: TapeFormat, segment: Segment) -> Column:
@@ -40,7 +40,7 @@ def encode_record(tape_format: TapeFormat, segment: Segment) -> Column:
             raise ValueError(f"cannot encode {field.name}: it overlaps the field before it")
         if field.start > filled:
             pieces.append(F.lit(SPACE * (field.start - filled)))
-        pieces.append(field.encode(F.col(field.name)))
+        pieces.append(field.write())
         filled = field.end
     return F.concat(*pieces, F.lit(SPACE * (tape_format.record_length - filled)))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewell.formats.codes import DISTRICT_CODES, DISTRICTS
+from tapewell.functions.sql_text import literals
 from tapewell.operators.relational import literal_table
 
 DISTRICT_TABLE = "rrc_districts"
@@ -32,4 +33,5 @@ def district_usage(lookup: DataFrame, production_root: DataFrame) -> DataFrame:
 
 
 def _look_up(values: dict[str, str], key: Column | str) -> Column:
-    return F.try_element_at(F.create_map([F.lit(part) for pair in values.items() for part in pair]), key)
+    entries = ", ".join(literals(code, value) for code, value in values.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)

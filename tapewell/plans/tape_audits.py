@@ -104,11 +104,10 @@ def packed_field_audit(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
         ],
         "seg_key string, raw_key binary, field_name string, first_byte int, blank binary",
     )
-    width = F.length("blank")
     found = whole_records(tape, tape_format).join(F.broadcast(fields), SEGMENT_KEY.raw() == F.col("raw_key"))
-    found = found.withColumn("raw", F.substring("record", F.col("first_byte"), width))
+    found = found.withColumn("raw", F.substring("record", F.col("first_byte"), F.length("blank")))
     is_blank = F.col("raw") == F.col("blank")
-    value = F.when(~is_blank, codecs.decode_packed(F.col("raw"), width))
+    value = F.when(~is_blank, codecs.decode_packed("raw"))
     values = found.select("seg_key", "field_name", is_blank.alias("is_blank"), value.alias("value"))
 
     # One empty row for each field keeps those of absent segments in the result.
@@ -132,8 +131,8 @@ def zoned_sign_audit(tape: DataFrame, tape_format: TapeFormat, segment: Segment)
     fields = [
         F.struct(
             F.lit(field.name).alias("field_name"),
-            codecs.zoned_sign(field.raw()).alias("sign_nibble"),
-            codecs.decode_zoned(field.raw(), field.scale).alias("value"),
+            codecs.zoned_sign(field.raw_sql).alias("sign_nibble"),
+            codecs.decode_zoned(field.raw_sql, field.scale).alias("value"),
         )
         for field in segment.fields
         if isinstance(field, Zoned)

@@ -37,7 +37,7 @@ def minor_segments(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
             keys_by_field[field].append(segment.key)
     readings = defaultdict(list)
     for field, keys in keys_by_field.items():
-        readings[field.name].append(F.when(F.col("seg_key").isin(keys), field.read()))
+        readings[field.name].append(F.when(has_key(keys), field.read()))
 
     names = [(segment.key, segment.name) for segment in segments]
     names = literal_table(tape.sparkSession, names, "seg_key string, segment_name string")

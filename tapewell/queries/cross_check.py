@@ -6,7 +6,7 @@ from importlib.resources import files
 from tapewell.functions.codecs import CODE_PAGE
 
 _STATEMENTS = files("tapewell.queries") / "sql"
-_CODE_POINTS = str([ord(character) for character in bytes(range(256)).decode(CODE_PAGE)])
+_CODE_POINTS = repr(bytes(range(256)).decode(CODE_PAGE).encode("latin-1").hex(" ").upper())
 
 
 def has_sql(name: str) -> bool:
@@ -17,7 +17,7 @@ def load_sql(name: str, *arguments: str) -> str:
     """The statement of that name, ready to run.
 
     In its text, `{{other a b}}` stands for the file `other` with `a` and `b` as its `$1` and `$2`, and
-    `$CODE_POINTS` for the list of the characters that the 256 byte values mean.
+    `$CODE_POINTS` for a text that lists, in hexadecimal, the characters that the 256 byte values mean.
     """
     text = (_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8").replace("$CODE_POINTS", _CODE_POINTS)
     text = re.sub(r"\$(\d)", lambda number: arguments[int(number[1]) - 1], text)

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A refresh generates more classes than the default of 100, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression doubles the time to plan a wide layout.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,12 +36,6 @@ def side_by_side(spark: SparkSession, job: Callable[[K], V], items: Iterable[K])
     items = list(items)
     if len(items) < 2:
         return {item: job(item) for item in items}
-
-    def run(item: K) -> V:
-        # Spark looks up registered data sources in the calling thread's active session.
-        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
-        return job(item)
-
     with ThreadPoolExecutor(len(items)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(run), item) for item in items}
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}

@@ -17,14 +17,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table.
 
     This cuts lineage as `checkpoint()` does, but later readers scan only the columns they need and
     Spark knows the table's size.
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -51,7 +51,9 @@ def write_flat_files(records: DataFrame, path: str) -> None:
 
 
 def register_source(spark: SparkSession) -> None:
-    """Make `format("fixed_records")` available in this session."""
+    """Make `format("fixed_records")` available in this session, to the calling thread."""
+    # Spark looks the format up in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     with _REGISTERING:
         if not spark.conf.get(_REGISTERED, None):
             spark.dataSource.register(FixedRecords)

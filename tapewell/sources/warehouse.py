@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewell.functions.sql_text import identifier, literal
 from tapewell.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as it is written in SQL."""
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{identifier(self.database)}.{identifier(name)}"
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view by name."""
@@ -48,9 +49,5 @@ class Warehouse:
                 self.spark.catalog.createTable(self.qualified(name), self.files.path(name), "parquet")
 
     def _create_database(self) -> None:
-        location = str(self.files.folder).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION '{location}'")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        location = literal(str(self.files.folder))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {location}")

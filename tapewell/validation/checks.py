@@ -1,16 +1,18 @@
 """Running a suite: how many rows break each rule, and which values are to blame."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewell.functions.sql_text import identifier, literal, literals
 from tapewell.operators.relational import union_all
 from tapewell.validation.rules import HARD, KeyRule, Rule, Suite, ValueRule
 
 NULL_TEXT = "<null>"
+REPORT_COLUMNS = ("column_name", "rule_name", "severity", "n_failed", "passed")
 
 
 def check(rows: DataFrame, suite: Suite, weight: str | None = None) -> DataFrame:
-    """One row per rule: `column_name`, `rule_name`, `severity`, `n_failed` and `passed`.
+    """One row per rule, with the `REPORT_COLUMNS`.
 
     All rules are counted in a single scan. A key rule adds one shuffle, of one row per key and task.
     If the rows are condensed, `weight` names the column that says how many rows each one stands for.
@@ -20,15 +22,14 @@ def check(rows: DataFrame, suite: Suite, weight: str | None = None) -> DataFrame
     """
     faults = schema_faults(rows, suite)
     suite = suite.without(set(faults))
-    counts = _count_offenders(rows, suite, F.col(weight) if weight else F.lit(1))
-
-    results = [_result(column, fault, HARD, F.col("_rows"), F.lit(False)) for column, fault in faults.items()]
+    results = [_result(column, fault, HARD, "_rows", "false") for column, fault in faults.items()]
     for index, (rule, severity) in enumerate(suite.rules):
-        n_failed = F.col(_counter(index))
+        n_failed = _counter(index)
         if isinstance(rule, ValueRule) and rule.threshold:
-            n_failed = F.when(F.try_divide(n_failed, "_rows") >= rule.threshold, n_failed).otherwise(0)
-        results.append(_result(rule.column, rule.name, severity, n_failed, n_failed == 0))
-    return counts.select(F.inline(F.array(results)))
+            n_failed = f"if(try_divide({n_failed}, _rows) >= {literal(rule.threshold)}, {n_failed}, 0)"
+        results.append(_result(rule.column, rule.name, severity, n_failed, f"{n_failed} = 0"))
+    counts = _count_offenders(rows, suite, identifier(weight) if weight else "1")
+    return counts.selectExpr(f"stack({len(results)}, {', '.join(results)}) AS ({', '.join(REPORT_COLUMNS)})")
 
 
 def failure_cases(rows: DataFrame, suite: Suite) -> DataFrame:
@@ -38,17 +39,18 @@ def failure_cases(rows: DataFrame, suite: Suite) -> DataFrame:
     no values to show.
     """
     rules = suite.without(set(schema_faults(rows, suite))).hard
-    none = F.lit(None).cast("struct<column_name: string, rule_name: string, failure_case: string>")
-    offences = [F.when(rule.is_broken(), _case(rule)) for rule in rules if isinstance(rule, ValueRule)]
-    cases = [rows.select(F.explode(F.array(none, *offences)).alias("case"), F.lit(1).alias("n_rows"))]
+    offences = [f"if({rule.is_broken}, {_case(rule)}, NULL)" for rule in rules if isinstance(rule, ValueRule)]
+    cases = [rows.selectExpr(f"explode(array({', '.join(offences)})) AS offence", "1L AS n_rows")]
     for rule in rules:
         if isinstance(rule, KeyRule):
-            repeated = rows.groupBy(*rule.columns).count().where(F.col("count") > 1)
-            cases.append(repeated.select(_case(rule).alias("case"), rule.failing_rows(F.col("count")).alias("n_rows")))
+            repeated = rows.groupBy(*rule.columns).count().where("count > 1")
+            cases.append(repeated.selectExpr(f"{_case(rule)} AS offence", f"{rule.failing_rows('count')} AS n_rows"))
+    offence = F.col("offence").cast("struct<column_name: string, rule_name: string, failure_case: string>")
     return (
         union_all(cases)
-        .where(F.col("case").isNotNull())
-        .groupBy("case.column_name", "case.rule_name", "case.failure_case")
+        .withColumn("offence", offence)
+        .where("offence IS NOT NULL")
+        .groupBy("offence.column_name", "offence.rule_name", "offence.failure_case")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
 
@@ -63,44 +65,28 @@ def schema_faults(rows: DataFrame, suite: Suite) -> dict[str, str]:
     }
 
 
-def _count_offenders(rows: DataFrame, suite: Suite, weight: Column) -> DataFrame:
+def _count_offenders(rows: DataFrame, suite: Suite, weight: str) -> DataFrame:
     """A single row with the number of `_rows` and one counter for each rule."""
-    pending = {_counter(index): rule for index, (rule, _) in enumerate(suite.rules)}
-    subtotals = []
+    rules = {_counter(index): rule for index, (rule, _) in enumerate(suite.rules)}
+    counted = {}
     if suite.key:
         # Rules on the key's own columns can wait until after the shuffle, which keeps it narrow.
-        subtotals = [name for name, rule in pending.items() if not set(rule.columns) <= set(suite.key)]
-        early = [_offenders(pending.pop(name), weight).alias(name) for name in subtotals]
-        rows, weight = rows.groupBy(*suite.key).agg(F.sum(weight).alias("_rows"), *early), F.col("_rows")
-    return rows.agg(
-        F.sum(weight).alias("_rows"),
-        *[F.sum(name).alias(name) for name in subtotals],
-        *[_offenders(rule, weight).alias(name) for name, rule in pending.items()],
-    ).fillna(0)
-
-
-def _offenders(rule: Rule, weight: Column) -> Column:
-    return F.sum(rule.failing_rows(weight) if isinstance(rule, KeyRule) else F.when(rule.is_broken(), weight))
+        early = {name: rule for name, rule in rules.items() if not set(rule.columns) <= set(suite.key)}
+        counted = {"_rows": weight} | {name: rule.failing_rows(weight) for name, rule in early.items()}
+        rows = rows.groupBy(*suite.key).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in counted.items()])
+        weight = "_rows"
+    terms = {"_rows": weight} | {name: name if name in counted else rule.failing_rows(weight) for name, rule in rules.items()}
+    return rows.selectExpr(*[f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items()])
 
 
 def _counter(index: int) -> str:
     return f"_rule_{index}"
 
 
-def _result(column: str, rule_name: str, severity: str, n_failed: Column, passed: Column) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(rule_name).alias("rule_name"),
-        F.lit(severity).alias("severity"),
-        n_failed.alias("n_failed"),
-        passed.alias("passed"),
-    )
+def _result(column: str, rule_name: str, severity: str, n_failed: str, passed: str) -> str:
+    return f"{literals(column, rule_name, severity)}, {n_failed}, {passed}"
 
 
-def _case(rule: Rule) -> Column:
-    values = [F.coalesce(F.col(column).cast("string"), F.lit(NULL_TEXT)) for column in rule.columns]
-    return F.struct(
-        F.lit(rule.column).alias("column_name"),
-        F.lit(rule.name).alias("rule_name"),
-        F.concat_ws("|", *values).alias("failure_case"),
-    )
+def _case(rule: Rule) -> str:
+    values = [f"coalesce(string({identifier(column)}), {literal(NULL_TEXT)})" for column in rule.columns]
+    return f"struct({literals(rule.column, rule.name)}, concat_ws('|', {', '.join(values)}))"

@@ -1,32 +1,35 @@
 """The kinds of rule that a table can be held to. Only `not_null` and `null_rate` object to a null."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewell.functions.text import is_blank, is_digits, strip
+from tapewell.functions.sql_text import identifier, literal, literals
+from tapewell.functions.text import BLANK, WHITE_SPACE, anchored
 
 HARD, SOFT = "hard", "soft"
 
 
 @dataclass(frozen=True)
 class ValueRule:
-    """A rule on each value of a column. Offenders count only once they reach `threshold` of the rows."""
+    """A rule on each value of a column.
+
+    `is_broken` is a SQL condition on the row. Offenders count only once they reach `threshold` of the rows.
+    """
 
     column: str
     name: str
-    offends: Callable[[Column], Column]
+    is_broken: str
     threshold: float = 0.0
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
-    def is_broken(self) -> Column:
-        return self.offends(F.col(self.column))
+    def failing_rows(self, equal_rows: str) -> str:
+        """SQL for how many of a number of rows with the same value fail."""
+        return f"if({self.is_broken}, {equal_rows}, 0)"
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,9 @@ class KeyRule:
     spared: int
     column = "key"
 
-    def failing_rows(self, rows_with_key: Column) -> Column:
-        return F.when(rows_with_key > 1, rows_with_key - self.spared)
+    def failing_rows(self, equal_rows: str) -> str:
+        """SQL for how many of all the rows with the same key fail."""
+        return f"if({equal_rows} > 1, {equal_rows} - {self.spared}, 0)"
 
 
 Rule = ValueRule | KeyRule
@@ -81,43 +85,44 @@ class Suite:
 
 
 def not_null(column: str) -> ValueRule:
-    return ValueRule(column, "not_null", F.isnull)
+    return ValueRule(column, "not_null", f"{identifier(column)} IS NULL")
 
 
 def null_rate(column: str, threshold: float) -> ValueRule:
     """Nulls are tolerated while their share of the rows stays below `threshold`."""
-    return ValueRule(column, "null_rate", F.isnull, threshold)
+    return ValueRule(column, "null_rate", f"{identifier(column)} IS NULL", threshold)
 
 
 def not_blank(column: str) -> ValueRule:
-    return ValueRule(column, "not_blank", is_blank)
+    return ValueRule(column, "not_blank", _matches(column, BLANK))
 
 
 def length(column: str, characters: int) -> ValueRule:
-    return ValueRule(column, "length", lambda text: F.length(text) != characters)
+    return ValueRule(column, "length", f"length({identifier(column)}) <> {characters}")
 
 
 def digits(column: str, count: int) -> ValueRule:
     """Exactly `count` digits."""
-    return ValueRule(column, "digits", lambda text: ~is_digits(text, count))
+    return ValueRule(column, "digits", "NOT " + _matches(column, f"[0-9]{{{count}}}"))
 
 
 def padded_digits(column: str) -> ValueRule:
     """One or more digits, with any white space before or after them."""
-    return ValueRule(column, "digits", lambda text: ~is_digits(strip(text)))
+    return ValueRule(column, "digits", "NOT " + _matches(column, f"{WHITE_SPACE}*[0-9]+{WHITE_SPACE}*"))
 
 
 def in_set(column: str, *allowed: str) -> ValueRule:
-    return ValueRule(column, "in_set", lambda value: ~value.isin(*allowed))
+    return ValueRule(column, "in_set", f"{identifier(column)} NOT IN ({literals(*allowed)})")
 
 
 def in_range(column: str, bounds: tuple[float, float]) -> ValueRule:
     """Within the bounds, both included."""
-    return ValueRule(column, "in_range", lambda number: ~number.between(*bounds))
+    low, high = map(literal, bounds)
+    return ValueRule(column, "in_range", f"{identifier(column)} NOT BETWEEN {low} AND {high}")
 
 
 def non_negative(column: str) -> ValueRule:
-    return ValueRule(column, "non_negative", lambda number: number < 0)
+    return ValueRule(column, "non_negative", f"{identifier(column)} < 0")
 
 
 def unique(*columns: str) -> KeyRule:
@@ -128,3 +133,7 @@ def unique(*columns: str) -> KeyRule:
 def repeats(*columns: str) -> KeyRule:
     """All but one row of a repeated key fail."""
     return KeyRule(columns, "repeats", spared=1)
+
+
+def _matches(column: str, pattern: str) -> str:
+    return f"{identifier(column)} RLIKE {literal(anchored(pattern))}"

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -1,15 +1,40 @@
-"""Every named query that SQL can state is compared with that statement."""
+"""Every named query that SQL can state is compared with that statement, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tapewell.queries import catalog
 from tapewell.queries.cross_check import has_sql, load_sql
+from tapewell.sources.tables import FIXED_SCHEMAS
+from tests.awkward import write_awkward_tables
 from tests.compare import assert_equals_sql
+from tests.records import write_table
+
+
+@pytest.fixture(scope="module")
+def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_tables(awkward, seed=1)
+    for name in FIXED_SCHEMAS:
+        write_table(empty, name, [])
+    return {"sample": str(data_root / "sf0.01"), "awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, started ahead of their tests: one small query cannot keep Spark busy."""
+
+    def compare(name: str, tables: str) -> None:
+        assert_equals_sql(catalog()[name](spark, data_dirs[tables]), load_sql(name), data_dirs[tables])
 
-STATED_IN_SQL = [name for name in catalog() if has_sql(name)]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(params["name"], params["tables"]): pool.submit(compare, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_equals_sql(catalog()[name](spark, data_dir), load_sql(name), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in catalog() if has_sql(name)])
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
