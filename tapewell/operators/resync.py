@@ -4,8 +4,8 @@ The file is cut into *slots* of one record length. After damage, records start a
 their slots, and keep that shift until the next damage. The layouts tell where: packed and zoned fields
 allow few byte values, so a record whose fields all fit, followed by another that fits, is an *anchor*
 that fixes the shift. Slots between two anchors that agree hold intact records, whatever those contain.
-Between anchors that disagree lies the damage; there a record is kept only if it and its successor
-fit at one of the two shifts. Damage that leaves the shift unchanged cannot be seen this way.
+Between anchors that disagree lies the damage. There the old shift holds as far as records fit it, and
+the new one from where they first fit that. Damage that leaves the shift unchanged cannot be seen.
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text
 from tapewell.functions.codecs import CODE_PAGE
+from tapewell.operators.relational import splittable_join, union_all
 from tapewell.operators.running import fill_forward
 from tapewell.sources.scratch import stage
 
@@ -32,52 +33,80 @@ _SIGN_AND_DIGIT = r"[\xC0-\xC9\xD0-\xD9\xF0-\xF9]"
 def realign(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
     """The record that starts in each slot: `ordinal`, `shift` and `record`, both null where it is damaged.
 
-    `slots` has each slot's `ordinal`, and as `record` its bytes with those of the `LOOKAHEAD_SLOTS`
-    slots after it in the same file.
+    `slots` has each slot's `ordinal`, counted from 0 without gaps, and as `record` its bytes with those
+    of the `LOOKAHEAD_SLOTS` slots after it in the same file.
     """
     length = tape_format.record_length
-    window = F.decode("record", "ISO-8859-1")
-    window_size = F.length("record")
-    ends_file = window_size <= length
-
-    anchor_pattern = _followed_by_record(tape_format, filter(_is_telling, tape_format.segments))
-    slots = slots.withColumn("found_at", F.regexp_instr(window, F.lit(anchor_pattern)) - 1)
-    slots = slots.withColumn("anchor", F.when(F.col("found_at").between(0, length - 1), F.col("found_at")))
-
-    # A file starts and ends at a record boundary, so its ends bound the shift as anchors do.
-    bounds = {
-        "before": F.when(ends_file, 0).otherwise(F.col("anchor")),
-        "after": F.when(ends_file, window_size % length).otherwise(F.col("anchor")),
-    }
-    slots = stage(slots.withColumns(bounds), "slots")
-    slots = fill_forward(slots, "ordinal", ["before"], include_current=False)
-    slots = fill_forward(slots.withColumn("backwards", -F.col("ordinal")), "backwards", ["after"])
-    before, after = F.coalesce("before", F.lit(0)), F.col("after")
-
-    def if_it_fits(shift: Column) -> Column:
-        pattern = r"\A" + _followed_by_record(tape_format, tape_format.segments)
-        return F.when(F.substr(window, shift + 1).rlike(pattern), shift)
-
-    slots = slots.withColumn(
-        "shift", F.coalesce("anchor", F.when(before == after, after), if_it_fits(before), if_it_fits(after))
+    slots = stage(_with_anchors(slots, tape_format), "slots")
+    anchored = slots.where(F.isnotnull("shift"))
+    placed = union_all([anchored, _place(_between_anchors(slots, length), tape_format)])
+    return placed.select("ordinal", "shift", F.substring("record", F.col("shift") + 1, length).alias("record"))
+
+
+def _with_anchors(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """Add the `shift` of the anchor that starts in each slot, if any does."""
+    telling, known = _any_of(tape_format, _telling_segments(tape_format)), _any_of(tape_format, tape_format.segments)
+    found = slots.withColumn("shift", F.regexp_instr(_window(), F.lit(rf"(?s){telling}(?={known}|\z)")) - 1)
+    is_in_slot = F.col("shift").between(0, tape_format.record_length - 1)
+    return found.withColumn("shift", F.when(is_in_slot, F.col("shift")))
+
+
+def _between_anchors(slots: DataFrame, length: int) -> DataFrame:
+    """The slots without an anchor, with the byte positions of the known boundaries `before` and `after`."""
+    start, size = F.col("ordinal") * length, F.length("record")
+    anchor, ends_file = start + F.col("shift"), size <= length
+    # Files start and end at record boundaries. Anchors pass on their position but need not move their bytes.
+    marked = slots.withColumns(
+        {
+            "before": F.when(ends_file, start + length).otherwise(anchor),
+            "after": F.when(ends_file, start + size).otherwise(anchor),
+            "backwards": -F.col("ordinal"),
+            "record": F.when(F.isnull("shift"), F.col("record")),
+        }
     )
-    is_only_a_tail = F.col("shift").eqNullSafe(window_size)
-    record = F.substring("record", F.col("shift") + 1, length)
-    return slots.where(~is_only_a_tail).select("ordinal", "shift", record.alias("record"))
+    filled = fill_forward(fill_forward(marked, "ordinal", ["before"], include_current=False), "backwards", ["after"])
+    return stage(filled.where(F.isnull("shift")).fillna({"before": 0}), "gaps")
 
 
-def _is_telling(segment: Segment) -> bool:
+def _place(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """Give slots between two boundaries the `shift` of the one on their side of the damage."""
+    length = tape_format.record_length
+    start = F.col("ordinal") * length
+    old, new = ((F.col(boundary) % length).cast("int") for boundary in ("before", "after"))
+
+    def fits(shift: Column, pattern: str) -> Column:
+        return F.substr(_window(), shift + 1).rlike(rf"(?s)\A(?:{pattern})")
+
+    any_key = "|".join(map(_key_pattern, tape_format.segments))
+    up_to_a_key = rf"{_any_of(tape_format, tape_format.segments)}(?:{any_key}|\z)"
+    starts_here = f"{_any_of(tape_format, _telling_segments(tape_format))}|{up_to_a_key}"
+    damage = (
+        slots.where(old != new)
+        .groupBy("before")
+        .agg(
+            F.max(F.when(fits(old, up_to_a_key), start + old + length)).alias("old_until"),
+            F.min(F.when(fits(new, starts_here), start + new).otherwise(F.col("after"))).alias("new_from"),
+        )
+    )
+    old_end = start + old + length
+    keeps_old = (old == new) | ((old_end <= F.col("old_until")) & (old_end <= F.col("new_from")))
+    shift = F.when(keeps_old, old).when((start + new).between(F.col("new_from"), F.col("after") - length), new)
+    holds_only_a_tail = old == F.length("record")
+    return splittable_join(slots.where(~holds_only_a_tail), damage, ["before"], "left").withColumn("shift", shift)
+
+
+def _window() -> Column:
+    return F.decode("record", "ISO-8859-1")
+
+
+def _telling_segments(tape_format: TapeFormat) -> list[Segment]:
     """Text alone fits at too many places to fix a shift."""
-    return any(not isinstance(field, Text) for field in segment.fields)
+    return [segment for segment in tape_format.segments if not all(isinstance(f, Text) for f in segment.fields)]
 
 
-def _followed_by_record(tape_format: TapeFormat, segments: Iterable[Segment]) -> str:
-    """A record of one of the segments, then any known record, the cut-off start of one, or the end."""
-    length = tape_format.record_length
-    first = "|".join(_record_pattern(segment, length) for segment in segments)
-    whole = "|".join(_record_pattern(segment, length) for segment in tape_format.segments)
-    keys = "|".join(map(_key_pattern, tape_format.segments))
-    return rf"(?s)(?:{first})(?={whole}|(?:{keys}).{{0,{length - SEGMENT_KEY.end - 1}}}\z|\z)"
+def _any_of(tape_format: TapeFormat, segments: Iterable[Segment]) -> str:
+    """A pattern for one whole record of any of these segments."""
+    return "(?:" + "|".join(_record_pattern(segment, tape_format.record_length) for segment in segments) + ")"
 
 
 def _record_pattern(segment: Segment, record_length: int) -> str:
