@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from tapewell import queries
 from tapewell.jobs.publishing import publish_view
-from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, Site, full_refresh
+from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, full_refresh
 from tapewell.jobs.resumable import STEP_NAMES, refresh_data
+from tapewell.jobs.site import Site
 from tapewell.plans.views import VIEWS
 from tapewell.session import build_session
 from tapewell.settings import Settings, environment_variable

@@ -2,22 +2,42 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION
-from tapewell.formats.layout import TapeFormat
+from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
+from tapewell.functions.codecs import SPACE
 from tapewell.jobs.audited import Audited, audit
+from tapewell.operators.records import has_key
 from tapewell.operators.relational import literal_table
 from tapewell.operators.segments import decode_tables
 from tapewell.plans.tape_audits import key_counts
 from tapewell.session import side_by_side
+from tapewell.sources.scratch import stage
 from tapewell.sources.tables import TableFolder
+from tapewell.sources.tapes import is_table, read_tape
 
 log = logging.getLogger(__name__)
 
 KEY_COUNTS_TABLE = "key_counts"
 
 
+def open_for_loading(spark: SparkSession, path: str, tape_format: TapeFormat) -> DataFrame:
+    """A tape for a load, which goes over it more than once.
+
+    Flat files are scanned a single time, into a compressed table. Records that are only tallied keep
+    just their key there, so they take next to no room.
+    """
+    tape = read_tape(spark, path, tape_format)
+    if is_table(path):
+        return tape
+    loaded = list(tape_format.tables.values())
+    is_needed = has_key(segment.key for segment in [*loaded, *tape_format.ancestors_of_any(loaded)])
+    key_only = F.rpad(SEGMENT_KEY.raw(), tape_format.record_length, F.lit(SPACE))
+    return stage(tape.withColumn("record", F.when(is_needed, F.col("record")).otherwise(key_only)), "tape")
+
+
 def load_tape(tape: DataFrame, tape_format: TapeFormat, store: TableFolder) -> Audited:
     """Replace the tape's tables in the store, unless one of them fails a hard check."""
     return audit_tape(tape, tape_format).store(store)

@@ -3,21 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tapewell.formats import TAPE_FORMATS
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.builds import audit_table
 from tapewell.jobs.loads import audit_tape, output_names
 from tapewell.jobs.publishing import publish_districts, publish_tables, publish_views
+from tapewell.jobs.site import Site
 from tapewell.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from tapewell.plans.districts import DISTRICT_TABLE
 from tapewell.plans.views import VIEWS
 from tapewell.session import side_by_side
-from tapewell.settings import Settings
-from tapewell.sources.tables import TableFolder
-from tapewell.sources.tapes import read_tape
-from tapewell.sources.warehouse import Warehouse
 from tapewell.validation.gate import Verdict
 
 FULL_REFRESH_OUTPUTS = (
@@ -28,20 +25,6 @@ FULL_REFRESH_OUTPUTS = (
 )
 
 
-class Site:
-    """The inputs and outputs that some settings name, opened in a session."""
-
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        self.spark = spark
-        self.settings = settings
-        self.store = TableFolder(spark, settings.store_dir)
-        self.exports = TableFolder(spark, settings.export_dir)
-        self.warehouse = Warehouse(spark, settings.database, settings.warehouse_dir)
-
-    def tape(self, tape_format: TapeFormat) -> DataFrame:
-        return read_tape(self.spark, self.settings.tape_path(tape_format), tape_format)
-
-
 @dataclass(frozen=True)
 class Refreshed:
     """The outputs that a refresh wrote, as stored, and the rows that a hard failure held back."""

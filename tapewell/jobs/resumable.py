@@ -8,7 +8,7 @@ A step that fails holds up only the steps that read its outputs.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -18,7 +18,8 @@ from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.builds import audit_table
 from tapewell.jobs.loads import load_tape, output_names
 from tapewell.jobs.publishing import publish_districts, publish_tables
-from tapewell.jobs.refresh import Site, tapes_needed
+from tapewell.jobs.refresh import tapes_needed
+from tapewell.jobs.site import Site
 from tapewell.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from tapewell.plans.districts import DISTRICT_TABLE
 from tapewell.session import side_by_side
@@ -27,6 +28,8 @@ from tapewell.validation.gate import ValidationError
 
 log = logging.getLogger(__name__)
 
+_VOID = {"void": True}
+
 
 class Status(Enum):
     WRITTEN = "written"
@@ -52,37 +55,39 @@ class Step:
 
     name: str
     work: Callable[[Site], object]
-    needs: tuple[str, ...] = ()
+    needs: tuple["Step", ...] = ()
     stored: tuple[str, ...] = ()
     exported: tuple[str, ...] = ()
     published: tuple[str, ...] = ()
 
+    def has_all_outputs(self, site: Site) -> bool:
+        places = [(site.store, self.stored), (site.exports, self.exported), (site.warehouse.files, self.published)]
+        return all(folder.is_complete(name) for folder, names in places for name in names)
 
-def _load(tape_format: TapeFormat, site: Site) -> None:
-    load_tape(site.tape(tape_format), tape_format, site.store).verdict.raise_if_failed()
+    def receipt(self, site: Site) -> SharedPath:
+        return SharedPath(site.spark, f"{site.settings.store_dir}/_receipts/{self.name}.json")
 
 
-def _publish(table: AnalyticsTable, site: Site) -> None:
-    audited = audit_table(table, site.store.read)
-    audited.verdict.raise_if_failed()
-    publish_tables(audited.tables, site.exports, site.warehouse)
+def _load_step(tape_format: TapeFormat) -> Step:
+    def load(site: Site) -> None:
+        load_tape(site.tape(tape_format), tape_format, site.store).verdict.raise_if_failed()
 
+    return Step(tape_format.tape_name, load, stored=tuple(output_names(tape_format)))
 
-LOAD_STEPS = tuple(
-    Step(tape_format.tape_name, partial(_load, tape_format), stored=tuple(output_names(tape_format)))
-    for tape_format in TAPE_FORMATS
-)
+
+def _table_step(table: AnalyticsTable) -> Step:
+    def publish(site: Site) -> None:
+        audited = audit_table(table, site.store.read)
+        audited.verdict.raise_if_failed()
+        publish_tables(audited.tables, site.exports, site.warehouse)
+
+    loads = tuple(map(_load_step, tapes_needed([table])))
+    return Step(table.name, publish, needs=loads, exported=(table.name,), published=(table.name,))
+
+
+LOAD_STEPS = tuple(map(_load_step, TAPE_FORMATS))
 TABLE_STEPS = (
-    *(
-        Step(
-            table.name,
-            partial(_publish, table),
-            needs=tuple(tape_format.tape_name for tape_format in tapes_needed([table])),
-            exported=(table.name,),
-            published=(table.name,),
-        )
-        for table in ANALYTICS_TABLES
-    ),
+    *map(_table_step, ANALYTICS_TABLES),
     Step(DISTRICT_TABLE, lambda site: publish_districts(site.warehouse), published=(DISTRICT_TABLE,)),
 )
 STEP_NAMES = tuple(step.name for step in (*LOAD_STEPS, *TABLE_STEPS))
@@ -106,15 +111,18 @@ def refresh_data(site: Site, run_id: str, only: Collection[str] = STEP_NAMES) ->
 
 
 def _run(site: Site, run_id: str, step: Step) -> Outcome:
-    inputs = [_read_receipt(site, name).get("version") for name in step.needs]
-    if None in inputs:
+    inputs = [_read_receipt(site, load) for load in step.needs]
+    if _VOID in inputs or not all(load.has_all_outputs(site) for load in step.needs):
         return Outcome(Status.BLOCKED)
-    if _is_reusable(site, step, run_id, inputs):
-        site.warehouse.attach(step.published)
+
+    # A receipt quotes those of its inputs, so a load that is done again outdates the tables built on it.
+    basis = {"run_id": run_id, "inputs": inputs}
+    if _read_receipt(site, step).get("basis") == basis and step.has_all_outputs(site):
+        if step.published:
+            site.warehouse.attach(step.published)
         return Outcome(Status.REUSED)
 
-    receipt = _receipt_path(site, step.name)
-    receipt.write_text("")
+    step.receipt(site).write_text(json.dumps(_VOID))
     try:
         step.work(site)
     except ValidationError as error:
@@ -122,28 +130,14 @@ def _run(site: Site, run_id: str, step: Step) -> Outcome:
     except Exception as error:
         log.exception("%s crashed; steps that do not need it go on", step.name)
         return Outcome(Status.CRASHED, error)
-    receipt.write_text(json.dumps({"run_id": run_id, "version": uuid.uuid4().hex, "inputs": inputs}))
+    step.receipt(site).write_text(json.dumps({"basis": basis, "version": uuid.uuid4().hex}))
     return Outcome(Status.WRITTEN)
 
 
-def _is_reusable(site: Site, step: Step, run_id: str, inputs: Sequence[str]) -> bool:
-    """Whether this run finished the step from the same inputs, and its outputs are all still there."""
-    receipt = _read_receipt(site, step.name)
-    outputs = [(site.store, step.stored), (site.exports, step.exported), (site.warehouse.files, step.published)]
-    return (
-        receipt.get("run_id") == run_id
-        and receipt.get("inputs") == inputs
-        and all(folder.is_complete(name) for folder, names in outputs for name in names)
-    )
-
-
-def _read_receipt(site: Site, step_name: str) -> dict:
-    """The step's receipt; empty if it is missing, void or half written."""
+def _read_receipt(site: Site, step: Step) -> dict:
+    """The step's receipt: empty if the step never ran here, and void if the receipt is half written."""
+    text = step.receipt(site).read_text()
     try:
-        return json.loads(_receipt_path(site, step_name).read_text() or "")
+        return {} if text is None else json.loads(text)
     except json.JSONDecodeError:
-        return {}
-
-
-def _receipt_path(site: Site, step_name: str) -> SharedPath:
-    return SharedPath(site.spark, f"{site.settings.store_dir}/_receipts/{step_name}.json")
+        return _VOID

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapewell.plans import star_schema
-from tapewell.plans.analytics import LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS
+from tapewell.plans.analytics import LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS, unrepeated_lease_operators
 from tapewell.plans.lease_months import lease_months
 from tapewell.session import side_by_side
 from tapewell.sources.scratch import stage
@@ -15,7 +15,7 @@ def publish_star(decoded: TableFolder, warehouse: Warehouse) -> dict[str, DataFr
     """Replace the fact table and its five dimensions, and return them as stored."""
     shared = {
         "volumes": star_schema.monthly_volumes(lease_months(*map(decoded.read, OIL_PRODUCTION.inputs))),
-        "operators": LEASE_OPERATORS.build(decoded.read),
+        "operators": unrepeated_lease_operators(*map(decoded.read, LEASE_OPERATORS.inputs)),
         "wells": OIL_WELLS.build(decoded.read),
     }
     volumes, operators, wells = side_by_side(decoded.spark, lambda name: stage(shared[name], name), shared).values()

@@ -12,14 +12,14 @@ one larger.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.functions.sql_text import identifier
 
-# A block covers 2^14 positions, a group 2^25 blocks, and 64-bit positions leave 2^25 groups.
-# A trillion records in a row make two groups.
-BLOCK_BITS = (14, 25)
+# The bits of a position that each level takes. The top level is left with 16 of the 64, so no window
+# ever spans more than 2^17 rows and a seed, however many positions there are and however far apart.
+BLOCK_BITS = (14, 17, 17)
 
 
 class _Aggregate(NamedTuple):
@@ -59,8 +59,10 @@ def _run(
     include_current: bool,
     block_bits: Sequence[int],
 ) -> DataFrame:
-    def for_each_column(template: str) -> dict:
-        return {name: F.expr(template.format(value=identifier(name), position=identifier(position))) for name in columns}
+    order = identifier(position)
+
+    def for_each_column(template: str) -> dict[str, Column]:
+        return {name: F.expr(template.format(value=identifier(name), position=order)) for name in columns}
 
     # A seed has no position, so it comes first in its block.
     last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
@@ -69,12 +71,13 @@ def _run(
         return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER ({frame})"))
 
     block = f"_block_{len(block_bits)}"
-    rows = rows.withColumn(block, F.expr(f"shiftright(bigint({identifier(position)}), {block_bits[0]})"))
-    summaries = rows.groupBy(block).agg(*[value.alias(name) for name, value in for_each_column(aggregate.of_block).items()])
+    rows = rows.withColumn(block, F.expr(f"shiftright(bigint({order}), {block_bits[0]})"))
+    of_block = [value.alias(name) for name, value in for_each_column(aggregate.of_block).items()]
+    summaries = rows.groupBy(block).agg(*of_block)
     seeds = _run(summaries, block, columns, aggregate, False, block_bits[1:])
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
         .withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {block} {frame})"))
-        .where(f"{identifier(position)} IS NOT NULL")
+        .where(f"{order} IS NOT NULL")
         .drop(block)
     )

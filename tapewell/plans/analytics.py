@@ -36,11 +36,26 @@ def weighted_reports(production_report: DataFrame, production_cycle: DataFrame)
 
 
 def lease_operators(p4_root: DataFrame, p5_organizations: DataFrame) -> DataFrame:
-    """Each oil lease with one operator, and that operator's name and status where they are known."""
-    leases = oil_leases(p4_root).groupBy(*LEASE_KEY).agg(F.min("operator_number").alias("operator_number"))
+    """Each oil lease with one operator, and that operator's name and status where they are known.
+
+    A repeated organization multiplies its leases, so that validation can stop it.
+    """
     names = p5_organizations.select("operator_number", "organization_name", "p5_status")
-    named = splittable_join(leases, names, ["operator_number"], "left")
-    return named.withColumn("lease_id", lease_id()).select(LEASE_OPERATORS.schema.names)
+    return _operated_leases(p4_root, names).select(LEASE_OPERATORS.schema.names)
+
+
+def unrepeated_lease_operators(p4_root: DataFrame, p5_organizations: DataFrame) -> DataFrame:
+    """Of each lease's rows in `lease_operators`, the one that the views use; the others are never formed."""
+    names = lowest_per_key(p5_organizations, ["operator_number"], ["organization_name", "p5_status"])
+    return lease_operators(p4_root, names)
+
+
+def weighted_leases(p4_root: DataFrame, p5_organizations: DataFrame) -> DataFrame:
+    """`lease_operators` condensed for checking: `copies` counts a lease's rows with, or without, a name."""
+    names = p5_organizations.groupBy("operator_number", F.isnull("organization_name").alias("is_nameless")).agg(
+        F.min("organization_name").alias("organization_name"), F.count("*").alias("copies")
+    )
+    return _operated_leases(p4_root, names).fillna({"copies": 1})
 
 
 def wells(wells_root: DataFrame, wells_completion: DataFrame, wells_new_location: DataFrame) -> DataFrame:
@@ -84,6 +99,11 @@ def has_position() -> Column:
     return (F.col("latitude") != 0) | (F.col("longitude") != 0)
 
 
+def _operated_leases(p4_root: DataFrame, operators: DataFrame) -> DataFrame:
+    leases = oil_leases(p4_root).groupBy(*LEASE_KEY).agg(F.min("operator_number").alias("operator_number"))
+    return splittable_join(leases, operators, ["operator_number"], "left").withColumn("lease_id", lease_id())
+
+
 def _with_report_details(reports: DataFrame) -> DataFrame:
     return reports.withColumns(
         {

@@ -22,6 +22,15 @@ def lease_counties(wells: DataFrame) -> DataFrame:
     )
 
 
+def multi_county_share(wells: DataFrame) -> DataFrame:
+    """One row: how many leases have a county, and how many of them have more than one."""
+    return lease_counties(wells).agg(
+        F.count("*").alias("lease_count"),
+        F.count_if("is_multi_county").alias("multi_county_leases"),
+        F.try_divide(F.count_if("is_multi_county"), F.count("*")).alias("share"),
+    )
+
+
 def operator_of_each_lease(lease_operators: DataFrame) -> DataFrame:
     """Each lease once, with the operator that the views show for it."""
     return lowest_per_key(lease_operators, ["lease_id"], ["operator_number", "organization_name"])

@@ -1,7 +1,7 @@
 """A model of which oil wells are plugged. A well whose record disagrees with it is worth a second look."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,9 @@ _NUMERIC = {"orig_compl_year": (1980, 25), "total_depth_ft": (5000, 4000)}
 _CODED = {"district_code": codes.DISTRICT_CODES, "water_land_code": codes.WATER_LAND_CODES}
 _CODE_EFFECT = 0.25
 
+# Pulls coefficients towards 0 with the weight of a few wells, which matters only where wells are few.
+_SHRINKAGE = 4
+
 
 def plug_probabilities(wells: DataFrame) -> DataFrame:
     """Each well with its chance of being plugged, learned from the wells that are not held out.
@@ -28,7 +31,8 @@ def plug_probabilities(wells: DataFrame) -> DataFrame:
     """
     facts = [F.first(name).alias(name) for name in ("is_plugged", *TRAITS)]
     single = wells.groupBy("api_number").agg(F.count("*").alias("rows"), *facts).where(F.col("rows") == 1)
-    single = stage(single.withColumn("is_holdout", F.substring("api_number", -1, 1).isin(*HOLDOUT_LAST_DIGITS)), "wells")
+    is_holdout = F.substring("api_number", -1, 1).isin(*HOLDOUT_LAST_DIGITS)
+    single = stage(single.withColumn("is_holdout", is_holdout), "wells")
     probability = fit_plug_probability(single.where(~F.col("is_holdout")))
     return single.select("api_number", "is_plugged", "is_holdout", probability.alias("plug_probability"))
 
@@ -43,13 +47,15 @@ def fit_plug_probability(wells: DataFrame) -> Column:
     coarsened = {name: F.when(F.col(name).isin(*known), F.col(name)) for name, known in _CODED.items()}
     coarsened["total_depth_ft"] = floor_to(F.col("total_depth_ft"), DEPTH_STEP_FT) + DEPTH_STEP_FT // 2
     cells = wells.withColumns(coarsened).groupBy(*TRAITS, F.col("is_plugged").cast("int").alias("label")).count()
-    cells, measured = stage_and_measure(cells, "cells", total=F.sum("count"), plugged=F.sum(F.col("count") * F.col("label")))
+    cells, measured = stage_and_measure(
+        cells, "cells", total=F.sum("count"), plugged=F.sum(F.col("count") * F.col("label"))
+    )
     total, plugged = measured["total"] or 0, measured["plugged"] or 0
     if plugged in (0, total):
         return F.lit((plugged + 1) / (total + 2))
 
     features = _features()
-    solver = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False)
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_SHRINKAGE / total)
     model = solver.fit(cells.withColumn("features", array_to_vector(F.array(features))))
     terms = [feature * _settled(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, _settled(model.intercept))))

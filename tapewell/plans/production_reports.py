@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tapewell.formats import LEASE_KEY, codes
 from tapewell.functions.dates import cycle_month, date_from_parts, month_index
 from tapewell.functions.identifiers import county_fips, lease_id
-from tapewell.operators.relational import overall, splittable_join
+from tapewell.operators.relational import splittable_join
 from tapewell.plans.lease_months import cycle_summaries
 from tapewell.plans.leases import lease_counties, operator_of_each_lease
+from tapewell.sources.scratch import stage_and_measure
 
 EARLIEST_POSTING_YEAR = 1900
 UNKNOWN_COUNTY = "unknown"
@@ -100,7 +101,8 @@ def posting_lag(production_report: DataFrame) -> DataFrame:
         F.count_if(F.col("filed_by_edi_flag") == codes.YES).alias("by_edi"),
     )
     days = days.withColumn("report_month", cycle_month(F.col("rpt_cycle_key_yymm"))).dropna(subset=["report_month"])
-    days = days.withColumn("lag", F.datediff(date_from_parts(*posting, EARLIEST_POSTING_YEAR), F.last_day("report_month")))
+    posted = date_from_parts(*posting, EARLIEST_POSTING_YEAR)
+    days = days.withColumn("lag", F.datediff(posted, F.last_day("report_month")))
     dated = F.sum(F.when(F.isnotnull("lag"), F.col("reports")).otherwise(0))
     return days.groupBy("report_month").agg(
         F.sum("reports").alias("report_count"),
@@ -114,10 +116,14 @@ def posting_lag(production_report: DataFrame) -> DataFrame:
 
 def idle_wells_by_operator(lease_months: DataFrame, well_details: DataFrame, months: int = 12) -> DataFrame:
     """Each operator's unplugged wells, and those on leases without oil in the last `months` on record."""
-    last_oil = F.max(F.when(F.col("largest_report_bbl") > 0, month_index(F.col("report_month"))))
-    leases = _dated(lease_months).groupBy("lease_id").agg(last_oil.alias("last_oil"))
-    latest = overall(lease_months, F.max(month_index(F.col("report_month"))))
-    producing = leases.where(F.col("last_oil") > latest - months)
+    month = month_index(F.col("report_month"))
+    leases = (
+        _dated(lease_months)
+        .groupBy("lease_id")
+        .agg(F.max(month).alias("last_report"), F.max(F.when(F.col("largest_report_bbl") > 0, month)).alias("last_oil"))
+    )
+    leases, measured = stage_and_measure(leases, "leases", latest=F.max("last_report"))
+    producing = leases.where(F.col("last_oil") + months > measured["latest"])
 
     # A well lies on one lease, so distinct wells can be counted by lease and then added up.
     operator = ["operator_number", "organization_name"]
@@ -157,6 +163,19 @@ def decline_fit(lease_months: DataFrame, min_months: int = 6) -> DataFrame:
     )
 
 
+def revisions(earlier_months: DataFrame, later_months: DataFrame) -> DataFrame:
+    """The lease-months that two extracts both report, but with different oil or gas."""
+    key = [*LEASE_KEY, "report_month"]
+
+    def volumes(lease_months: DataFrame, side: str) -> DataFrame:
+        oil, gas = F.col("oil_production_bbl"), F.col("casinghead_gas_mcf")
+        return lease_months.select(*key, oil.alias(f"{side}_oil_bbl"), gas.alias(f"{side}_gas_mcf"))
+
+    both = volumes(earlier_months, "earlier").join(volumes(later_months, "later"), key)
+    is_same = F.equal_null("earlier_oil_bbl", "later_oil_bbl") & F.equal_null("earlier_gas_mcf", "later_gas_mcf")
+    return both.where(~is_same).withColumn("oil_change_bbl", F.col("later_oil_bbl") - F.col("earlier_oil_bbl"))
+
+
 def _dated(lease_months: DataFrame) -> DataFrame:
     """The rows whose cycle key is a month, with their `lease_id`."""
     return lease_months.dropna(subset=["report_month"]).withColumn("lease_id", lease_id())

@@ -144,7 +144,8 @@ def coordinate_coverage(wells_new_location: DataFrame) -> DataFrame:
 def well_numbers_per_lease(wells_completion: DataFrame, smallest: int = 10) -> DataFrame:
     """The `smallest` sizes of oil leases, in distinct well numbers, beside figures for all leases."""
     size, leases = F.col("wells_on_lease"), F.col("lease_count")
-    sizes = oil_completions(wells_completion).groupBy(*LEASE_KEY).agg(F.count_distinct("well_nbr").alias("wells_on_lease"))
+    by_lease = oil_completions(wells_completion).groupBy(*LEASE_KEY)
+    sizes = by_lease.agg(F.count_distinct("well_nbr").alias("wells_on_lease"))
     histogram = sizes.groupBy(size).agg(F.count("*").alias("lease_count"))
     figures = F.struct(
         F.sum(leases).alias("total_leases"),
@@ -180,11 +181,12 @@ def lease_match_rate(wells_completion: DataFrame, p4_root: DataFrame) -> DataFra
 
 def multi_lease_wells(wells_completion: DataFrame) -> DataFrame:
     """One row: how many oil wells were on several leases, and how many in several districts."""
+    varies = [(F.min(name) < F.max(name)).alias(f"{name}_varies") for name in LEASE_KEY]
     wells = (
         oil_completions(wells_completion)
         .dropna(subset=["api_number"])
         .groupBy("api_number")
-        .agg(F.count("*").alias("completions"), *[(F.min(name) < F.max(name)).alias(f"{name}_varies") for name in LEASE_KEY])
+        .agg(F.count("*").alias("completions"), *varies)
     )
     return wells.agg(
         F.sum("completions").alias("oil_completions"),

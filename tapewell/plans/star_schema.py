@@ -106,7 +106,8 @@ def integrity_report(star: Mapping[str, DataFrame]) -> DataFrame:
         )
         for dimension in FOREIGN_KEYS.get(name, ()):
             pointer = list(PRIMARY_KEYS[dimension])
-            pointers = table.dropna(subset=pointer).groupBy("table_name", *pointer).agg(F.count("*").alias("dangling_keys"))
-            findings.append(pointers.join(star[dimension], pointer, "left_anti").drop(*pointer))
+            pointers = table.dropna(subset=pointer).groupBy("table_name", *pointer).count()
+            dangling = pointers.join(star[dimension], pointer, "left_anti")
+            findings.append(dangling.select("table_name", F.col("count").alias("dangling_keys")))
     totals = [F.sum(name).alias(name) for name in ("row_count", "repeated_keys", "dangling_keys")]
     return union_all(findings).groupBy("table_name").agg(*totals).fillna(0)

@@ -1,6 +1,8 @@
 """First looks at raw tapes: are they whole, what do they hold, and do their numbers decode?"""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text, Zoned
 from tapewell.functions import codecs
 from tapewell.functions.numbers import percentage, whole_quotient
-from tapewell.operators.records import records_of, whole_records
+from tapewell.operators.hierarchy import segment_tree
+from tapewell.operators.records import has_key, records_of, whole_records
 from tapewell.operators.relational import literal_table, union_all
 
 UNKNOWN_SEGMENT = "UNKNOWN KEY"
@@ -149,3 +152,53 @@ def zoned_sign_audit(tape: DataFrame, tape_format: TapeFormat, segment: Segment)
             F.max("value").alias("max_value"),
         )
     )
+
+
+def round_trip_audit(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """For each field that a load decodes, how often encoding its value gives other bytes than were stored.
+
+    Those are the values that decoding simplifies: rare signs, blanks read as numbers, junk read as null,
+    and stripped names. `first_changed_ordinal` points at an example.
+    """
+
+    def audit(segment: Segment) -> DataFrame:
+        # Each field becomes a row, and fields of the same type and width share one codec. A codec for
+        # every field would make the generated method too long for the JVM to compile.
+        names_by_codec = defaultdict(list)
+        for field in segment.fields:
+            names_by_codec[replace(field, name="value", start=0, end=field.width)].append(field.name)
+        stored = records_of(tape, tape_format, [segment.key])
+        stored = stored.unpivot("ordinal", [f.raw().alias(f.name) for f in segment.fields], "field_name", "record")
+        fields = stored.withColumns({"seg_key": F.lit(segment.key), "is_changed": F.lit(False)})
+        for codec, names in names_by_codec.items():
+            applies = F.col("field_name").isin(names)
+            is_changed = F.when(applies, codec.write() != F.col("record")).otherwise(F.col("is_changed"))
+            fields = fields.withColumn("value", F.when(applies, codec.read())).withColumn("is_changed", is_changed)
+        return fields
+
+    return (
+        union_all(map(audit, tape_format.tables.values()))
+        .groupBy("seg_key", "field_name")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if("is_changed").alias("changed_count"),
+            F.min(F.when(F.col("is_changed"), F.col("ordinal"))).alias("first_changed_ordinal"),
+        )
+    )
+
+
+def orphan_counts(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """For each child segment on the tape, how many of its records come while no parent is open."""
+    children = [segment.key for segment in tape_format.segments if segment.parent]
+    orphan = F.when(F.isnull("parent_ordinal"), F.col("ordinal"))
+    return (
+        segment_tree(tape, tape_format)
+        .where(has_key(children))
+        .groupBy("seg_key")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count(orphan).alias("orphan_count"),
+            F.min(orphan).alias("first_orphan_ordinal"),
+            F.max(orphan).alias("last_orphan_ordinal"),
+        )
+    )

@@ -21,7 +21,8 @@ UNSET_API_NUMBERS = ("0" * 8, " " * 8)
 
 def organization_details(p5_tape: DataFrame) -> DataFrame:
     """Each organization record with its type, mailing town, and the days it was set up and closed."""
-    dates = {name: date_from_digits(F.col(name), EARLIEST_ORGANIZATION_YEAR) for name in ("date_built", "date_inactive")}
+    days = ("date_built", "date_inactive")
+    dates = {name: date_from_digits(F.col(name), EARLIEST_ORGANIZATION_YEAR) for name in days}
     return decode_segment(p5_tape, p5.P5, p5.ORGANIZATION_DETAILS).withColumns(dates).drop("p5_status")
 
 

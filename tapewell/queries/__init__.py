@@ -1,8 +1,9 @@
 """The named queries: functions of a session and a folder of tables that return a DataFrame.
 
-The folder holds tapes and decoded tables as `<name>.parquet`. The store that a refresh writes is such a
-folder, for the queries that need no tape. Queries never change it: those that write do so in
-`output_dir`, or else in scratch space that lasts as long as the application.
+The folder holds tapes and decoded tables as `<name>.parquet`; a tape may also be a flat file, or a folder
+of them, named `<name>.ebc`. The store that a refresh writes is such a folder, for the queries that need
+no tape. Queries never change it: those that write do so in `output_dir`, or else in scratch space that
+lasts as long as the application.
 
 `sql/` states the same results a second time in plain DuckDB SQL, for the tests to compare with.
 """

@@ -7,8 +7,10 @@ from tapewell.formats import P4, P5, p4, p5
 from tapewell.operators.quantiles import approximate_quantiles, exact_quantiles
 from tapewell.operators.relational import overall
 from tapewell.plans import profiles
+from tapewell.plans.analytics import OIL_WELLS
+from tapewell.plans.leases import multi_county_share
 from tapewell.plans.tape_audits import field_counts
-from tapewell.queries.workspace import all_decoded_tables
+from tapewell.queries.workspace import all_decoded_tables, built, open_tape
 from tapewell.sources.tables import read_table, read_tables
 
 QUANTILES = ("0.5", "0.9", "0.95", "0.99", "0.999")
@@ -53,13 +55,13 @@ def profile_invalid_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_p4_filing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """P-4 filings by the year they took effect, read from a segment that no load decodes."""
-    years = field_counts(read_table(spark, data_dir, P4.tape_name), P4, p4.FILING, p4.FILING.field("effective_year"))
+    years = field_counts(open_tape(spark, data_dir, P4), P4, p4.FILING, p4.FILING.field("effective_year"))
     return years.withColumnRenamed("record_count", "filing_count").orderBy("effective_year")
 
 
 def profile_p5_built_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organizations by the year their record was created, beside the range of those years."""
-    years = field_counts(read_table(spark, data_dir, P5.tape_name), P5, p5.ORGANIZATION, p5.BUILT_YEAR)
+    years = field_counts(open_tape(spark, data_dir, P5), P5, p5.ORGANIZATION, p5.BUILT_YEAR)
     span = F.struct(
         F.count("*").alias("distinct_years"),
         F.min("built_year").alias("earliest_year"),
@@ -109,3 +111,8 @@ def lease_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_lease_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wells were on several leases or districts, of which the wells table keeps one."""
     return profiles.multi_lease_wells(read_table(spark, data_dir, "wells_completion"))
+
+
+def multi_county_leases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leases have wells in several counties, of which the views show one."""
+    return multi_county_share(built(OIL_WELLS, spark, data_dir))

@@ -1,5 +1,7 @@
 """Whole refreshes, from the tapes to the warehouse."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return union_all(_summary(spark, "output_name", name, written.get(name)) for name in refresh.FULL_REFRESH_OUTPUTS)
 
 
-def refresh_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first") -> DataFrame:
+def refresh_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop the data refresh after its loads and start it again; list the tables with control totals."""
-    site = open_site(spark, data_dir, output_dir)
+    site, run_id = open_site(spark, data_dir, output_dir), uuid.uuid4().hex
     resumable.refresh_data(site, run_id, only=[step.name for step in resumable.LOAD_STEPS])
     outcomes = resumable.refresh_data(site, run_id)
     for outcome in outcomes.values():

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewell.formats import P4
 from tapewell.operators.segments import decode_segment
 from tapewell.plans import leases, production_reports
-from tapewell.plans.analytics import LEASE_OPERATORS, OIL_WELLS
+from tapewell.plans.analytics import OIL_PRODUCTION, OIL_WELLS
+from tapewell.plans.lease_months import lease_months
 from tapewell.plans.plug_model import plug_probabilities
 from tapewell.queries.views import view_total_by_lease, view_wells
-from tapewell.queries.workspace import built, condensed_production
+from tapewell.queries.workspace import built, condensed_operators, condensed_production, inputs_from_tapes, open_tape
 from tapewell.sources.tables import read_table, read_tables
 
 
@@ -25,7 +26,7 @@ def county_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overproduction_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of months in which a lease stayed overproduced, with its operator."""
-    operators = built(LEASE_OPERATORS, spark, data_dir)
+    operators = condensed_operators(spark, data_dir)
     return production_reports.overproduction_streaks(condensed_production(spark, data_dir), operators)
 
 
@@ -49,6 +50,12 @@ def lease_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return production_reports.decline_fit(condensed_production(spark, data_dir))
 
 
+def production_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lease-months whose volumes on the tape differ from the stored ones: what a merge would overwrite."""
+    on_tape = lease_months(*inputs_from_tapes(OIL_PRODUCTION, spark, data_dir))
+    return production_reports.revisions(condensed_production(spark, data_dir), on_tape)
+
+
 def lease_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county that the views show each lease in, and whether its wells span several."""
     return leases.lease_counties(built(OIL_WELLS, spark, data_dir))
@@ -56,7 +63,7 @@ def lease_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil leases on the P-4 tape that are new, or have changed hands, since the stored extract."""
-    on_tape = decode_segment(read_table(spark, data_dir, P4.tape_name), P4, P4.root)
+    on_tape = decode_segment(open_tape(spark, data_dir, P4), P4, P4.root)
     return leases.operator_changes(read_table(spark, data_dir, "p4_root"), on_tape)
 
 

@@ -10,6 +10,7 @@ unplugged AS (
     WHERE NOT is_plugged AND operator_number IS NOT NULL
 )
 SELECT operator_number, min(organization_name) AS organization_name, count(DISTINCT api_number) AS unplugged_wells,
-       count(DISTINCT api_number) FILTER (is_idle) AS idle_wells, count(DISTINCT lease_id) FILTER (is_idle) AS idle_leases
+       count(DISTINCT api_number) FILTER (is_idle) AS idle_wells,
+       count(DISTINCT lease_id) FILTER (is_idle) AS idle_leases
 FROM unplugged
 GROUP BY ALL

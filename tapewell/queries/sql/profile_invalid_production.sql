@@ -7,7 +7,8 @@ WITH flags(rule_name, n_flagged, n_rows) AS (
     UNION ALL
     SELECT 'filed_by_edi_flag', count_if(filed_by_edi_flag NOT IN ('N', 'Y', ' ')), count(*) FROM production_report
     UNION ALL
-    SELECT 'posting_month', count_if({{parts/number_within posting_month 1 12}} IS NULL), count(*) FROM production_report
+    SELECT 'posting_month', count_if({{parts/number_within posting_month 1 12}} IS NULL), count(*)
+    FROM production_report
     UNION ALL
     SELECT 'negative_oil', count_if(oil_production_bbl < 0), count(*) FROM production_report
     UNION ALL

@@ -14,5 +14,6 @@ outputs(table_name, written, n, total) AS (
     UNION ALL
     SELECT 'rrc_districts', true, count(*), 0 FROM ({{parts/districts}})
 )
-SELECT table_name, written, if(written, n, NULL) AS row_count, if(written, coalesce(total, 0), NULL)::BIGINT AS control_total
+SELECT table_name, written, if(written, n, NULL) AS row_count,
+       if(written, coalesce(total, 0), NULL)::BIGINT AS control_total
 FROM outputs

@@ -6,7 +6,8 @@ WITH counts AS (
 ),
 hundredths AS (SELECT *, record_count * 10000 // total AS below, record_count * 10000 % total AS rest FROM counts)
 SELECT tape, seg_key, record_count,
-       CASE WHEN 2 * rest < total THEN below WHEN 2 * rest > total THEN below + 1 ELSE below + below % 2 END / 100 AS pct,
+       CASE WHEN 2 * rest < total THEN below WHEN 2 * rest > total THEN below + 1 ELSE below + below % 2 END
+           / 100 AS pct,
        regexp_full_match(seg_key, CASE tape
            WHEN 'production_tape' THEN '0[1-9]|1[0-3]|2[2-4]'
            WHEN 'p4_tape' THEN '0[1-9]|[12][0-9]|30'

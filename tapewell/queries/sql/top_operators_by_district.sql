@@ -10,7 +10,8 @@ operators AS (
     GROUP BY ALL
 )
 SELECT district_code,
-       (row_number() OVER (PARTITION BY district_code ORDER BY total_oil_bbl DESC, operator_number))::INT AS operator_rank,
+       (row_number() OVER (PARTITION BY district_code ORDER BY total_oil_bbl DESC, operator_number))::INT
+           AS operator_rank,
        operator_number, organization_name, lease_count, total_oil_bbl,
        total_oil_bbl / nullif(district_oil, 0) AS district_share
 FROM operators

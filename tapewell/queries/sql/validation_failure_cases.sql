@@ -19,7 +19,8 @@ demands AS (
            column_name IN ('district_code', 'lease_nbr', 'api_number', 'rpt_cycle_key_yymm', 'organization_name')
                OR (table_name, column_name) = ('p5_organizations', 'operator_number') AS must_be_filled,
            must_be_filled OR table_name IN ('production_root', 'p4_root', 'p5_organizations') OR column_name IN (
-               'oil_production_bbl', 'casinghead_gas_mcf', 'field_district', 'orig_compl_year', 'total_depth', 'oil_code'
+               'oil_production_bbl', 'casinghead_gas_mcf',
+               'field_district', 'orig_compl_year', 'total_depth', 'oil_code'
            ) AS must_be_present
     FROM cells
 ),
@@ -30,7 +31,8 @@ failures(table_name, column_name, rule_name, failure_case) AS (
                if(must_be_filled AND {{parts/is_blank text}}, 'not_blank', NULL),
                if(length(text) <> width, 'length', NULL),
                if(column_name = 'oil_gas_code' AND text NOT IN ('O', 'G'), 'in_set', NULL),
-               if(column_name IN ('rpt_cycle_key_yymm', 'orig_compl_year') AND text NOT SIMILAR TO '[0-9]{4}', 'digits', NULL),
+               if(column_name IN ('rpt_cycle_key_yymm', 'orig_compl_year') AND text NOT SIMILAR TO '[0-9]{4}',
+                  'digits', NULL),
                if(column_name = 'total_depth' AND {{parts/stripped text}} NOT SIMILAR TO '[0-9]+', 'digits', NULL)
            ]),
            coalesce(text, '<null>')

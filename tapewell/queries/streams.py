@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION, WELLS
-from tapewell.queries.workspace import output_folder
-from tapewell.sources.tables import TableFolder, read_table, read_tables
+from tapewell.queries.workspace import open_tape
+from tapewell.sources.scratch import scratch_folder
+from tapewell.sources.tables import TableFolder, read_tables
 from tapewell.streaming.arrivals import replay
 from tapewell.streaming.key_tally import TALLY_TABLE, tally_keys
 from tapewell.streaming.monthly_totals import TOTALS_TABLE, total_reports
@@ -15,15 +16,15 @@ from tapewell.streaming.tape_load import load_chunks, read_loaded
 def stream_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production tape's reports, loaded chunk by chunk with lease and month carried across the cuts."""
     store, checkpoint = _new_stream(spark)
-    tape = read_table(spark, data_dir, PRODUCTION.tape_name)
-    replay(tape, F.col("ordinal"), lambda chunks: load_chunks(chunks, PRODUCTION, ["production_report"], store, checkpoint))
-    return read_loaded(store, PRODUCTION, "production_report")
+    tape, table = open_tape(spark, data_dir, PRODUCTION), "production_report"
+    replay(tape, F.col("ordinal"), lambda chunks: load_chunks(chunks, PRODUCTION, [table], store, checkpoint))
+    return read_loaded(store, PRODUCTION, table)
 
 
 def stream_tape_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running tally of the well bore tape's segment keys, once all of it has arrived."""
     store, checkpoint = _new_stream(spark)
-    tape = read_table(spark, data_dir, WELLS.tape_name)
+    tape = open_tape(spark, data_dir, WELLS)
     replay(tape, F.col("ordinal"), lambda chunks: tally_keys(chunks, WELLS, store, checkpoint))
     return store.read(TALLY_TABLE)
 
@@ -39,5 +40,5 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_stream(spark: SparkSession) -> tuple[TableFolder, str]:
     """A backfill starts from nothing, so it gets a fresh store and checkpoint."""
-    folder = output_folder(spark, None)
+    folder = scratch_folder(spark, "stream")
     return TableFolder(spark, f"{folder}/store"), f"{folder}/checkpoint"

@@ -13,7 +13,7 @@ from tapewell.operators.segments import decode_segment
 from tapewell.plans import tape_audits, tape_contents
 from tapewell.plans.tape_audits import for_each_tape
 from tapewell.plans.tape_encoding import encode_tape
-from tapewell.queries.workspace import all_tapes, output_folder
+from tapewell.queries.workspace import all_tapes, open_tape, output_folder
 from tapewell.session import side_by_side
 from tapewell.sources.tables import read_table
 from tapewell.sources.tapes import read_flat_files, write_flat_files
@@ -36,17 +36,27 @@ def tape_head_sample(spark: SparkSession, data_dir: str, size: int = 500) -> Dat
 
 def tape_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole P-5 tape as readable text, without loss."""
-    return tape_audits.text_dump(read_table(spark, data_dir, P5.tape_name), P5)
+    return tape_audits.text_dump(open_tape(spark, data_dir, P5), P5)
 
 
 def packed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank, undecodable and negative values in each packed field of the production tape."""
-    return tape_audits.packed_field_audit(read_table(spark, data_dir, PRODUCTION.tape_name), PRODUCTION)
+    return tape_audits.packed_field_audit(open_tape(spark, data_dir, PRODUCTION), PRODUCTION)
 
 
 def zoned_sign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signs stored with coordinates. Negating longitude is right only while it is stored unsigned."""
-    return tape_audits.zoned_sign_audit(read_table(spark, data_dir, WELLS.tape_name), WELLS, wells.LOCATION)
+    return tape_audits.zoned_sign_audit(open_tape(spark, data_dir, WELLS), WELLS, wells.LOCATION)
+
+
+def tape_round_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each loaded field, how many stored values would not come back byte for byte from the decoded tables."""
+    return for_each_tape(all_tapes(spark, data_dir), tape_audits.round_trip_audit)
+
+
+def tape_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each child segment, how many records lack their parent, and where the first and last such record lie."""
+    return for_each_tape(all_tapes(spark, data_dir), tape_audits.orphan_counts)
 
 
 def tape_production_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def tape_well_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tape_p5_organization_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's type, town and dates, read by extending its layout."""
-    return tape_contents.organization_details(read_table(spark, data_dir, P5.tape_name))
+    return tape_contents.organization_details(open_tape(spark, data_dir, P5))
 
 
 def decode_remaining_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,23 +96,23 @@ def decode_remaining_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_production_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every production record, decoded or not, with the lease and month that its position implies."""
-    tree = segment_tree(read_table(spark, data_dir, PRODUCTION.tape_name), PRODUCTION)
+    tree = segment_tree(open_tape(spark, data_dir, PRODUCTION), PRODUCTION)
     return tree.drop("root_ordinal", "parent_ordinal", "record")
 
 
 def tape_p4_segment_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every P-4 record with its lease and its direct parent, rebuilt from record order."""
-    return segment_tree(read_table(spark, data_dir, P4.tape_name), P4).drop("record")
+    return segment_tree(open_tape(spark, data_dir, P4), P4).drop("record")
 
 
 def well_record_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tape holds under each well bore, to find wells without completion, location or plugging."""
-    return tape_contents.well_record_inventory(read_table(spark, data_dir, WELLS.tape_name))
+    return tape_contents.well_record_inventory(open_tape(spark, data_dir, WELLS))
 
 
 def resolve_api_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each replaced well number with the number now in use; loops and dead ends are flagged."""
-    return tape_contents.resolved_api_numbers(read_table(spark, data_dir, WELLS.tape_name))
+    return tape_contents.resolved_api_numbers(open_tape(spark, data_dir, WELLS))
 
 
 def tape_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,7 +136,7 @@ def write_wells_tape(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _decoded(tape_format: TapeFormat, segment: Segment, spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_segment(read_table(spark, data_dir, tape_format.tape_name), tape_format, segment)
+    return decode_segment(open_tape(spark, data_dir, tape_format), tape_format, segment)
 
 
 def _written(
@@ -138,7 +148,7 @@ def _written(
 
 def _through_files(records: DataFrame, tape_format: TapeFormat, folder: str) -> DataFrame:
     """Write sorted records as the flat files of a tape, and list what the files then hold."""
-    path = f"{folder}/{tape_format.tape_name}"
+    path = f"{folder}/{tape_format.tape_name}.ebc"
     write_flat_files(records, path)
     scanned = read_flat_files(records.sparkSession, path, tape_format.record_length)
     return scanned.select(F.col("ordinal").alias("record_index"), F.hex("record").alias("record_hex"))

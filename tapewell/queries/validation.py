@@ -7,7 +7,7 @@ from tapewell.formats import TAPE_FORMATS
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.audited import audit
 from tapewell.operators.relational import literal_table, union_all
-from tapewell.plans.analytics import LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS, weighted_reports
+from tapewell.plans.analytics import LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS, weighted_leases, weighted_reports
 from tapewell.queries.workspace import all_decoded_tables, built, open_site
 from tapewell.session import side_by_side
 from tapewell.sources.tables import TableFolder, read_table, read_tables
@@ -63,7 +63,8 @@ def validate_oil_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_lease_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lease operators table: one row per lease, and few leases without a company name."""
-    return check(built(LEASE_OPERATORS, spark, data_dir), SUITES[LEASE_OPERATORS.name])
+    leases = weighted_leases(*read_tables(spark, data_dir, *LEASE_OPERATORS.inputs))
+    return check(leases, SUITES[LEASE_OPERATORS.name], weight="copies")
 
 
 def validate_wells(spark: SparkSession, data_dir: str) -> DataFrame:

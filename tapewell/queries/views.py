@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tapewell.jobs import publishing
 from tapewell.operators.relational import union_all
-from tapewell.plans.analytics import ANALYTICS_TABLES, LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS
-from tapewell.plans.districts import DISTRICT_TABLE, districts
+from tapewell.plans.analytics import ANALYTICS_TABLES, OIL_PRODUCTION, OIL_WELLS, AnalyticsTable
 from tapewell.plans.views import TOTAL_BY_LEASE, TOTAL_BY_MONTH_AND_DISTRICT, VIEWS, VIOLATIONS, WELL_DETAILS
-from tapewell.queries.workspace import built, built_from_tapes, condensed_production, open_site
+from tapewell.queries.workspace import built, built_from_tapes, condensed_operators, condensed_production, open_site
 from tapewell.session import side_by_side
 
 
@@ -35,9 +34,12 @@ def view_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tapes' analytics tables unchecked, save the four views over them, and count their rows."""
     warehouse = open_site(spark, data_dir, output_dir).warehouse
-    tables = {table.name: built_from_tapes(table, spark, data_dir) for table in ANALYTICS_TABLES}
-    tables[DISTRICT_TABLE] = districts(spark)
-    side_by_side(spark, lambda name: warehouse.replace_table(name, tables[name]), tables)
+
+    def store(table: AnalyticsTable) -> None:
+        warehouse.replace_table(table.name, built_from_tapes(table, spark, data_dir))
+
+    side_by_side(spark, store, ANALYTICS_TABLES)
+    publishing.publish_districts(warehouse)
     publishing.publish_views(warehouse)
     return union_all(
         warehouse.read(name).agg(
@@ -50,4 +52,4 @@ def publish_views(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {table.name: built(table, spark, data_dir) for table in (LEASE_OPERATORS, OIL_WELLS)}
+    return {"lease_operators": condensed_operators(spark, data_dir), "wells": built(OIL_WELLS, spark, data_dir)}

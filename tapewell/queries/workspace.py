@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewell.formats import NATURAL_KEYS, TAPE_FORMATS
 from tapewell.formats.layout import TapeFormat
-from tapewell.jobs.refresh import Site
-from tapewell.operators.segments import decode_segment
-from tapewell.plans.analytics import OIL_PRODUCTION, AnalyticsTable
+from tapewell.jobs.refresh import tapes_needed
+from tapewell.jobs.site import Site
+from tapewell.operators.segments import decode_tables
+from tapewell.plans.analytics import LEASE_OPERATORS, OIL_PRODUCTION, AnalyticsTable, unrepeated_lease_operators
 from tapewell.plans.lease_months import lease_months
 from tapewell.settings import Settings
+from tapewell.sources.files import SharedPath
 from tapewell.sources.scratch import scratch_folder
 from tapewell.sources.tables import TableFolder, read_table, read_tables
+from tapewell.sources.tapes import read_tape
 
 
 def open_site(spark: SparkSession, data_dir: str, output_dir: str | None) -> Site:
     """A site that takes its tapes from `data_dir`. Each output folder has a database of its own."""
     output_dir = output_folder(spark, output_dir)
-    inputs = TableFolder(spark, data_dir)
     settings = Settings(
-        **{tape_format.tape_name: inputs.path(tape_format.tape_name) for tape_format in TAPE_FORMATS},
+        **{tape_format.tape_name: _tape_path(spark, data_dir, tape_format) for tape_format in TAPE_FORMATS},
         store_dir=f"{output_dir}/store",
         export_dir=f"{output_dir}/exports",
         warehouse_dir=f"{output_dir}/warehouse",
@@ -33,8 +35,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output")
 
 
+def open_tape(spark: SparkSession, data_dir: str, tape_format: TapeFormat) -> DataFrame:
+    """One of the folder's tapes. The partial last record of a flat file comes as a cut-off remnant."""
+    return read_tape(spark, _tape_path(spark, data_dir, tape_format), tape_format, partial_record="keep")
+
+
 def all_tapes(spark: SparkSession, data_dir: str) -> dict[TapeFormat, DataFrame]:
-    return {tape_format: read_table(spark, data_dir, tape_format.tape_name) for tape_format in TAPE_FORMATS}
+    return {tape_format: open_tape(spark, data_dir, tape_format) for tape_format in TAPE_FORMATS}
 
 
 def all_decoded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -48,14 +55,29 @@ def built(table: AnalyticsTable, spark: SparkSession, data_dir: str) -> DataFram
 
 def built_from_tapes(table: AnalyticsTable, spark: SparkSession, data_dir: str) -> DataFrame:
     """An analytics table's rows straight from the folder's tapes, unchecked."""
+    return table.plan(*inputs_from_tapes(table, spark, data_dir))
 
-    def decode(name: str) -> DataFrame:
-        tape_format = next(tape_format for tape_format in TAPE_FORMATS if name in tape_format.tables)
-        return decode_segment(read_table(spark, data_dir, tape_format.tape_name), tape_format, tape_format.tables[name])
 
-    return table.build(decode)
+def inputs_from_tapes(table: AnalyticsTable, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The decoded tables that an analytics table takes, as the folder's tapes have them."""
+    decoded = {}
+    for tape_format in tapes_needed([table]):
+        decoded |= decode_tables(open_tape(spark, data_dir, tape_format), tape_format)
+    return [decoded[name] for name in table.inputs]
 
 
 def condensed_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil production by lease and cycle. Its totals are those of the oil production table."""
     return lease_months(*read_tables(spark, data_dir, *OIL_PRODUCTION.inputs))
+
+
+def condensed_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lease operators table with one row per lease, however often its organization repeats."""
+    return unrepeated_lease_operators(*read_tables(spark, data_dir, *LEASE_OPERATORS.inputs))
+
+
+def _tape_path(spark: SparkSession, data_dir: str, tape_format: TapeFormat) -> str:
+    flat_files = f"{data_dir}/{tape_format.tape_name}.ebc"
+    if SharedPath(spark, flat_files).exists():
+        return flat_files
+    return TableFolder(spark, data_dir).path(tape_format.tape_name)

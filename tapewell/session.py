@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs in it at the same time."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDING = threading.RLock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without `master`, `spark-submit` decides where it runs."""
@@ -28,6 +32,20 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some session settings for the length of a block."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
     """Run `job` for each of a few items at once, so that one's last tasks overlap another's first.
 

@@ -14,9 +14,13 @@ _REGISTERED = "spark.tapewell.fixedRecords.registered"
 _REGISTERING = threading.Lock()
 
 
+def is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_tape(spark: SparkSession, path: str, tape_format: TapeFormat, partial_record: str = "fail") -> DataFrame:
     """Read a tape from a Parquet table if the path ends in `.parquet`, and from flat files otherwise."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return spark.read.schema(TAPE_SCHEMA).parquet(path)
     return read_flat_files(spark, path, tape_format.record_length, partialRecord=partial_record)
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that work on tapes and reports while these are still arriving.
 
-Each job returns a stream writer with its checkpoint set, so that the caller picks the trigger. All of
-them can be stopped at any moment and started again without losing or doubling a row.
+Each job starts a streaming query and returns it. Its last keyword arguments are those of
+`DataStreamWriter.trigger`; without any, it works off what has arrived and then stops. All jobs can be
+stopped at any moment and started again without losing or doubling a row.
 """

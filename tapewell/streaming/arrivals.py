@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapewell.sources.scratch import scratch_folder
@@ -16,12 +16,15 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process what has arrived, and stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+def start(
+    writer: DataStreamWriter, on_batch: Callable[[DataFrame, int], None], checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Start a query, or resume it from its checkpoint. `on_batch` must be safe to repeat."""
+    writer = writer.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
-def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], chunks: int = 3) -> None:
+def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], StreamingQuery], chunks: int = 3) -> None:
     """Backfill a streaming job from a stored table, in chunks of similar size.
 
     Chunks follow the non-null integer `arrival`. The job stops after each and resumes for the next.
@@ -33,4 +36,4 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
         chunk = rows if after is None else rows.where(arrival > after)
         chunk = chunk if through is None else chunk.where(arrival <= through)
         chunk.write.mode("append").parquet(inbox)
-        catch_up(job(read_inbox(rows.sparkSession, inbox, rows.schema)))
+        job(read_inbox(rows.sparkSession, inbox, rows.schema)).awaitTermination()

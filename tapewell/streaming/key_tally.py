@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
 from tapewell.operators.records import has_key, whole_records
+from tapewell.session import overridden
 from tapewell.sources.tables import TableFolder
+from tapewell.streaming.arrivals import start
 
 TALLY_TABLE = "key_tally"
+STATE_PARTITIONS = 4
 
 
-def tally_keys(chunks: DataFrame, tape_format: TapeFormat, store: TableFolder, checkpoint: str) -> DataStreamWriter:
+def tally_keys(
+    chunks: DataFrame, tape_format: TapeFormat, store: TableFolder, checkpoint: str, **trigger
+) -> StreamingQuery:
     """Replace the stored tally after each batch. Records may arrive in any order.
 
     The state has one row per two-byte key, so it needs no watermark and no record is ever too late.
@@ -32,4 +37,6 @@ def tally_keys(chunks: DataFrame, tape_format: TapeFormat, store: TableFolder, c
     def store_tally(rows: DataFrame, batch_id: int) -> None:
         store.replace(TALLY_TABLE, rows)
 
-    return tally.writeStream.outputMode("complete").foreachBatch(store_tally).option("checkpointLocation", checkpoint)
+    # A query keeps the settings it starts with, and commits one state file per partition and batch.
+    with overridden(chunks.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        return start(tally.writeStream.outputMode("complete"), store_tally, checkpoint, **trigger)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tapewell.formats import CYCLE_KEY
 from tapewell.functions.dates import cycle_month
 from tapewell.operators.relational import splittable_join
 from tapewell.plans.districts import district_name
 from tapewell.sources.tables import TableFolder
+from tapewell.streaming.arrivals import start
 from tapewell.streaming.carry import Carry
 
 TOTALS_TABLE = "monthly_totals"
@@ -17,8 +18,8 @@ _TOTAL = "total_oil_production_bbl"
 
 
 def total_reports(
-    reports: DataFrame, production_cycle: DataFrame, store: TableFolder, checkpoint: str
-) -> DataStreamWriter:
+    reports: DataFrame, production_cycle: DataFrame, store: TableFolder, checkpoint: str, **trigger
+) -> StreamingQuery:
     """Replace the stored totals after each batch, so that they equal the view of the reports so far.
 
     Reports are posted months late, so none is dropped by a watermark. The totals are carried from batch
@@ -35,4 +36,4 @@ def total_reports(
         totals = carry.hand_on(totals, batch_id)
         store.replace(TOTALS_TABLE, totals.select(*_GROUP, district_name().alias("district_name"), _TOTAL))
 
-    return reports.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+    return start(reports.writeStream, add_batch, checkpoint, **trigger)

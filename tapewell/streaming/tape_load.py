@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapewell.formats import TAPE_SCHEMA
@@ -13,6 +13,7 @@ from tapewell.operators.records import whole_records
 from tapewell.operators.segments import decode_segment
 from tapewell.session import side_by_side
 from tapewell.sources.tables import TableFolder
+from tapewell.streaming.arrivals import start
 from tapewell.streaming.carry import Carry
 
 
@@ -21,8 +22,8 @@ class ChunkOutOfOrder(Exception):
 
 
 def load_chunks(
-    chunks: DataFrame, tape_format: TapeFormat, tables: Sequence[str], store: TableFolder, checkpoint: str
-) -> DataStreamWriter:
+    chunks: DataFrame, tape_format: TapeFormat, tables: Sequence[str], store: TableFolder, checkpoint: str, **trigger
+) -> StreamingQuery:
     """Append the decoded rows of each chunk to some of the tape's tables.
 
     Chunks must arrive in tape order, but may end anywhere. The latest record of each key is carried
@@ -44,7 +45,7 @@ def load_chunks(
         latest = records.groupBy(SEGMENT_KEY.raw()).agg(F.max(F.struct("ordinal", "record")).alias("latest"))
         carry.hand_on(latest.select("latest.*", F.lit(False).alias("is_new")), batch_id)
 
-    return chunks.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    return start(chunks.writeStream, load_batch, checkpoint, **trigger)
 
 
 def read_loaded(store: TableFolder, tape_format: TapeFormat, table: str) -> DataFrame:

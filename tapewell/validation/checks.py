@@ -67,15 +67,15 @@ def schema_faults(rows: DataFrame, suite: Suite) -> dict[str, str]:
 
 def _count_offenders(rows: DataFrame, suite: Suite, weight: str) -> DataFrame:
     """A single row with the number of `_rows` and one counter for each rule."""
-    rules = {_counter(index): rule for index, (rule, _) in enumerate(suite.rules)}
-    counted = {}
+    pending = {_counter(index): rule for index, (rule, _) in enumerate(suite.rules)}
+    terms = {"_rows": weight}
     if suite.key:
         # Rules on the key's own columns can wait until after the shuffle, which keeps it narrow.
-        early = {name: rule for name, rule in rules.items() if not set(rule.columns) <= set(suite.key)}
-        counted = {"_rows": weight} | {name: rule.failing_rows(weight) for name, rule in early.items()}
-        rows = rows.groupBy(*suite.key).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in counted.items()])
-        weight = "_rows"
-    terms = {"_rows": weight} | {name: name if name in counted else rule.failing_rows(weight) for name, rule in rules.items()}
+        early = [name for name, rule in pending.items() if not set(rule.columns) <= set(suite.key)]
+        terms |= {name: pending.pop(name).failing_rows(weight) for name in early}
+        rows = rows.groupBy(*suite.key).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])
+        terms = {name: name for name in terms}
+    terms |= {name: rule.failing_rows(terms["_rows"]) for name, rule in pending.items()}
     return rows.selectExpr(*[f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items()])
 
 

@@ -13,7 +13,7 @@ API_NUMBERS = [f"{number:08}" for number in range(100_001, 100_120)]
 MONTHS = [f"{year}{month:02}" for year in (22, 23) for month in range(1, 13)]
 DAYS = ["19840229", "20000229", "18000101", "99991231"]
 NO_DAYS = ["00000000", "19000229", "17991231", "20241301", "20240431", "20240100", " 2024011", "+2020101", ""]
-BLANKS = ["", " ", "\t", "\x85", "\xa0 ", "\x1c", " "]
+BLANKS = ["", " ", "\t", "\x85", "\xa0 ", "\x1c", "\u2003"]
 
 # For each text column, its usual values and its odd ones.
 TEXTS = {
@@ -21,14 +21,14 @@ TEXTS = {
     "oil_gas_code": (["O", "O", "G"], ["o", "X", ""]),
     "district_code": (["01", "04", "08"], ["99", "00", "8", "  ", "011", "1\n", "\xe91", "\U0001f6e21"]),
     "lease_nbr": (["000001", "000002", "00000A"], ["1", "      ", "0000011", "00001", "00000a", "|"]),
-    "rpt_cycle_key_yymm": (MONTHS, ["2300", "2313", "23 1", "2301\n", "", "+301", "0001", "٢301", "23011"]),
+    "rpt_cycle_key_yymm": (MONTHS, ["2300", "2313", "23 1", "2301\n", "", "+301", "0001", "\u0662301", "23011"]),
     "corrected_report_flag": (["Y", "N"], ["y", " ", "YY"]),
     "filed_by_edi_flag": (["Y", "N", " "], ["", "  ", "n"]),
     "posting_year": (["2023", "2024"], ["1899", "1900", "0000", "24", " 024", "20245", "9999"]),
     "posting_month": (["01", "02", "12"], ["13", "00", " 2", "2", "", "012", "1\t", "-1"]),
     "posting_day": (["01", "29", "31"], ["00", "32", " 1", "1"]),
     "operator_number": (["000001", "000002", "000003", "000004"], ["000000", "      ", "00000A", "12345", "00000\n"]),
-    "organization_name": (["ACME", "Acme", "\xc9COLE  OIL", "Z" * 40], [*BLANKS, "\x85 A\tB \xa0", "\x00", "​"]),
+    "organization_name": (["ACME", "Acme", "\xc9COLE  OIL", "Z" * 40], [*BLANKS, "\x85 A\tB \xa0", "\x00", "\u200b"]),
     "mail_city": (["AUSTIN", " EL PASO"], BLANKS),
     "p5_status": (list("AIDS"), ["X", "H", "R", "Z", " ", "", "AA"]),
     "api_number": (API_NUMBERS, ["        ", "0010001", "001000011", "0010000a", "\xa0" * 8, "<null>", "00000000"]),
@@ -36,8 +36,14 @@ TEXTS = {
     "field_district": (["00", "08"], BLANKS),
     "res_cnty_code": (["001", "003"], ["   ", ""]),
     "loc_county": (["001", "005", "007"], ["   ", ""]),
-    "orig_compl_year": (["1900", "1984", "1989", "2026"], ["0000", "0079", "1899", "2027", " 198", "+984", "00001990", " 000", "1990\n"]),
-    "total_depth": (["00001", "00999", "05000", "40000"], ["00000", "    0", "40001", " 12 ", "\t12", "1 2", "1e3", "1.0", "-5", "", "9" * 9, "9" * 20, "0" * 20 + "7"]),
+    "orig_compl_year": (
+        ["1900", "1984", "1989", "2026"],
+        ["0000", "0079", "1899", "2027", " 198", "+984", "00001990", " 000", "1990\n"],
+    ),
+    "total_depth": (
+        ["00001", "00999", "05000", "40000"],
+        ["00000", "    0", "40001", " 12 ", "\t12", "1 2", "1e3", "1.0", "-5", "", "9" * 9, "9" * 20, "0" * 20 + "7"],
+    ),
     "plug_flag": (["Y", "N"], ["y", " "]),
     "water_land_code": (list("LLLBOI"), ["l", " ", "", "?"]),
     "well_nbr": (["   1  ", "1     ", "   2H ", "   3  "], ["      ", "\t1\t", "   2h "]),
@@ -46,9 +52,12 @@ TEXTS = {
     "date_built": (DAYS, NO_DAYS),
     "date_inactive": (NO_DAYS, DAYS),
 }
-OTHER_TEXT = (["1", "A7"], ["", "\x00\n\x85", "€", "TOO LONG FOR MOST FIELDS"])
+OTHER_TEXT = (["1", "A7"], ["", "\x00\n\x85", "\u20ac", "TOO LONG FOR MOST FIELDS"])
 NUMBERS = ([0, 1, 7, 250, 1200, 90_000], [None, -1, -300, 999_999_999, -999_999_999, 404_040_404])
-PACKED = [bytes.fromhex(nibbles) for nibbles in ("4040404040", "000000042B", "000000042F", "000000000D", "0000001E1C", "00000001DC", "FFFFFFFFFF")]
+PACKED = [
+    bytes.fromhex(nibbles)
+    for nibbles in ("4040404040", "000000042B", "000000042F", "000000000D", "0000001E1C", "00000001DC", "FFFFFFFFFF")
+]
 ZONED = [b"\x40" * 10, b"\xf0" * 9 + b"\xd0", b"\xf1" * 9 + b"\xb2", b"\xf1" * 8 + b"\xfe\xc1", b"\xff" * 10]
 COORDINATES = {
     "latitude": ([31.0, 25.86, 36.5, 30.1234567], [None, 0.0, -0.0, 1e-7, 25.8, 36.6000001, -45.5, 999.9999999]),
@@ -60,7 +69,13 @@ MAY_BE_NULL = {
     "wells_completion": ("api_number",),
     "wells_new_location": ("api_number",),
 }
-ROW_COUNTS = {"production_root": 25, "production_cycle": 700, "production_report": 700, "p4_root": 30, "p5_organizations": 6}
+ROW_COUNTS = {
+    "production_root": 25,
+    "production_cycle": 700,
+    "production_report": 700,
+    "p4_root": 30,
+    "p5_organizations": 6,
+}
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:

@@ -1,5 +1,6 @@
 """Comparing a DataFrame with the result of a DuckDB statement."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -22,14 +23,16 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
-    """Require the same columns, types and rows, in any order of rows."""
+def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path | str, order: Callable | None = None) -> None:
+    """Require the same columns, types and rows. Rows may come in any order unless its sort key is given."""
     result = result.drop(*FREE_WORDING)
+    rows = result.collect()
+    assert order is None or rows == sorted(rows, key=order), "the rows are out of order"
     with connect(data_dir) as database:
         expected = database.sql(sql)
         types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(rows, expected.fetchall())
 
 
 def assert_same_rows(actual, expected) -> None:

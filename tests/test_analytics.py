@@ -27,7 +27,9 @@ def test_plans_give_their_declared_columns(spark, declared):
 
 
 def test_reports_pair_with_their_cycles(spark):
-    reports = table(spark, "production_report", {"oil_production_bbl": 90}, {"district_code": "99"}, {"lease_nbr": None})
+    reports = table(
+        spark, "production_report", {"oil_production_bbl": 90}, {"district_code": "99"}, {"lease_nbr": None}
+    )
     cycles = table(
         spark,
         "production_cycle",
@@ -95,7 +97,12 @@ def test_violations_come_worst_first_and_survive_missing_or_repeated_lookups(spa
     production = table(
         spark,
         "oil_production",
-        {"present_oil_status_bbl": 5, "oil_production_bbl": 90, "oil_allowable_cycle_bbls": 60, "rrc_district_id": "7B"},
+        {
+            "present_oil_status_bbl": 5,
+            "oil_production_bbl": 90,
+            "oil_allowable_cycle_bbls": 60,
+            "rrc_district_id": "7B",
+        },
         {"present_oil_status_bbl": 8, "oil_production_bbl": 90, "lease_nbr": "000043", "rrc_district_id": None},
         {"present_oil_status_bbl": 0},
     )

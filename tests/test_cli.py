@@ -1,5 +1,3 @@
-import uuid
-
 import pytest
 
 from tapewell.cli import main
@@ -13,7 +11,8 @@ ENVIRONMENT = {environment_variable(name): f"/data/{name}" for name in Settings.
 
 def test_settings_come_from_the_environment_unless_overridden():
     settings = Settings.from_environment(ENVIRONMENT, database="oil", store_dir=None)
-    assert (settings.database, settings.store_dir, settings.tape_path(P5)) == ("oil", "/data/store_dir", "/data/p5_tape")
+    assert (settings.database, settings.store_dir) == ("oil", "/data/store_dir")
+    assert settings.tape_path(P5) == "/data/p5_tape"
 
 
 def test_all_missing_settings_are_named_at_once():
@@ -44,7 +43,7 @@ def test_refresh_exits_with_its_outcome(spark, tmp_path, monkeypatch, capsys, na
     for setting in Settings.names():
         monkeypatch.setenv(environment_variable(setting), str(tmp_path / setting))
     (tmp_path / "p5_tape").write_bytes(record(P5, "A ", organization_name=name))
-    assert main(["refresh", "--run-id", "monday", "--only", "p5_tape", "--database", f"test_{uuid.uuid4().hex}"]) == exit_code
+    assert main(["refresh", "--run-id", "monday", "--only", "p5_tape"]) == exit_code
     assert capsys.readouterr().out == f"p5_tape: {said}\n"
 
 

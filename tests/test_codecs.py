@@ -28,7 +28,7 @@ def test_text_decodes_every_byte_value_and_encodes_it_back(evaluate):
 
 
 def test_text_is_padded_cut_and_made_encodable(evaluate):
-    encoded = evaluate(codecs.encode_text("x", 3), "string", ["A", "ABCD", "€\U0001f6e2\xe9", None])
+    encoded = evaluate(codecs.encode_text("x", 3), "string", ["A", "ABCD", "\u20ac\U0001f6e2\xe9", None])
     assert [field.decode("cp037") for field in encoded] == ["A  ", "ABC", "??\xe9", "   "]
 
 

@@ -1,6 +1,7 @@
 """Every named query that SQL can state is compared with that statement, on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -11,6 +12,15 @@ from tests.awkward import write_awkward_tables
 from tests.compare import assert_equals_sql
 from tests.records import write_table
 
+ORDERS = {
+    "view_violations": lambda row: -row.cumulative_overproduction_bbl,
+    "view_total_by_lease": lambda row: (row.lease_id, row.district_code),
+    "view_total_by_month_district": lambda row: (row.report_month or date.min, row.district_code),
+    "tape_key_counts": lambda row: (row.tape, -row.record_count),
+    "profile_value_counts": lambda row: (row.field_name, row.field_value),
+    "profile_p4_filing_years": lambda row: row.effective_year,
+}
+
 
 @pytest.fixture(scope="module")
 def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
@@ -26,7 +36,8 @@ def comparisons(request, spark, data_dirs):
     """The selected comparisons, started ahead of their tests: one small query cannot keep Spark busy."""
 
     def compare(name: str, tables: str) -> None:
-        assert_equals_sql(catalog()[name](spark, data_dirs[tables]), load_sql(name), data_dirs[tables])
+        result = catalog()[name](spark, data_dirs[tables])
+        assert_equals_sql(result, load_sql(name), data_dirs[tables], ORDERS.get(name))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -9,13 +9,14 @@ import pytest
 from tapewell.formats import P4, P5
 from tapewell.jobs import resumable
 from tapewell.jobs.loads import load_tape
-from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, Site, full_refresh, refresh_tables
+from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, full_refresh, refresh_tables
 from tapewell.jobs.resumable import Status, refresh_data
+from tapewell.jobs.site import Site
 from tapewell.plans.analytics import LEASE_OPERATORS
 from tapewell.settings import Settings
 from tapewell.sources.tables import TableFolder
 from tests.compare import rows_of
-from tests.records import record, report, sound_tapes, tape
+from tests.records import record, report, sound_tapes, table, tape
 
 OPERATOR_STEPS = ("p4_tape", "p5_tape", "lease_operators")
 
@@ -126,6 +127,12 @@ def test_a_step_stopped_while_writing_does_not_count_as_finished(site, monkeypat
     assert statuses(site, "monday", ["p5_tape"]) == [Status.WRITTEN]
 
 
+def test_a_table_step_runs_alone_from_complete_stored_tables_only(site):
+    assert statuses(site, "monday", ["lease_operators"]) == [Status.BLOCKED]
+    site.store.replace_all({name: table(site.spark, name, {}) for name in LEASE_OPERATORS.inputs})
+    assert statuses(site, "monday", ["lease_operators"]) == [Status.WRITTEN]
+
+
 def test_unknown_steps_are_refused(site):
     with pytest.raises(KeyError, match="wells_view"):
         refresh_data(site, "monday", ["wells_view"])

@@ -1,7 +1,6 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +12,7 @@ from tapewell.plans import analytics, views
 from tapewell.plans.lease_months import lease_months
 from tapewell.plans.tape_encoding import encode_tape
 from tapewell.queries import catalog
+from tapewell.session import overridden
 from tapewell.sources.scratch import scratch_folder
 from tapewell.validation.checks import check
 from tapewell.validation.suites import SUITES
@@ -31,21 +31,9 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def cluster(spark):
-    with settings(spark, AS_ON_A_CLUSTER):
+    with overridden(spark, AS_ON_A_CLUSTER):
         yield spark
 
 
@@ -103,12 +91,21 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_several_tasks(cluster, buil
 
 def test_a_repeated_lease_month_is_summed_and_checked_without_forming_pairs(spark):
     copies = 300_000
-    reports, cycles = many(spark, "production_report", copies, oil_production_bbl="2L"), many(spark, "production_cycle", copies)
+    reports = many(spark, "production_report", copies, oil_production_bbl="2L")
+    cycles = many(spark, "production_cycle", copies)
     assert rows_of(lease_months(reports, cycles), "oil_production_bbl") == [(2 * copies**2,)]
     checked = check(analytics.weighted_reports(reports, cycles), SUITES["oil_production"], weight="copies")
     assert rows_of(checked.where("NOT passed"), "rule_name", "n_failed") == [("unique", copies**2)]
 
 
+def test_a_repeated_organization_is_shown_and_checked_without_multiplying_its_leases(spark):
+    copies = 100_000
+    leases, organizations = many(spark, "p4_root", copies, lease_nbr=DISTINCT), many(spark, "p5_organizations", copies)
+    assert analytics.unrepeated_lease_operators(leases, organizations).dropna().count() == copies
+    checked = check(analytics.weighted_leases(leases, organizations), SUITES["lease_operators"], weight="copies")
+    assert rows_of(checked.where("NOT passed"), "rule_name", "n_failed") == [("unique", copies**2)]
+
+
 def test_the_children_of_one_parent_are_decoded_in_many_tasks(cluster):
     data = F.when(F.col("id") == 0, F.lit(lease())).when(F.col("id") == 1, F.lit(cycle())).otherwise(F.lit(report()))
     one_lease = cluster.range(300_000).select(F.col("id").alias("ordinal"), data.alias("record"))
@@ -131,7 +128,7 @@ def test_plans_need_neither_python_nor_all_pairs_nor_a_growing_broadcast(cluster
 
 
 def test_scans_read_only_what_a_query_needs(spark, data_root):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(catalog()["chart_depth_histogram"](spark, str(data_root / "sf0.001")))
     assert "EqualTo(oil_code,O)" in plan
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

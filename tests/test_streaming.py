@@ -1,11 +1,12 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapewell.formats import PRODUCTION
 from tapewell.sources.tables import FIXED_SCHEMAS, TableFolder
-from tapewell.streaming.arrivals import catch_up, read_inbox
+from tapewell.streaming.arrivals import read_inbox
 from tapewell.streaming.key_tally import TALLY_TABLE, tally_keys
 from tapewell.streaming.monthly_totals import TOTALS_TABLE, total_reports
 from tapewell.streaming.tape_load import load_chunks, read_loaded
@@ -36,47 +37,47 @@ class Feed:
 
 def test_parents_carry_across_chunks_stops_and_a_repeated_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, "production_tape")
-    job = load_chunks(feed.stream, PRODUCTION, ["production_report"], feed.store, str(feed.checkpoint))
+    job = partial(load_chunks, feed.stream, PRODUCTION, ["production_report"], feed.store, str(feed.checkpoint))
     rows = numbered([lease("000001"), cycle("2401"), record(PRODUCTION, "22"), report(1), lease("000002"), report(2)])
     for chunk in (rows[:2], rows[2:3], rows[3:5]):
         feed.deliver(chunk)
-        catch_up(job)
+        job().awaitTermination()
     feed.lose_last_commit()
     feed.deliver(rows[5:])
-    catch_up(job)
+    job().awaitTermination()
 
     loaded = read_loaded(feed.store, PRODUCTION, "production_report")
     assert rows_of(loaded, "ordinal", "lease_nbr", "rpt_cycle_key_yymm") == [(3, "000001", "2401"), (5, "000002", None)]
 
     feed.deliver(rows[1:2])
     with pytest.raises(StreamingQueryException, match="record 1 arrived after record 5"):
-        catch_up(job)
+        job().awaitTermination()
 
 
 def test_the_tally_counts_late_records_and_no_batch_twice(spark, tmp_path):
     feed = Feed(spark, tmp_path, "production_tape")
-    job = tally_keys(feed.stream, PRODUCTION, feed.store, str(feed.checkpoint))
+    job = partial(tally_keys, feed.stream, PRODUCTION, feed.store, str(feed.checkpoint))
     rows = numbered([lease(), lease()[:9], record(PRODUCTION, "99"), lease()])
     feed.deliver(rows[3:])
-    catch_up(job)
+    job().awaitTermination()
     assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 1, 3, 3, True)]
 
     feed.lose_last_commit()
     feed.deliver(rows[:3])
-    catch_up(job)
+    job().awaitTermination()
     assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 2, 0, 3, True), ("99", 1, 2, 2, False)]
 
 
 def test_totals_take_in_late_reports_and_no_batch_twice(spark, tmp_path):
     feed = Feed(spark, tmp_path, "production_report")
     cycles = table(spark, "production_cycle", {}, *[{"rpt_cycle_key_yymm": "0501"}] * 2)
-    job = total_reports(feed.stream, cycles, feed.store, str(feed.checkpoint))
+    job = partial(total_reports, feed.stream, cycles, feed.store, str(feed.checkpoint))
     feed.deliver([{"oil_production_bbl": 10}, {"oil_production_bbl": 99, "lease_nbr": "NOSUCH"}])
-    catch_up(job)
+    job().awaitTermination()
     feed.deliver([{"oil_production_bbl": 5}, {"oil_production_bbl": 3, "rpt_cycle_key_yymm": "0501"}])
-    catch_up(job)
+    job().awaitTermination()
     feed.lose_last_commit()
-    catch_up(job)
+    job().awaitTermination()
 
     totals = rows_of(feed.store.read(TOTALS_TABLE), "report_month", "total_oil_production_bbl")
     assert totals == [(date(2005, 1, 1), 6), (date(2024, 1, 1), 15)]

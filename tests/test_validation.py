@@ -29,14 +29,26 @@ TEN_LEASES = [{"lease_nbr": f"{number:06}"} for number in range(10)]
         ("p5_organizations", [{"p5_status": "Z"}], ["soft p5_status in_set 1"]),
         ("p5_organizations", [{"p5_status": ""}], ["hard p5_status length 1", "soft p5_status in_set 1"]),
         ("wells_root", [{"total_depth": "    0", "field_district": "00"}], []),
-        ("wells_root", [{"total_depth": "ABCDE", "api_number": "1234567"}], ["hard api_number length 1", "hard total_depth digits 1"]),
+        (
+            "wells_root",
+            [{"total_depth": "ABCDE", "api_number": "1234567"}],
+            ["hard api_number length 1", "hard total_depth digits 1"],
+        ),
         ("wells_completion", [{}, {"district_code": "\xa0 "}], ["hard district_code not_blank 1"]),
         ("wells_new_location", [{"latitude": None, "longitude": 0.0}], ["soft longitude in_range 1"]),
-        ("oil_production", [JANUARY, JANUARY | {"rrc_district_id": None}], ["hard key unique 2", "soft rrc_district_id not_null 1"]),
+        (
+            "oil_production",
+            [JANUARY, JANUARY | {"rrc_district_id": None}],
+            ["hard key unique 2", "soft rrc_district_id not_null 1"],
+        ),
         ("lease_operators", [{}, {}], ["hard key unique 2"]),
         ("lease_operators", [*TEN_LEASES, {"organization_name": None}], []),
         ("lease_operators", [*TEN_LEASES[1:], {"organization_name": None}], ["soft organization_name null_rate 1"]),
-        ("wells", [{"total_depth_ft": 40_001}, {"latitude": 45.0}], ["hard key unique 2", "hard total_depth_ft in_range 1", "soft latitude in_range 1"]),
+        (
+            "wells",
+            [{"total_depth_ft": 40_001}, {"latitude": 45.0}],
+            ["hard key unique 2", "hard total_depth_ft in_range 1", "soft latitude in_range 1"],
+        ),
     ],
 )
 def test_rows_fail_the_expected_rules(spark, name, rows, expected):

@@ -85,7 +85,10 @@ def test_the_integrity_report_finds_broken_keys(awkward_star):
     "view, columns",
     [
         ("view_total_by_month_district", "report_month district_code district_name"),
-        ("view_total_by_lease", "lease_id district_code district_name operator_number organization_name county_code county_fips"),
+        (
+            "view_total_by_lease",
+            "lease_id district_code district_name operator_number organization_name county_code county_fips",
+        ),
     ],
 )
 def test_the_star_answers_as_the_views_do(awkward_star, view, columns):
