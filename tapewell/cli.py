@@ -5,15 +5,21 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tapewell import queries
+from tapewell.formats import TAPE_FORMATS
 from tapewell.jobs.publishing import publish_view
 from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, full_refresh
+from tapewell.jobs.repair import repair_tape
 from tapewell.jobs.resumable import STEP_NAMES, refresh_data
 from tapewell.jobs.site import Site
 from tapewell.plans.views import VIEWS
 from tapewell.session import build_session
 from tapewell.settings import Settings, environment_variable
 
+FORMATS = {tape_format.name: tape_format for tape_format in TAPE_FORMATS}
+
 
 class UsageError(Exception):
     """The arguments do not fit together."""
@@ -28,6 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(args)
     except UsageError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--source-table", help="read this warehouse table in place of the views' usual source")
     command.set_defaults(run=_publish_views)
 
+    command = commands.add_parser("repair", help="salvage the records of a flat tape that lost or gained bytes")
+    command.add_argument("format", choices=list(FORMATS), help="the kind of tape")
+    command.add_argument("damaged", help="the damaged file, or folder of files")
+    command.add_argument("repaired", help="the folder to write the recovered records to")
+    command.set_defaults(run=_repair)
+
     command = commands.add_parser("list", help="list the named queries")
     command.set_defaults(run=_list_queries)
 
@@ -87,6 +103,12 @@ def _publish_views(args: argparse.Namespace) -> int:
     return 0
 
 
+def _repair(args: argparse.Namespace) -> int:
+    lost = repair_tape(build_session(), args.damaged, args.repaired, FORMATS[args.format])
+    lost.toDF("damaged_slot").show()
+    return 0
+
+
 def _list_queries(args: argparse.Namespace) -> int:
     for name, query in queries.catalog().items():
         print(f"{name:<30} {inspect.getdoc(query).splitlines()[0]}")

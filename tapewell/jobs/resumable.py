@@ -61,7 +61,7 @@ class Step:
     published: tuple[str, ...] = ()
 
     def has_all_outputs(self, site: Site) -> bool:
-        places = [(site.store, self.stored), (site.exports, self.exported), (site.warehouse.files, self.published)]
+        places = [(site.store, self.stored), (site.exports, self.exported), (site.warehouse, self.published)]
         return all(folder.is_complete(name) for folder, names in places for name in names)
 
     def receipt(self, site: Site) -> SharedPath:
@@ -118,8 +118,7 @@ def _run(site: Site, run_id: str, step: Step) -> Outcome:
     # A receipt quotes those of its inputs, so a load that is done again outdates the tables built on it.
     basis = {"run_id": run_id, "inputs": inputs}
     if _read_receipt(site, step).get("basis") == basis and step.has_all_outputs(site):
-        if step.published:
-            site.warehouse.attach(step.published)
+        site.warehouse.attach(step.published)
         return Outcome(Status.REUSED)
 
     step.receipt(site).write_text(json.dumps(_VOID))

@@ -20,6 +20,7 @@ from tapewell.functions.sql_text import identifier
 # The bits of a position that each level takes. The top level is left with 16 of the 64, so no window
 # ever spans more than 2^17 rows and a seed, however many positions there are and however far apart.
 BLOCK_BITS = (14, 17, 17)
+BLOCK_BITS_FOR_INT = (16,)
 
 
 class _Aggregate(NamedTuple):
@@ -68,7 +69,8 @@ def _run(
     last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
     frame = f"ORDER BY {{position}} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
     if not block_bits:
-        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER ({frame})"))
+        # The top level is one small group. Spelling that out spares the log Spark's warning about large ones.
+        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {order} IS NULL {frame})"))
 
     block = f"_block_{len(block_bits)}"
     rows = rows.withColumn(block, F.expr(f"shiftright(bigint({order}), {block_bits[0]})"))

@@ -158,7 +158,7 @@ def well_numbers_per_lease(wells_completion: DataFrame, smallest: int = 10) -> D
 
 def raw_depths(wells_root: DataFrame) -> DataFrame:
     """Each bore's `depth_ft` as entered, implausible or not; null where it is no number."""
-    return wells_root.select(_raw_depth().cast("bigint").alias("depth_ft"))
+    return wells_root.select(_raw_depth().alias("depth_ft"))
 
 
 def lease_match_rate(wells_completion: DataFrame, p4_root: DataFrame) -> DataFrame:

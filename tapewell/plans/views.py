@@ -16,11 +16,16 @@ from tapewell.plans.districts import DISTRICT_TABLE, districts
 
 @dataclass(frozen=True)
 class View:
-    """A named query over `source_table`. It names each table it reads in braces."""
+    """A named query over `source_table`. It names each table it reads in braces.
+
+    `may_tie` says that the query ends in an ORDER BY on which any number of rows can tie, unless the
+    source has passed validation, as those of the warehouse have.
+    """
 
     name: str
     source_table: str
     query: str
+    may_tie: bool = False
 
     @property
     def tables(self) -> list[str]:
@@ -31,7 +36,8 @@ class View:
         spark = tables[self.source_table].sparkSession
         if DISTRICT_TABLE not in tables:
             tables[DISTRICT_TABLE] = districts(spark)
-        return spark.sql(self.query, **tables)
+        # Rows that tie are sorted in one task. The task they come from tells them apart, also on a retry.
+        return spark.sql(f"{self.query}, spark_partition_id()" if self.may_tie else self.query, **tables)
 
 
 # A point as map tools take it, such as '31,-101.25': no exponent and no trailing zeros.
@@ -78,6 +84,7 @@ VIOLATIONS = View(
     LEFT JOIN {{rrc_districts}} AS district USING (rrc_district_id)
     ORDER BY cumulative_overproduction_bbl DESC, lease_id, report_month
     """,
+    may_tie=True,
 )
 
 TOTAL_BY_LEASE = View(

@@ -10,8 +10,12 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        """The absolute path with its file system, as Spark's readers and catalog take it."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The full, escaped URI, which means the same on every machine."""
+        """The same as an escaped URI, as Arrow takes it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -38,7 +38,7 @@ class TableFolder:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table wholly, creating missing folders, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
-        log.info("wrote %s to %s", name, self.path(name))
+        log.info("wrote %s", self.path(name))
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

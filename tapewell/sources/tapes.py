@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewell.formats import TAPE_SCHEMA
 from tapewell.formats.layout import TapeFormat
-from tapewell.operators.resync import LOOKAHEAD_SLOTS, realign
 from tapewell.sources.files import SharedPath
 from tapewell.sources.fixed_records import FixedRecords
 
@@ -35,17 +34,6 @@ def read_flat_files(spark: SparkSession, path: str, record_length: int, **option
     return spark.read.format(FixedRecords.name()).options(**options).load(SharedPath(spark, path).uri())
 
 
-def read_damaged_files(spark: SparkSession, path: str, tape_format: TapeFormat) -> DataFrame:
-    """Read flat files that may have lost or gained bytes; see `operators.resync`.
-
-    The result is a tape with a further column `shift`. Its records are null where they were damaged;
-    loads skip those, so children of a damaged parent would go to the parent before it.
-    """
-    length = tape_format.record_length
-    slots = read_flat_files(spark, path, length, partialRecord="keep", lookahead=LOOKAHEAD_SLOTS * length)
-    return realign(slots, tape_format)
-
-
 def write_flat_files(records: DataFrame, path: str) -> None:
     """Replace the tape in a folder by the `record` column of rows that are sorted in tape order."""
     spark = records.sparkSession

@@ -1,23 +1,33 @@
 """The warehouse: a database in Spark's catalog, which dashboards query by table and view name."""
 
 import logging
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewell.functions.sql_text import identifier, literal
+from tapewell.sources.files import SharedPath
 from tapewell.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
+_COPIES = ("blue", "green")
+
 
 class Warehouse:
-    """A catalog database whose tables are stored in `folder`. It is created on first use."""
+    """A catalog database whose tables are stored in `folder`. It is created on first use.
+
+    A table has two copies that take turns. A load writes the idle one and then points the catalog at
+    it, so dashboards never see half a table, and a load that fails changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         self.spark = spark
         self.database = database
-        self.files = TableFolder(spark, folder)
+        # The catalog would resolve a relative path against its own default folder.
+        self.folder = str(SharedPath(spark, folder))
+        self._creating = threading.Lock()
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as it is written in SQL."""
@@ -29,8 +39,10 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table wholly, and return the number of rows it then has."""
-        self._create_database()
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.files.path(name))
+        idle = next(copy for copy in _COPIES if copy != self._live_copy(name))
+        stored = self._copies(name).replace(idle, rows)
+        self._register(name, idle, stored)
+        self._live_marker(name).write_text(idle)
         row_count = self.read(name).count()
         log.info("loaded %d rows into %s.%s", row_count, self.database, name)
         return row_count
@@ -41,13 +53,37 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         log.info("published view %s.%s", self.database, name)
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the folder holds a finished copy of the table."""
+        live = self._live_copy(name)
+        return live in _COPIES and self._copies(name).is_complete(live)
+
     def attach(self, names: Iterable[str]) -> None:
         """Register tables that an earlier application stored, if the catalog has not kept them."""
-        self._create_database()
         for name in names:
-            if not self.spark.catalog.tableExists(self.qualified(name)) and self.files.is_complete(name):
-                self.spark.catalog.createTable(self.qualified(name), self.files.path(name), "parquet")
+            if not self.spark.catalog.tableExists(self.qualified(name)) and self.is_complete(name):
+                live = self._live_copy(name)
+                self._register(name, live, self._copies(name).read(live))
+
+    def _register(self, name: str, copy: str, stored: DataFrame) -> None:
+        table, location = self.qualified(name), literal(self._copies(name).path(copy))
+        if self.spark.catalog.tableExists(table):
+            if self.read(name).dtypes == stored.dtypes:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self._create_database()
+        self.spark.sql(f"CREATE TABLE {table} ({stored.schema.toDDL()}) USING parquet LOCATION {location}")
 
     def _create_database(self) -> None:
-        location = literal(str(self.files.folder))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {location}")
+        with self._creating:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {literal(self.folder)}")
+
+    def _copies(self, name: str) -> TableFolder:
+        return TableFolder(self.spark, f"{self.folder}/{name}")
+
+    def _live_marker(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{name}/_LIVE")
+
+    def _live_copy(self, name: str) -> str | None:
+        return self._live_marker(name).read_text()

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapewell.formats import TAPE_SCHEMA
-from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
-from tapewell.operators.records import whole_records
+from tapewell.formats.layout import Segment, TapeFormat
+from tapewell.operators.records import has_key, whole_records
 from tapewell.operators.segments import decode_segment
 from tapewell.session import side_by_side
 from tapewell.sources.tables import TableFolder
@@ -26,24 +26,24 @@ def load_chunks(
 ) -> StreamingQuery:
     """Append the decoded rows of each chunk to some of the tape's tables.
 
-    Chunks must arrive in tape order, but may end anywhere. The latest record of each key is carried
+    Chunks must arrive in tape order, but may end anywhere. The latest record of each parent is carried
     into the next batch, so a child finds its parents however long ago they came, and each batch is
     decoded across the cluster just as a whole tape is. A batch writes a partition of its own, which it
     replaces if it is repeated.
     """
     carry = Carry(checkpoint)
+    parents = tape_format.ancestors_of_any(tape_format.tables[table] for table in tables)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         records = carry.add_to(whole_records(batch, tape_format).withColumn("is_new", F.lit(True)), batch_id)
-        first_new = _first_new_ordinal(records)
+        first_new, latest = _landmarks(records, parents)
 
         def append(table: str) -> None:
             rows = decode_segment(records, tape_format, tape_format.tables[table]).where(F.col("ordinal") >= first_new)
             rows.write.mode("overwrite").parquet(f"{store.path(table)}/batch={batch_id}")
 
         side_by_side(batch.sparkSession, append, tables)
-        latest = records.groupBy(SEGMENT_KEY.raw()).agg(F.max(F.struct("ordinal", "record")).alias("latest"))
-        carry.hand_on(latest.select("latest.*", F.lit(False).alias("is_new")), batch_id)
+        carry.hand_on(records.where(F.col("ordinal").isin(latest)).withColumn("is_new", F.lit(False)), batch_id)
 
     return start(chunks.writeStream, load_batch, checkpoint, **trigger)
 
@@ -54,10 +54,15 @@ def read_loaded(store: TableFolder, tape_format: TapeFormat, table: str) -> Data
     return store.read(table, schema).select(schema.names)
 
 
-def _first_new_ordinal(records: DataFrame) -> int | None:
-    first_new, last_carried = records.agg(
-        F.min(F.when(F.col("is_new"), F.col("ordinal"))), F.max(F.when(~F.col("is_new"), F.col("ordinal")))
+def _landmarks(records: DataFrame, parents: Sequence[Segment]) -> tuple[int | None, list[int]]:
+    """The first new ordinal, and those to carry on: the latest of each parent, and the latest of all."""
+    ordinal, is_new = F.col("ordinal"), F.col("is_new")
+    first_new, last_carried, *latest = records.agg(
+        F.min(F.when(is_new, ordinal)),
+        F.max(F.when(~is_new, ordinal)),
+        F.max(ordinal),
+        *[F.max(F.when(has_key([parent.key]), ordinal)) for parent in parents],
     ).first()
     if None not in (first_new, last_carried) and first_new <= last_carried:
         raise ChunkOutOfOrder(f"record {first_new} arrived after record {last_carried}")
-    return first_new
+    return first_new, [found for found in latest if found is not None]

@@ -1,10 +1,14 @@
+import re
+
 import pytest
 
 from tapewell.cli import main
-from tapewell.formats import P5
+from tapewell.formats import P5, PRODUCTION
 from tapewell.queries import catalog
 from tapewell.settings import MissingSettings, Settings, environment_variable
-from tests.records import record
+from tapewell.sources.tapes import read_tape
+from tests.compare import rows_of
+from tests.records import lease, record
 
 ENVIRONMENT = {environment_variable(name): f"/data/{name}" for name in Settings.names()}
 
@@ -47,6 +51,21 @@ def test_refresh_exits_with_its_outcome(spark, tmp_path, monkeypatch, capsys, na
     assert capsys.readouterr().out == f"p5_tape: {said}\n"
 
 
+def test_repair_writes_a_tape_that_reads_cleanly(spark, tmp_path, capsys):
+    records = [lease(f"{number:06}") for number in range(9)]
+    (tmp_path / "damaged").write_bytes(b"".join([*records[:4], records[4][:20] + bytes(200), *records[5:]]))
+    assert main(["repair", "production", str(tmp_path / "damaged"), str(tmp_path / "repaired")]) == 0
+    assert re.findall(r"\d+", capsys.readouterr().out) == ["4", "5"]
+    repaired = read_tape(spark, str(tmp_path / "repaired"), PRODUCTION)
+    assert rows_of(repaired) == list(enumerate(records[:4] + records[5:]))
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        main(["query", "depth_quantiles", "--data-dir", str(tmp_path)])
+    assert stopped.value.code == 1 and "wells_root.parquet" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

@@ -1,7 +1,7 @@
 """All damage in these tests is made up."""
 
 from tapewell.formats import PRODUCTION, WELLS
-from tapewell.sources.tapes import read_damaged_files
+from tapewell.jobs.repair import read_damaged_files
 from tests.compare import rows_of
 from tests.records import bore, cycle, lease, record, report
 

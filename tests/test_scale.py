@@ -50,7 +50,7 @@ def plan_of(frame) -> str:
 
 
 def rows_per_task(frame) -> list[int]:
-    return list(frame.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts())
+    return list(frame.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts())
 
 
 DISTINCT, A_THIRD_EQUAL, NOISE = "string(id)", "string(if(id % 3 = 0, 0, id))", "md5(string(id))"
@@ -118,6 +118,17 @@ def test_equal_records_are_sorted_in_many_tasks(cluster):
     assert sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
 
 
+def test_equal_violations_are_sorted_in_many_tasks(cluster):
+    tied = {"lease_nbr": "string(id < 0)", "present_oil_status_bbl": "1L", "oil_production_bbl": "xxhash64(id)"}
+    violations = views.VIOLATIONS.over(
+        oil_production=many(cluster, "oil_production", **tied),
+        lease_operators=table(cluster, "lease_operators", {}),
+        wells=table(cluster, "wells", {}),
+    )
+    sizes = rows_per_task(violations)
+    assert sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
+
+
 @pytest.mark.parametrize(
     "name", ["view_violations", "idle_wells_by_operator", "chart_land_water", "tape_p4_segment_tree", "depth_quantiles"]
 )

@@ -1,4 +1,6 @@
+import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,22 @@ def test_publishing_replaces_export_and_table(spark, tmp_path, warehouse):
     assert rows_of(exports.read("wells")) == rows_of(warehouse.read("wells")) == rows_of(newer)
 
 
+def test_a_failed_load_leaves_the_table_and_a_later_one_may_change_its_columns(spark, warehouse):
+    warehouse.replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace_table("numbers", spark.range(9).where("id < 5 OR raise_error('made-up failure')"))
+    assert warehouse.is_complete("numbers") and rows_of(warehouse.read("numbers")) == [(0,), (1,)]
+
+    warehouse.replace_table("numbers", spark.range(1).withColumn("name", F.lit("zero")))
+    assert rows_of(warehouse.read("numbers")) == [(0, "zero")]
+
+
+def test_a_relative_folder_is_taken_from_the_working_directory(spark, tmp_path):
+    warehouse = new_warehouse(spark, Path(os.path.relpath(tmp_path)))
+    assert warehouse.replace_table("numbers", spark.range(3)) == 3
+    assert all(str(tmp_path) in file for file in warehouse.read("numbers").inputFiles())
+
+
 def test_a_view_follows_its_tables_and_can_be_pointed_at_others(spark, tmp_path, warehouse):
     def shown(place: Warehouse) -> list[tuple]:
         return rows_of(place.read("wells_view"), "api_number", "district_name")
