@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tapewell.formats import LEASE_KEY
-from tapewell.operators.relational import splittable_join
+from tapewell.operators.joins import salted_join
 from tapewell.plans.analytics import OIL_PRODUCTION
 from tapewell.sources.files import SharedPath
 from tapewell.sources.scratch import stage_and_measure
@@ -45,7 +45,7 @@ class ProductionHistory:
         months = F.collect_set(F.col("report_month").cast("string"))
         later, measured = stage_and_measure(_entries(oil_production, origin), "merge", months=months)
         touched = self.read().where(F.col("report_month").isin([F.lit(m).cast("date") for m in measured["months"]]))
-        kept = splittable_join(touched, later.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_anti")
+        kept = salted_join(touched, later.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_anti")
         self.folder.replace(self._journal, later.unionByName(kept))
         self._journal_state.write_text(_PENDING)
         self.complete_stopped_merge()

@@ -42,4 +42,4 @@ def publish_view(warehouse: Warehouse, name: str, source_table: str | None = Non
     if source_table:
         tables[view.source_table] = source_table
     warehouse.attach(tables.values())
-    warehouse.replace_view(name, view.query.format_map({role: warehouse.qualified(t) for role, t in tables.items()}))
+    warehouse.replace_view(name, view.sql.format_map({role: warehouse.qualified(t) for role, t in tables.items()}))

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewell.operators.relational import splittable_join, union_all
+from tapewell.operators.joins import splittable_join
+from tapewell.operators.relational import union_all
 from tapewell.sources.scratch import stage, stage_and_measure
 
 # Ship the in-task helpers with each task, so that executors need not have the package installed.

@@ -1,4 +1,4 @@
-"""Joins, deduplication and totals that stay balanced when one key holds a large share of the rows."""
+"""Deduplication, unions and totals that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,22 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split across tasks.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
-    relies on its partitioning. Joining to a table that was just deduplicated on the join key breaks
-    the first condition, and grouping on that key afterwards breaks the second. Adding the keys' hash
-    as a further key gives the join a shuffle of its own, which restores both. The hash also sorts
-    faster than text keys with a common prefix.
-
-    There is no broadcast hint: Spark broadcasts a side only if its size is below the threshold.
-    """
-    key_hash = F.xxhash64(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
-
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with its lowest combination of `values`, compared in order with nulls last.
 

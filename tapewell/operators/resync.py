@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text
 from tapewell.functions.codecs import CODE_PAGE
-from tapewell.operators.relational import splittable_join, union_all
+from tapewell.operators.joins import splittable_join
+from tapewell.operators.relational import union_all
 from tapewell.operators.running import fill_forward
 from tapewell.sources.scratch import stage
 

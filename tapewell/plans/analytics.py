@@ -11,7 +11,8 @@ from tapewell.formats import CYCLE_KEY, LEASE_KEY, codes
 from tapewell.functions.dates import cycle_month
 from tapewell.functions.identifiers import lease_id, padded_lease_number
 from tapewell.functions.text import to_whole_number
-from tapewell.operators.relational import lowest_per_key, splittable_join
+from tapewell.operators.joins import salted_join, splittable_join
+from tapewell.operators.relational import lowest_per_key
 from tapewell.plans.districts import district_id
 
 
@@ -22,7 +23,7 @@ def oil_production(production_report: DataFrame, production_cycle: DataFrame) ->
     silently, so that validation can stop it.
     """
     limits = production_cycle.select(*CYCLE_KEY, "oil_allowable_cycle_bbls", "present_oil_status_bbl")
-    paired = splittable_join(production_report, limits, CYCLE_KEY)
+    paired = salted_join(production_report, limits, CYCLE_KEY, salt_right=True)
     return _with_report_details(paired).select(OIL_PRODUCTION.schema.names)
 
 
@@ -32,7 +33,7 @@ def weighted_reports(production_report: DataFrame, production_cycle: DataFrame)
     Checking these rows counts the table's faults without forming the pairs of a repeated lease-month.
     """
     cycles = production_cycle.groupBy(*CYCLE_KEY).agg(F.count("*").alias("copies"))
-    return _with_report_details(splittable_join(production_report, cycles, CYCLE_KEY))
+    return _with_report_details(salted_join(production_report, cycles, CYCLE_KEY))
 
 
 def lease_operators(p4_root: DataFrame, p5_organizations: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def wells(wells_root: DataFrame, wells_completion: DataFrame, wells_new_location
     key = ["api_number"]
     lease = lowest_per_key(oil_completions(wells_completion), key, [*LEASE_KEY, "well_nbr", "active_inactive_code"])
     location = lowest_per_key(wells_new_location, key, ["loc_county", "latitude", "longitude"])
-    return splittable_join(wells_root, lease.join(location, key, "left"), key).select(
+    return salted_join(wells_root, lease.join(location, key, "left"), key).select(
         "api_number",
         "district_code",
         padded_lease_number().alias("lease_nbr"),

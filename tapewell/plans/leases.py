@@ -7,8 +7,10 @@ from tapewell.formats import LEASE_KEY
 from tapewell.functions.identifiers import lease_id, padded_lease_number
 from tapewell.functions.text import is_blank
 from tapewell.operators.graphs import connected_components
-from tapewell.operators.relational import lowest_per_key, splittable_join, union_all
+from tapewell.operators.joins import splittable_join
+from tapewell.operators.relational import lowest_per_key, union_all
 from tapewell.plans.analytics import oil_completions, oil_leases
+from tapewell.sources.scratch import stage
 
 
 def lease_counties(wells: DataFrame) -> DataFrame:
@@ -56,7 +58,8 @@ def linked_lease_groups(wells_completion: DataFrame) -> DataFrame:
     connects the same leases as all pairs would with one link per lease.
     """
     completions = oil_completions(wells_completion).where(~is_blank(F.col("api_number")))
-    memberships = completions.select("api_number", lease_id(lease_nbr=padded_lease_number()).alias("lease_id"))
+    lease = lease_id(lease_nbr=padded_lease_number()).alias("lease_id")
+    memberships = stage(completions.select("api_number", lease).distinct(), "memberships")
     shared_wells = (
         memberships.groupBy("api_number")
         .agg(F.min("lease_id").alias("lowest"), F.max("lease_id").alias("highest"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapewell.formats import LEASE_KEY, codes
 from tapewell.functions.dates import cycle_month, date_from_parts, month_index
 from tapewell.functions.identifiers import county_fips, lease_id
-from tapewell.operators.relational import splittable_join
+from tapewell.operators.joins import splittable_join
 from tapewell.plans.lease_months import cycle_summaries
 from tapewell.plans.leases import lease_counties, operator_of_each_lease
 from tapewell.sources.scratch import stage_and_measure
@@ -114,7 +114,9 @@ def posting_lag(production_report: DataFrame) -> DataFrame:
     )
 
 
-def idle_wells_by_operator(lease_months: DataFrame, well_details: DataFrame, months: int = 12) -> DataFrame:
+def idle_wells_by_operator(
+    lease_months: DataFrame, wells: DataFrame, lease_operators: DataFrame, months: int = 12
+) -> DataFrame:
     """Each operator's unplugged wells, and those on leases without oil in the last `months` on record."""
     month = month_index(F.col("report_month"))
     leases = (
@@ -126,13 +128,13 @@ def idle_wells_by_operator(lease_months: DataFrame, well_details: DataFrame, mon
     producing = leases.where(F.col("last_oil") + months > measured["latest"])
 
     # A well lies on one lease, so distinct wells can be counted by lease and then added up.
-    operator = ["operator_number", "organization_name"]
-    unplugged = well_details.where(~F.col("is_plugged") & F.isnotnull("operator_number"))
-    well_counts = unplugged.groupBy("lease_id", *operator).agg(F.count_distinct("api_number").alias("wells"))
+    unplugged = wells.where(~F.col("is_plugged"))
+    well_counts = unplugged.groupBy("lease_id").agg(F.count_distinct("api_number").alias("wells"))
     is_idle = F.isnull("last_oil")
     return (
-        well_counts.join(producing, "lease_id", "left")
-        .groupBy(operator)
+        well_counts.join(operator_of_each_lease(lease_operators), "lease_id")
+        .join(producing, "lease_id", "left")
+        .groupBy("operator_number", "organization_name")
         .agg(
             F.sum("wells").alias("unplugged_wells"),
             F.sum(F.when(is_idle, F.col("wells")).otherwise(0)).alias("idle_wells"),

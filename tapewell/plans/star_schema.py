@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapewell.formats import LEASE_KEY
 from tapewell.functions.identifiers import county_fips, lease_id
-from tapewell.operators.relational import lowest_per_key, splittable_join, union_all
+from tapewell.operators.joins import splittable_join
+from tapewell.operators.relational import lowest_per_key, union_all
 from tapewell.plans.districts import district_id, district_name, districts
 
 FACT_TABLE = "fact_monthly_production"

@@ -10,8 +10,9 @@ from tapewell.formats.layout import TapeFormat
 from tapewell.functions.dates import date_from_digits
 from tapewell.operators.graphs import follow_pointers
 from tapewell.operators.hierarchy import open_ordinal, segment_tree, with_open_records
+from tapewell.operators.joins import splittable_join
 from tapewell.operators.records import has_key, whole_records
-from tapewell.operators.relational import literal_table, splittable_join
+from tapewell.operators.relational import literal_table
 from tapewell.operators.segments import decode_segment
 from tapewell.sources.scratch import stage
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.formats.layout import TapeFormat
-from tapewell.operators.relational import splittable_join, union_all
+from tapewell.operators.joins import salted_join
+from tapewell.operators.relational import union_all
 from tapewell.operators.segments import encode_record
 from tapewell.sources.scratch import stage
 
@@ -26,7 +27,7 @@ def encode_tape(tape_format: TapeFormat, tables: Mapping[str, DataFrame]) -> Dat
         if segment.parent is not None:
             if segment.parent not in written:
                 raise ValueError(f"{segment.table} cannot be written without the table of its parent")
-            rows = splittable_join(rows, written[segment.parent].select(inherited).distinct(), inherited, "left_semi")
+            rows = salted_join(rows, written[segment.parent].select(inherited).distinct(), inherited, "left_semi")
         written[segment.key] = rows
         records.append(rows.select(*inherited, *segment.identity, encode_record(tape_format, segment).alias("record")))
         order += segment.identity

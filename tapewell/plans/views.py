@@ -1,43 +1,86 @@
 """The four dashboard views.
 
-Each is one Spark SQL query with its tables left open. The same text runs over DataFrames and is saved
+Each is written in Spark SQL with its tables left open. The same text runs over DataFrames and is saved
 in the warehouse, so the two cannot drift apart. All lookups are outer joins: a row whose operator,
 county or district is unknown stays, with nulls. Only the 14-row district lookup is broadcast.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import DataFrame
 
 from tapewell.functions.identifiers import STATE_FIPS
+from tapewell.operators.joins import reads_little, salted_join
 from tapewell.plans.districts import DISTRICT_TABLE, districts
+from tapewell.sources.scratch import stage
 
 
 @dataclass(frozen=True)
 class View:
-    """A named query over `source_table`. It names each table it reads in braces.
-
-    `may_tie` says that the query ends in an ORDER BY on which any number of rows can tie, unless the
-    source has passed validation, as those of the warehouse have.
-    """
+    """A named query over `source_table`. It names each table it reads in braces."""
 
     name: str
     source_table: str
     query: str
-    may_tie: bool = False
+
+    @property
+    def sql(self) -> str:
+        """The text to save, with its tables still in braces."""
+        return self.query
 
     @property
     def tables(self) -> list[str]:
-        return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(self.query) if name))
+        return _tables_in(self.sql)
 
     def over(self, **tables: DataFrame) -> DataFrame:
         """The view's rows over these tables. The district lookup need not be given."""
-        spark = tables[self.source_table].sparkSession
-        if DISTRICT_TABLE not in tables:
-            tables[DISTRICT_TABLE] = districts(spark)
-        # Rows that tie are sorted in one task. The task they come from tells them apart, also on a retry.
-        return spark.sql(f"{self.query}, spark_partition_id()" if self.may_tie else self.query, **tables)
+        return _run(self.query, tables)
+
+
+@dataclass(frozen=True)
+class RowLevelView(View):
+    """A view whose query reads `{leased}`: each row of `facts` with the row of `leases` for its lease.
+
+    One lease can hold a large share of the facts, so that join is kept apart from the query. In the
+    warehouse, whose rows are distinct, it is written as `splittable_join` would plan it. Over
+    DataFrames, which may also hold masses of equal rows, it is salted.
+    """
+
+    facts: str
+    leases: str
+    order: str | None = None
+
+    @property
+    def sql(self) -> str:
+        leased = f"""(
+            SELECT fact.*, lease.* EXCEPT (lease_id)
+            FROM ({self.facts}) AS fact
+            LEFT JOIN ({self.leases}) AS lease
+                ON xxhash64(fact.lease_id) = xxhash64(lease.lease_id) AND fact.lease_id = lease.lease_id
+        )"""
+        return self.query.replace("{leased}", leased) + (f"ORDER BY {self.order}" if self.order else "")
+
+    def over(self, **tables: DataFrame) -> DataFrame:
+        facts = _run(self.facts, tables)
+        facts = facts if reads_little(facts) else stage(facts, "facts")
+        leased = salted_join(facts, _run(self.leases, tables), ["lease_id"], "left")
+        # Rows that tie would be sorted in one task. The task they come from tells them apart.
+        order = f"ORDER BY {self.order}, spark_partition_id()" if self.order else ""
+        return _run(self.query + order, tables | {"leased": leased})
+
+
+def _tables_in(query: str) -> list[str]:
+    return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(query) if name))
+
+
+def _run(query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    names = _tables_in(query)
+    if DISTRICT_TABLE in names:
+        tables = {DISTRICT_TABLE: districts(spark), **tables}
+    return spark.sql(query, **{name: tables[name] for name in names})
 
 
 # A point as map tools take it, such as '31,-101.25': no exponent and no trailing zeros.
@@ -58,33 +101,26 @@ _LEASE_DIRECTORY = f"""
     GROUP BY lease_id
 """
 
-# The hash lets adaptive execution split a hot lease across tasks; see `splittable_join`.
-_SAME_LEASE = "xxhash64(fact.lease_id) = xxhash64(lease.lease_id) AND fact.lease_id = lease.lease_id"
-
-VIOLATIONS = View(
+VIOLATIONS = RowLevelView(
     "oil_production_violations_view",
     "oil_production",
-    f"""
-    WITH fact AS (
-        SELECT district_code || '-' || lease_nbr AS lease_id, rrc_district_id, report_month,
-               oil_production_bbl, oil_allowable_cycle_bbls, present_oil_status_bbl
-        FROM {{oil_production}}
-        WHERE present_oil_status_bbl > 0
-    ),
-    lease AS ({_LEASE_DIRECTORY})
+    facts="""
+    SELECT district_code || '-' || lease_nbr AS lease_id, rrc_district_id, report_month,
+           oil_production_bbl, oil_allowable_cycle_bbls, present_oil_status_bbl AS cumulative_overproduction_bbl
+    FROM {oil_production}
+    WHERE present_oil_status_bbl > 0
+    """,
+    leases=_LEASE_DIRECTORY,
+    query=f"""
     SELECT /*+ BROADCAST(district) */
-           fact.lease_id, rrc_district_id, district_name,
-           operator.operator_number, operator.organization_name,
+           lease_id, rrc_district_id, district_name, operator.operator_number, operator.organization_name,
            county_code, '{STATE_FIPS}' || county_code AS county_fips,
-           report_month, oil_production_bbl, oil_allowable_cycle_bbls,
-           present_oil_status_bbl AS cumulative_overproduction_bbl,
+           report_month, oil_production_bbl, oil_allowable_cycle_bbls, cumulative_overproduction_bbl,
            try_divide(oil_production_bbl, oil_allowable_cycle_bbls) AS allowable_utilization_ratio
-    FROM fact
-    LEFT JOIN lease ON {_SAME_LEASE}
+    FROM {{leased}}
     LEFT JOIN {{rrc_districts}} AS district USING (rrc_district_id)
-    ORDER BY cumulative_overproduction_bbl DESC, lease_id, report_month
     """,
-    may_tie=True,
+    order="cumulative_overproduction_bbl DESC, lease_id, report_month",
 )
 
 TOTAL_BY_LEASE = View(
@@ -126,21 +162,19 @@ TOTAL_BY_MONTH_AND_DISTRICT = View(
     """,
 )
 
-WELL_DETAILS = View(
+WELL_DETAILS = RowLevelView(
     "wells_view",
     "wells",
-    f"""
-    WITH lease AS (
-        SELECT lease_id, min({_OPERATOR}) AS operator FROM {{lease_operators}} GROUP BY lease_id
-    )
+    facts="SELECT * FROM {wells}",
+    leases=f"SELECT lease_id, min({_OPERATOR}) AS operator FROM {{lease_operators}} GROUP BY lease_id",
+    query=f"""
     SELECT /*+ BROADCAST(district) */
-           api_number, fact.lease_id, district_code, district_name,
+           api_number, lease_id, district_code, district_name,
            operator.operator_number, operator.organization_name, well_nbr,
            county_code, '{STATE_FIPS}' || county_code AS county_fips,
            latitude, longitude, {LAT_LONG} AS lat_long,
            orig_compl_year, total_depth_ft, is_active, is_plugged, water_land_code
-    FROM {{wells}} AS fact
-    LEFT JOIN lease ON {_SAME_LEASE}
+    FROM {{leased}}
     LEFT JOIN {{rrc_districts}} AS district USING (district_code)
     """,
 )

@@ -8,7 +8,7 @@ from tapewell.plans import leases, production_reports
 from tapewell.plans.analytics import OIL_PRODUCTION, OIL_WELLS
 from tapewell.plans.lease_months import lease_months
 from tapewell.plans.plug_model import plug_probabilities
-from tapewell.queries.views import view_total_by_lease, view_wells
+from tapewell.queries.views import view_total_by_lease
 from tapewell.queries.workspace import built, condensed_operators, condensed_production, inputs_from_tapes, open_tape
 from tapewell.sources.tables import read_table, read_tables
 
@@ -42,7 +42,8 @@ def report_posting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_wells_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's unplugged wells on leases that reported no oil in the last twelve months."""
-    return production_reports.idle_wells_by_operator(condensed_production(spark, data_dir), view_wells(spark, data_dir))
+    wells, operators = built(OIL_WELLS, spark, data_dir), condensed_operators(spark, data_dir)
+    return production_reports.idle_wells_by_operator(condensed_production(spark, data_dir), wells, operators)
 
 
 def lease_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewell.formats import CYCLE_KEY
 from tapewell.functions.dates import cycle_month
-from tapewell.operators.relational import splittable_join
+from tapewell.operators.joins import salted_join
 from tapewell.plans.districts import district_name
 from tapewell.sources.tables import TableFolder
 from tapewell.streaming.arrivals import start
@@ -30,7 +30,7 @@ def total_reports(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         reported = batch.groupBy(*CYCLE_KEY).agg(F.sum("oil_production_bbl").alias(_TOTAL))
-        matched = splittable_join(production_cycle.select(*CYCLE_KEY), reported, CYCLE_KEY)
+        matched = salted_join(production_cycle.select(*CYCLE_KEY), reported, CYCLE_KEY)
         added = matched.withColumn("report_month", cycle_month(F.col("rpt_cycle_key_yymm"))).select(*_GROUP, _TOTAL)
         totals = carry.add_to(added, batch_id).groupBy(*_GROUP).agg(F.sum(_TOTAL).alias(_TOTAL))
         totals = carry.hand_on(totals, batch_id)

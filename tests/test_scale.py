@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION, WELLS, production
+from tapewell.operators import joins
 from tapewell.operators.segments import decode_segment
 from tapewell.plans import analytics, views
+from tapewell.plans.districts import districts
 from tapewell.plans.lease_months import lease_months
 from tapewell.plans.tape_encoding import encode_tape
 from tapewell.queries import catalog
@@ -32,7 +34,9 @@ AS_ON_A_CLUSTER = {
 
 
 @pytest.fixture
-def cluster(spark):
+def cluster(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1000)
     with overridden(spark, AS_ON_A_CLUSTER):
         yield spark
 
@@ -56,37 +60,69 @@ def rows_per_task(frame) -> list[int]:
 DISTINCT, A_THIRD_EQUAL, NOISE = "string(id)", "string(if(id % 3 = 0, 0, id))", "md5(string(id))"
 
 
-@pytest.mark.parametrize(
-    "build",
-    [
-        pytest.param(
-            lambda spark: analytics.wells(
-                many(spark, "wells_root", api_number=A_THIRD_EQUAL, water_land_code=NOISE),
-                many(spark, "wells_completion", api_number=DISTINCT),
-                many(spark, "wells_new_location", 10),
-            ),
-            id="copies of a well",
-        ),
-        pytest.param(
-            lambda spark: analytics.lease_operators(
-                many(spark, "p4_root", lease_nbr=NOISE, operator_number=A_THIRD_EQUAL),
-                many(spark, "p5_organizations", 100, operator_number=DISTINCT),
-            ),
-            id="leases of an operator",
-        ),
-        pytest.param(
-            lambda spark: views.WELL_DETAILS.over(
-                wells=many(spark, "wells", api_number=NOISE, lease_id=A_THIRD_EQUAL),
-                lease_operators=many(spark, "lease_operators", 100, lease_id=DISTINCT),
-            ),
-            id="wells of a lease",
-        ),
-    ],
-)
-def test_a_key_with_a_third_of_the_rows_is_joined_in_several_tasks(cluster, build):
-    joined = build(cluster)
-    assert joined.toArrow().num_rows == ROWS
-    assert "skew=true" in plan_of(joined)
+def test_spark_can_split_the_leases_of_one_operator(cluster):
+    joined = analytics.lease_operators(
+        many(cluster, "p4_root", lease_nbr=NOISE, operator_number=A_THIRD_EQUAL),
+        many(cluster, "p5_organizations", 100, operator_number=DISTINCT),
+    )
+    assert joined.toArrow().num_rows == ROWS and "skew=true" in plan_of(joined)
+
+
+def test_spark_can_split_the_wells_of_one_lease_in_the_saved_view(cluster):
+    joined = cluster.sql(
+        views.WELL_DETAILS.sql,
+        wells=many(cluster, "wells", api_number=NOISE, lease_id=A_THIRD_EQUAL),
+        lease_operators=many(cluster, "lease_operators", 100, lease_id=DISTINCT),
+        rrc_districts=districts(cluster),
+    )
+    assert joined.toArrow().num_rows == ROWS and "skew=true" in plan_of(joined)
+
+
+def copies_of_a_well(spark):
+    return analytics.wells(
+        many(spark, "wells_root", api_number=A_THIRD_EQUAL),
+        many(spark, "wells_completion", api_number=DISTINCT),
+        many(spark, "wells_new_location", 10, api_number=DISTINCT),
+    )
+
+
+def copies_of_a_report(spark):
+    reports = many(spark, "production_report", lease_nbr=A_THIRD_EQUAL)
+    return analytics.oil_production(reports, many(spark, "production_cycle", lease_nbr=DISTINCT))
+
+
+def copies_of_a_cycle(spark):
+    cycles = many(spark, "production_cycle", lease_nbr=A_THIRD_EQUAL)
+    return analytics.oil_production(many(spark, "production_report", lease_nbr=DISTINCT), cycles)
+
+
+def copies_on_a_lease(spark):
+    operators = many(spark, "lease_operators", 100, lease_id=DISTINCT)
+    return views.WELL_DETAILS.over(wells=many(spark, "wells", lease_id=A_THIRD_EQUAL), lease_operators=operators)
+
+
+@pytest.mark.parametrize("build", [copies_of_a_well, copies_of_a_report, copies_of_a_cycle, copies_on_a_lease])
+def test_copies_that_are_a_third_of_the_rows_are_joined_in_many_tasks(cluster, build):
+    with overridden(cluster, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_per_task(build(cluster))
+    assert sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(cluster, how):
+    def keyed(name: str, key: str):
+        return cluster.range(12_000, numPartitions=8).selectExpr(f"{key} AS key", f"id % 2 AS {name}")
+
+    left = keyed("a", "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END")
+    right = keyed("b", "CASE id % 4 WHEN 0 THEN 3 ELSE id div 2 END")
+    assert len(joins.hot_keys(left, ["key"])) == 3 and len(joins.hot_keys(right, ["key"])) == 1
+    salted = joins.salted_join(left, right, ["key"], how, salt_right=how == "inner")
+    assert rows_of(salted) == rows_of(left.join(right, "key", how))
+
+
+def test_joins_that_salting_would_change_are_refused(spark):
+    with pytest.raises(ValueError):
+        joins.salted_join(spark.range(1), spark.range(1), ["id"], "left", salt_right=True)
 
 
 def test_a_repeated_lease_month_is_summed_and_checked_without_forming_pairs(spark):
