@@ -35,7 +35,9 @@ def encode_text(text: str, width: int) -> Column:
 def decode_packed(field: str) -> Column:
     """A COMP-3 integer: digit nibbles, then a sign nibble that is negative if B or D."""
     nibbles = f"hex({field})"
-    magnitude = f"try_cast(substring({nibbles}, 1, length({nibbles}) - 1) AS BIGINT)"
+    digits = f"substring({nibbles}, 1, length({nibbles}) - 1)"
+    # A cast that fails is thirty times slower, and most junk gives itself away by its first nibble.
+    magnitude = f"try_cast(if({nibbles} < 'A', {digits}, NULL) AS BIGINT)"
     return F.expr(f"{magnitude} * if(endswith({nibbles}, 'D') OR endswith({nibbles}, 'B'), -1, 1)")
 
 

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        labels = _relabelled(earlier, "component", labels)
+        labels = stage(_relabelled(earlier, "component", labels), "labels")
     return labels
 
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewell.operators.sizing import reads_less_than
 from tapewell.session import side_by_side
 
 SAMPLE_SHARE = 0.01
@@ -53,17 +54,16 @@ def salted_join(
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys that fill several pieces, each with its number of pieces."""
-    if reads_little(rows):
+    if not is_worth_salting(rows):
         return {}
     sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys))
     sizes = sampled.agg(F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_PIECE)).alias("pieces"))
     return dict(sizes.where("pieces > 1").orderBy(F.desc("pieces")).limit(MAX_SALTED_KEYS).collect())
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind these rows is so small that balancing would cost more than it saves."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(index).stats().sizeInBytes() < SMALL_TABLE_BYTES for index in range(tables.size()))
+def is_worth_salting(rows: DataFrame) -> bool:
+    """On tiny tables, balancing would cost more than it saves."""
+    return not reads_less_than(rows, SMALL_TABLE_BYTES)
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], cut: Mapping[int, int], repeated: Mapping[int, int]) -> DataFrame:

@@ -5,10 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tapewell.operators.relational import overall
-from tapewell.operators.running import BLOCK_BITS, BLOCK_BITS_FOR_INT, running_sum
+from tapewell.operators.running import running_sum
+from tapewell.operators.sizing import in_bounded_tasks
 
 
 def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> DataFrame:
@@ -18,8 +18,7 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> D
     rank from a running count, and each quantile picks the two values around its position.
     """
     counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("up_to"))
-    block_bits = BLOCK_BITS_FOR_INT if rows.schema[column].dataType == IntegerType() else BLOCK_BITS
-    ranked = running_sum(counts, column, ["up_to"], block_bits).withColumn("n", overall(counts, F.sum("up_to")))
+    ranked = running_sum(counts, column, ["up_to"]).withColumn("n", overall(counts, F.sum("up_to")))
 
     def quantile(q: str) -> Column:
         position = F.lit(Decimal(q)) * (F.col("n") - 1)
@@ -34,7 +33,8 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> D
 def approximate_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str], rank_error: float) -> DataFrame:
     """Values whose ranks are within `rank_error` times the row count of each quantile, in one pass."""
     values = F.percentile_approx(F.col(column).cast("bigint"), [float(q) for q in quantiles], int(1 / rank_error))
-    return _one_row_each(rows.agg(values.alias("values"), F.count(column).alias("n")), column, quantiles)
+    summary = in_bounded_tasks(rows).agg(values.alias("values"), F.count(column).alias("n"))
+    return _one_row_each(summary, column, quantiles)
 
 
 def _one_row_each(summary: DataFrame, column: str, quantiles: Sequence[str]) -> DataFrame:

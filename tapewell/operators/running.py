@@ -14,14 +14,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tapewell.functions.sql_text import identifier
+from tapewell.operators.sizing import reads_less_than
 
 # The bits of a position that each level takes. The top level is left with 16 of the 64, so no window
 # ever spans more than 2^17 rows and a seed, however many positions there are and however far apart.
 BLOCK_BITS = (14, 17, 17)
 BLOCK_BITS_FOR_INT = (16,)
 
+# Below this size one task could take the whole input, so it can also take a seed for each block.
+ONE_LEVEL_BYTES = 4 << 20
+
 
 class _Aggregate(NamedTuple):
     """How to combine a column's values: for a block's rows in any order, and along a sorted window."""
@@ -39,17 +44,24 @@ def fill_forward(
     position: str,
     columns: Sequence[str],
     include_current: bool = True,
-    block_bits: Sequence[int] = BLOCK_BITS,
+    block_bits: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replace each of `columns` by its last non-null value up to the current row."""
-    return _run(rows, position, columns, _LAST, include_current, block_bits)
+    return _run(rows, position, columns, _LAST, include_current, block_bits or _levels(rows, position))
 
 
 def running_sum(
-    rows: DataFrame, position: str, columns: Sequence[str], block_bits: Sequence[int] = BLOCK_BITS
+    rows: DataFrame, position: str, columns: Sequence[str], block_bits: Sequence[int] | None = None
 ) -> DataFrame:
     """Replace each of `columns` by its sum up to and including the current row."""
-    return _run(rows, position, columns, _SUM, True, block_bits)
+    return _run(rows, position, columns, _SUM, True, block_bits or _levels(rows, position))
+
+
+def _levels(rows: DataFrame, position: str) -> Sequence[int]:
+    """Each level costs two short stages, so take no more than the input can need."""
+    if rows.schema[position].dataType == IntegerType():
+        return BLOCK_BITS_FOR_INT
+    return BLOCK_BITS[:1] if reads_less_than(rows, ONE_LEVEL_BYTES) else BLOCK_BITS
 
 
 def _run(

@@ -1,0 +1,20 @@
+"""Fitting a plan to the size of its input."""
+
+from pyspark.sql import DataFrame
+
+MAX_PARTIAL_RESULTS = 4096
+
+
+def reads_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether each table behind these rows is known to be below `size` bytes. It runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(tables.apply(index).stats().sizeInBytes() < size for index in range(tables.size()))
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle.
+
+    Every task yields a sketch or a top-k list of its own, and one task merges them all. With a task for
+    each split of a very large table, that merge would become the bottleneck.
+    """
+    return rows.coalesce(MAX_PARTIAL_RESULTS)

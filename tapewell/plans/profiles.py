@@ -12,6 +12,7 @@ from tapewell.functions.numbers import floor_to
 from tapewell.functions.text import is_blank, is_digits, matches, to_whole_number
 from tapewell.operators.profiling import duplicates, field_values, flag_counts, missing_values
 from tapewell.operators.relational import overall, union_all
+from tapewell.operators.sizing import in_bounded_tasks
 from tapewell.plans.analytics import has_position, oil_completions, oil_leases
 
 UNSET_DISTRICT, UNSET_YEAR, UNASSIGNED_OPERATOR = "00", "0000", "000000"
@@ -199,7 +200,7 @@ def multi_lease_wells(wells_completion: DataFrame) -> DataFrame:
 def estimated_wells_by_district(wells_completion: DataFrame) -> DataFrame:
     """Estimates of each district's distinct oil wells and leases. Only small sketches are shuffled."""
     return (
-        oil_completions(wells_completion)
+        in_bounded_tasks(oil_completions(wells_completion))
         .groupBy("district_code")
         .agg(
             F.count("*").alias("completion_count"),

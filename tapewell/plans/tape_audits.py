@@ -13,6 +13,7 @@ from tapewell.functions.numbers import percentage, whole_quotient
 from tapewell.operators.hierarchy import segment_tree
 from tapewell.operators.records import has_key, records_of, whole_records
 from tapewell.operators.relational import literal_table, union_all
+from tapewell.operators.sizing import in_bounded_tasks
 
 UNKNOWN_SEGMENT = "UNKNOWN KEY"
 
@@ -76,7 +77,7 @@ def key_counts(tapes: Mapping[TapeFormat, DataFrame]) -> DataFrame:
 
 def head_sample(tape: DataFrame, tape_format: TapeFormat, size: int) -> DataFrame:
     """The first `size` whole records in tape order; unlike a bare limit, always the same ones."""
-    first = whole_records(tape, tape_format).orderBy("ordinal").limit(size)
+    first = in_bounded_tasks(whole_records(tape, tape_format)).orderBy("ordinal").limit(size)
     return first.select("ordinal", SEGMENT_KEY.read(), F.hex("record").alias("record_hex"))
 
 

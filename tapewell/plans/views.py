@@ -12,7 +12,7 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from tapewell.functions.identifiers import STATE_FIPS
-from tapewell.operators.joins import reads_little, salted_join
+from tapewell.operators.joins import is_worth_salting, salted_join
 from tapewell.plans.districts import DISTRICT_TABLE, districts
 from tapewell.sources.scratch import stage
 
@@ -64,7 +64,7 @@ class RowLevelView(View):
 
     def over(self, **tables: DataFrame) -> DataFrame:
         facts = _run(self.facts, tables)
-        facts = facts if reads_little(facts) else stage(facts, "facts")
+        facts = stage(facts, "facts") if is_worth_salting(facts) else facts
         leased = salted_join(facts, _run(self.leases, tables), ["lease_id"], "left")
         # Rows that tie would be sorted in one task. The task they come from tells them apart.
         order = f"ORDER BY {self.order}, spark_partition_id()" if self.order else ""
