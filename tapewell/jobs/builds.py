@@ -8,6 +8,7 @@ from tapewell.jobs.audited import Audited, audit
 from tapewell.plans.analytics import AnalyticsTable
 from tapewell.sources.scratch import stage
 from tapewell.sources.tables import TableFolder
+from tapewell.validation.gate import validate
 
 
 def build_table(table: AnalyticsTable, decoded: TableFolder, target: TableFolder) -> Audited:
@@ -16,5 +17,9 @@ def build_table(table: AnalyticsTable, decoded: TableFolder, target: TableFolder
 
 
 def audit_table(table: AnalyticsTable, read: Callable[[str], DataFrame]) -> Audited:
-    """Build and validate a table. Its joins run once, and what is checked is what will be written."""
-    return audit({table.name: stage(table.build(read), table.name)})
+    """Build and validate a table. It is staged so that its joins run once, unless it can be checked unformed."""
+    rows = table.build(read)
+    if table.weighted_plan is None:
+        return audit({table.name: stage(rows, table.name)})
+    weighted = table.weighted_plan(*map(read, table.inputs))
+    return Audited({table.name: rows}, validate({table.name: weighted}, weight="copies"))

@@ -57,8 +57,8 @@ def output_names(tape_format: TapeFormat) -> list[str]:
 
 def _tally(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     """Count and log the records of each two-byte key."""
-    counts = key_counts({tape_format: tape}).drop("tape")
-    rows = counts.collect()
+    counts = key_counts(tape, tape_format)
+    rows = sorted(counts.collect(), key=lambda row: (-row.record_count, row.seg_key))
     log.info("%s: %s", tape_format.tape_name, {row.seg_key: row.record_count for row in rows if row.is_known})
     if unknown := [row.record_count for row in rows if not row.is_known]:
         log.warning("%s: %d records have one of %d unknown keys", tape_format.tape_name, sum(unknown), len(unknown))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
     """
     node_type = edges.schema["a"].dataType.simpleString()
 
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_leaders_within, _regrouped(batches, edges_per_batch))
 
     merges = []
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATC
         if not measured["remaining"]:
             break
         ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        proposals = ranked.mapInPandas(propose, f"node {node_type}, rank bigint, component {node_type}")
+        proposals = ranked.mapInArrow(propose, f"node {node_type}, rank bigint, component {node_type}")
         best = proposals.groupBy("node").agg(F.min(F.struct("rank", "component")).alias("best"))
         merges.append(stage(best.select("node", "best.component"), "merges"))
         edges = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
@@ -87,25 +87,29 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def _regrouped(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The same rows in batches of `size`; the last may be smaller."""
     held, room = [], size
     for batch in batches:
         while len(batch) >= room:
-            yield pd.concat([*held, batch[:room]])
+            yield pa.Table.from_batches([*held, batch[:room]])
             batch, held, room = batch[room:], [], size
         held.append(batch)
         room -= len(batch)
     if room < size:
-        yield pd.concat(held)
+        yield pa.Table.from_batches(held)
 
 
-def _leaders_within(edges: pd.DataFrame) -> pd.DataFrame:
+def _leaders_within(edges: pa.Table) -> pa.RecordBatch:
     """For each node of a batch of edges, the lowest ranked node that these edges connect it with."""
-    ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    ranks = np.empty(len(nodes), np.int64)
+    encoded = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    ends = encoded.indices.to_numpy()
+    ranks = np.empty(len(encoded.dictionary), np.int64)
     ranks[ends] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+
+    # From here on a node is its place in rank order, so that the lowest number is the lowest rank.
     by_rank = np.argsort(ranks)
+    nodes, ranks = encoded.dictionary.take(by_rank), ranks[by_rank]
     a, b = np.split(np.argsort(by_rank)[ends], 2)
 
     leader = np.arange(len(nodes))
@@ -114,6 +118,4 @@ def _leaders_within(edges: pd.DataFrame) -> pd.DataFrame:
         while (leader[leader] != leader).any():
             leader = leader[leader]
         a, b = leader[a], leader[b]
-
-    nodes, ranks = nodes[by_rank], ranks[by_rank]
-    return pd.DataFrame({"node": nodes, "rank": ranks[leader], "component": nodes[leader]})
+    return pa.record_batch([nodes, ranks[leader], nodes.take(leader)], ["node", "rank", "component"])

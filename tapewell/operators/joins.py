@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewell.functions.lookups import look_up
 from tapewell.operators.sizing import reads_less_than
 from tapewell.session import side_by_side
 
@@ -56,7 +57,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys that fill several pieces, each with its number of pieces."""
     if not is_worth_salting(rows):
         return {}
-    sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys))
+    sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.hash(*keys))
     sizes = sampled.agg(F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_PIECE)).alias("pieces"))
     return dict(sizes.where("pieces > 1").orderBy(F.desc("pieces")).limit(MAX_SALTED_KEYS).collect())
 
@@ -70,10 +71,7 @@ def _salted(rows: DataFrame, keys: Sequence[str], cut: Mapping[int, int], repeat
     """Give each row of a `cut` key one piece as its `_salt`, and each row of a `repeated` key all of them."""
 
     def piece_count(pieces: Mapping[int, int]) -> Column:
-        if not pieces:
-            return F.lit(1)
-        entries = ", ".join(f"{key}L, {count}" for key, count in pieces.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+        return F.coalesce(look_up(pieces, F.hash(*keys)), F.lit(1))
 
     # Unlike a random number, the task that holds a row is the same when a lost executor's work is redone.
     own_piece = F.spark_partition_id() % piece_count(cut)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
 from tapewell.functions.codecs import CODE_PAGE
+from tapewell.functions.lookups import look_up
 from tapewell.functions.sql_text import literals
 
 
@@ -24,3 +25,8 @@ def has_key(keys: Iterable[str]) -> Column:
 def records_of(tape: DataFrame, tape_format: TapeFormat, keys: Iterable[str]) -> DataFrame:
     """The whole records of these segments."""
     return whole_records(tape, tape_format).where(has_key(keys))
+
+
+def segment_name(tape_format: TapeFormat) -> Column:
+    """The name of the segment whose key is in the column `seg_key`; null for an unknown key."""
+    return look_up({segment.key: segment.name for segment in tape_format.segments}, "seg_key")

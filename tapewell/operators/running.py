@@ -81,8 +81,8 @@ def _run(
     last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
     frame = f"ORDER BY {{position}} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
     if not block_bits:
-        # The top level is one small group. Spelling that out spares the log Spark's warning about large ones.
-        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {order} IS NULL {frame})"))
+        # The top level is a single small group. Naming it spares the log Spark's warning about large ones.
+        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {order} % 1 {frame})"))
 
     block = f"_block_{len(block_bits)}"
     rows = rows.withColumn(block, F.expr(f"shiftright(bigint({order}), {block_bits[0]})"))

@@ -123,12 +123,17 @@ def _plausible(column: str, bounds: tuple[int, int]) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class AnalyticsTable:
-    """An analytics table: the plan that builds it, the decoded tables the plan takes, and its columns."""
+    """An analytics table: the plan that builds it, the decoded tables the plan takes, and its columns.
+
+    A table that can multiply even when its inputs pass their checks has a `weighted_plan`, by which it
+    is checked before any of its rows are formed.
+    """
 
     name: str
     plan: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     schema: T.StructType
+    weighted_plan: Callable[..., DataFrame] | None = None
 
     def build(self, read: Callable[[str], DataFrame]) -> DataFrame:
         """The table's rows, given a way to read a decoded table by name."""
@@ -170,6 +175,7 @@ LEASE_OPERATORS = AnalyticsTable(
         organization_name=T.StringType,
         p5_status=T.StringType,
     ),
+    weighted_plan=weighted_leases,
 )
 
 OIL_WELLS = AnalyticsTable(

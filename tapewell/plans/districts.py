@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewell.formats.codes import DISTRICT_CODES, DISTRICTS
-from tapewell.functions.sql_text import literals
+from tapewell.functions.lookups import look_up
 from tapewell.operators.relational import literal_table
 
 DISTRICT_TABLE = "rrc_districts"
@@ -17,12 +17,12 @@ def districts(spark: SparkSession) -> DataFrame:
 
 def district_id(district_code: Column | str = "district_code") -> Column:
     """The public id of a stored code, such as '7B' for '08'; null if the code is unknown."""
-    return _look_up({code: public_id for code, public_id, _ in DISTRICTS}, district_code)
+    return look_up({code: public_id for code, public_id, _ in DISTRICTS}, district_code)
 
 
 def district_name(district_code: Column | str = "district_code") -> Column:
     """The name of a stored code; null if the code is unknown."""
-    return _look_up({code: name for code, _, name in DISTRICTS}, district_code)
+    return look_up({code: name for code, _, name in DISTRICTS}, district_code)
 
 
 def district_usage(lookup: DataFrame, production_root: DataFrame) -> DataFrame:
@@ -30,8 +30,3 @@ def district_usage(lookup: DataFrame, production_root: DataFrame) -> DataFrame:
     known = production_root.where(F.col("district_code").isin(*DISTRICT_CODES))
     counts = known.groupBy("district_code").agg(F.count("*").alias("root_count"))
     return lookup.join(F.broadcast(counts), "district_code", "left").fillna(0).orderBy("district_code")
-
-
-def _look_up(values: dict[str, str], key: Column | str) -> Column:
-    entries = ", ".join(literals(code, value) for code, value in values.items())
-    return F.try_element_at(F.expr(f"map({entries})"), key)

@@ -4,15 +4,15 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text, Zoned
 from tapewell.functions import codecs
 from tapewell.functions.numbers import percentage, whole_quotient
 from tapewell.operators.hierarchy import segment_tree
-from tapewell.operators.records import has_key, records_of, whole_records
-from tapewell.operators.relational import literal_table, union_all
+from tapewell.operators.records import has_key, records_of, segment_name, whole_records
+from tapewell.operators.relational import literal_table, overall, union_all
 from tapewell.operators.sizing import in_bounded_tasks
 
 UNKNOWN_SEGMENT = "UNKNOWN KEY"
@@ -47,31 +47,20 @@ def alignment(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     )
 
 
-def key_counts(tapes: Mapping[TapeFormat, DataFrame]) -> DataFrame:
-    """The whole records of each tape by segment key, with shares and names, most frequent first.
+def key_counts(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """The tape's whole records by segment key, with shares and names.
 
     A key has two bytes, so a tape gives at most 65,536 rows however long it is.
     """
-    keys = for_each_tape(tapes, whole_records).select("tape", SEGMENT_KEY.raw().alias("record"))
-    counts = keys.groupBy("tape", "record").agg(F.count("*").alias("record_count"))
-    names = literal_table(
-        keys.sparkSession,
-        [(tape.tape_name, segment.key, segment.name) for tape in tapes for segment in tape.segments],
-        "tape string, seg_key string, segment_name string",
-    )
-    tape_total = F.sum("record_count").over(Window.partitionBy("tape"))
-    return (
-        counts.withColumn("seg_key", SEGMENT_KEY.read())
-        .join(F.broadcast(names), ["tape", "seg_key"], "left")
-        .select(
-            "tape",
-            "seg_key",
-            "record_count",
-            percentage(F.col("record_count"), tape_total).alias("pct"),
-            F.col("segment_name").isNotNull().alias("is_known"),
-            F.coalesce("segment_name", F.lit(UNKNOWN_SEGMENT)).alias("segment_name"),
-        )
-        .orderBy("tape", F.desc("record_count"), "seg_key")
+    by_key = whole_records(tape, tape_format).groupBy(SEGMENT_KEY.raw().alias("record"))
+    counts = by_key.agg(F.count("*").alias("record_count")).withColumn("seg_key", SEGMENT_KEY.read())
+    name = segment_name(tape_format)
+    return counts.withColumn("total", overall(counts, F.sum("record_count"))).select(
+        "seg_key",
+        "record_count",
+        percentage(F.col("record_count"), F.col("total")).alias("pct"),
+        name.isNotNull().alias("is_known"),
+        F.coalesce(name, F.lit(UNKNOWN_SEGMENT)).alias("segment_name"),
     )
 
 

@@ -11,8 +11,7 @@ from tapewell.functions.dates import date_from_digits
 from tapewell.operators.graphs import follow_pointers
 from tapewell.operators.hierarchy import open_ordinal, segment_tree, with_open_records
 from tapewell.operators.joins import splittable_join
-from tapewell.operators.records import has_key, whole_records
-from tapewell.operators.relational import literal_table
+from tapewell.operators.records import has_key, segment_name, whole_records
 from tapewell.operators.segments import decode_segment
 from tapewell.sources.scratch import stage
 
@@ -41,10 +40,9 @@ def minor_segments(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     for field, keys in keys_by_field.items():
         readings[field.name].append(F.when(has_key(keys), field.read()))
 
-    names = [(segment.key, segment.name) for segment in segments]
-    names = literal_table(tape.sparkSession, names, "seg_key string, segment_name string")
-    records = segment_tree(tape, tape_format).join(F.broadcast(names), "seg_key")
-    return records.withColumns({name: F.coalesce(*choices) for name, choices in readings.items()}).drop("record")
+    values = {name: F.coalesce(*choices) for name, choices in readings.items()}
+    records = segment_tree(tape, tape_format).where(has_key(segment.key for segment in segments))
+    return records.withColumns({"segment_name": segment_name(tape_format), **values}).drop("record")
 
 
 def well_record_inventory(wells_tape: DataFrame) -> DataFrame:

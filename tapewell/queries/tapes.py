@@ -26,7 +26,8 @@ def tape_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tape_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tape's records by segment key, with shares and names. Unknown keys are marked."""
-    return tape_audits.key_counts(all_tapes(spark, data_dir))
+    counts = for_each_tape(all_tapes(spark, data_dir), tape_audits.key_counts)
+    return counts.orderBy("tape", F.desc("record_count"), "seg_key")
 
 
 def tape_head_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:

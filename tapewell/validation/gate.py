@@ -63,17 +63,18 @@ class Verdict:
             raise ValidationError(self.hard)
 
 
-def validate(tables: Mapping[str, DataFrame]) -> Verdict:
+def validate(tables: Mapping[str, DataFrame], weight: str | None = None) -> Verdict:
     """Run every check on every table that has a suite, and log what fails. Other tables pass.
 
     Only one count per rule leaves the cluster. `failure_cases` lists the values behind the counts.
+    `weight` is as for `check`.
     """
     checked = [name for name in tables if name in SUITES]
     if not checked:
         return Verdict()
 
     def verdict_on(name: str) -> Verdict:
-        failed = [row for row in check(tables[name], SUITES[name]).collect() if not row.passed]
+        failed = [row for row in check(tables[name], SUITES[name], weight).collect() if not row.passed]
         return Verdict(tuple(Failure(name, r.column_name, r.rule_name, r.severity, r.n_failed) for r in failed))
 
     verdict = Verdict.of_all(side_by_side(tables[checked[0]].sparkSession, verdict_on, checked).values())

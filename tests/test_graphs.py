@@ -21,7 +21,7 @@ def test_components_equal_those_of_merging_sets(spark, edges_per_batch):
     chain = [(n, n + 1) for n in range(120)]
     hub = [(200, n) for n in range(201, 260)]
     scattered = [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
-    edges = [(str(a), str(b)) for a, b in [*chain, *chain[:5], *hub, *scattered, (500, 500)]]
+    edges = [(f"\x00{a}", f"\x00{b}") for a, b in [*chain, *chain[:5], *hub, *scattered, (500, 500)]]
     rng.shuffle(edges)
 
     label = {node: node for a, b in edges if a != b for node in (a, b)}
