@@ -5,6 +5,7 @@ Neither gives a broadcast hint: Spark broadcasts a side only if its size is belo
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     the first condition, and grouping on that key afterwards breaks the second. Adding the keys' hash
     as a further key gives the join a shuffle of its own, which restores both.
     """
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError("the keys must have the same types on both sides, or equal keys would hash differently")
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
@@ -38,8 +41,8 @@ def salted_join(
 
     Adaptive execution judges skew by compressed size, so it overlooks copies. Here a sample finds the
     hot keys first. Their rows are cut into pieces, and their partners are repeated for each piece. The
-    sample decides only the balance: keys that it misses are joined as in `splittable_join`. Taking it
-    reads the keys once more, so a salted side should be a stored table.
+    sample decides only the balance: all other keys are joined as they are, and without hot keys this is
+    a plain join. Sampling reads the keys once more, so a salted side should be a stored table.
     """
     if how not in (("inner",) if salt_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would keep the repeats of an unmatched row")
@@ -48,7 +51,7 @@ def salted_join(
     cut_right = {key: pieces for key, pieces in hot.get(1, {}).items() if pieces > hot[0].get(key, 0)}
     cut_left = {key: pieces for key, pieces in hot[0].items() if key not in cut_right}
     if not cut_left and not cut_right:
-        return splittable_join(left, right, keys, how)
+        return left.join(right, list(keys), how)
     left, right = _salted(left, keys, cut_left, cut_right), _salted(right, keys, cut_right, cut_left)
     return splittable_join(left, right, [*keys, "_salt"], how).drop("_salt")
 
@@ -73,8 +76,20 @@ def _salted(rows: DataFrame, keys: Sequence[str], cut: Mapping[int, int], repeat
     def piece_count(pieces: Mapping[int, int]) -> Column:
         return F.coalesce(look_up(pieces, F.hash(*keys)), F.lit(1))
 
-    # Unlike a random number, the task that holds a row is the same when a lost executor's work is redone.
-    own_piece = F.spark_partition_id() % piece_count(cut)
-    every_piece = F.explode(F.sequence(F.lit(0), piece_count(repeated) - 1))
-    rows = rows.withColumn("_salt", every_piece if repeated else F.lit(0))
-    return rows.withColumn("_salt", F.col("_salt") + own_piece) if cut else rows
+    own_piece = (_row_tag(rows) % piece_count(cut)).cast("int") if cut else F.lit(0)
+    rows = rows.withColumn("_salt", own_piece)
+    every_piece = F.explode(F.sequence("_salt", F.col("_salt") + piece_count(repeated) - 1))
+    return rows.withColumn("_salt", every_piece) if repeated else rows
+
+
+def _row_tag(rows: DataFrame) -> Column:
+    """A number that tells equal rows apart: their place in their Parquet file, or else their task.
+
+    Unlike a random number, either is the same when the work of a lost executor is done again.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return place

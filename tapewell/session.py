@@ -15,6 +15,8 @@ V = TypeVar("V")
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing rather than sorting where every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates more classes than the default of 100, and would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "1000",

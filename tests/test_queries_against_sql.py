@@ -40,7 +40,7 @@ def comparisons(request, spark, data_dirs):
         assert_equals_sql(result, load_sql(name), data_dirs[tables], ORDERS.get(name))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(params["name"], params["tables"]): pool.submit(compare, **params) for params in selected}
     pool.shutdown(cancel_futures=True)
 

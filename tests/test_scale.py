@@ -15,7 +15,7 @@ from tapewell.plans.lease_months import lease_months
 from tapewell.plans.tape_encoding import encode_tape
 from tapewell.queries import catalog
 from tapewell.session import overridden
-from tapewell.sources.scratch import scratch_folder
+from tapewell.sources.scratch import scratch_folder, stage
 from tapewell.validation.checks import check
 from tapewell.validation.suites import SUITES
 from tests.compare import rows_of
@@ -101,7 +101,14 @@ def copies_on_a_lease(spark):
     return views.WELL_DETAILS.over(wells=many(spark, "wells", lease_id=A_THIRD_EQUAL), lease_operators=operators)
 
 
-@pytest.mark.parametrize("build", [copies_of_a_well, copies_of_a_report, copies_of_a_cycle, copies_on_a_lease])
+def copies_in_one_file(spark):
+    reports = stage(many(spark, "production_report", lease_nbr=A_THIRD_EQUAL).coalesce(1), "reports")
+    return analytics.oil_production(reports, many(spark, "production_cycle", lease_nbr=DISTINCT))
+
+
+@pytest.mark.parametrize(
+    "build", [copies_of_a_well, copies_of_a_report, copies_of_a_cycle, copies_on_a_lease, copies_in_one_file]
+)
 def test_copies_that_are_a_third_of_the_rows_are_joined_in_many_tasks(cluster, build):
     with overridden(cluster, {"spark.sql.adaptive.enabled": "false"}):
         sizes = rows_per_task(build(cluster))
@@ -123,6 +130,8 @@ def test_salting_changes_no_result(cluster, how):
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError):
         joins.salted_join(spark.range(1), spark.range(1), ["id"], "left", salt_right=True)
+    with pytest.raises(TypeError):
+        joins.splittable_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
 def test_a_repeated_lease_month_is_summed_and_checked_without_forming_pairs(spark):
