@@ -34,7 +34,7 @@ def open_for_loading(spark: SparkSession, path: str, tape_format: TapeFormat) ->
         return tape
     loaded = list(tape_format.tables.values())
     is_needed = has_key(segment.key for segment in [*loaded, *tape_format.ancestors_of_any(loaded)])
-    key_only = F.rpad(SEGMENT_KEY.raw(), tape_format.record_length, F.lit(SPACE))
+    key_only = F.concat(SEGMENT_KEY.raw(), F.lit(SPACE * (tape_format.record_length - SEGMENT_KEY.width)))
     return stage(tape.withColumn("record", F.when(is_needed, F.col("record")).otherwise(key_only)), "tape")
 
 
