@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     site = argparse.ArgumentParser(add_help=False)
     for name in Settings.names():
         site.add_argument(f"--{name.replace('_', '-')}", help=f"required, here or as {environment_variable(name)}")
+    site.add_argument("--drop-partial-records", action="store_true", help="accept flat files whose end is cut off")
 
     command = commands.add_parser("full-refresh", parents=[site], help="load all tapes; publish tables and views")
     command.set_defaults(run=_full_refresh)
@@ -135,4 +136,4 @@ def _site(args: argparse.Namespace) -> Site:
         settings = Settings.from_environment(**{name: getattr(args, name) for name in Settings.names()})
     except ValueError as error:
         raise UsageError(str(error)) from error
-    return Site(build_session(), settings)
+    return Site(build_session(), settings, args.drop_partial_records)

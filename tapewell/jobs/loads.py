@@ -23,13 +23,15 @@ log = logging.getLogger(__name__)
 KEY_COUNTS_TABLE = "key_counts"
 
 
-def open_for_loading(spark: SparkSession, path: str, tape_format: TapeFormat) -> DataFrame:
+def open_for_loading(
+    spark: SparkSession, path: str, tape_format: TapeFormat, drop_partial_records: bool = False
+) -> DataFrame:
     """A tape for a load, which goes over it more than once.
 
     Flat files are scanned a single time, into a compressed table. Records that are only tallied keep
     just their key there, so they take next to no room.
     """
-    tape = read_tape(spark, path, tape_format)
+    tape = read_tape(spark, path, tape_format, "drop" if drop_partial_records else "fail")
     if is_table(path):
         return tape
     loaded = list(tape_format.tables.values())

@@ -10,14 +10,20 @@ from tapewell.sources.warehouse import Warehouse
 
 
 class Site:
-    """The tapes, store, exports and warehouse that some settings name, opened in a session."""
+    """The tapes, store, exports and warehouse that some settings name, opened in a session.
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+    A flat file that ends in a partial record was probably cut short, so it is refused unless
+    `drop_partial_records` is set.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Settings, drop_partial_records: bool = False) -> None:
         self.spark = spark
         self.settings = settings
+        self.drop_partial_records = drop_partial_records
         self.store = TableFolder(spark, settings.store_dir)
         self.exports = TableFolder(spark, settings.export_dir)
         self.warehouse = Warehouse(spark, settings.database, settings.warehouse_dir)
 
     def tape(self, tape_format: TapeFormat) -> DataFrame:
-        return open_for_loading(self.spark, self.settings.tape_path(tape_format), tape_format)
+        path = self.settings.tape_path(tape_format)
+        return open_for_loading(self.spark, path, tape_format, self.drop_partial_records)

@@ -8,7 +8,7 @@ Between anchors that disagree lies the damage. There the old shift holds as far
 the new one from where they first fit that. Damage that leaves the shift unchanged cannot be seen.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,9 +105,11 @@ def _telling_segments(tape_format: TapeFormat) -> list[Segment]:
     return [segment for segment in tape_format.segments if not all(isinstance(f, Text) for f in segment.fields)]
 
 
-def _any_of(tape_format: TapeFormat, segments: Iterable[Segment]) -> str:
-    """A pattern for one whole record of any of these segments."""
-    return "(?:" + "|".join(_record_pattern(segment, tape_format.record_length) for segment in segments) + ")"
+def _any_of(tape_format: TapeFormat, segments: Sequence[Segment]) -> str:
+    """A pattern for one whole record of any of these segments. A look at the first byte rules out most places."""
+    first_bytes = "".join(sorted({rf"\x{segment.key.encode(CODE_PAGE)[0]:02X}" for segment in segments}))
+    records = "|".join(_record_pattern(segment, tape_format.record_length) for segment in segments)
+    return f"(?=[{first_bytes}])(?:{records})"
 
 
 def _record_pattern(segment: Segment, record_length: int) -> str:

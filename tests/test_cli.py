@@ -42,12 +42,21 @@ def test_a_query_can_be_shown_or_saved(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
 
 
-@pytest.mark.parametrize("name, exit_code, said", [("EXAMPLE OIL", 0, "written"), ("", 1, "rejected by a hard check")])
-def test_refresh_exits_with_its_outcome(spark, tmp_path, monkeypatch, capsys, name, exit_code, said):
+@pytest.mark.parametrize(
+    "tape, options, exit_code, said",
+    [
+        (record(P5, "A "), [], 0, "written"),
+        (record(P5, "A ", organization_name=""), [], 1, "rejected by a hard check"),
+        (record(P5, "A ") + b"cut", [], 1, "crashed"),
+        (record(P5, "A ") + b"cut", ["--drop-partial-records"], 0, "written"),
+    ],
+    ids=["sound", "nameless", "cut off", "cut off and accepted"],
+)
+def test_refresh_exits_with_its_outcome(spark, tmp_path, monkeypatch, capsys, tape, options, exit_code, said):
     for setting in Settings.names():
         monkeypatch.setenv(environment_variable(setting), str(tmp_path / setting))
-    (tmp_path / "p5_tape").write_bytes(record(P5, "A ", organization_name=name))
-    assert main(["refresh", "--run-id", "monday", "--only", "p5_tape"]) == exit_code
+    (tmp_path / "p5_tape").write_bytes(tape)
+    assert main(["refresh", "--run-id", "monday", *options, "--only", "p5_tape"]) == exit_code
     assert capsys.readouterr().out == f"p5_tape: {said}\n"
 
 
