@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewell.formats import P4, P5, PRODUCTION, WELLS, production, wells
+from tapewell.formats import CYCLE_KEY, P4, P5, PRODUCTION, WELLS, production, wells
 from tapewell.formats.layout import Segment, TapeFormat
 from tapewell.operators.hierarchy import segment_tree
 from tapewell.operators.records import whole_records
@@ -92,7 +92,10 @@ def tape_p5_organization_details(spark: SparkSession, data_dir: str) -> DataFram
 
 def decode_remaining_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispositions, remarks, officers, casing and all other segments that loads only tally, with their parents."""
-    return for_each_tape(all_tapes(spark, data_dir), tape_contents.minor_segments)
+    records = for_each_tape(all_tapes(spark, data_dir), tape_contents.minor_segments)
+    place = ["tape", "ordinal", "seg_key", "segment_name", "root_ordinal", "parent_ordinal"]
+    owner = ["oil_gas_code", *CYCLE_KEY, "operator_number", "api_number"]
+    return records.select(*place, *owner, *records.drop(*place, *owner).columns)
 
 
 def stamp_production_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The warehouse: a database in Spark's catalog, which dashboards query by table and view name."""
 
+import json
 import logging
 import threading
 from collections.abc import Iterable
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +41,8 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a table wholly, and return the number of rows it then has."""
-        idle = next(copy for copy in _COPIES if copy != self._live_copy(name))
+        in_use = self._served_copy(name) or self._live_copy(name)
+        idle = next(copy for copy in _COPIES if copy != in_use)
         stored = self._copies(name).replace(idle, rows)
         self._register(name, idle, stored)
         self._live_marker(name).write_text(idle)
@@ -85,5 +88,13 @@ class Warehouse:
     def _live_marker(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/{name}/_LIVE")
 
+    def _served_copy(self, name: str) -> str | None:
+        """The copy that the catalog points to. After a stop it can be one load ahead of the marker."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+        return PurePosixPath(json.loads(described)["location"]).stem
+
     def _live_copy(self, name: str) -> str | None:
+        """The copy that the last finished load marked, for catalogs that do not outlive an application."""
         return self._live_marker(name).read_text()

@@ -9,6 +9,7 @@ from tapewell.jobs.publishing import publish_districts, publish_tables, publish_
 from tapewell.jobs.star import publish_star
 from tapewell.plans.star_schema import FACT_TABLE, PRIMARY_KEYS, integrity_report
 from tapewell.queries.cross_check import load_sql
+from tapewell.sources.files import SharedPath
 from tapewell.sources.tables import TableFolder
 from tapewell.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -50,6 +51,16 @@ def test_a_failed_load_leaves_the_table_and_a_later_one_may_change_its_columns(s
     assert rows_of(warehouse.read("numbers")) == [(0, "zero")]
 
 
+def test_a_load_never_overwrites_the_copy_in_use_even_after_a_stop(spark, warehouse, monkeypatch):
+    warehouse.replace_table("numbers", spark.range(1))
+    with monkeypatch.context() as stopped_before_the_marker:
+        stopped_before_the_marker.setattr(SharedPath, "write_text", lambda *_: None)
+        warehouse.replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace_table("numbers", spark.range(9).where("id < 5 OR raise_error('made-up failure')"))
+    assert warehouse.read("numbers").count() == 2
+
+
 def test_a_relative_folder_is_taken_from_the_working_directory(spark, tmp_path):
     warehouse = new_warehouse(spark, Path(os.path.relpath(tmp_path)))
     assert warehouse.replace_table("numbers", spark.range(3)) == 3
