@@ -51,8 +51,8 @@ def full_refresh(site: Site) -> Refreshed:
 def refresh_tables(site: Site, tables: Sequence[AnalyticsTable]) -> Refreshed:
     """Load the tapes that some analytics tables need, then build, validate and publish those tables.
 
-    The tables are one stage: if one of them fails, none is published, so that the warehouse never
-    mixes tables from different tapes.
+    The tables are one stage: if one of them fails, none is published, so that a failed check never
+    leaves the warehouse with tables from different deliveries.
     """
     loaded = load_in_order(site, tapes_needed(tables))
     if not loaded.verdict.passed:
@@ -74,7 +74,10 @@ def load_in_order(site: Site, tape_formats: Sequence[TapeFormat]) -> Refreshed:
     audits = side_by_side(site.spark, lambda tape_format: audit_tape(site.tape(tape_format), tape_format), tape_formats)
     passed, held_back = {}, {}
     for audited in audits.values():
-        (held_back if held_back or not audited.verdict.passed else passed).update(audited.tables)
+        if audited.verdict.passed and not held_back:
+            passed |= audited.tables
+        else:
+            held_back |= audited.tables
     verdict = Verdict.of_all(audited.verdict for audited in audits.values())
     return Refreshed(site.store.replace_all(passed), held_back, verdict)
 

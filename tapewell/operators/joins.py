@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tapewell.functions.lookups import look_up
 from tapewell.operators.sizing import reads_less_than
-from tapewell.session import side_by_side
 
 SAMPLE_SHARE = 0.01
 ROWS_PER_PIECE = 20_000
@@ -44,12 +43,12 @@ def salted_join(
     sample decides only the balance: all other keys are joined as they are, and without hot keys this is
     a plain join. Sampling reads the keys once more, so a salted side should be a stored table.
     """
-    if how not in (("inner",) if salt_right else ("inner", "left", "left_semi", "left_anti")):
+    if how != "inner" and (salt_right or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would keep the repeats of an unmatched row")
-    sides = [left, right] if salt_right else [left]
-    hot = side_by_side(left.sparkSession, lambda side: hot_keys(sides[side], keys), range(len(sides)))
-    cut_right = {key: pieces for key, pieces in hot.get(1, {}).items() if pieces > hot[0].get(key, 0)}
-    cut_left = {key: pieces for key, pieces in hot[0].items() if key not in cut_right}
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys) if salt_right else {}
+    # A key that is hot on both sides is cut on the side where it has more rows.
+    cut_right = {key: pieces for key, pieces in hot_right.items() if pieces > hot_left.get(key, 0)}
+    cut_left = {key: pieces for key, pieces in hot_left.items() if key not in cut_right}
     if not cut_left and not cut_right:
         return left.join(right, list(keys), how)
     left, right = _salted(left, keys, cut_left, cut_right), _salted(right, keys, cut_right, cut_left)

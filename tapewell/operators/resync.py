@@ -79,7 +79,8 @@ def _place(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
         return F.substr(_window(), shift + 1).rlike(rf"(?s)\A(?:{pattern})")
 
     any_key = "|".join(map(_key_pattern, tape_format.segments))
-    up_to_a_key = rf"{_any_of(tape_format, tape_format.segments)}(?:{any_key}|\z)"
+    # Digits inside a record can look like a key, but only a real key comes straight after filler.
+    up_to_a_key = rf"{_any_of(tape_format, tape_format.segments)}(?<={_SPACE})(?:{any_key}|\z)"
     starts_here = f"{_any_of(tape_format, _telling_segments(tape_format))}|{up_to_a_key}"
     damage = (
         slots.where(old != new)

@@ -27,7 +27,7 @@ def decode_tables(tape: DataFrame, tape_format: TapeFormat) -> dict[str, DataFra
     tables = tape_format.tables
     table = F.coalesce(*[F.when(has_key([segment.key]), name) for name, segment in tables.items()])
     records = _with_inherited_fields(tape, tape_format, list(tables.values())).withColumn("table", table)
-    inherited = {field.name: None for segment in tables.values() for field in tape_format.inherited_fields(segment)}
+    inherited = [name for parent in tape_format.ancestors_of_any(tables.values()) for name in parent.identity]
     staged = stage(records.select("ordinal", *inherited, "record", "table"), tape_format.name, partition_by="table")
     return {name: staged.where(F.col("table") == name).select(_row(tape_format, tables[name])) for name in tables}
 

@@ -13,7 +13,8 @@ from tapewell.sources.scratch import scratch_folder
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Stream the chunks of an inbox. A chunk is a file or a folder of files, and must appear all at once."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
 def start(

@@ -39,8 +39,10 @@ def failure_cases(rows: DataFrame, suite: Suite) -> DataFrame:
     no values to show.
     """
     rules = suite.without(set(schema_faults(rows, suite))).hard
-    offences = [f"if({rule.is_broken}, {_case(rule)}, NULL)" for rule in rules if isinstance(rule, ValueRule)]
-    cases = [rows.selectExpr(f"explode(array({', '.join(offences)})) AS offence", "1L AS n_rows")]
+    value_rules = [rule for rule in rules if isinstance(rule, ValueRule)]
+    offenders = rows.where(" OR ".join(f"({rule.is_broken})" for rule in value_rules) or "false")
+    offences = ", ".join(f"if({rule.is_broken}, {_case(rule)}, NULL)" for rule in value_rules)
+    cases = [offenders.selectExpr(f"explode(array({offences})) AS offence", "1L AS n_rows")]
     for rule in rules:
         if isinstance(rule, KeyRule):
             repeated = rows.groupBy(*rule.columns).count().where("count > 1")

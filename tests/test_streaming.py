@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import date
 from functools import partial
 
@@ -24,9 +26,12 @@ class Feed:
         self.store = TableFolder(spark, str(folder / "store"))
         self.checkpoint = folder / "checkpoint"
 
-    def deliver(self, rows: list[dict]) -> None:
+    def deliver(self, rows: list[dict], days_under_way: int = 0) -> None:
         self.chunks += 1
-        write_table(self.inbox / str(self.chunks), self.name, reversed(rows))
+        chunk = self.inbox / str(self.chunks)
+        write_table(chunk, self.name, reversed(rows))
+        written_at = time.time() - days_under_way * 86_400
+        os.utime(chunk / f"{self.name}.parquet", (written_at, written_at))
 
     def lose_last_commit(self) -> None:
         """Leave things as a stop would just after a batch wrote its output, so that Spark repeats it."""
@@ -63,7 +68,7 @@ def test_the_tally_counts_late_records_and_no_batch_twice(spark, tmp_path):
     assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 1, 3, 3, True)]
 
     feed.lose_last_commit()
-    feed.deliver(rows[:3])
+    feed.deliver(rows[:3], days_under_way=400)
     job().awaitTermination()
     assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 2, 0, 3, True), ("99", 1, 2, 2, False)]
 
