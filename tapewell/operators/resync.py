@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text
-from tapewell.functions.codecs import CODE_PAGE
+from tapewell.functions.codecs import CODE_PAGE, SPACE
 from tapewell.operators.joins import splittable_join
 from tapewell.operators.relational import union_all
 from tapewell.operators.running import fill_forward
@@ -81,20 +81,24 @@ def _place(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
     any_key = "|".join(map(_key_pattern, tape_format.segments))
     # Digits inside a record can look like a key, but only a real key comes straight after filler.
     up_to_a_key = rf"{_any_of(tape_format, tape_format.segments)}(?<={_SPACE})(?:{any_key}|\z)"
-    starts_here = f"{_any_of(tape_format, _telling_segments(tape_format))}|{up_to_a_key}"
+    follows_filler = (new == 0) | (F.substring("record", new, 1) == F.lit(SPACE))
+    telling = _any_of(tape_format, _telling_segments(tape_format))
+    resumes = fits(new, telling) | (follows_filler & fits(new, up_to_a_key))
     damage = (
         slots.where(old != new)
         .groupBy("before")
         .agg(
             F.max(F.when(fits(old, up_to_a_key), start + old + length)).alias("old_until"),
-            F.min(F.when(fits(new, starts_here), start + new).otherwise(F.col("after"))).alias("new_from"),
+            F.min(F.when(resumes, start + new).otherwise(F.col("after"))).alias("new_from"),
         )
     )
     old_end = start + old + length
     keeps_old = (old == new) | ((old_end <= F.col("old_until")) & (old_end <= F.col("new_from")))
     shift = F.when(keeps_old, old).when((start + new).between(F.col("new_from"), F.col("after") - length), new)
-    holds_only_a_tail = old == F.length("record")
-    return splittable_join(slots.where(~holds_only_a_tail), damage, ["before"], "left").withColumn("shift", shift)
+    # A file's last slot may hold just the end of the record before, which is no loss.
+    last_shift = F.when(F.col("new_from") < F.col("after"), new).otherwise(old)
+    placed = splittable_join(slots, damage, ["before"], "left").withColumn("shift", shift)
+    return placed.where(last_shift != F.length("record"))
 
 
 def _window() -> Column:

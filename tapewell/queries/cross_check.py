@@ -3,10 +3,16 @@
 import re
 from importlib.resources import files
 
+from tapewell.formats import TAPE_FORMATS
 from tapewell.functions.codecs import CODE_PAGE
 
 _STATEMENTS = files("tapewell.queries") / "sql"
 _CODE_POINTS = repr(bytes(range(256)).decode(CODE_PAGE).encode("latin-1").hex(" ").upper())
+_SEGMENT_NAMES = ", ".join(
+    repr((tape_format.tape_name, segment.key, segment.name))
+    for tape_format in TAPE_FORMATS
+    for segment in tape_format.segments
+)
 
 
 def has_sql(name: str) -> bool:
@@ -16,9 +22,11 @@ def has_sql(name: str) -> bool:
 def load_sql(name: str, *arguments: str) -> str:
     """The statement of that name, ready to run.
 
-    In its text, `{{other a b}}` stands for the file `other` with `a` and `b` as its `$1` and `$2`, and
-    `$CODE_POINTS` for a text that lists, in hexadecimal, the characters that the 256 byte values mean.
+    In its text, `{{other a b}}` stands for the file `other` with `a` and `b` as its `$1` and `$2`,
+    `$CODE_POINTS` for a text that lists, in hexadecimal, the characters that the 256 byte values mean,
+    and `$SEGMENT_NAMES` for rows of tape, key and name.
     """
-    text = (_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8").replace("$CODE_POINTS", _CODE_POINTS)
+    text = (_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8")
+    text = text.replace("$CODE_POINTS", _CODE_POINTS).replace("$SEGMENT_NAMES", _SEGMENT_NAMES)
     text = re.sub(r"\$(\d)", lambda number: arguments[int(number[1]) - 1], text)
     return re.sub(r"\{\{(.+?)\}\}", lambda included: load_sql(*included[1].split()), text)

@@ -1,4 +1,3 @@
--- Segment names are free wording, and are left out here.
 WITH counts AS (
     SELECT tape, seg_key, count(*) AS record_count, sum(count(*)) OVER (PARTITION BY tape) AS total
     FROM ({{parts/all_records}})
@@ -13,5 +12,7 @@ SELECT tape, seg_key, record_count,
            WHEN 'p4_tape' THEN '0[1-9]|[12][0-9]|30'
            WHEN 'p5_tape' THEN '1T|[AFHJKPRU] '
            ELSE '0[1-9]|1[0-9]|2[0-8]'
-       END) AS is_known
+       END) AS is_known,
+       if(is_known, segment_name, 'UNKNOWN KEY') AS segment_name
 FROM hundredths
+LEFT JOIN (VALUES $SEGMENT_NAMES) segment_names(tape, seg_key, segment_name) USING (tape, seg_key)

@@ -1,28 +1,4 @@
--- A record has a parent if the nearest earlier record with any key above its own has the parent's key.
-WITH records AS MATERIALIZED (
-    SELECT *, CASE
-        WHEN seg_key = '03' THEN ['02', '01']
-        WHEN seg_key = '08' THEN ['07', '01']
-        WHEN seg_key = '10' THEN ['09', '01']
-        WHEN seg_key IN ('12', '13') THEN ['11', '01']
-        WHEN seg_key = '14' THEN ['13', '11', '01']
-        WHEN seg_key IN ('16', '17') THEN ['15', '01']
-        WHEN seg_key = '18' THEN ['17', '15', '01']
-        WHEN seg_key IN ('21', '22', '23') THEN ['20', '01']
-        WHEN seg_key = '28' THEN ['27', '01']
-        WHEN regexp_full_match(seg_key, '0[2-9]|[12][0-9]|30') THEN ['01']
-    END AS keys_above
-    FROM ({{parts/records p4_tape 92}})
-),
-parents AS (
-    SELECT child.ordinal, max(above.ordinal) AS parent_ordinal
-    FROM (SELECT ordinal, keys_above[1] AS parent_key, unnest(keys_above) AS key_above FROM records) child
-    ASOF JOIN records above ON child.key_above = above.seg_key AND child.ordinal > above.ordinal
-    GROUP BY child.ordinal, parent_key
-    HAVING arg_max(above.seg_key, above.ordinal) = parent_key
-)
-SELECT r.ordinal, r.seg_key, root.ordinal AS root_ordinal, parent_ordinal,
-       root.t[3] AS oil_gas_code, root.t[4:5] AS district_code, root.t[6:11] AS lease_nbr
-FROM records r
-ASOF LEFT JOIN (FROM records WHERE seg_key = '01') root ON r.ordinal >= root.ordinal
-LEFT JOIN parents ON r.ordinal = parents.ordinal
+SELECT ordinal, seg_key, root_ordinal, parent_ordinal,
+       root_text[3] AS oil_gas_code, root_text[4:5] AS district_code, root_text[6:11] AS lease_nbr
+FROM ({{parts/record_tree}})
+WHERE tape = 'p4_tape'

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from tapewell.sources.tables import FIXED_SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
-FREE_WORDING = {"segment_name"}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
@@ -25,7 +24,6 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path | str, order: Callable | None = None) -> None:
     """Require the same columns, types and rows. Rows may come in any order unless its sort key is given."""
-    result = result.drop(*FREE_WORDING)
     rows = result.collect()
     assert order is None or rows == sorted(rows, key=order), "the rows are out of order"
     with connect(data_dir) as database:

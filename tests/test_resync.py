@@ -58,3 +58,11 @@ def test_other_formats_are_repaired_by_their_own_layouts(spark, tmp_path):
         records += [bore(f"{n:08}"), record(WELLS, "06", code="01", amount=n), record(WELLS, "13", latitude=30 + n)]
     (tmp_path / "tape").write_bytes(b"".join(records)[100:])
     assert [data for data in recovered(spark, tmp_path, WELLS) if data] == records[1:]
+
+
+def test_digits_that_look_like_a_key_do_not_start_a_record(spark, tmp_path):
+    # Two bytes are gained, and two bytes into every record its well number reads as a completion's key.
+    records = [bore(f"02{n:06}") for n in range(10)]
+    damaged = records[6][:50] + bytes(2) + records[6][50:]
+    (tmp_path / "tape").write_bytes(b"".join([*records[:6], damaged, *records[7:]]))
+    assert recovered(spark, tmp_path, WELLS) == [*records[:6], None, *records[7:]]
