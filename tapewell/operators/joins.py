@@ -1,21 +1,20 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Neither gives a broadcast hint: Spark broadcasts a side only if its size is below the threshold.
+Neither gives a broadcast hint for its sides: Spark broadcasts one only if its size is below the threshold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewell.functions.lookups import look_up
-from tapewell.operators.sizing import reads_less_than
+from tapewell.operators.relational import overall
+from tapewell.session import shuffle_partitions
 
-SAMPLE_SHARE = 0.01
-ROWS_PER_PIECE = 20_000
-MAX_SALTED_KEYS = 100
-SMALL_TABLE_BYTES = 2 << 20
+SAMPLE_EVERY = 64
+MIN_ROWS_PER_PIECE = 20_000
+PIECES_PER_PARTITION = 64
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,57 +37,59 @@ def salted_join(
 ) -> DataFrame:
     """A join for a left side that may hold masses of equal rows, and with `salt_right` a right side too.
 
-    Adaptive execution judges skew by compressed size, so it overlooks copies. Here a sample finds the
-    hot keys first. Their rows are cut into pieces, and their partners are repeated for each piece. The
-    sample decides only the balance: all other keys are joined as they are, and without hot keys this is
-    a plain join. Sampling reads the keys once more, so a salted side should be a stored table.
+    Adaptive execution judges skew by compressed size, so it overlooks copies. Here the rows of each hot key
+    are cut into pieces, and their partners are repeated for each piece; all other keys are joined as they
+    are. The plan is the same at every size and runs nothing until its result is needed. A salted side is
+    read twice, so it must be deterministic.
     """
     if how != "inner" and (salt_right or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would keep the repeats of an unmatched row")
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys) if salt_right else {}
-    # A key that is hot on both sides is cut on the side where it has more rows.
-    cut_right = {key: pieces for key, pieces in hot_right.items() if pieces > hot_left.get(key, 0)}
-    cut_left = {key: pieces for key, pieces in hot_left.items() if key not in cut_right}
-    if not cut_left and not cut_right:
-        return left.join(right, list(keys), how)
-    left, right = _salted(left, keys, cut_left, cut_right), _salted(right, keys, cut_right, cut_left)
+    hot = hot_keys(left, keys).select("key_hash", F.col("pieces").alias("left"), F.lit(1).alias("right"))
+    if salt_right:
+        both = hot.union(hot_keys(right, keys).select("key_hash", F.lit(1), "pieces")).groupBy("key_hash")
+        # A key that is hot on both sides is cut on the side where it has more pieces.
+        larger = F.max(F.struct(F.greatest("left", "right"), "left", "right")).alias("cut")
+        hot = both.agg(larger).select("key_hash", "cut.left", "cut.right")
+    hot = hot.select(F.col("key_hash").alias("_hot_key"), F.struct("left", "right").alias("_pieces"))
+    left, right = _salted(left, keys, hot, "left", "right"), _salted(right, keys, hot, "right", "left")
     return splittable_join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys that fill several pieces, each with its number of pieces."""
-    if not is_worth_salting(rows):
-        return {}
-    sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.hash(*keys))
-    sizes = sampled.agg(F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_PIECE)).alias("pieces"))
-    return dict(sizes.where("pieces > 1").orderBy(F.desc("pieces")).limit(MAX_SALTED_KEYS).collect())
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `key_hash` of every key that fills several pieces, with its number of `pieces`.
 
+    A piece is a fixed fraction of a shuffle partition, so there are at most `PIECES_PER_PARTITION` such keys
+    for each partition, however large the table. Stored rows are sampled by their place in their file, and
+    others are all counted; either way every evaluation gives the same answer.
+    """
+    place = _place_in_file(rows)
+    sampled = rows if place is None else rows.where(F.hash(place) % SAMPLE_EVERY == 0)
+    size = F.count("*") * (1 if place is None else SAMPLE_EVERY)
+    sizes = sampled.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
+    even_share = overall(sizes, F.sum("size")) / (PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    pieces = F.ceil(F.col("size") / F.greatest(even_share, F.lit(MIN_ROWS_PER_PIECE))).cast("int")
+    return sizes.select("key_hash", pieces.alias("pieces")).where("pieces > 1")
 
-def is_worth_salting(rows: DataFrame) -> bool:
-    """On tiny tables, balancing would cost more than it saves."""
-    return not reads_less_than(rows, SMALL_TABLE_BYTES)
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], cut: Mapping[int, int], repeated: Mapping[int, int]) -> DataFrame:
-    """Give each row of a `cut` key one piece as its `_salt`, and each row of a `repeated` key all of them."""
-
-    def piece_count(pieces: Mapping[int, int]) -> Column:
-        return F.coalesce(look_up(pieces, F.hash(*keys)), F.lit(1))
 
-    own_piece = (_row_tag(rows) % piece_count(cut)).cast("int") if cut else F.lit(0)
-    rows = rows.withColumn("_salt", own_piece)
-    every_piece = F.explode(F.sequence("_salt", F.col("_salt") + piece_count(repeated) - 1))
-    return rows.withColumn("_salt", every_piece) if repeated else rows
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, cut: str, repeated: str) -> DataFrame:
+    """Give each row of a `cut` key one piece as its `_salt`, and each row of a `repeated` key all of them.
 
+    Equal rows are told apart by their place in their file, or else by their task. Unlike a random number,
+    either is the same when the work of a lost executor is done again.
+    """
+    place = _place_in_file(rows)
+    rows = rows.withColumn("_salt", F.hash(F.spark_partition_id() if place is None else place))
+    rows = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    n_cuts, n_repeats = (F.coalesce(F.col("_pieces")[side], F.lit(1)) for side in (cut, repeated))
+    own_piece = F.pmod("_salt", n_cuts)
+    return rows.withColumn("_salt", F.explode(F.sequence(own_piece, own_piece + n_repeats - 1))).drop(*hot.columns)
 
-def _row_tag(rows: DataFrame) -> Column:
-    """A number that tells equal rows apart: their place in their Parquet file, or else their task.
 
-    Unlike a random number, either is the same when the work of a lost executor is done again.
-    """
+def _place_in_file(rows: DataFrame) -> Column | None:
+    """Each row's number in its Parquet file, if the rows come straight from such files."""
     try:
         place = rows.metadataColumn("_metadata")["row_index"]
         rows.select(place)
     except AnalysisException:
-        return F.spark_partition_id()
+        return None
     return place

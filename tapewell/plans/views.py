@@ -12,9 +12,11 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from tapewell.functions.identifiers import STATE_FIPS
-from tapewell.operators.joins import is_worth_salting, salted_join
+from tapewell.operators.joins import MIN_ROWS_PER_PIECE, salted_join
 from tapewell.plans.districts import DISTRICT_TABLE, districts
-from tapewell.sources.scratch import stage
+
+# A saved view cannot know the cluster that will read it, so it cuts its facts into a fixed number of pieces at most.
+MAX_PIECES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ class View:
 class RowLevelView(View):
     """A view whose query reads `{leased}`: each row of `facts` with the row of `leases` for its lease.
 
-    One lease can hold a large share of the facts, so that join is kept apart from the query. In the
-    warehouse, whose rows are distinct, it is written as `splittable_join` would plan it. Over
-    DataFrames, which may also hold masses of equal rows, it is salted.
+    One lease can hold a large share of the facts, even as copies of one row, so that join is salted: by
+    `salted_join` over DataFrames, and by the same steps in SQL in the warehouse. Stored rows are read in a
+    fixed order, so there a row's number serves as its salt.
     """
 
     facts: str
@@ -55,20 +57,34 @@ class RowLevelView(View):
     @property
     def sql(self) -> str:
         leased = f"""(
-            SELECT fact.*, lease.* EXCEPT (lease_id)
-            FROM ({self.facts}) AS fact
-            LEFT JOIN ({self.leases}) AS lease
-                ON xxhash64(fact.lease_id) = xxhash64(lease.lease_id) AND fact.lease_id = lease.lease_id
+            WITH fact AS ({self.facts}),
+            sizes AS (SELECT xxhash64(lease_id) AS lease_hash, count(*) AS size FROM fact GROUP BY ALL),
+            cuts AS (
+                SELECT lease_hash,
+                       ceil(size / greatest((SELECT sum(size) FROM sizes) / {MAX_PIECES}, {MIN_ROWS_PER_PIECE})) AS n
+                FROM sizes
+            ),
+            hot AS (SELECT * FROM cuts WHERE n > 1),
+            cut AS (
+                SELECT /*+ BROADCAST(hot) */ fact.*, pmod(hash(monotonically_increasing_id()), nvl(n, 1)) AS salt
+                FROM fact LEFT JOIN hot ON xxhash64(lease_id) = lease_hash
+            ),
+            repeated AS (
+                SELECT /*+ BROADCAST(hot) */ lease.*, explode(sequence(0L, nvl(n, 1) - 1)) AS salt
+                FROM ({self.leases}) AS lease LEFT JOIN hot ON xxhash64(lease_id) = lease_hash
+            )
+            SELECT * EXCEPT (salt) FROM cut LEFT JOIN repeated USING (lease_id, salt)
         )"""
-        return self.query.replace("{leased}", leased) + (f"ORDER BY {self.order}" if self.order else "")
+        return self._ordered.replace("{leased}", leased)
 
     def over(self, **tables: DataFrame) -> DataFrame:
-        facts = _run(self.facts, tables)
-        facts = stage(facts, "facts") if is_worth_salting(facts) else facts
-        leased = salted_join(facts, _run(self.leases, tables), ["lease_id"], "left")
-        # Rows that tie would be sorted in one task. The task they come from tells them apart.
-        order = f"ORDER BY {self.order}, spark_partition_id()" if self.order else ""
-        return _run(self.query + order, tables | {"leased": leased})
+        leased = salted_join(_run(self.facts, tables), _run(self.leases, tables), ["lease_id"], "left")
+        return _run(self._ordered, tables | {"leased": leased})
+
+    @property
+    def _ordered(self) -> str:
+        """Rows that tie would be sorted in one task. The task they come from tells them apart."""
+        return self.query + (f"ORDER BY {self.order}, spark_partition_id()" if self.order else "")
 
 
 def _tables_in(query: str) -> list[str]:

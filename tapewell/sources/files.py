@@ -43,3 +43,8 @@ class SharedPath:
         if self.exists() or not self._files.mkdirs(self._path):
             raise OSError(f"cannot create a new folder at {self.uri()}")
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a folder that `make_temporary_folder` made, ahead of the application's end."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)

@@ -1,7 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,23 +12,55 @@ from tapewell.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Names the folder for a session on one machine that has no checkpoint folder. A cluster never uses it.
+LOCAL_SCRATCH_VARIABLE = "TAPEWELL_LOCAL_SCRATCH"
+
+_MADE_IN_SCOPE: ContextVar[list[SharedPath]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts until the application ends."""
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the innermost `scratch_scope` ends, or else until the application does.
+    """
     folder = f"{_shared_root(spark).rstrip('/')}/tapewell-{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
+    made = SharedPath(spark, folder)
+    made.make_temporary_folder()
+    _MADE_IN_SCOPE.get([]).append(made)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders made within it. Nothing may read them afterwards."""
+    made: list[SharedPath] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table.
 
     This cuts lineage as `checkpoint()` does, but later readers scan only the columns they need and
     Spark knows the table's size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stage_result(rows.sparkSession, lambda: rows, label, partition_by)
+
+
+def stage_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str, partition_by: str | None = None
+) -> DataFrame:
+    """Stage what `compute` returns, and remove the scratch tables that it made along the way."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_and_measure(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -36,9 +71,9 @@ def stage_and_measure(rows: DataFrame, label: str, /, **aggregates: Column) -> t
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
+    if not root:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return f"file://{tempfile.gettempdir()}"
+    return root
