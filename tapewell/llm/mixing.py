@@ -36,7 +36,7 @@ def mix_sources(
     A source's target size over its own size is its `rate`. Each document comes a Poisson number of times with
     that mean, drawn from a hash of `seed`, `doc_id` and `text`, so every run gives the same mix. Rows keep their
     columns, and get `rate`, their `copy` number, and a `position` in the shuffled order, from 0 without gaps.
-    These replace columns of the same name.
+    These replace columns of the same name. Each partition holds whole stretches of that order.
 
     A null source is a source of its own. Repeated rows draw the same count and come next to each other. An
     empty table, or weights for none of its sources, gives an empty table.
@@ -73,7 +73,7 @@ def mix_sources(
     order = _uniform(F.xxhash64("_draw", "copy"))
     n_blocks = max(ceil(target_size / BYTES_PER_BLOCK), BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     shuffled = with_position(copies, "position", order * n_blocks, order, "_draw", "copy", "_source")
-    return shuffled.drop("_source", "_draw", "_count")
+    return shuffled.drop("_source", "_draw", "_count").sortWithinPartitions("position")
 
 
 def poisson_quantiles(probabilities: np.ndarray, mean: float) -> np.ndarray:

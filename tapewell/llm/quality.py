@@ -27,6 +27,9 @@ PUNCTUATION = ".,;:!?'\"()-¡¿«»“”„‘’…–—"
 CLASSES = ("lower case", "upper case", "digit", "white space", "punctuation", "symbol", "other")
 REPEAT_WINDOW = 5
 
+# Class shares are tallied in this many steps.
+SHARE_STEPS = 500
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " nearest_lang string, char_distance double, word_distance double"
@@ -70,9 +73,9 @@ def language_references(docs: DataFrame, n_common_words: int = 24, limits: Limit
     tallies = map_text_batches(texts, partial(_tally, limits=limits), schema).groupBy("lang", "kind", "item")
     tallies = tallies.agg(F.sum("n_texts").alias("n_texts"), F.sum("n").alias("n"))
 
-    # Spark cuts each task's rows to the limit before it shuffles them. A class has at most 1001 shares.
+    # Spark cuts each task's rows to a limit of up to 1000 before it shuffles them. No class share is cut off.
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n_texts"), "item"))
-    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max(n_common_words, 1001))
+    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max(n_common_words, SHARE_STEPS + 1))
     found = defaultdict(lambda: defaultdict(list))
     for row in sorted(leading.where((F.col("kind") != "word") | (F.col("rank") <= n_common_words)).collect()):
         found[row.lang][row.kind].append(row)
@@ -152,7 +155,7 @@ def _measure(texts: pa.Array, references: list[Reference]) -> dict:
 
 
 def _tally(batch: pa.RecordBatch, limits: Limits) -> dict:
-    """By language: how often each word comes, all words together, and each class's share in thousandths."""
+    """By language: how often each word comes, all words together, and each share of each class."""
     words, classes = split_words(batch["text"], NOT_WHITE_SPACE), _class_counts(batch["text"])
     n_words, languages = np.diff(words.offsets), batch["lang"].dictionary_encode()
     is_sound = ~limits.fail_base(n_words, _repeated_words(words)) & (n_words > 0)
@@ -165,7 +168,7 @@ def _tally(batch: pa.RecordBatch, limits: Limits) -> dict:
     parts = [(languages.dictionary.take(keys >> 32), "word", spellings, n_texts, n)]
 
     sound_languages, ones = batch["lang"].filter(is_sound), np.ones(is_sound.sum(), np.int64)
-    shares = np.rint(1000 * classes[is_sound] / classes[is_sound].sum(axis=1, keepdims=True)).astype(np.int64)
+    shares = np.rint(SHARE_STEPS * classes[is_sound] / classes[is_sound].sum(axis=1, keepdims=True)).astype(np.int64)
     parts.append((sound_languages, "all words", pa.array(ones), ones, n_words[is_sound]))
     parts += [(sound_languages, name, pa.array(share), ones, ones) for name, share in zip(CLASSES, shares.T)]
     langs, kinds, items, n_texts, n = zip(*parts)
