@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import os
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,6 +19,7 @@ from tapewell.jobs.site import Site
 from tapewell.plans.views import VIEWS
 from tapewell.session import build_session
 from tapewell.settings import Settings, environment_variable
+from tapewell.sources.scratch import LOCAL_SCRATCH_VARIABLE
 
 FORMATS = {tape_format.name: tape_format for tape_format in TAPE_FORMATS}
 
@@ -30,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapewell").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, f"file://{tempfile.gettempdir()}")
     try:
         return args.run(args)
     except UsageError as error:
@@ -105,8 +109,7 @@ def _publish_views(args: argparse.Namespace) -> int:
 
 
 def _repair(args: argparse.Namespace) -> int:
-    lost = repair_tape(build_session(), args.damaged, args.repaired, FORMATS[args.format])
-    lost.toDF("damaged_slot").show()
+    repair_tape(build_session(), args.damaged, args.repaired, FORMATS[args.format]).show(truncate=False)
     return 0
 
 

@@ -1,6 +1,6 @@
 """The four tape formats, and the schemas and keys of the tables decoded from them."""
 
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tapewell.formats.p4 import P4
 from tapewell.formats.p5 import P5
@@ -12,6 +12,12 @@ TAPE_FORMATS = (PRODUCTION, P4, P5, WELLS)
 # A tape in Spark: ordinals are unique and rise in tape order, but may have gaps and start anywhere.
 TAPE_SCHEMA = StructType([StructField("ordinal", LongType()), StructField("record", BinaryType())])
 
+# Further deliveries: a P-4 tape with filing and name histories, and flat production files cut into chunks.
+P4_HISTORY_TAPE, PRODUCTION_FILES = "p4_history_tape", "production_files"
+CHUNK_SCHEMA = StructType(
+    [StructField("ordinal", LongType()), StructField("file_name", StringType()), StructField("chunk", BinaryType())]
+)
+
 DECODED_SCHEMAS = {
     table: tape_format.schema(segment)
     for tape_format in TAPE_FORMATS

@@ -11,11 +11,12 @@ from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tapewell.functions import codecs
+from tapewell.functions.dates import date_from_digits
 from tapewell.functions.sql_text import identifier
-from tapewell.functions.text import strip
+from tapewell.functions.text import is_digits, strip
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,10 @@ class Field(ABC):
         """Exactly `width` bytes for the value in the column that has the field's name."""
         return self._encode(identifier(self.name))
 
+    def is_sound(self) -> Column:
+        """Whether the field's bytes are of the kind that it calls for."""
+        return self.read().isNotNull()
+
     @abstractmethod
     def _decode(self, raw: str) -> Column: ...
 
@@ -61,6 +66,9 @@ class Text(Field):
     stripped: bool = False
     data_type = StringType()
 
+    def is_sound(self) -> Column:
+        return F.lit(True)
+
     def _decode(self, raw: str) -> Column:
         text = codecs.decode_text(raw)
         return strip(text) if self.stripped else text
@@ -69,6 +77,31 @@ class Text(Field):
         return codecs.encode_text(value, self.width)
 
 
+@dataclass(frozen=True)
+class Digits(Text):
+    """Text that should consist of digits."""
+
+    def is_sound(self) -> Column:
+        return is_digits(self.read(), self.width)
+
+
+@dataclass(frozen=True)
+class Day(Text):
+    """A day as the digits CCYYMMDD. Zeros mean that it is unset, and read as null like any other non-date."""
+
+    earliest_year: int = 1800
+    data_type = DateType()
+
+    def is_sound(self) -> Column:
+        return self.read().isNotNull() | (codecs.decode_text(self.raw_sql) == "0" * self.width)
+
+    def _decode(self, raw: str) -> Column:
+        return date_from_digits(codecs.decode_text(raw), self.earliest_year)
+
+    def _encode(self, value: str) -> Column:
+        return codecs.encode_text(f"coalesce(date_format({value}, 'yyyyMMdd'), '00000000')", self.width)
+
+
 @dataclass(frozen=True)
 class Packed(Field):
     """A packed-decimal (COMP-3) integer."""
@@ -102,13 +135,28 @@ class Zoned(Field):
 SEGMENT_KEY = Text("seg_key", 0, 2)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Fields, in order, that account for all of a record but its key and its filler."""
+
+    name: str
+    fields: tuple[Field, ...]
+
+    def fits(self) -> Column:
+        """Whether every field of the column `record` is sound, and only spaces follow the last."""
+        fits = codecs.is_filler(F.substr("record", F.lit(self.fields[-1].end + 1)))
+        for field in self.fields:
+            fits &= field.is_sound()
+        return fits
+
+
 @dataclass(frozen=True)
 class Segment:
     """One kind of record.
 
     `parent` is the key of the segment it hangs under. `identity` names the text fields that its
     descendants inherit, since they store no key of their parents. A segment with a `table` is
-    decoded into that table when the tape is loaded.
+    decoded into that table when the tape is loaded; the others, the minor ones, have `layouts`.
     """
 
     key: str
@@ -117,6 +165,7 @@ class Segment:
     fields: tuple[Field, ...] = ()
     identity: tuple[str, ...] = ()
     table: str | None = None
+    layouts: tuple[Layout, ...] = ()
 
     def __post_init__(self) -> None:
         # A number may decode to null, and its children would then inherit from the record before.

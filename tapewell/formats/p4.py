@@ -1,10 +1,10 @@
 """The P-4 tape: who operates each oil lease and gas well, with its history of filings."""
 
-from tapewell.formats.layout import Segment, TapeFormat, Text
-from tapewell.formats.shapes import CODED_AMOUNT, free_text
+from tapewell.formats.layout import Day, Layout, Segment, TapeFormat, Text
+from tapewell.formats.shapes import CODED_AMOUNT, minor, remark
 
 RECORD_LENGTH = 92
-_REMARK = free_text(RECORD_LENGTH)
+_REMARK = remark(RECORD_LENGTH)
 
 OPERATED_LEASE = Segment(
     "01",
@@ -19,16 +19,11 @@ OPERATED_LEASE = Segment(
     ),
 )
 
-FILING = Segment(
-    "02",
-    "Filing",
-    parent="01",
-    fields=(
-        Text("effective_year", 18, 22),
-        Text("effective_month", 22, 24),
-        Text("effective_day", 24, 26),
-    ),
-)
+_FILING_FIELDS = (Text("code", 2, 18, stripped=True), Day("effective_date", 18, 26), Text("operator_number", 26, 32))
+FILING = minor("02", "Filing", "01", Layout("filing", _FILING_FIELDS))
+EFFECTIVE_YEAR = Text("effective_year", 18, 22)
+
+LEASE_NAME = minor("07", "Lease name", "01", CODED_AMOUNT, Layout("lease_name", (Text("name", 2, 34, stripped=True),)))
 
 P4 = TapeFormat(
     "p4",
@@ -37,33 +32,33 @@ P4 = TapeFormat(
     segments=(
         OPERATED_LEASE,
         FILING,
-        Segment("03", "Gatherer, purchaser or nominator", "02", CODED_AMOUNT),
-        Segment("04", "Filing remark", "01", _REMARK),
-        Segment("05", "Link to another lease", "01", CODED_AMOUNT),
-        Segment("06", "Restriction", "01", CODED_AMOUNT),
-        Segment("07", "Lease name", "01", CODED_AMOUNT),
-        Segment("08", "Lease remark", "07", _REMARK),
-        Segment("09", "Severance", "01", CODED_AMOUNT),
-        Segment("10", "Severance remark", "09", _REMARK),
-        Segment("11", "Gas schedule", "01", CODED_AMOUNT),
-        Segment("12", "Gas schedule month", "11", CODED_AMOUNT),
-        Segment("13", "Gas schedule problem", "11", CODED_AMOUNT),
-        Segment("14", "Letter on a gas problem", "13", CODED_AMOUNT),
-        Segment("15", "Oil schedule", "01", CODED_AMOUNT),
-        Segment("16", "Oil schedule month", "15", CODED_AMOUNT),
-        Segment("17", "Oil schedule problem", "15", CODED_AMOUNT),
-        Segment("18", "Letter on an oil problem", "17", CODED_AMOUNT),
-        Segment("19", "Yates field unit", "01", CODED_AMOUNT),
-        Segment("20", "Scheduled unit", "01", CODED_AMOUNT),
-        Segment("21", "Unit month", "20", CODED_AMOUNT),
-        Segment("22", "Superseded unit allowable", "20", CODED_AMOUNT),
-        Segment("23", "Unit remark", "20", _REMARK),
-        Segment("24", "Exception", "01", CODED_AMOUNT),
-        Segment("25", "Link to a commingling permit", "01", CODED_AMOUNT),
-        Segment("26", "Commingling exception date", "01", CODED_AMOUNT),
-        Segment("27", "Filing fee", "01", CODED_AMOUNT),
-        Segment("28", "Check for a filing fee", "27", CODED_AMOUNT),
-        Segment("29", "Severance fee", "01", CODED_AMOUNT),
-        Segment("30", "Payment of a severance fee", "01", CODED_AMOUNT),
+        minor("03", "Gatherer, purchaser or nominator", "02", CODED_AMOUNT),
+        minor("04", "Filing remark", "01", _REMARK),
+        minor("05", "Link to another lease", "01", CODED_AMOUNT),
+        minor("06", "Restriction", "01", CODED_AMOUNT),
+        LEASE_NAME,
+        minor("08", "Lease remark", "07", _REMARK),
+        minor("09", "Severance", "01", CODED_AMOUNT),
+        minor("10", "Severance remark", "09", _REMARK),
+        minor("11", "Gas schedule", "01", CODED_AMOUNT),
+        minor("12", "Gas schedule month", "11", CODED_AMOUNT),
+        minor("13", "Gas schedule problem", "11", CODED_AMOUNT),
+        minor("14", "Letter on a gas problem", "13", CODED_AMOUNT),
+        minor("15", "Oil schedule", "01", CODED_AMOUNT),
+        minor("16", "Oil schedule month", "15", CODED_AMOUNT),
+        minor("17", "Oil schedule problem", "15", CODED_AMOUNT),
+        minor("18", "Letter on an oil problem", "17", CODED_AMOUNT),
+        minor("19", "Yates field unit", "01", CODED_AMOUNT),
+        minor("20", "Scheduled unit", "01", CODED_AMOUNT),
+        minor("21", "Unit month", "20", CODED_AMOUNT),
+        minor("22", "Superseded unit allowable", "20", CODED_AMOUNT),
+        minor("23", "Unit remark", "20", _REMARK),
+        minor("24", "Exception", "01", CODED_AMOUNT),
+        minor("25", "Link to a commingling permit", "01", CODED_AMOUNT),
+        minor("26", "Commingling exception date", "01", CODED_AMOUNT),
+        minor("27", "Filing fee", "01", CODED_AMOUNT),
+        minor("28", "Check for a filing fee", "27", CODED_AMOUNT),
+        minor("29", "Severance fee", "01", CODED_AMOUNT),
+        minor("30", "Payment of a severance fee", "01", CODED_AMOUNT),
     ),
 )

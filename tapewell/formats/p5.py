@@ -1,10 +1,10 @@
 """The P-5 tape: the organizations behind operator numbers. Its keys include a trailing space."""
 
-from tapewell.formats.layout import Segment, TapeFormat, Text
-from tapewell.formats.shapes import CODED_AMOUNT, free_text
+from tapewell.formats.layout import Layout, Segment, TapeFormat, Text
+from tapewell.formats.shapes import CODED_AMOUNT, minor, remark
 
 RECORD_LENGTH = 350
-_REMARK = free_text(RECORD_LENGTH)
+_REMARK = remark(RECORD_LENGTH)
 
 ORGANIZATION = Segment(
     "A ",
@@ -29,29 +29,21 @@ ORGANIZATION_DETAILS = ORGANIZATION.extended(
 
 BUILT_YEAR = Text("built_year", 242, 246)
 
-OFFICER = Segment(
-    "K ",
-    "Officer or agent",
-    parent="A ",
-    fields=(
-        Text("officer_name", 2, 34, stripped=True),
-        Text("officer_title", 34, RECORD_LENGTH, stripped=True),
-    ),
-)
+_OFFICER = Layout("officer", (Text("name", 2, 34, stripped=True), Text("title", 34, 66, stripped=True)))
 
 P5 = TapeFormat(
     "p5",
     RECORD_LENGTH,
     root_key="A ",
     segments=(
-        Segment("1T", "Code table entry", None, _REMARK),
+        minor("1T", "Code table entry", None, CODED_AMOUNT, _REMARK),
         ORGANIZATION,
-        Segment("F ", "Specialty", "A ", CODED_AMOUNT),
-        Segment("H ", "District address of a specialty", "F ", CODED_AMOUNT),
-        Segment("J ", "Field of a district address", "H ", CODED_AMOUNT),
-        OFFICER,
-        Segment("P ", "Remark", "A ", _REMARK),
-        Segment("R ", "Restricted activity", "A ", CODED_AMOUNT),
-        Segment("U ", "Activity", "A ", CODED_AMOUNT),
+        minor("F ", "Specialty", "A ", CODED_AMOUNT),
+        minor("H ", "District address of a specialty", "F ", CODED_AMOUNT),
+        minor("J ", "Field of a district address", "H ", CODED_AMOUNT),
+        minor("K ", "Officer or agent", "A ", _OFFICER),
+        minor("P ", "Remark", "A ", _REMARK),
+        minor("R ", "Restricted activity", "A ", CODED_AMOUNT),
+        minor("U ", "Activity", "A ", CODED_AMOUNT),
     ),
 )

@@ -1,10 +1,10 @@
 """The production tape: leases, their monthly cycles, and what was filed for each cycle."""
 
 from tapewell.formats.layout import Packed, Segment, TapeFormat, Text
-from tapewell.formats.shapes import CODED_AMOUNT, free_text
+from tapewell.formats.shapes import CODED_AMOUNT, minor, remark
 
 RECORD_LENGTH = 102
-_REMARK = free_text(RECORD_LENGTH)
+_REMARK = remark(RECORD_LENGTH)
 
 LEASE = Segment(
     "01",
@@ -61,6 +61,8 @@ REPORT = Segment(
     ),
 )
 
+OIL_DISPOSITION = minor("05", "Oil disposition", "02", CODED_AMOUNT)
+
 PREVIOUS_REPORT = Segment(
     "07",
     "Superseded report",
@@ -85,18 +87,18 @@ PRODUCTION = TapeFormat(
         LEASE,
         CYCLE,
         REPORT,
-        Segment("04", "Cleared discrepancy", "02", CODED_AMOUNT),
-        Segment("05", "Oil disposition", "02", CODED_AMOUNT),
-        Segment("06", "Casinghead gas disposition", "02", CODED_AMOUNT),
+        minor("04", "Cleared discrepancy", "02", CODED_AMOUNT),
+        OIL_DISPOSITION,
+        minor("06", "Casinghead gas disposition", "02", CODED_AMOUNT),
         PREVIOUS_REPORT,
-        Segment("08", "Commingling permit", "02", CODED_AMOUNT),
-        Segment("09", "Commingled production", "08", CODED_AMOUNT),
-        Segment("10", "Commingled oil disposition", "08", CODED_AMOUNT),
-        Segment("11", "Oldest commingled stock", "08", CODED_AMOUNT),
-        Segment("12", "Superseded commingling report", "08", CODED_AMOUNT),
-        Segment("13", "Superseded allowable", "02", CODED_AMOUNT),
-        Segment("22", "Lease remark", "01", _REMARK),
-        Segment("23", "Disposition remark", "22", _REMARK),
-        Segment("24", "Commingling remark", "22", _REMARK),
+        minor("08", "Commingling permit", "02", CODED_AMOUNT),
+        minor("09", "Commingled production", "08", CODED_AMOUNT),
+        minor("10", "Commingled oil disposition", "08", CODED_AMOUNT),
+        minor("11", "Oldest commingled stock", "08", CODED_AMOUNT),
+        minor("12", "Superseded commingling report", "08", CODED_AMOUNT),
+        minor("13", "Superseded allowable", "02", CODED_AMOUNT),
+        minor("22", "Lease remark", "01", _REMARK),
+        minor("23", "Disposition remark", "22", _REMARK),
+        minor("24", "Commingling remark", "22", _REMARK),
     ),
 )

@@ -1,14 +1,18 @@
 """Layouts shared by the minor segments.
 
-No field dictionary exists for these segments. The shapes below are what their records are seen to
-hold, so the field names are neutral: the segment's name tells what its code and amount stand for.
+Their field names are neutral: the segment's name tells what its code and amount stand for.
 """
 
-from tapewell.formats.layout import Field, Packed, Text
+from tapewell.formats.layout import Digits, Layout, Packed, Segment, Text
 
-CODED_AMOUNT = (Text("code", 2, 4), Packed("amount", 4, 9))
+CODED_AMOUNT = Layout("amount", (Digits("code", 2, 4), Packed("amount", 4, 9)))
 
 
-def free_text(record_length: int) -> tuple[Field, ...]:
+def remark(record_length: int) -> Layout:
     """Text that fills the record after its key."""
-    return (Text("text", 2, record_length, stripped=True),)
+    return Layout("remark", (Text("remark", 2, record_length, stripped=True),))
+
+
+def minor(key: str, name: str, parent: str | None, *layouts: Layout) -> Segment:
+    """A segment without a table. A record has the first of these layouts that it fits, or else the last."""
+    return Segment(key, name, parent, layouts[-1].fields, layouts=layouts)

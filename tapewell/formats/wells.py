@@ -1,11 +1,11 @@
 """The well bore tape. Every segment hangs directly under its well."""
 
 from tapewell.formats.layout import Segment, TapeFormat, Text, Zoned
-from tapewell.formats.shapes import CODED_AMOUNT, free_text
+from tapewell.formats.shapes import CODED_AMOUNT, minor, remark
 
 RECORD_LENGTH = 247
 PLUGGING_KEYS = ("14", "15", "16", "17", "18", "19")
-_REMARK = free_text(RECORD_LENGTH)
+_REMARK = remark(RECORD_LENGTH)
 
 WELL_BORE = Segment(
     "01",
@@ -60,31 +60,31 @@ WELLS = TapeFormat(
     segments=(
         WELL_BORE,
         COMPLETION,
-        Segment("03", "Filing of technical data", "01", CODED_AMOUNT),
-        Segment("04", "Remark", "01", _REMARK),
-        Segment("05", "Tubing", "01", CODED_AMOUNT),
-        Segment("06", "Casing", "01", CODED_AMOUNT),
-        Segment("07", "Perforation", "01", CODED_AMOUNT),
-        Segment("08", "Liner", "01", CODED_AMOUNT),
-        Segment("09", "Formation", "01", CODED_AMOUNT),
-        Segment("10", "Cement squeeze", "01", CODED_AMOUNT),
-        Segment("11", "Fresh water protection", "01", CODED_AMOUNT),
-        Segment("12", "Legacy location", "01", CODED_AMOUNT),
+        minor("03", "Filing of technical data", "01", CODED_AMOUNT),
+        minor("04", "Remark", "01", _REMARK),
+        minor("05", "Tubing", "01", CODED_AMOUNT),
+        minor("06", "Casing", "01", CODED_AMOUNT),
+        minor("07", "Perforation", "01", CODED_AMOUNT),
+        minor("08", "Liner", "01", CODED_AMOUNT),
+        minor("09", "Formation", "01", CODED_AMOUNT),
+        minor("10", "Cement squeeze", "01", CODED_AMOUNT),
+        minor("11", "Fresh water protection", "01", CODED_AMOUNT),
+        minor("12", "Legacy location", "01", CODED_AMOUNT),
         LOCATION,
-        Segment("14", "Plugging", "01", CODED_AMOUNT),
-        Segment("15", "Plugging remark", "01", _REMARK),
-        Segment("16", "Plug set", "01", CODED_AMOUNT),
-        Segment("17", "Casing and tubing at plugging", "01", CODED_AMOUNT),
-        Segment("18", "Perforation at plugging", "01", CODED_AMOUNT),
-        Segment("19", "Names at plugging", "01", CODED_AMOUNT),
-        Segment("20", "Drilling permit", "01", CODED_AMOUNT),
-        Segment("21", "Well identifier", "01", CODED_AMOUNT),
-        Segment("22", "Plugging extension", "01", CODED_AMOUNT),
-        Segment("23", "Inactive well test", "01", CODED_AMOUNT),
-        Segment("24", "Inactive well test remark", "01", _REMARK),
-        Segment("25", "Two-year inactivity program", "01", CODED_AMOUNT),
-        Segment("26", "Status of a drilling permit", "01", CODED_AMOUNT),
-        Segment("27", "Surface equipment removal", "01", CODED_AMOUNT),
-        Segment("28", "Plugging extension remark", "01", _REMARK),
+        minor("14", "Plugging", "01", CODED_AMOUNT),
+        minor("15", "Plugging remark", "01", _REMARK),
+        minor("16", "Plug set", "01", CODED_AMOUNT),
+        minor("17", "Casing and tubing at plugging", "01", CODED_AMOUNT),
+        minor("18", "Perforation at plugging", "01", CODED_AMOUNT),
+        minor("19", "Names at plugging", "01", CODED_AMOUNT),
+        minor("20", "Drilling permit", "01", CODED_AMOUNT),
+        minor("21", "Well identifier", "01", CODED_AMOUNT),
+        minor("22", "Plugging extension", "01", CODED_AMOUNT),
+        minor("23", "Inactive well test", "01", CODED_AMOUNT),
+        minor("24", "Inactive well test remark", "01", _REMARK),
+        minor("25", "Two-year inactivity program", "01", CODED_AMOUNT),
+        minor("26", "Status of a drilling permit", "01", CODED_AMOUNT),
+        minor("27", "Surface equipment removal", "01", CODED_AMOUNT),
+        minor("28", "Plugging extension remark", "01", _REMARK),
     ),
 )

@@ -32,6 +32,11 @@ def encode_text(text: str, width: int) -> Column:
     return F.expr(f"encode(translate({fitted}, {_AS_MEANT}, {_AS_STORED}), '{_LATIN1}')")
 
 
+def is_filler(data: Column) -> Column:
+    """Whether the bytes are all spaces."""
+    return data == F.rpad(F.lit(b""), F.length(data), F.lit(SPACE))
+
+
 def decode_packed(field: str) -> Column:
     """A COMP-3 integer: digit nibbles, then a sign nibble that is negative if B or D."""
     nibbles = f"hex({field})"

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 
 from tapewell.jobs.audited import Audited, audit
 from tapewell.plans.analytics import AnalyticsTable
-from tapewell.sources.scratch import stage
+from tapewell.sources.scratch import scratch_scope, stage
 from tapewell.sources.tables import TableFolder
 from tapewell.validation.gate import validate
 
 
 def build_table(table: AnalyticsTable, decoded: TableFolder, target: TableFolder) -> Audited:
     """Replace an analytics table in `target`, unless it fails a hard check."""
-    return audit_table(table, decoded.read).store(target)
+    with scratch_scope() as keep_scratch:
+        built = audit_table(table, decoded.read).store(target)
+        if not built.written:
+            keep_scratch()
+    return built
 
 
 def audit_table(table: AnalyticsTable, read: Callable[[str], DataFrame]) -> Audited:

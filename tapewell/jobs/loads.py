@@ -1,6 +1,7 @@
 """Loading a tape: decode its main segments, validate them, and replace the stored tables."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,33 +12,58 @@ from tapewell.functions.codecs import SPACE
 from tapewell.jobs.audited import Audited, audit
 from tapewell.operators.records import has_key
 from tapewell.operators.relational import literal_table
-from tapewell.operators.segments import decode_tables
-from tapewell.plans.tape_audits import key_counts
+from tapewell.operators.segments import decode_roots, decode_tables
+from tapewell.plans.tape_audits import key_counts, tally
 from tapewell.session import side_by_side
-from tapewell.sources.scratch import stage
+from tapewell.sources.scratch import scratch_scope, stage
 from tapewell.sources.tables import TableFolder
-from tapewell.sources.tapes import is_table, read_tape
+from tapewell.sources.tapes import is_table, read_tape, stored_sizes
 
 log = logging.getLogger(__name__)
 
 KEY_COUNTS_TABLE = "key_counts"
 
 
-def open_for_loading(
-    spark: SparkSession, path: str, tape_format: TapeFormat, drop_partial_records: bool = False
-) -> DataFrame:
-    """A tape for a load, which goes over it more than once.
+class IncompleteScan(Exception):
+    """The records tallied are not those that the sizes of the tape's files call for."""
 
-    Flat files are scanned a single time, into a compressed table. Records that are only tallied keep
-    just their key there, so they take next to no room.
-    """
-    tape = read_tape(spark, path, tape_format, "drop" if drop_partial_records else "fail")
-    if is_table(path):
-        return tape
-    loaded = list(tape_format.tables.values())
-    is_needed = has_key(segment.key for segment in [*loaded, *tape_format.ancestors_of_any(loaded)])
-    key_only = F.concat(SEGMENT_KEY.raw(), F.lit(SPACE * (tape_format.record_length - SEGMENT_KEY.width)))
-    return stage(tape.withColumn("record", F.when(is_needed, F.col("record")).otherwise(key_only)), "tape")
+
+@dataclass(frozen=True)
+class StoredTape:
+    """A tape at a path. A flat file that ends in a partial record is refused, unless `drop_partial_records`."""
+
+    spark: SparkSession
+    path: str
+    tape_format: TapeFormat
+    drop_partial_records: bool = False
+
+    def load(self, store: TableFolder) -> Audited:
+        """Replace the tape's tables in the store, unless one fails a hard check, and free the scratch space."""
+        with scratch_scope() as keep_scratch:
+            loaded = self.audit().store(store)
+            if not loaded.written:
+                keep_scratch()
+        return loaded
+
+    def audit(self) -> Audited:
+        """Tally, decode and validate the tape. The tally of flat files must match their sizes."""
+        sizes = stored_sizes(self.spark, self.path)
+        expected = None if sizes is None else sum(size // self.tape_format.record_length for size in sizes)
+        return audit_tape(self._records(), self.tape_format, expected)
+
+    def _records(self) -> DataFrame:
+        """Flat files are scanned once. If finding parents takes a second pass, that is over a compressed copy.
+
+        Records that are only tallied keep just their key there, so they take next to no room.
+        """
+        tape = read_tape(self.spark, self.path, self.tape_format, "drop" if self.drop_partial_records else "fail")
+        loaded = list(self.tape_format.tables.values())
+        parents = self.tape_format.ancestors_of_any(loaded)
+        if is_table(self.path) or not parents:
+            return tape
+        is_needed = has_key(segment.key for segment in [*loaded, *parents])
+        key_only = F.concat(SEGMENT_KEY.raw(), F.lit(SPACE * (self.tape_format.record_length - SEGMENT_KEY.width)))
+        return stage(tape.withColumn("record", F.when(is_needed, F.col("record")).otherwise(key_only)), "tape")
 
 
 def load_tape(tape: DataFrame, tape_format: TapeFormat, store: TableFolder) -> Audited:
@@ -45,10 +71,18 @@ def load_tape(tape: DataFrame, tape_format: TapeFormat, store: TableFolder) -> A
     return audit_tape(tape, tape_format).store(store)
 
 
-def audit_tape(tape: DataFrame, tape_format: TapeFormat) -> Audited:
+def audit_tape(tape: DataFrame, tape_format: TapeFormat, expected_records: int | None = None) -> Audited:
     """Tally, decode and validate a tape. Each decoded row keeps the `ordinal` of its record."""
-    parts = side_by_side(tape.sparkSession, lambda part: part(tape, tape_format), [decode_tables, _tally])
-    outputs = parts[decode_tables] | {KEY_COUNTS_TABLE: parts[_tally]}
+    if tape_format.ancestors_of_any(tape_format.tables.values()):
+        parts = (
+            lambda: decode_tables(tape, tape_format),
+            lambda: _checked(key_counts(tape, tape_format), tape_format, expected_records),
+        )
+        tables, counts = side_by_side(tape.sparkSession, lambda part: part(), parts).values()
+    else:
+        tables, keys = decode_roots(tape, tape_format)
+        counts = _checked(tally(keys, tape_format), tape_format, expected_records)
+    outputs = tables | {KEY_COUNTS_TABLE: counts}
     return audit({name: outputs[name] for name in output_names(tape_format)})
 
 
@@ -57,11 +91,12 @@ def output_names(tape_format: TapeFormat) -> list[str]:
     return [*tape_format.tables, *([KEY_COUNTS_TABLE] if tape_format == PRODUCTION else [])]
 
 
-def _tally(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
-    """Count and log the records of each two-byte key."""
-    counts = key_counts(tape, tape_format)
+def _checked(counts: DataFrame, tape_format: TapeFormat, expected_records: int | None) -> DataFrame:
+    """Compute and log the tally of each two-byte key, and hold its total against the expected one."""
     rows = sorted(counts.collect(), key=lambda row: (-row.record_count, row.seg_key))
     log.info("%s: %s", tape_format.tape_name, {row.seg_key: row.record_count for row in rows if row.is_known})
     if unknown := [row.record_count for row in rows if not row.is_known]:
         log.warning("%s: %d records have one of %d unknown keys", tape_format.tape_name, sum(unknown), len(unknown))
-    return literal_table(tape.sparkSession, rows, counts.schema.toDDL())
+    if expected_records not in (None, total := sum(row.record_count for row in rows)):
+        raise IncompleteScan(f"{tape_format.tape_name}: tallied {total} records, but its files hold {expected_records}")
+    return literal_table(counts.sparkSession, rows, counts.schema.toDDL())

@@ -1,6 +1,6 @@
 """From tapes to warehouse in one go, stopping at the first stage that fails a hard check."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from tapewell.formats import TAPE_FORMATS
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.builds import audit_table
-from tapewell.jobs.loads import audit_tape, output_names
+from tapewell.jobs.loads import output_names
 from tapewell.jobs.publishing import publish_districts, publish_tables, publish_views
 from tapewell.jobs.site import Site
 from tapewell.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from tapewell.plans.districts import DISTRICT_TABLE
 from tapewell.plans.views import VIEWS
 from tapewell.session import side_by_side
+from tapewell.sources.scratch import scratch_scope
 from tapewell.validation.gate import Verdict
 
 FULL_REFRESH_OUTPUTS = (
@@ -54,11 +55,23 @@ def refresh_tables(site: Site, tables: Sequence[AnalyticsTable]) -> Refreshed:
     The tables are one stage: if one of them fails, none is published, so that a failed check never
     leaves the warehouse with tables from different deliveries.
     """
-    loaded = load_in_order(site, tapes_needed(tables))
+    loaded = _freeing_scratch(lambda: load_in_order(site, tapes_needed(tables)))
     if not loaded.verdict.passed:
         unchecked = {table.name: table.build(loaded.rows) for table in tables}
         return Refreshed(loaded.written, loaded.held_back | unchecked, loaded.verdict)
+    return _freeing_scratch(lambda: _build_and_publish(site, tables, loaded))
 
+
+def _freeing_scratch(run_stage: Callable[[], Refreshed]) -> Refreshed:
+    """A stage's scratch tables go when it ends, unless they hold the rows that it held back."""
+    with scratch_scope() as keep_scratch:
+        refreshed = run_stage()
+        if refreshed.held_back:
+            keep_scratch()
+    return refreshed
+
+
+def _build_and_publish(site: Site, tables: Sequence[AnalyticsTable], loaded: Refreshed) -> Refreshed:
     audits = side_by_side(site.spark, lambda table: audit_table(table, site.store.read), tables).values()
     built = {name: rows for audited in audits for name, rows in audited.tables.items()}
     verdict = Verdict.of_all([loaded.verdict, *(audited.verdict for audited in audits)])
@@ -71,7 +84,7 @@ def refresh_tables(site: Site, tables: Sequence[AnalyticsTable]) -> Refreshed:
 
 def load_in_order(site: Site, tape_formats: Sequence[TapeFormat]) -> Refreshed:
     """Store the tables of each tape up to the first that fails. All are checked, at the same time."""
-    audits = side_by_side(site.spark, lambda tape_format: audit_tape(site.tape(tape_format), tape_format), tape_formats)
+    audits = side_by_side(site.spark, lambda tape_format: site.tape(tape_format).audit(), tape_formats)
     passed, held_back = {}, {}
     for audited in audits.values():
         if audited.verdict.passed and not held_back:

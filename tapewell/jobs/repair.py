@@ -6,28 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewell.formats.layout import TapeFormat
-from tapewell.operators.resync import LOOKAHEAD_SLOTS, realign
+from tapewell.operators.hierarchy import open_ordinal
+from tapewell.operators.records import has_key
+from tapewell.plans.recovery import recovered_records
 from tapewell.sources.scratch import stage_and_measure
+from tapewell.sources.tables import TableFolder
 from tapewell.sources.tapes import read_flat_files, write_flat_files
 
 log = logging.getLogger(__name__)
 
+CHUNK_BYTES = 1 << 16
+SET_ASIDE_TABLE = "set_aside"
+
 
 def read_damaged_files(spark: SparkSession, path: str, tape_format: TapeFormat) -> DataFrame:
-    """The tape in damaged files, with each record's `shift` from its slot. Lost records are null."""
-    length = tape_format.record_length
-    slots = read_flat_files(spark, path, length, partialRecord="keep", lookahead=LOOKAHEAD_SLOTS * length)
-    return realign(slots, tape_format)
+    """The `recovered_records` of a damaged file, or of a folder of them."""
+    chunks = read_flat_files(spark, path, CHUNK_BYTES, partialRecord="keep", positions=True)
+    return recovered_records(chunks.withColumnRenamed("record", "chunk"), tape_format)
 
 
 def repair_tape(spark: SparkSession, damaged: str, repaired: str, tape_format: TapeFormat) -> DataFrame:
-    """Write the recoverable records as a new flat tape, and return the `ordinal` of each slot that had none.
+    """Write the recovered records as a new flat tape, and return the place of each one that borders on a gap.
 
-    Look at those places before loading the result: if a lost record was a parent, its children now
-    follow the parent before it.
+    On the new tape, records whose root may have been lost would fall under the root before it. They are kept
+    apart instead, in the table `set_aside` in the same folder.
     """
-    slots = read_damaged_files(spark, damaged, tape_format)
-    slots, counts = stage_and_measure(slots, "repair", recovered=F.count("record"), slots=F.count("*"))
-    write_flat_files(slots.where(F.isnotnull("record")).orderBy("ordinal"), repaired)
-    log.info("recovered %(recovered)d records from %(slots)d slots", counts)
-    return slots.where(F.isnull("record")).select("ordinal").orderBy("ordinal")
+    parentless = [segment.key for segment in tape_format.segments if segment.parent is None]
+    is_placed = F.isnotnull(open_ordinal(tape_format.root)) | has_key(parentless)
+    records = read_damaged_files(spark, damaged, tape_format)
+    records, counts = stage_and_measure(records, "repair", placed=F.count_if(is_placed), aside=F.count_if(~is_placed))
+
+    place = ("file_name", "byte_offset")
+    write_flat_files(records.where(is_placed).orderBy(*place), repaired)
+    TableFolder(spark, repaired).replace(SET_ASIDE_TABLE, records.where(~is_placed).select(*place, "record"))
+    log.info("recovered %(placed)d records, and set aside %(aside)d more whose root is unknown", counts)
+    return records.where("follows_gap OR precedes_gap").select(*place, "follows_gap", "precedes_gap").orderBy(*place)

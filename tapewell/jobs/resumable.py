@@ -16,7 +16,7 @@ from functools import partial
 from tapewell.formats import TAPE_FORMATS
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.builds import audit_table
-from tapewell.jobs.loads import load_tape, output_names
+from tapewell.jobs.loads import output_names
 from tapewell.jobs.publishing import publish_districts, publish_tables
 from tapewell.jobs.refresh import tapes_needed
 from tapewell.jobs.site import Site
@@ -24,6 +24,7 @@ from tapewell.plans.analytics import ANALYTICS_TABLES, AnalyticsTable
 from tapewell.plans.districts import DISTRICT_TABLE
 from tapewell.session import side_by_side
 from tapewell.sources.files import SharedPath
+from tapewell.sources.scratch import scratch_scope
 from tapewell.validation.gate import ValidationError
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ class Step:
 
 def _load_step(tape_format: TapeFormat) -> Step:
     def load(site: Site) -> None:
-        load_tape(site.tape(tape_format), tape_format, site.store).verdict.raise_if_failed()
+        site.tape(tape_format).load(site.store).verdict.raise_if_failed()
 
     return Step(tape_format.tape_name, load, stored=tuple(output_names(tape_format)))
 
@@ -123,7 +124,8 @@ def _run(site: Site, run_id: str, step: Step) -> Outcome:
 
     step.receipt(site).write_text(json.dumps(_VOID))
     try:
-        step.work(site)
+        with scratch_scope():
+            step.work(site)
     except ValidationError as error:
         return Outcome(Status.REJECTED, error)
     except Exception as error:

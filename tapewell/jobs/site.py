@@ -1,9 +1,9 @@
 """The places that a refresh reads and writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tapewell.formats.layout import TapeFormat
-from tapewell.jobs.loads import open_for_loading
+from tapewell.jobs.loads import StoredTape
 from tapewell.settings import Settings
 from tapewell.sources.tables import TableFolder
 from tapewell.sources.warehouse import Warehouse
@@ -16,14 +16,19 @@ class Site:
     `drop_partial_records` is set.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings, drop_partial_records: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        drop_partial_records: bool = False,
+        warehouse_type: type[Warehouse] = Warehouse,
+    ) -> None:
         self.spark = spark
         self.settings = settings
         self.drop_partial_records = drop_partial_records
         self.store = TableFolder(spark, settings.store_dir)
         self.exports = TableFolder(spark, settings.export_dir)
-        self.warehouse = Warehouse(spark, settings.database, settings.warehouse_dir)
+        self.warehouse = warehouse_type(spark, settings.database, settings.warehouse_dir)
 
-    def tape(self, tape_format: TapeFormat) -> DataFrame:
-        path = self.settings.tape_path(tape_format)
-        return open_for_loading(self.spark, path, tape_format, self.drop_partial_records)
+    def tape(self, tape_format: TapeFormat) -> StoredTape:
+        return StoredTape(self.spark, self.settings.tape_path(tape_format), tape_format, self.drop_partial_records)

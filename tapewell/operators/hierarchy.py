@@ -19,30 +19,38 @@ def open_ordinal(segment: Segment) -> str:
     return f"open_{segment.key.replace(' ', '_')}_ordinal"
 
 
-def with_open_records(records: DataFrame, tape_format: TapeFormat, parents: Sequence[Segment]) -> DataFrame:
+def with_open_records(
+    records: DataFrame,
+    tape_format: TapeFormat,
+    parents: Sequence[Segment],
+    within: Sequence[str] = (),
+    follows_gap: Column | None = None,
+) -> DataFrame:
     """Give each whole record the ordinal and identity fields of the open record of each parent.
 
     The added columns are null where no such record is open. `records` must hold all records of
-    `parents` and of their ancestors; any others may be filtered out first, to shuffle less.
+    `parents` and of their ancestors; any others may be filtered out first, to shuffle less. The columns
+    `within` tell separate tapes apart. Nothing earlier stays open at a record that `follows_gap`.
     """
     tracked = list(dict.fromkeys([*tape_format.ancestors_of_any(parents), *parents]))
     if not tracked:
         return records
 
-    marks = {}
+    marks = {} if follows_gap is None else {"_last_gap": F.when(follows_gap, F.col("ordinal"))}
+    gaps = list(marks)
     for segment in tracked:
         is_own = has_key([segment.key])
         marks[open_ordinal(segment)] = F.when(is_own, F.col("ordinal"))
         marks |= {field.name: F.when(is_own, field.read()) for field in segment.identity_fields}
-    latest = fill_forward(records.withColumns(marks), "ordinal", list(marks))
+    latest = fill_forward(records.withColumns(marks), "ordinal", list(marks), within=within)
 
-    # A segment's latest record is still open only if no record of a higher segment has come since.
+    # A segment's latest record is still open only if no gap or record of a higher segment has come since.
     still_open = {}
     for segment in tracked:
-        if ancestors := tape_format.ancestors(segment):
-            is_open = F.col(open_ordinal(segment)) == F.greatest(*map(open_ordinal, [*ancestors, segment]))
+        if closers := [*gaps, *map(open_ordinal, tape_format.ancestors(segment))]:
+            is_open = F.col(open_ordinal(segment)) == F.greatest(open_ordinal(segment), *closers)
             still_open |= {name: F.when(is_open, F.col(name)) for name in (open_ordinal(segment), *segment.identity)}
-    return latest.withColumns(still_open)
+    return latest.withColumns(still_open).drop(*gaps)
 
 
 def segment_tree(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
@@ -58,15 +66,17 @@ def segment_tree(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
         children = [segment.key for segment in tape_format.segments if segment.parent == parent.key]
         return F.when(has_key(children), F.col(open_ordinal(parent)))
 
-    def if_within(parent: Segment, column: str) -> Column:
-        outside = [s.key for s in tape_format.segments if parent not in (s, *tape_format.ancestors(s))]
-        return F.when(~has_key(outside), F.col(column))
-
     return records.select(
         "ordinal",
         SEGMENT_KEY.read(),
-        if_within(tape_format.root, open_ordinal(tape_format.root)).alias("root_ordinal"),
+        if_within(tape_format, tape_format.root, open_ordinal(tape_format.root)).alias("root_ordinal"),
         F.coalesce(*map(if_child_of, parents)).alias("parent_ordinal"),
-        *[if_within(parent, name).alias(name) for parent in parents for name in parent.identity],
+        *[if_within(tape_format, parent, name) for parent in parents for name in parent.identity],
         "record",
     )
+
+
+def if_within(tape_format: TapeFormat, parent: Segment, column: str) -> Column:
+    """A column that comes from an open parent, but null for the known segments that do not lie under that parent."""
+    outside = [s.key for s in tape_format.segments if parent not in (s, *tape_format.ancestors(s))]
+    return F.when(~has_key(outside), F.col(column)).alias(column)

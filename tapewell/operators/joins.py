@@ -79,7 +79,7 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, cut: str, repe
     """
     place = _place_in_file(rows)
     rows = rows.withColumn("_salt", F.hash(F.spark_partition_id() if place is None else place))
-    rows = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    rows = rows.drop(*hot.columns).join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
     n_cuts, n_repeats = (F.coalesce(F.col("_pieces")[side], F.lit(1)) for side in (cut, repeated))
     own_piece = F.pmod("_salt", n_cuts)
     return rows.withColumn("_salt", F.explode(F.sequence(own_piece, own_piece + n_repeats - 1))).drop(*hot.columns)

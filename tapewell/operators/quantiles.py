@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewell.operators.relational import overall
+from tapewell.functions.numbers import whole_quotient
+from tapewell.operators.relational import merge_group, overall
 from tapewell.operators.running import running_sum
-from tapewell.operators.sizing import in_bounded_tasks
 
 
 def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> DataFrame:
@@ -31,9 +32,21 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str]) -> D
 
 
 def approximate_quantiles(rows: DataFrame, column: str, quantiles: Sequence[str], rank_error: float) -> DataFrame:
-    """Values whose ranks are within `rank_error` times the row count of each quantile, in one pass."""
-    values = F.percentile_approx(F.col(column).cast("bigint"), [float(q) for q in quantiles], int(1 / rank_error))
-    summary = in_bounded_tasks(rows).agg(values.alias("values"), F.count(column).alias("n"))
+    """Values whose ranks are within `rank_error` times the row count of each quantile, in one pass.
+
+    Each group of tasks sketches its rows and reduces them to evenly spaced values of equal weight, each step
+    taking half the allowed error. The quantiles of these weighted values are then exact.
+    """
+    steps = ceil(1 / rank_error)
+    shares = F.split(F.lit(",".join(str((step + 0.5) / steps) for step in range(steps))), ",").cast("array<double>")
+    sketches = rows.select(column, merge_group()).dropna().groupBy("merge_group")
+    sketches = sketches.agg(F.percentile_approx(column, shares, 2 * steps).alias("spaced"), F.count("*").alias("n"))
+    weights = sketches.withColumn(column, F.explode("spaced")).groupBy(column).agg(F.sum("n").alias("up_to"))
+    ranked = running_sum(weights, column, ["up_to"]).withColumn("total", overall(weights, F.sum("up_to")))
+
+    values = [F.min(F.when(F.col("up_to") >= F.lit(Decimal(q)) * F.col("total"), F.col(column))) for q in quantiles]
+    n = whole_quotient(F.max("total"), steps)
+    summary = ranked.agg(F.array(values).cast("array<bigint>").alias("values"), n.alias("n"))
     return _one_row_each(summary, column, quantiles)
 
 

@@ -4,11 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MERGE_GROUPS = 256
+
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with its lowest combination of `values`, compared in order with nulls last.
@@ -20,6 +22,22 @@ def lowest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
     return lowest.select(*keys, *[f"_lowest.{name}" for name in values])
 
 
+def merge_group() -> Column:
+    """One of `MERGE_GROUPS` groups, the same for all rows of a task.
+
+    Each task of a scan yields a sketch or a top list of its own. Merging these within groups first keeps
+    any one task from having to merge them all, and leaves the scan as many tasks as it likes.
+    """
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
+def lowest_rows(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The `count` rows with the lowest values in a unique column, in order."""
+    place = F.row_number().over(Window.partitionBy("merge_group").orderBy(column))
+    leading = rows.select("*", merge_group()).withColumn("_place", place).where(F.col("_place") <= count)
+    return leading.select(rows.columns).orderBy(column).limit(count)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for the columns a frame lacks.
 

@@ -1,139 +1,161 @@
-"""Finding record boundaries again in a flat file that has lost or gained bytes.
-
-The file is cut into *slots* of one record length. After damage, records start at some *shift* into
-their slots, and keep that shift until the next damage. The layouts tell where: packed and zoned fields
-allow few byte values, so a record whose fields all fit, followed by another that fits, is an *anchor*
-that fixes the shift. Slots between two anchors that agree hold intact records, whatever those contain.
-Between anchors that disagree lies the damage. There the old shift holds as far as records fit it, and
-the new one from where they first fit that. Damage that leaves the shift unchanged cannot be seen.
+"""Finding record boundaries again in flat files that have lost or gained bytes.
+
+A *boundary* is a file's start or end, or a place where filler gives way to something else. Since a record can be
+full, the middle one of three known keys that lie a record apart is a weaker kind, which holds only between two
+recovered records. After junk, a key with sound packed or zoned fields behind it starts a record too. Only bytes
+framed by two boundaries exactly a record apart can be a record. Every record is thus tested on its own, and one
+that lost or gained bytes fails, wherever it lies.
+
+Digits inside records can frame false ones. Framed records that follow each other form a *run*, and a record's
+*support* is the number of records near it in its run that come after filler and fit their layout. A record is
+recovered if it has support and beats all that it overlaps, by firmer boundaries or else by more support. One
+that does not fit its layout must also lie firmly between two others.
+
+All of this looks only a fixed distance around a record, so files are searched in blocks with margins, and
+the result does not depend on where these are cut. Damage that leaves every boundary in place cannot be seen.
 """
 
-from collections.abc import Sequence
+import re
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from tapewell.formats.layout import SEGMENT_KEY, Field, Packed, Segment, TapeFormat, Text
 from tapewell.functions.codecs import CODE_PAGE, SPACE
-from tapewell.operators.joins import splittable_join
-from tapewell.operators.relational import union_all
-from tapewell.operators.running import fill_forward
-from tapewell.sources.scratch import stage
+from tapewell.operators.chunks import in_blocks
 
-LOOKAHEAD_SLOTS = 2
+# Ship the in-task helpers with each task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Byte classes, for patterns over raw bytes read as Latin-1.
-_SPACE = r"\x40"
-_PRINTABLE = r"[\x40-\xFE]"
-_TWO_DIGITS = "[" + "".join(rf"\x{high}0-\x{high}9" for high in range(10)) + "]"
-_DIGIT_AND_SIGN = "[" + "".join(rf"\x{high}A-\x{high}F" for high in range(10)) + "]"
-_ZONED_DIGIT = r"[\xF0-\xF9]"
-_SIGN_AND_DIGIT = r"[\xC0-\xC9\xD0-\xD9\xF0-\xF9]"
+FILLER_BYTES = 20
+SUPPORT_RECORDS = 512
+MARGIN_RECORDS = SUPPORT_RECORDS + 8
+RECORDS_PER_BLOCK = 8192
 
+_DIGITS = "0123456789".encode(CODE_PAGE)
 
-def realign(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
-    """The record that starts in each slot: `ordinal`, `shift` and `record`, both null where it is damaged.
+# Byte classes, for patterns over raw records.
+_PRINTABLE = rb"[\x40-\xFE]"
+_TWO_DIGITS = b"[%s]" % b"".join(rb"\x%d0-\x%d9" % (high, high) for high in range(10))
+_DIGIT_AND_SIGN = b"[%s]" % b"".join(rb"\x%dA-\x%dF" % (high, high) for high in range(10))
+_ZONED_DIGIT = rb"[\xF0-\xF9]"
+_SIGN_AND_DIGIT = rb"[\xC0-\xC9\xD0-\xD9\xF0-\xF9]"
 
-    `slots` has each slot's `ordinal`, counted from 0 without gaps, and as `record` its bytes with those
-    of the `LOOKAHEAD_SLOTS` slots after it in the same file.
-    """
-    length = tape_format.record_length
-    slots = stage(_with_anchors(slots, tape_format), "slots")
-    anchored = slots.where(F.isnotnull("shift"))
-    placed = union_all([anchored, _place(_between_anchors(slots, length), tape_format)])
-    return placed.select("ordinal", "shift", F.substring("record", F.col("shift") + 1, length).alias("record"))
-
-
-def _with_anchors(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
-    """Add the `shift` of the anchor that starts in each slot, if any does."""
-    telling, known = _any_of(tape_format, _telling_segments(tape_format)), _any_of(tape_format, tape_format.segments)
-    found = slots.withColumn("shift", F.regexp_instr(_window(), F.lit(rf"(?s){telling}(?={known}|\z)")) - 1)
-    is_in_slot = F.col("shift").between(0, tape_format.record_length - 1)
-    return found.withColumn("shift", F.when(is_in_slot, F.col("shift")))
-
-
-def _between_anchors(slots: DataFrame, length: int) -> DataFrame:
-    """The slots without an anchor, with the byte positions of the known boundaries `before` and `after`."""
-    start, size = F.col("ordinal") * length, F.length("record")
-    anchor, ends_file = start + F.col("shift"), size <= length
-    # Files start and end at record boundaries. Anchors pass on their position but need not move their bytes.
-    marked = slots.withColumns(
-        {
-            "before": F.when(ends_file, start + length).otherwise(anchor),
-            "after": F.when(ends_file, start + size).otherwise(anchor),
-            "backwards": -F.col("ordinal"),
-            "record": F.when(F.isnull("shift"), F.col("record")),
-        }
-    )
-    filled = fill_forward(fill_forward(marked, "ordinal", ["before"], include_current=False), "backwards", ["after"])
-    return stage(filled.where(F.isnull("shift")).fillna({"before": 0}), "gaps")
 
+def realign(chunks: DataFrame, tape_format: TapeFormat, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
+    """Each recovered `record` with its `file_name` and `byte_offset`, from chunks that have those two.
 
-def _place(slots: DataFrame, tape_format: TapeFormat) -> DataFrame:
-    """Give slots between two boundaries the `shift` of the one on their side of the damage."""
+    `follows_gap` and `precedes_gap` tell whether the bytes before and after it belong to no recovered record.
+    """
     length = tape_format.record_length
-    start = F.col("ordinal") * length
-    old, new = ((F.col(boundary) % length).cast("int") for boundary in ("before", "after"))
-
-    def fits(shift: Column, pattern: str) -> Column:
-        return F.substr(_window(), shift + 1).rlike(rf"(?s)\A(?:{pattern})")
-
-    any_key = "|".join(map(_key_pattern, tape_format.segments))
-    # Digits inside a record can look like a key, but only a real key comes straight after filler.
-    up_to_a_key = rf"{_any_of(tape_format, tape_format.segments)}(?<={_SPACE})(?:{any_key}|\z)"
-    follows_filler = (new == 0) | (F.substring("record", new, 1) == F.lit(SPACE))
-    telling = _any_of(tape_format, _telling_segments(tape_format))
-    resumes = fits(new, telling) | (follows_filler & fits(new, up_to_a_key))
-    damage = (
-        slots.where(old != new)
-        .groupBy("before")
-        .agg(
-            F.max(F.when(fits(old, up_to_a_key), start + old + length)).alias("old_until"),
-            F.min(F.when(resumes, start + new).otherwise(F.col("after"))).alias("new_from"),
-        )
+    layouts = [(segment, layout.fields) for segment in tape_format.segments for layout in segment.layouts or [segment]]
+    numeric = [(segment, fields) for segment, fields in layouts if not all(isinstance(f, Text) for f in fields)]
+    keys = [int.from_bytes(key.encode(CODE_PAGE), "big") for key in tape_format.keys]
+    search = _Search(length, keys, _any_of(layouts, length), _any_of(numeric, length))
+    block_bytes = records_per_block * length
+
+    def recover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            data, data_offset = block["data"], block["data_offset"]
+            starts = search.record_starts(data)
+            is_gap = np.append(starts, len(data)) != np.append(0, starts + length)
+            yield pa.record_batch(
+                {
+                    "file_name": pa.repeat(block["file_name"], len(starts)),
+                    "byte_offset": data_offset + starts,
+                    "record": pa.array([data[start : start + length] for start in starts], pa.binary()),
+                    "follows_gap": is_gap[:-1],
+                    "precedes_gap": is_gap[1:],
+                }
+            ).filter((data_offset + starts) // block_bytes == block["block"])
+
+    return in_blocks(chunks, block_bytes, MARGIN_RECORDS * length).mapInArrow(
+        recover, "file_name string, byte_offset long, record binary, follows_gap boolean, precedes_gap boolean"
     )
-    old_end = start + old + length
-    keeps_old = (old == new) | ((old_end <= F.col("old_until")) & (old_end <= F.col("new_from")))
-    shift = F.when(keeps_old, old).when((start + new).between(F.col("new_from"), F.col("after") - length), new)
-    # A file's last slot may hold just the end of the record before, which is no loss.
-    last_shift = F.when(F.col("new_from") < F.col("after"), new).otherwise(old)
-    placed = splittable_join(slots, damage, ["before"], "left").withColumn("shift", shift)
-    return placed.where(last_shift != F.length("record"))
-
 
-def _window() -> Column:
-    return F.decode("record", "ISO-8859-1")
 
-
-def _telling_segments(tape_format: TapeFormat) -> list[Segment]:
-    """Text alone fits at too many places to fix a shift."""
-    return [segment for segment in tape_format.segments if not all(isinstance(f, Text) for f in segment.fields)]
-
-
-def _any_of(tape_format: TapeFormat, segments: Sequence[Segment]) -> str:
-    """A pattern for one whole record of any of these segments. A look at the first byte rules out most places."""
-    first_bytes = "".join(sorted({rf"\x{segment.key.encode(CODE_PAGE)[0]:02X}" for segment in segments}))
-    records = "|".join(_record_pattern(segment, tape_format.record_length) for segment in segments)
-    return f"(?=[{first_bytes}])(?:{records})"
-
-
-def _record_pattern(segment: Segment, record_length: int) -> str:
-    pattern, filled = _key_pattern(segment), SEGMENT_KEY.end
-    for field in sorted(segment.fields, key=lambda field: field.start):
-        pattern += f".{{{field.start - filled}}}" + _field_pattern(field)
+@dataclass(frozen=True)
+class _Search:
+    length: int
+    keys: list[int]
+    layouts: re.Pattern
+    numeric_layouts: re.Pattern
+
+    def record_starts(self, data: bytes) -> np.ndarray:
+        """The places in the data where a recovered record starts, in rising order."""
+        values = np.frombuffer(data, np.uint8)
+        follows_filler, (is_key, between_keys) = _follows_filler(values), self._keys(values)
+        is_boundary = follows_filler | between_keys
+        follows_junk = np.zeros_like(is_key)
+        for start in np.flatnonzero((is_key & ~follows_filler)[: -self.length] & follows_filler[self.length :]):
+            follows_junk[start] = data[start - 1] not in _DIGITS and bool(self.numeric_layouts.match(data, start))
+
+        starts = np.flatnonzero((is_boundary | follows_junk)[: -self.length] & is_boundary[self.length :])
+        ends = starts + self.length
+        fits = np.array([bool(self.layouts.match(data, start)) for start in starts], bool)
+        is_firm = follows_filler[starts] & follows_filler[ends]
+        is_enclosed = np.isin(starts, np.append(ends, 0)) & np.isin(ends, np.append(starts, len(data)))
+
+        support = self._support(starts, fits & follows_filler[starts]) * (fits | is_firm & is_enclosed)
+        merit, is_best = support + (support > 0) * is_firm * (2 * SUPPORT_RECORDS + 1), support > 0
+        for distance in range(1, self.length):
+            rivals = np.flatnonzero(starts[distance:] < ends[:-distance])
+            is_best[rivals] &= merit[rivals] > merit[rivals + distance]
+            is_best[rivals + distance] &= merit[rivals + distance] > merit[rivals]
+        starts, ends = starts[is_best], ends[is_best]
+        has_start = (follows_filler | follows_junk)[starts] | np.isin(starts, ends)
+        has_end = follows_filler[ends] | np.isin(ends, np.append(starts, len(data)))
+        return starts[has_start & has_end]
+
+    def _keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each place has a key, and whether also those a record to either side have. The end counts as one."""
+        is_key = np.zeros(len(data) + 1 + 2 * self.length, bool)
+        is_key[self.length + np.flatnonzero(np.isin(data[:-1].astype(np.uint16) << 8 | data[1:], self.keys))] = True
+        is_key[self.length + len(data) :] = True
+        before, here, after = (is_key[step * self.length :][: len(data) + 1] for step in range(3))
+        return here, before & here & after
+
+    def _support(self, starts: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        """How many records fit within `SUPPORT_RECORDS` of each one in its run."""
+        by_run = np.argsort(starts % self.length, kind="stable")
+        run, place = np.cumsum(np.diff(starts[by_run], prepend=0) != self.length), np.arange(len(starts))
+        first = np.maximum(np.searchsorted(run, run), place - SUPPORT_RECORDS)
+        end = np.minimum(np.searchsorted(run, run, "right"), place + SUPPORT_RECORDS + 1)
+        so_far, support = np.append(0, np.cumsum(fits[by_run])), np.empty_like(starts)
+        support[by_run] = so_far[end] - so_far[first]
+        return support
+
+
+def _follows_filler(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a stretch of filler, or the start, ends there."""
+    filled = np.append(np.flatnonzero(data != SPACE[0]), len(data))
+    follows = np.zeros(len(data) + 1, bool)
+    follows[filled[np.diff(filled, prepend=-FILLER_BYTES - 1) > FILLER_BYTES]] = True
+    return follows
+
+
+def _any_of(layouts: list[tuple[Segment, tuple[Field, ...]]], record_length: int) -> re.Pattern:
+    """A pattern for one whole record with any of these segments and fields."""
+    return re.compile(b"|".join(_record_pattern(*layout, record_length) for layout in layouts) or b"(?!)", re.DOTALL)
+
+
+def _record_pattern(segment: Segment, fields: tuple[Field, ...], record_length: int) -> bytes:
+    pattern, filled = re.escape(segment.key.encode(CODE_PAGE)), SEGMENT_KEY.end
+    for field in sorted(fields, key=lambda field: field.start):
+        pattern += b".{%d}" % (field.start - filled) + _field_pattern(field)
         filled = field.end
     # The loaded segments hold more fields than their layouts name; the others end in filler.
-    rest = "." if segment.table else _SPACE
-    return pattern + f"{rest}{{{record_length - filled}}}"
-
-
-def _key_pattern(segment: Segment) -> str:
-    return "".join(rf"\x{byte:02X}" for byte in segment.key.encode(CODE_PAGE))
+    return pattern + b"%s{%d}" % (b"." if segment.table else SPACE, record_length - filled)
 
 
-def _field_pattern(field: Field) -> str:
+def _field_pattern(field: Field) -> bytes:
     if isinstance(field, Text):
-        return f"{_PRINTABLE}{{{field.width}}}"
+        return b"%s{%d}" % (_PRINTABLE, field.width)
     if isinstance(field, Packed):
-        return f"{_TWO_DIGITS}{{{field.width - 1}}}{_DIGIT_AND_SIGN}"
-    return f"{_ZONED_DIGIT}{{{field.width - 1}}}{_SIGN_AND_DIGIT}"
+        return b"%s{%d}%s" % (_TWO_DIGITS, field.width - 1, _DIGIT_AND_SIGN)
+    return b"%s{%d}%s" % (_ZONED_DIGIT, field.width - 1, _SIGN_AND_DIGIT)

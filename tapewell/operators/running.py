@@ -6,7 +6,8 @@ found by the same method one level up, and then runs its own window. The rows ar
 nothing is joined or broadcast. Blocks depend on position alone, so no value, however common, can make
 one larger.
 
-`position` must be a unique, non-null integer. The input is read twice, so it must be deterministic.
+Values start afresh for each combination of the columns `within`, if any are given. There `position` must be a
+unique, non-null integer. The input is read twice, so it must be deterministic.
 """
 
 from collections.abc import Sequence
@@ -17,16 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tapewell.functions.sql_text import identifier
-from tapewell.operators.sizing import reads_less_than
 
 # The bits of a position that each level takes. The top level is left with 16 of the 64, so no window
 # ever spans more than 2^17 rows and a seed, however many positions there are and however far apart.
 BLOCK_BITS = (14, 17, 17)
 BLOCK_BITS_FOR_INT = (16,)
 
-# Below this size one task could take the whole input, so it can also take a seed for each block.
-ONE_LEVEL_BYTES = 4 << 20
-
 
 class _Aggregate(NamedTuple):
     """How to combine a column's values: for a block's rows in any order, and along a sorted window."""
@@ -45,23 +42,26 @@ def fill_forward(
     columns: Sequence[str],
     include_current: bool = True,
     block_bits: Sequence[int] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each of `columns` by its last non-null value up to the current row."""
-    return _run(rows, position, columns, _LAST, include_current, block_bits or _levels(rows, position))
+    return _run(rows, position, columns, _LAST, include_current, block_bits or _levels(rows, position), within)
 
 
 def running_sum(
-    rows: DataFrame, position: str, columns: Sequence[str], block_bits: Sequence[int] | None = None
+    rows: DataFrame,
+    position: str,
+    columns: Sequence[str],
+    block_bits: Sequence[int] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each of `columns` by its sum up to and including the current row."""
-    return _run(rows, position, columns, _SUM, True, block_bits or _levels(rows, position))
+    return _run(rows, position, columns, _SUM, True, block_bits or _levels(rows, position), within)
 
 
 def _levels(rows: DataFrame, position: str) -> Sequence[int]:
-    """Each level costs two short stages, so take no more than the input can need."""
-    if rows.schema[position].dataType == IntegerType():
-        return BLOCK_BITS_FOR_INT
-    return BLOCK_BITS[:1] if reads_less_than(rows, ONE_LEVEL_BYTES) else BLOCK_BITS
+    """Each level costs two short stages, so take no more than the position's type can need."""
+    return BLOCK_BITS_FOR_INT if rows.schema[position].dataType == IntegerType() else BLOCK_BITS
 
 
 def _run(
@@ -71,27 +71,27 @@ def _run(
     aggregate: _Aggregate,
     include_current: bool,
     block_bits: Sequence[int],
+    within: Sequence[str],
 ) -> DataFrame:
     order = identifier(position)
 
     def for_each_column(template: str) -> dict[str, Column]:
         return {name: F.expr(template.format(value=identifier(name), position=order)) for name in columns}
 
-    # A seed has no position, so it comes first in its block.
-    last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
-    frame = f"ORDER BY {{position}} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
+    def along(rows: DataFrame, *groups: str) -> DataFrame:
+        # A seed has no position, so it comes first in its block.
+        last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
+        partition = f"PARTITION BY {', '.join(map(identifier, groups))}" if groups else ""
+        frame = f"ORDER BY {{position}} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"
+        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER ({partition} {frame})"))
+
     if not block_bits:
-        # The top level is a single small group. Naming it spares the log Spark's warning about large ones.
-        return rows.withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {order} % 1 {frame})"))
+        return along(rows, *within)
 
     block = f"_block_{len(block_bits)}"
     rows = rows.withColumn(block, F.expr(f"shiftright(bigint({order}), {block_bits[0]})"))
     of_block = [value.alias(name) for name, value in for_each_column(aggregate.of_block).items()]
-    summaries = rows.groupBy(block).agg(*of_block)
-    seeds = _run(summaries, block, columns, aggregate, False, block_bits[1:])
-    return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(for_each_column(f"{aggregate.so_far} OVER (PARTITION BY {block} {frame})"))
-        .where(f"{order} IS NOT NULL")
-        .drop(block)
-    )
+    summaries = rows.groupBy(*within, block).agg(*of_block)
+    seeds = _run(summaries, block, columns, aggregate, False, block_bits[1:], within)
+    seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    return along(seeded, *within, block).where(f"{order} IS NOT NULL").drop(block)

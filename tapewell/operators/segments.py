@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapewell.formats.layout import SEGMENT_KEY, Segment, TapeFormat
 from tapewell.functions.codecs import CODE_PAGE, SPACE
 from tapewell.operators.hierarchy import with_open_records
-from tapewell.operators.records import has_key, records_of
+from tapewell.operators.records import has_key, records_of, whole_records
 from tapewell.sources.scratch import stage
 
 
@@ -21,15 +21,16 @@ def decode_segment(tape: DataFrame, tape_format: TapeFormat, segment: Segment) -
 def decode_tables(tape: DataFrame, tape_format: TapeFormat) -> dict[str, DataFrame]:
     """What `decode_segment` gives for each of the tape's tables, with a single shuffle for all of them.
 
-    The records are staged with their inherited fields, one partition per table. Whoever reads a table
-    after that decodes only the fields it uses, and never touches the tape.
+    The rows are decoded once and staged, one partition per table, so whoever reads them never touches the tape.
     """
-    tables = tape_format.tables
-    table = F.coalesce(*[F.when(has_key([segment.key]), name) for name, segment in tables.items()])
-    records = _with_inherited_fields(tape, tape_format, list(tables.values())).withColumn("table", table)
-    inherited = [name for parent in tape_format.ancestors_of_any(tables.values()) for name in parent.identity]
-    staged = stage(records.select("ordinal", *inherited, "record", "table"), tape_format.name, partition_by="table")
-    return {name: staged.where(F.col("table") == name).select(_row(tape_format, tables[name])) for name in tables}
+    records = _with_inherited_fields(tape, tape_format, list(tape_format.tables.values()))
+    return _tables_in(_staged_rows(records, tape_format), tape_format)
+
+
+def decode_roots(tape: DataFrame, tape_format: TapeFormat) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables of a tape whose rows inherit nothing and, from the same single pass, each record's `raw_key`."""
+    staged = _staged_rows(whole_records(tape, tape_format), tape_format, SEGMENT_KEY.raw().alias("raw_key"))
+    return _tables_in(staged, tape_format), staged.select("raw_key")
 
 
 def encode_record(tape_format: TapeFormat, segment: Segment) -> Column:
@@ -54,6 +55,18 @@ def _with_inherited_fields(tape: DataFrame, tape_format: TapeFormat, segments: S
     return with_open_records(records.select("ordinal", in_use.alias("record")), tape_format, ancestors)
 
 
+def _staged_rows(records: DataFrame, tape_format: TapeFormat, *also: Column) -> DataFrame:
+    """Each record's `table`, with its decoded row in the column of that name."""
+    is_of = {name: has_key([segment.key]) for name, segment in tape_format.tables.items()}
+    table = F.coalesce(*[F.when(is_of[name], name) for name in is_of], F.lit("none")).alias("table")
+    rows = [F.when(is_of[name], F.struct(_row(tape_format, tape_format.tables[name]))).alias(name) for name in is_of]
+    return stage(records.select(*rows, *also, table), tape_format.name, partition_by="table" if len(rows) > 1 else None)
+
+
+def _tables_in(staged: DataFrame, tape_format: TapeFormat) -> dict[str, DataFrame]:
+    return {name: staged.where(F.col("table") == name).select(f"{name}.*") for name in tape_format.tables}
+
+
 def _row(tape_format: TapeFormat, segment: Segment) -> list[Column | str]:
     inherited = [field.name for field in tape_format.inherited_fields(segment)]
     return ["ordinal", *inherited, *[field.read() for field in segment.fields]]

@@ -18,14 +18,17 @@ EARLIEST_POSTING_YEAR = 1900
 UNKNOWN_COUNTY = "unknown"
 
 
-def top_operators_by_district(total_by_lease: DataFrame, places: int = 10) -> DataFrame:
+def top_operators_by_district(lease_months: DataFrame, lease_operators: DataFrame, places: int = 10) -> DataFrame:
     """The largest producers of each district, with their share of all its oil, operated or not.
 
     Spark keeps only the first `places` of each district in every task before it shuffles for the rank.
     """
-    operators = total_by_lease.groupBy("district_code", "operator_number", "organization_name").agg(
+    leases = lease_months.groupBy(*LEASE_KEY).agg(F.sum("oil_production_bbl").alias("oil_bbl"))
+    leases = leases.withColumn("lease_id", lease_id())
+    operated = leases.join(operator_of_each_lease(lease_operators), "lease_id", "left")
+    operators = operated.groupBy("district_code", "operator_number", "organization_name").agg(
         F.count("*").alias("lease_count"),
-        F.coalesce(F.sum("total_oil_production_bbl"), F.lit(0)).alias("total_oil_bbl"),
+        F.coalesce(F.sum("oil_bbl"), F.lit(0)).alias("total_oil_bbl"),
     )
     districts = operators.groupBy("district_code").agg(F.sum("total_oil_bbl").alias("district_oil_bbl"))
     by_oil = Window.partitionBy("district_code").orderBy(

@@ -11,8 +11,7 @@ from tapewell.functions.identifiers import padded_lease_number
 from tapewell.functions.numbers import floor_to
 from tapewell.functions.text import is_blank, is_digits, matches, to_whole_number
 from tapewell.operators.profiling import duplicates, field_values, flag_counts, missing_values
-from tapewell.operators.relational import overall, union_all
-from tapewell.operators.sizing import in_bounded_tasks
+from tapewell.operators.relational import merge_group, overall, union_all
 from tapewell.plans.analytics import has_position, oil_completions, oil_leases
 
 UNSET_DISTRICT, UNSET_YEAR, UNASSIGNED_OPERATOR = "00", "0000", "000000"
@@ -199,22 +198,27 @@ def multi_lease_wells(wells_completion: DataFrame) -> DataFrame:
 
 def estimated_wells_by_district(wells_completion: DataFrame) -> DataFrame:
     """Estimates of each district's distinct oil wells and leases. Only small sketches are shuffled."""
-    return (
-        in_bounded_tasks(oil_completions(wells_completion))
-        .groupBy("district_code")
-        .agg(
-            F.count("*").alias("completion_count"),
-            _estimated_distinct("api_number").alias("approx_wells"),
-            _estimated_distinct("lease_nbr").alias("approx_leases"),
-        )
+    completions = oil_completions(wells_completion).select("district_code", "api_number", "lease_nbr", merge_group())
+    sketches = completions.groupBy("district_code", "merge_group").agg(
+        F.count("*").alias("completions"), _sketch("api_number").alias("wells"), _sketch("lease_nbr").alias("leases")
     )
+    return sketches.groupBy("district_code").agg(
+        F.sum("completions").alias("completion_count"),
+        _estimate("wells").alias("approx_wells"),
+        _estimate("leases").alias("approx_leases"),
+    )
+
+
+def _sketch(column: str) -> Column:
+    # Hashing makes empty text count as a value.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
-def _estimated_distinct(column: str) -> Column:
-    # Hashing makes empty text count as a value. An unmerged sketch estimates from the order in which
-    # values came; merging it with itself leaves an estimate that depends on the set of values alone.
-    sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+def _estimate(sketches: str) -> Column:
+    # A lone sketch estimates from the order in which values came; merging it with itself leaves an estimate
+    # that depends on the set of values alone.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def _raw_depth() -> Column:

@@ -12,8 +12,7 @@ from tapewell.functions import codecs
 from tapewell.functions.numbers import percentage, whole_quotient
 from tapewell.operators.hierarchy import segment_tree
 from tapewell.operators.records import has_key, records_of, segment_name, whole_records
-from tapewell.operators.relational import literal_table, overall, union_all
-from tapewell.operators.sizing import in_bounded_tasks
+from tapewell.operators.relational import literal_table, lowest_rows, overall, union_all
 
 UNKNOWN_SEGMENT = "UNKNOWN KEY"
 
@@ -28,11 +27,14 @@ def for_each_tape(
     )
 
 
-def alignment(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
-    """One row that says whether the tape's size divides into records, and whether all of them are whole."""
+def alignment(tape: DataFrame, tape_format: TapeFormat, stored_bytes: int | None = None) -> DataFrame:
+    """One row that says whether the tape's size divides into records, and whether the scan saw them all whole.
+
+    Flat files have a size in storage that owes nothing to the scan. A table's size is that of its records.
+    """
     length = tape_format.record_length
     sizes = tape.agg(
-        F.coalesce(F.sum(F.length("record")), F.lit(0)).alias("total_bytes"),
+        F.coalesce(F.lit(stored_bytes), F.sum(F.length("record")), F.lit(0)).alias("total_bytes"),
         F.count_if(F.length("record") == length).alias("whole_records"),
     )
     expected, remainder = whole_quotient(F.col("total_bytes"), length), F.col("total_bytes") % length
@@ -52,7 +54,12 @@ def key_counts(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
 
     A key has two bytes, so a tape gives at most 65,536 rows however long it is.
     """
-    by_key = whole_records(tape, tape_format).groupBy(SEGMENT_KEY.raw().alias("record"))
+    return tally(whole_records(tape, tape_format).select(SEGMENT_KEY.raw().alias("raw_key")), tape_format)
+
+
+def tally(keys: DataFrame, tape_format: TapeFormat) -> DataFrame:
+    """The `key_counts` of records of which only the `raw_key` is left."""
+    by_key = keys.groupBy(F.col("raw_key").alias("record"))
     counts = by_key.agg(F.count("*").alias("record_count")).withColumn("seg_key", SEGMENT_KEY.read())
     name = segment_name(tape_format)
     return counts.withColumn("total", overall(counts, F.sum("record_count"))).select(
@@ -66,7 +73,7 @@ def key_counts(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
 
 def head_sample(tape: DataFrame, tape_format: TapeFormat, size: int) -> DataFrame:
     """The first `size` whole records in tape order; unlike a bare limit, always the same ones."""
-    first = in_bounded_tasks(whole_records(tape, tape_format)).orderBy("ordinal").limit(size)
+    first = lowest_rows(whole_records(tape, tape_format), "ordinal", size)
     return first.select("ordinal", SEGMENT_KEY.read(), F.hex("record").alias("record_hex"))
 
 

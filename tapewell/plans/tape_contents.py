@@ -2,11 +2,11 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.formats import p5, wells
-from tapewell.formats.layout import TapeFormat
+from tapewell.formats.layout import SEGMENT_KEY, Segment, TapeFormat
 from tapewell.functions.dates import date_from_digits
 from tapewell.operators.graphs import follow_pointers
 from tapewell.operators.hierarchy import open_ordinal, segment_tree, with_open_records
@@ -29,20 +29,36 @@ def organization_details(p5_tape: DataFrame) -> DataFrame:
 def minor_segments(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
     """The records of all known segments that have no table, decoded and placed in the tape's tree.
 
-    Segments share columns by field name; a column is null for a segment that lacks the field.
+    Layouts share columns by field name; a column is null for a layout that lacks the field. Nothing is guessed
+    and nothing lost: a record that does not fit its `layout` has no fields, and has all its bytes between key
+    and filler as `remainder_hex`.
     """
-    segments = [segment for segment in tape_format.segments if not segment.table]
-    keys_by_field = defaultdict(list)
-    for segment in segments:
-        for field in segment.fields:
-            keys_by_field[field].append(segment.key)
-    readings = defaultdict(list)
-    for field, keys in keys_by_field.items():
-        readings[field.name].append(F.when(has_key(keys), field.read()))
-
-    values = {name: F.coalesce(*choices) for name, choices in readings.items()}
-    records = segment_tree(tape, tape_format).where(has_key(segment.key for segment in segments))
-    return records.withColumns({"segment_name": segment_name(tape_format), **values}).drop("record")
+    keys_by_layouts = defaultdict(list)
+    for segment in tape_format.segments:
+        if segment.layouts:
+            keys_by_layouts[segment.layouts].append(segment.key)
+    fitting, fallback, readings = [], [], defaultdict(dict)
+    for layouts, keys in keys_by_layouts.items():
+        fitting.append(F.when(has_key(keys), fitting_layout(tape_format.segment(keys[0]))))
+        fallback.append(F.when(has_key(keys), layouts[-1].name))
+        for layout in layouts:
+            for field in layout.fields:
+                readings[field.name][layout] = F.when(F.col("fitting") == layout.name, field.read())
+
+    remainder = F.regexp_replace(F.hex(F.substr("record", F.lit(SEGMENT_KEY.end + 1))), r"(40)+\z", "")
+    columns = {
+        "segment_name": segment_name(tape_format),
+        "layout": F.coalesce("fitting", *fallback),
+        "fits_layout": F.isnotnull("fitting"),
+        "remainder_hex": F.when(F.isnull("fitting"), remainder),
+    } | {name: F.coalesce(*choices.values()) for name, choices in readings.items()}
+    records = segment_tree(tape, tape_format).where(has_key(key for keys in keys_by_layouts.values() for key in keys))
+    return records.withColumn("fitting", F.coalesce(*fitting)).withColumns(columns).drop("record", "fitting")
+
+
+def fitting_layout(segment: Segment) -> Column:
+    """The name of the first of a minor segment's layouts that the record fits; null if it fits none."""
+    return F.coalesce(*[F.when(layout.fits(), layout.name) for layout in segment.layouts])
 
 
 def well_record_inventory(wells_tape: DataFrame) -> DataFrame:

@@ -13,9 +13,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tapewell.queries import charts, loads, profiles, refreshes, reports, streams, tables, tapes, validation, views
-
-MODULES = (refreshes, loads, tables, views, tapes, validation, profiles, charts, reports, streams)
+from tapewell.queries import (
+    charts,
+    deliveries,
+    loads,
+    profiles,
+    refreshes,
+    reports,
+    streams,
+    tables,
+    tapes,
+    validation,
+    views,
+)
+
+MODULES = (refreshes, loads, tables, views, tapes, deliveries, validation, profiles, charts, reports, streams)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

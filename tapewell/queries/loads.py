@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewell.formats import P4, P5, PRODUCTION, WELLS
 from tapewell.formats.layout import TapeFormat
 from tapewell.jobs.audited import Audited
-from tapewell.jobs.loads import load_tape
 from tapewell.queries.workspace import open_site
 
 
@@ -31,4 +30,4 @@ def load_wells_tape(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _load(tape_format: TapeFormat, spark: SparkSession, data_dir: str, output_dir: str | None) -> Audited:
     site = open_site(spark, data_dir, output_dir)
-    return load_tape(site.tape(tape_format), tape_format, site.store)
+    return site.tape(tape_format).load(site.store)

@@ -55,7 +55,7 @@ def profile_invalid_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_p4_filing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """P-4 filings by the year they took effect, read from a segment that no load decodes."""
-    years = field_counts(open_tape(spark, data_dir, P4), P4, p4.FILING, p4.FILING.field("effective_year"))
+    years = field_counts(open_tape(spark, data_dir, P4), P4, p4.FILING, p4.EFFECTIVE_YEAR)
     return years.withColumnRenamed("record_count", "filing_count").orderBy("effective_year")
 
 

@@ -2,20 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewell.formats import P4
+from tapewell.formats import P4, P4_HISTORY_TAPE
 from tapewell.operators.segments import decode_segment
-from tapewell.plans import leases, production_reports
+from tapewell.plans import lease_history, leases, production_reports
 from tapewell.plans.analytics import OIL_PRODUCTION, OIL_WELLS
 from tapewell.plans.lease_months import lease_months
 from tapewell.plans.plug_model import plug_probabilities
-from tapewell.queries.views import view_total_by_lease
-from tapewell.queries.workspace import built, condensed_operators, condensed_production, inputs_from_tapes, open_tape
+from tapewell.queries.workspace import (
+    built,
+    condensed_operators,
+    condensed_production,
+    inputs_from_tapes,
+    open_site,
+    open_tape,
+)
 from tapewell.sources.tables import read_table, read_tables
 
 
 def top_operators_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest oil producers of each district, with their share of its output."""
-    return production_reports.top_operators_by_district(view_total_by_lease(spark, data_dir))
+    operators = condensed_operators(spark, data_dir)
+    return production_reports.top_operators_by_district(condensed_production(spark, data_dir), operators)
+
+
+def production_by_operator_of_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each lease's operator history, and credit each month's production to the operator of that time."""
+    periods = lease_history.operator_periods(read_table(spark, data_dir, P4_HISTORY_TAPE))
+    periods = open_site(spark, data_dir, output_dir).store.replace("operator_periods", periods)
+    organizations = read_table(spark, data_dir, "p5_organizations")
+    return lease_history.production_by_operator(condensed_production(spark, data_dir), periods, organizations)
 
 
 def county_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:

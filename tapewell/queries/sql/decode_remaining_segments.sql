@@ -1,30 +1,21 @@
-WITH shaped AS (
-    SELECT *, tape || ':' || seg_key AS segment, CASE
-        WHEN segment SIMILAR TO 'production_tape:0[237]|wells_tape:(02|13)' THEN NULL
-        WHEN segment SIMILAR TO 'production_tape:2[2-4]|p4_tape:(04|08|10|23)|p5_tape:(1T|P )' THEN 'text'
-        WHEN segment SIMILAR TO 'wells_tape:(04|15|24|28)' THEN 'text'
-        WHEN segment = 'p4_tape:02' THEN 'filing'
-        WHEN segment = 'p5_tape:K ' THEN 'officer'
-        WHEN parent_key IS NOT NULL THEN 'amount'
-    END AS shape
-    FROM ({{parts/record_tree}})
-),
+WITH tree AS ({{parts/record_tree}}),
 months AS (SELECT 'production_tape' AS tape, ordinal, rpt_cycle_key_yymm FROM ({{stamp_production_records}}))
 SELECT tape, ordinal, seg_key, segment_name, if(seg_key = '1T', NULL, root_ordinal) AS root_ordinal, parent_ordinal,
        if(tape = 'p4_tape', root_text[3], NULL) AS oil_gas_code,
        if(tape IN ('production_tape', 'p4_tape'), root_text[4:5], NULL) AS district_code,
        if(tape IN ('production_tape', 'p4_tape'), root_text[6:11], NULL) AS lease_nbr,
        rpt_cycle_key_yymm,
-       if(tape = 'p5_tape' AND seg_key <> '1T', root_text[3:8], NULL) AS operator_number,
+       CASE WHEN tape = 'p5_tape' AND seg_key <> '1T' THEN root_text[3:8] WHEN shape = 'filing' THEN t[27:32] END
+           AS operator_number,
        if(tape = 'wells_tape', root_text[3:10], NULL) AS api_number,
-       if(shape = 'amount', t[3:4], NULL) AS code,
+       layout, fits_layout,
+       if(fits_layout, NULL, regexp_replace(h[5:], '(40)+$', '')) AS remainder_hex,
+       CASE shape WHEN 'amount' THEN t[3:4] WHEN 'filing' THEN {{parts/stripped t[3:18]}} END AS code,
        if(shape = 'amount', {{parts/packed 4}}, NULL) AS amount,
-       if(shape = 'text', {{parts/stripped t[3:]}}, NULL) AS text,
-       if(shape = 'filing', t[19:22], NULL) AS effective_year,
-       if(shape = 'filing', t[23:24], NULL) AS effective_month,
-       if(shape = 'filing', t[25:26], NULL) AS effective_day,
-       if(shape = 'officer', {{parts/stripped t[3:34]}}, NULL) AS officer_name,
-       if(shape = 'officer', {{parts/stripped t[35:]}}, NULL) AS officer_title
-FROM shaped LEFT JOIN months USING (tape, ordinal)
-LEFT JOIN (VALUES $SEGMENT_NAMES) segment_names(tape, seg_key, segment_name) USING (tape, seg_key)
-WHERE shape IS NOT NULL
+       if(shape = 'remark', {{parts/stripped t[3:]}}, NULL) AS remark,
+       if(shape = 'filing', filing_day, NULL) AS effective_date,
+       if(shape IN ('officer', 'lease_name'), {{parts/stripped t[3:34]}}, NULL) AS name,
+       if(shape = 'officer', {{parts/stripped t[35:66]}}, NULL) AS title
+FROM ({{parts/minor_layout tree}}) LEFT JOIN months USING (tape, ordinal)
+JOIN (VALUES $SEGMENT_NAMES) segment_names(tape, seg_key, segment_name) USING (tape, seg_key)
+WHERE layout IS NOT NULL

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION, WELLS
 from tapewell.queries.workspace import open_tape
+from tapewell.session import separate_session
 from tapewell.sources.scratch import scratch_folder
 from tapewell.sources.tables import TableFolder, read_tables
 from tapewell.streaming.arrivals import replay
-from tapewell.streaming.key_tally import TALLY_TABLE, tally_keys
+from tapewell.streaming.key_tally import TALLY_SETTINGS, TALLY_TABLE, tally_keys
+from tapewell.streaming.live_table import LiveTable
 from tapewell.streaming.monthly_totals import TOTALS_TABLE, total_reports
 from tapewell.streaming.tape_load import load_chunks, read_loaded
 
@@ -24,9 +26,9 @@ def stream_production_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tape_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running tally of the well bore tape's segment keys, once all of it has arrived."""
     store, checkpoint = _new_stream(spark)
-    tape = open_tape(spark, data_dir, WELLS)
+    tape = open_tape(separate_session(spark, TALLY_SETTINGS), data_dir, WELLS)
     replay(tape, F.col("ordinal"), lambda chunks: tally_keys(chunks, WELLS, store, checkpoint))
-    return store.read(TALLY_TABLE)
+    return LiveTable(store, TALLY_TABLE).read()
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, cycles = read_tables(spark, data_dir, "production_report", "production_cycle")
     posted = F.coalesce(F.concat("posting_year", "posting_month", "posting_day").try_cast("bigint"), F.lit(0))
     replay(reports, posted, lambda arriving: total_reports(arriving, cycles, store, checkpoint))
-    return store.read(TOTALS_TABLE)
+    return LiveTable(store, TOTALS_TABLE).read()
 
 
 def _new_stream(spark: SparkSession) -> tuple[TableFolder, str]:

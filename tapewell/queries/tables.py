@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewell.formats import P4_HISTORY_TAPE
 from tapewell.jobs.builds import build_table
 from tapewell.jobs.history import ProductionHistory
 from tapewell.jobs.publishing import publish_districts, publish_tables
 from tapewell.jobs.star import publish_star
 from tapewell.plans.analytics import ANALYTICS_TABLES, LEASE_OPERATORS, OIL_PRODUCTION, OIL_WELLS, AnalyticsTable
 from tapewell.plans.districts import DISTRICT_TABLE, district_usage
+from tapewell.plans.lease_history import lease_names
 from tapewell.plans.profiles import missing_values_by_table
 from tapewell.plans.star_schema import integrity_report
 from tapewell.queries.workspace import built, built_from_tapes, open_site
@@ -30,6 +32,12 @@ def build_wells(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return _build(OIL_WELLS, spark, data_dir, output_dir)
 
 
+def build_lease_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the table of each oil lease's original and current name, and how often it was renamed."""
+    names = lease_names(read_table(spark, data_dir, P4_HISTORY_TAPE))
+    return open_site(spark, data_dir, output_dir).store.replace("lease_names", names)
+
+
 def district_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the district lookup, and show how many lease records use each code."""
     warehouse = open_site(spark, data_dir, output_dir).warehouse

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewell.formats import CYCLE_KEY, P4, P5, PRODUCTION, WELLS, production, wells
+from tapewell.formats import CYCLE_KEY, P4, P5, PRODUCTION, TAPE_FORMATS, WELLS, production, wells
 from tapewell.formats.layout import Segment, TapeFormat
 from tapewell.operators.hierarchy import segment_tree
 from tapewell.operators.records import whole_records
@@ -13,15 +13,20 @@ from tapewell.operators.segments import decode_segment
 from tapewell.plans import tape_audits, tape_contents
 from tapewell.plans.tape_audits import for_each_tape
 from tapewell.plans.tape_encoding import encode_tape
-from tapewell.queries.workspace import all_tapes, open_tape, output_folder
+from tapewell.queries.workspace import all_tapes, open_tape, output_folder, tape_path
 from tapewell.session import side_by_side
 from tapewell.sources.tables import read_table
-from tapewell.sources.tapes import read_flat_files, write_flat_files
+from tapewell.sources.tapes import read_flat_files, stored_sizes, write_flat_files
 
 
 def tape_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each tape's size divides into records, and whether all of them are whole."""
-    return for_each_tape(all_tapes(spark, data_dir), tape_audits.alignment)
+    """Whether each tape's size divides into records, and whether the scan saw them all whole."""
+
+    def alignment(tape: DataFrame, tape_format: TapeFormat) -> DataFrame:
+        sizes = stored_sizes(spark, tape_path(spark, data_dir, tape_format))
+        return tape_audits.alignment(tape, tape_format, None if sizes is None else sum(sizes))
+
+    return for_each_tape(all_tapes(spark, data_dir), alignment)
 
 
 def tape_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,8 @@ def tape_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tape_head_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
     """The first records of each tape, for a quick look that is the same every time."""
-    return for_each_tape(all_tapes(spark, data_dir), partial(tape_audits.head_sample, size=size))
+    heads = {tape_format: open_tape(spark, data_dir, tape_format, maxRecords=size) for tape_format in TAPE_FORMATS}
+    return for_each_tape(heads, partial(tape_audits.head_sample, size=size))
 
 
 def tape_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,28 +16,30 @@ from tapewell.sources.files import SharedPath
 from tapewell.sources.scratch import scratch_folder
 from tapewell.sources.tables import TableFolder, read_table, read_tables
 from tapewell.sources.tapes import read_tape
+from tapewell.sources.warehouse import SessionWarehouse, Warehouse
 
 
 def open_site(spark: SparkSession, data_dir: str, output_dir: str | None) -> Site:
-    """A site that takes its tapes from `data_dir`. Each output folder has a database of its own."""
+    """A site that takes its tapes from `data_dir`. Each lasting output folder has a database of its own."""
+    warehouse_type = Warehouse if output_dir else SessionWarehouse
     output_dir = output_folder(spark, output_dir)
     settings = Settings(
-        **{tape_format.tape_name: _tape_path(spark, data_dir, tape_format) for tape_format in TAPE_FORMATS},
+        **{tape_format.tape_name: tape_path(spark, data_dir, tape_format) for tape_format in TAPE_FORMATS},
         store_dir=f"{output_dir}/store",
         export_dir=f"{output_dir}/exports",
         warehouse_dir=f"{output_dir}/warehouse",
         database=f"tapewell_{hashlib.sha256(output_dir.encode()).hexdigest()[:16]}",
     )
-    return Site(spark, settings)
+    return Site(spark, settings, warehouse_type=warehouse_type)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output")
 
 
-def open_tape(spark: SparkSession, data_dir: str, tape_format: TapeFormat) -> DataFrame:
+def open_tape(spark: SparkSession, data_dir: str, tape_format: TapeFormat, **options: int) -> DataFrame:
     """One of the folder's tapes. The partial last record of a flat file comes as a cut-off remnant."""
-    return read_tape(spark, _tape_path(spark, data_dir, tape_format), tape_format, partial_record="keep")
+    return read_tape(spark, tape_path(spark, data_dir, tape_format), tape_format, "keep", **options)
 
 
 def all_tapes(spark: SparkSession, data_dir: str) -> dict[TapeFormat, DataFrame]:
@@ -76,7 +78,8 @@ def condensed_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrepeated_lease_operators(*read_tables(spark, data_dir, *LEASE_OPERATORS.inputs))
 
 
-def _tape_path(spark: SparkSession, data_dir: str, tape_format: TapeFormat) -> str:
+def tape_path(spark: SparkSession, data_dir: str, tape_format: TapeFormat) -> str:
+    """Where the folder holds a tape: in flat files if there are any, and else in a table."""
     flat_files = f"{data_dir}/{tape_format.tape_name}.ebc"
     if SharedPath(spark, flat_files).exists():
         return flat_files

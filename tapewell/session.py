@@ -40,6 +40,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with some settings changed, which no other job sees."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (inherited | dict(settings)).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change some session settings for the length of a block."""

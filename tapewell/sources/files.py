@@ -1,5 +1,6 @@
 """Small marker files, kept on the same file system that Spark reads and writes tables on."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names_within(self) -> list[str]:
+        """The names in a folder; none if it is missing, even if it vanishes at this moment."""
+        try:
+            return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+                raise
+            return []
+
     def read_text(self) -> str | None:
         """The file's text, or None if there is no such file."""
         if not self.exists():
@@ -45,6 +55,6 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove a folder that `make_temporary_folder` made, ahead of the application's end."""
-        if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+        """Remove a folder with all in it. This is only for folders that the same process made."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

@@ -8,13 +8,14 @@ and moves records as Arrow buffers, so Python never touches a single record.
 Read options:
     recordLength   bytes per record (required)
     partialRecord  what to do with a file's short last record: `fail` (default), `drop` or `keep`
-    lookahead      further bytes of the file to append to each record (default 0)
+    positions      whether to add each record's `file_name` and `byte_offset` (default false)
+    maxRecords     stop after this many whole records (default: read all)
     splitBytes     most bytes that one task reads (default 128 MiB)
     minSplits      number of tasks to aim for on smaller tapes (default 1)
 
 A write takes a `record` column and turns each partition into one file of a new subfolder. The files
 count only once the tape's manifest lists them, so a failed write or a repeated task never shows, and
-replacing a tape is one atomic step. Files of a replaced tape stay in place for readers still at work.
+replacing a tape is one atomic step. The option `subfolder` names that new subfolder.
 """
 
 import posixpath
@@ -55,20 +56,22 @@ class FixedRecords(DataSource):
         return "fixed_records"
 
     def schema(self) -> str:
-        return "ordinal bigint, record binary"
+        positions = ", file_name string, byte_offset bigint" if _wants_positions(self.options) else ""
+        return f"ordinal bigint, record binary{positions}"
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return FixedRecordReader(self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return FixedRecordWriter(self.options["path"], overwrite)
+        return FixedRecordWriter(self.options["path"], overwrite, self.options.get("subfolder"))
 
 
 @dataclass
 class Split(InputPartition):
-    """Bytes `start` to `end` of a file, and the ordinal of the record at `start`."""
+    """Bytes `start` to `end` of a file, its `name` within the tape, and the ordinal of the record at `start`."""
 
     path: str
+    name: str
     start: int
     end: int
     first_ordinal: int
@@ -79,7 +82,8 @@ class FixedRecordReader(DataSourceReader):
         self.uri = options["path"]
         self.record_length = int(options["recordLength"])
         self.partial_record = options.get("partialRecord", "fail")
-        self.lookahead = int(options.get("lookahead", 0))
+        self.positions = _wants_positions(options)
+        self.max_records = int(options.get("maxRecords", sys.maxsize))
         self.split_bytes = int(options.get("splitBytes", MAX_SPLIT_BYTES))
         self.min_splits = int(options.get("minSplits", 1))
         if self.record_length < 1:
@@ -88,15 +92,18 @@ class FixedRecordReader(DataSourceReader):
             raise ValueError(f"partialRecord must be one of {', '.join(PARTIAL_RECORD_MODES)}")
 
     def partitions(self) -> Sequence[Split]:
-        files = _tape_files(*_open_uri(self.uri))
+        file_system, tape = _open_uri(self.uri)
+        files = _tape_files(file_system, tape)
         even_share = sum(file.size for file in files) // self.min_splits + self.record_length
         step = self._in_whole_records(min(self.split_bytes, max(even_share, MIN_SPLIT_BYTES)))
-        splits, ordinal = [], 0
+        splits, ordinal, wanted = [], 0, self.max_records
         for file in files:
-            size = self._readable_size(file)
+            size = min(self._readable_size(file), wanted * self.record_length)
+            wanted -= size // self.record_length
+            name = file.base_name if file.path == tape else posixpath.relpath(file.path, tape)
             for start in range(0, size, step):
                 end = min(start + step, size)
-                splits.append(Split(file.path, start, end, ordinal))
+                splits.append(Split(file.path, name, start, end, ordinal))
                 ordinal += len(range(start, end, self.record_length))
         return splits
 
@@ -109,22 +116,17 @@ class FixedRecordReader(DataSourceReader):
             for start in range(split.start, split.end, step):
                 size = min(step, split.end - start)
                 file.seek(start)
-                data = file.read_buffer(size + self.lookahead)
+                data = file.read_buffer(size)
                 if data.size < size:
                     raise OSError(f"{split.path} became shorter while it was being read")
-                records = self._cut(data, size)
+                offsets = np.append(np.arange(0, size, self.record_length), size)
+                buffers = [None, pa.py_buffer(offsets.astype(np.int32)), data]
+                records = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
                 first = split.first_ordinal + (start - split.start) // self.record_length
-                yield pa.record_batch([np.arange(first, first + len(records)), records], ["ordinal", "record"])
-
-    def _cut(self, data: pa.Buffer, size: int) -> pa.Array:
-        """The records that start within the first `size` bytes of the data."""
-        starts = np.arange(0, size, self.record_length)
-        lengths = np.minimum(self.record_length + self.lookahead, data.size - starts)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        if self.lookahead:
-            sources = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-            data = pa.py_buffer(np.frombuffer(data, np.uint8)[sources])
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), data])
+                columns = {"ordinal": np.arange(first, first + len(records)), "record": records}
+                if self.positions:
+                    columns |= {"file_name": pa.repeat(split.name, len(records)), "byte_offset": start + offsets[:-1]}
+                yield pa.record_batch(columns)
 
     def _readable_size(self, file: fs.FileInfo) -> int:
         rest = file.size % self.record_length
@@ -144,10 +146,13 @@ class WrittenPart(WriterCommitMessage):
 
 
 class FixedRecordWriter(DataSourceArrowWriter):
-    def __init__(self, uri: str, overwrite: bool) -> None:
+    def __init__(self, uri: str, overwrite: bool, subfolder: str | None = None) -> None:
         self.uri = uri
         self.overwrite = overwrite
-        self.subfolder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+        self.subfolder = subfolder or new_subfolder()
+        files, folder = _open_uri(uri)
+        if files.get_file_info(f"{folder}/{self.subfolder}").type != fs.FileType.NotFound:
+            raise FileExistsError(f"{folder} already has a subfolder {self.subfolder}")
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenPart:
         buffers = (_joined(batch["record"]) for batch in batches if batch.num_rows)
@@ -186,6 +191,29 @@ class FixedRecordWriter(DataSourceArrowWriter):
             files.delete_dir(own_folder)
 
 
+def new_subfolder() -> str:
+    """A name that is new, and sorts after those of earlier writes."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+
+
+def file_sizes(uri: str) -> list[int]:
+    """The size in storage of each file of a tape. No byte of them is read."""
+    return [file.size for file in _tape_files(*_open_uri(uri))]
+
+
+def write_file(folder_uri: str, name: str, data: pa.Buffer) -> None:
+    """Write one file that shows only once it is whole, so that a task may be repeated or cut short."""
+    files, folder = _open_uri(folder_uri)
+    pending = f"{folder}/_{uuid.uuid4().hex}"
+    with files.open_output_stream(pending) as file:
+        file.write(data)
+    files.move(pending, f"{folder}/{name}")
+
+
+def _wants_positions(options: Mapping[str, str]) -> bool:
+    return str(options.get("positions")).lower() == "true"
+
+
 def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Spark spells it."""
     files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

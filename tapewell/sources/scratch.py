@@ -31,12 +31,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, when the block ends, the scratch folders made within it. Nothing may read them afterwards."""
-    made: list[SharedPath] = []
+def scratch_scope() -> Iterator[Callable[[], None]]:
+    """Remove, when the block ends, the scratch folders made within it.
+
+    If rows that depend on them must outlive the block, call the function that it is given.
+    """
+    made, enclosing = [], _MADE_IN_SCOPE.get([])
+
+    def keep() -> None:
+        enclosing.extend(made)
+        made.clear()
+
     outer = _MADE_IN_SCOPE.set(made)
     try:
-        yield
+        yield keep
     finally:
         _MADE_IN_SCOPE.reset(outer)
         for folder in made:

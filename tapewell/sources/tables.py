@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tapewell.formats import DECODED_SCHEMAS, TAPE_FORMATS, TAPE_SCHEMA
+from tapewell.formats import CHUNK_SCHEMA, DECODED_SCHEMAS, P4_HISTORY_TAPE, PRODUCTION_FILES, TAPE_FORMATS, TAPE_SCHEMA
 from tapewell.session import side_by_side
 from tapewell.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
-FIXED_SCHEMAS = DECODED_SCHEMAS | {tape_format.tape_name: TAPE_SCHEMA for tape_format in TAPE_FORMATS}
+FIXED_SCHEMAS = (
+    DECODED_SCHEMAS
+    | {tape_format.tape_name: TAPE_SCHEMA for tape_format in TAPE_FORMATS}
+    | {P4_HISTORY_TAPE: TAPE_SCHEMA, PRODUCTION_FILES: CHUNK_SCHEMA}
+)
 
 
 @dataclass(frozen=True)

@@ -1,27 +1,39 @@
 """Reading and writing tapes. However it is stored, a tape is a DataFrame of `ordinal` and `record`."""
 
 import threading
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewell.formats import TAPE_SCHEMA
 from tapewell.formats.layout import TapeFormat
 from tapewell.sources.files import SharedPath
-from tapewell.sources.fixed_records import FixedRecords
+from tapewell.sources.fixed_records import FixedRecords, file_sizes, new_subfolder, write_file
 
 _REGISTERED = "spark.tapewell.fixedRecords.registered"
 _REGISTERING = threading.Lock()
 
+# For each tape that this process has written, the subfolder that it made for the files.
+_OWN_SUBFOLDERS: dict[str, SharedPath] = {}
+
 
 def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_tape(spark: SparkSession, path: str, tape_format: TapeFormat, partial_record: str = "fail") -> DataFrame:
-    """Read a tape from a Parquet table if the path ends in `.parquet`, and from flat files otherwise."""
+def read_tape(
+    spark: SparkSession, path: str, tape_format: TapeFormat, partial_record: str = "fail", **options: str | int
+) -> DataFrame:
+    """Read a tape from a Parquet table if the path ends in `.parquet`, and else from flat files with `options`."""
     if is_table(path):
         return spark.read.schema(TAPE_SCHEMA).parquet(path)
-    return read_flat_files(spark, path, tape_format.record_length, partialRecord=partial_record)
+    return read_flat_files(spark, path, tape_format.record_length, partialRecord=partial_record, **options)
+
+
+def stored_sizes(spark: SparkSession, path: str) -> list[int] | None:
+    """The size of each of a tape's flat files, from storage and not from a scan; None for a table."""
+    return None if is_table(path) else file_sizes(SharedPath(spark, path).uri())
 
 
 def read_flat_files(spark: SparkSession, path: str, record_length: int, **options: str | int) -> DataFrame:
@@ -35,11 +47,30 @@ def read_flat_files(spark: SparkSession, path: str, record_length: int, **option
 
 
 def write_flat_files(records: DataFrame, path: str) -> None:
-    """Replace the tape in a folder by the `record` column of rows that are sorted in tape order."""
+    """Replace the tape in a folder by the `record` column of rows that are sorted in tape order.
+
+    If this process wrote the replaced tape, its files are then removed. Those of others are only unlisted.
+    """
     spark = records.sparkSession
     register_source(spark)
-    writer = records.select("record").write.format(FixedRecords.name())
-    writer.mode("overwrite").save(SharedPath(spark, path).uri())
+    uri, subfolder = SharedPath(spark, path).uri(), new_subfolder()
+    records.select("record").write.save(uri, FixedRecords.name(), mode="overwrite", subfolder=subfolder)
+    replaced, _OWN_SUBFOLDERS[uri] = _OWN_SUBFOLDERS.get(uri), SharedPath(spark, f"{path}/{subfolder}")
+    if replaced:
+        replaced.remove()
+
+
+def write_named_files(files: DataFrame, folder: str) -> None:
+    """Write each row's `data` as a file of that `name` in an existing folder."""
+    uri = SharedPath(files.sparkSession, folder).uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(*batch.columns):
+                write_file(uri, name.as_py(), data.as_buffer())
+            yield batch.select(["name"])
+
+    files.select("name", "data").mapInArrow(write, "name string").write.save(format="noop", mode="overwrite")
 
 
 def register_source(spark: SparkSession) -> None:
@@ -47,6 +78,7 @@ def register_source(spark: SparkSession) -> None:
     # Spark looks the format up in the thread's active session, which a new thread lacks.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     with _REGISTERING:
-        if not spark.conf.get(_REGISTERED, None):
+        # The note names the session, because other sessions may inherit its settings but not its formats.
+        if spark.conf.get(_REGISTERED, None) != (session_id := spark._jsparkSession.sessionUUID()):
             spark.dataSource.register(FixedRecords)
-            spark.conf.set(_REGISTERED, "true")
+            spark.conf.set(_REGISTERED, session_id)

@@ -98,3 +98,19 @@ class Warehouse:
     def _live_copy(self, name: str) -> str | None:
         """The copy that the last finished load marked, for catalogs that do not outlive an application."""
         return self._live_marker(name).read_text()
+
+
+class SessionWarehouse(Warehouse):
+    """A warehouse for a folder that will not last. Its names are temporary views, so no catalog keeps them."""
+
+    def qualified(self, name: str) -> str:
+        return identifier(f"{self.database}_{name}")
+
+    def replace_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.qualified(name)} AS {query}")
+
+    def _register(self, name: str, copy: str, stored: DataFrame) -> None:
+        stored.createOrReplaceTempView(self.qualified(name))
+
+    def _served_copy(self, name: str) -> str | None:
+        return None

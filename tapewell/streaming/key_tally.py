@@ -6,18 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewell.formats.layout import SEGMENT_KEY, TapeFormat
 from tapewell.operators.records import has_key, whole_records
-from tapewell.session import overridden
 from tapewell.sources.tables import TableFolder
 from tapewell.streaming.arrivals import start
+from tapewell.streaming.live_table import LiveTable
 
 TALLY_TABLE = "key_tally"
-STATE_PARTITIONS = 4
+
+# A query commits one state file per shuffle partition and batch, so this small one is best run with few.
+TALLY_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 
 def tally_keys(
     chunks: DataFrame, tape_format: TapeFormat, store: TableFolder, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Replace the stored tally after each batch. Records may arrive in any order.
+    """Replace the live table `TALLY_TABLE` after each batch. Records may arrive in any order.
 
     The state has one row per two-byte key, so it needs no watermark and no record is ever too late.
     """
@@ -35,8 +37,6 @@ def tally_keys(
     )
 
     def store_tally(rows: DataFrame, batch_id: int) -> None:
-        store.replace(TALLY_TABLE, rows)
+        LiveTable(store, TALLY_TABLE).replace(rows)
 
-    # A query keeps the settings it starts with, and commits one state file per partition and batch.
-    with overridden(chunks.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
-        return start(tally.writeStream.outputMode("complete"), store_tally, checkpoint, **trigger)
+    return start(tally.writeStream.outputMode("complete"), store_tally, checkpoint, **trigger)

@@ -11,6 +11,7 @@ from tapewell.plans.districts import district_name
 from tapewell.sources.tables import TableFolder
 from tapewell.streaming.arrivals import start
 from tapewell.streaming.carry import Carry
+from tapewell.streaming.live_table import LiveTable
 
 TOTALS_TABLE = "monthly_totals"
 _GROUP = ("report_month", "district_code")
@@ -20,7 +21,7 @@ _TOTAL = "total_oil_production_bbl"
 def total_reports(
     reports: DataFrame, production_cycle: DataFrame, store: TableFolder, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Replace the stored totals after each batch, so that they equal the view of the reports so far.
+    """Replace the live table `TOTALS_TABLE` after each batch, so that it equals the view of the reports so far.
 
     Reports are posted months late, so none is dropped by a watermark. The totals are carried from batch
     to batch rather than kept as streaming state, because only a batch plan may sum the reports before
@@ -34,6 +35,6 @@ def total_reports(
         added = matched.withColumn("report_month", cycle_month(F.col("rpt_cycle_key_yymm"))).select(*_GROUP, _TOTAL)
         totals = carry.add_to(added, batch_id).groupBy(*_GROUP).agg(F.sum(_TOTAL).alias(_TOTAL))
         totals = carry.hand_on(totals, batch_id)
-        store.replace(TOTALS_TABLE, totals.select(*_GROUP, district_name().alias("district_name"), _TOTAL))
+        LiveTable(store, TOTALS_TABLE).replace(totals.select(*_GROUP, district_name().alias("district_name"), _TOTAL))
 
     return start(reports.writeStream, add_batch, checkpoint, **trigger)

@@ -5,9 +5,9 @@ from pathlib import Path
 
 from pyspark.sql.types import DoubleType, LongType
 
-from tapewell.formats import DECODED_SCHEMAS, NATURAL_KEYS, P5, TAPE_FORMATS, WELLS, p5, wells
+from tapewell.formats import DECODED_SCHEMAS, NATURAL_KEYS, P4, P5, PRODUCTION, TAPE_FORMATS, WELLS, p5, wells
 from tapewell.formats.layout import Field, Packed, TapeFormat, Zoned
-from tests.records import record, write_table
+from tests.records import in_chunks, record, write_table
 
 API_NUMBERS = [f"{number:08}" for number in range(100_001, 100_120)]
 MONTHS = [f"{year}{month:02}" for year in (22, 23) for month in range(1, 13)]
@@ -48,7 +48,9 @@ TEXTS = {
     "water_land_code": (list("LLLBOI"), ["l", " ", "", "?"]),
     "well_nbr": (["   1  ", "1     ", "   2H ", "   3  "], ["      ", "\t1\t", "   2h "]),
     "active_inactive_code": (["A", "I"], ["a", " "]),
-    "effective_year": (["1997", "2017"], ["0000", "", "2999"]),
+    "effective_date": (["19970101", "20220601", "20220602", "20230301", *DAYS], NO_DAYS),
+    "code": (["01", "07"], ["A7", " 1", ""]),
+    "name": (["SMITH A", "SMITH A", "Smith  A", " P\xc9REZ"], [*BLANKS, "01"]),
     "date_built": (DAYS, NO_DAYS),
     "date_inactive": (NO_DAYS, DAYS),
 }
@@ -85,11 +87,19 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         write_table(folder, name, rows + rng.sample(rows, len(rows) // 5))
     for tape_format in TAPE_FORMATS:
         write_table(folder, tape_format.tape_name, awkward_tape(rng, tape_format))
+    write_table(folder, "p4_history_tape", awkward_tape(rng, P4, also_common=("02", "07") * 5))
+    write_table(folder, "production_files", in_chunks(_awkward_files(rng)))
 
 
-def awkward_tape(rng: random.Random, tape_format: TapeFormat, length: int = 700) -> list[dict]:
+def _awkward_files(rng: random.Random) -> dict[str, bytes]:
+    names = ("", "a/b", "..", "\xe9\x00", "_hidden", "long" * 100)
+    tapes = [awkward_tape(rng, PRODUCTION, length) for length in (0, 1, 3, 8, 20, 50)]
+    return {name: b"".join(row["record"] for row in rows) for name, rows in zip(names, tapes)}
+
+
+def awkward_tape(rng: random.Random, tape_format: TapeFormat, length: int = 700, also_common: tuple = ()) -> list[dict]:
     """Shuffled records of any key in any order, with ordinals that start below zero and leap."""
-    common = [segment.key for segment in tape_format.tables.values()] * 3
+    common = [*(segment.key for segment in tape_format.tables.values()), *also_common] * 3
     keys = [*tape_format.keys, *common, "99", "1 ", "a ", "\x00\x00"]
     rows, ordinal = [], -(2**41)
     while len(rows) < length:
@@ -98,7 +108,7 @@ def awkward_tape(rng: random.Random, tape_format: TapeFormat, length: int = 700)
             continue
         data = _record(rng, tape_format, key)
         if rng.random() < 0.04:
-            data = rng.choice([b"", data[:1], data[:-1], data + b"\x40"])
+            data = rng.choice([b"", data[:1], data[:-1], data + b"\x40", data[:-1] + b"\x04"])
         ordinal += rng.choice([1, 1, 1, 1, 2, 20_000, 2**36])
         rows.append({"ordinal": ordinal, "record": data})
     return rng.sample(rows, len(rows))

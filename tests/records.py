@@ -1,5 +1,6 @@
 """Made-up tape records and table rows, built in plain Python so that they owe nothing to the codecs."""
 
+import random
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -31,6 +32,8 @@ SOUND = {
     "operator_number": "100200",
     "organization_name": "EXAMPLE OIL",
     "p5_status": "A",
+    "effective_date": "20010203",
+    "code": "01",
     "api_number": "00100001",
     "field_district": "08",
     "res_cnty_code": "001",
@@ -99,6 +102,18 @@ def numbered(records: Iterable[bytes]) -> list[dict]:
     return [{"ordinal": ordinal, "record": data} for ordinal, data in enumerate(records)]
 
 
+def in_chunks(files: Mapping[str, bytes]) -> list[dict]:
+    """The files cut at random, also into empty chunks, and with their chunks interleaved."""
+    rng, chunks = random.Random(0), []
+    for name, data in files.items():
+        cuts = sorted(rng.choices(range(len(data) + 1), k=len(data) // 80))
+        chunks += [(start, len(data[start:end]), name) for start, end in zip([0, 0, *cuts], [0, *cuts, None])]
+    return [
+        {"ordinal": 9001 * number, "file_name": name, "chunk": files[name][start : start + size]}
+        for number, (start, size, name) in enumerate(sorted(chunks))
+    ]
+
+
 def tape(spark: SparkSession, records: Iterable[bytes]) -> DataFrame:
     return table(spark, "production_tape", *numbered(records))
 
@@ -108,6 +123,11 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(_arrow_table(name, rows))
 
 
+def table_of(spark: SparkSession, name: str, columns: str, *rows: Iterable) -> DataFrame:
+    """The same, with each row listing its values for some columns. A text stands for one character in each."""
+    return table(spark, name, *[dict(zip(columns.split(), row, strict=True)) for row in rows])
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(name, rows), folder / f"{name}.parquet")

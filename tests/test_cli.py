@@ -64,7 +64,7 @@ def test_repair_writes_a_tape_that_reads_cleanly(spark, tmp_path, capsys):
     records = [lease(f"{number:06}") for number in range(9)]
     (tmp_path / "damaged").write_bytes(b"".join([*records[:4], records[4][:20] + bytes(200), *records[5:]]))
     assert main(["repair", "production", str(tmp_path / "damaged"), str(tmp_path / "repaired")]) == 0
-    assert re.findall(r"\d+", capsys.readouterr().out) == ["4", "5"]
+    assert re.findall(r"\d+", capsys.readouterr().out) == ["306", "628"]
     repaired = read_tape(spark, str(tmp_path / "repaired"), PRODUCTION)
     assert rows_of(repaired) == list(enumerate(records[:4] + records[5:]))
 

@@ -41,11 +41,12 @@ def test_a_partial_last_record_fails_unless_dropped_or_kept(tmp_path):
     assert scan(tmp_path, 3, partialRecord="keep") == [(0, b"aaa"), (1, b"b"), (2, b"ccc")]
 
 
-def test_lookahead_reaches_across_splits_but_not_files(tmp_path):
-    (tmp_path / "1").write_bytes(b"aabbc")
-    (tmp_path / "2").write_bytes(b"dd")
-    windows = scan(tmp_path, 2, partialRecord="keep", lookahead=2, splitBytes=2)
-    assert windows == [(0, b"aabb"), (1, b"bbc"), (2, b"c"), (3, b"dd")]
+def test_a_bounded_read_plans_only_the_first_splits_and_does_not_count_remnants(tmp_path):
+    (tmp_path / "1").write_bytes(b"aab")
+    (tmp_path / "2").write_bytes(b"ccdd" * 1000)
+    options = {"partialRecord": "keep", "maxRecords": 2, "splitBytes": 4}
+    assert scan(tmp_path, 2, **options) == [(0, b"aa"), (1, b"b"), (2, b"cc")]
+    assert len(FixedRecordReader({"path": tmp_path.as_uri(), "recordLength": 2, **options}).partitions()) == 2
 
 
 @pytest.mark.parametrize("length, options", [(0, {}), (3, {"partialRecord": "pad"})])
@@ -89,6 +90,7 @@ def test_a_written_tape_keeps_its_order_and_is_replaced_only_by_a_finished_write
     assert rows_of(read_flat_files(spark, path, 5, splitBytes=200)) == list(enumerate(records))
 
     write_flat_files(tape(spark, records[:1]), path)
+    assert [part.read_bytes() for part in tmp_path.rglob("*.ebc")] == records[:1]
     tape(spark, records[1:2]).write.format("fixed_records").mode("append").save(path)
     assert rows_of(read_flat_files(spark, path, 5)) == list(enumerate(records[:2]))
 
@@ -97,3 +99,10 @@ def test_alignment_of_a_cut_off_file_is_reported(spark, tmp_path):
     (tmp_path / "tape.ebc").write_bytes(lease() * 2 + lease()[:30])
     cut_off = read_tape(spark, str(tmp_path / "tape.ebc"), PRODUCTION, partial_record="keep")
     assert rows_of(alignment(cut_off, PRODUCTION)) == [(102, 234, 2, 30, 2, False, True)]
+    assert not alignment(cut_off.where("ordinal > 0"), PRODUCTION, stored_bytes=234).first().is_complete
+
+
+def test_replacing_a_tape_removes_no_file_that_another_writer_made(spark, tmp_path):
+    (tmp_path / "theirs").write_bytes(b"old")
+    write_flat_files(tape(spark, [b"new"]), str(tmp_path))
+    assert scan(tmp_path, 3) == [(0, b"new")] and (tmp_path / "theirs").read_bytes() == b"old"

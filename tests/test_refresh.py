@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tapewell.formats import P4, P5
-from tapewell.jobs import resumable
-from tapewell.jobs.loads import load_tape
+from tapewell.formats import P4, P5, PRODUCTION
+from tapewell.jobs import loads, resumable
+from tapewell.jobs.loads import IncompleteScan, load_tape
 from tapewell.jobs.refresh import FULL_REFRESH_OUTPUTS, full_refresh, refresh_tables
 from tapewell.jobs.resumable import Status, refresh_data
 from tapewell.jobs.site import Site
 from tapewell.plans.analytics import LEASE_OPERATORS
+from tapewell.queries.tables import district_lookup
 from tapewell.settings import Settings
+from tapewell.sources.files import SharedPath
 from tapewell.sources.tables import TableFolder
 from tests.compare import rows_of
 from tests.records import record, report, sound_tapes, table, tape
@@ -47,7 +49,10 @@ def statuses(site: Site, run_id: str, only=resumable.STEP_NAMES) -> list[Status]
 
 
 def test_full_refresh_takes_flat_files_to_the_views(site):
+    scratch = SharedPath(site.spark, site.spark.sparkContext.getCheckpointDir())
+    in_scratch = set(scratch.names_within())
     refreshed = full_refresh(site)
+    assert set(scratch.names_within()) == in_scratch
     assert tuple(refreshed.written) == FULL_REFRESH_OUTPUTS
     assert tables_in(site.exports) == {"oil_production", "lease_operators", "wells"}
     violations = site.warehouse.read("oil_production_violations_view")
@@ -85,6 +90,21 @@ def test_a_failing_load_leaves_the_stored_table_and_returns_its_own_rows(spark,
     assert rows_of(store.read("p5_organizations"), "organization_name") == [("EXAMPLE OIL",)]
 
 
+@pytest.mark.parametrize("tape_format", [PRODUCTION, P4], ids=lambda each: each.name)
+def test_a_load_fails_if_its_tally_falls_short_of_the_file_sizes(site, monkeypatch, tape_format):
+    read_tape = loads.read_tape
+    monkeypatch.setattr(loads, "read_tape", lambda *args: read_tape(*args).where("ordinal = 0"))
+    with pytest.raises(IncompleteScan, match="tallied 1 records"):
+        site.tape(tape_format).load(site.store)
+    assert not tables_in(site.store)
+
+
+def test_a_query_without_an_output_folder_leaves_no_database(spark, data_root):
+    databases = spark.catalog.listDatabases()
+    assert district_lookup(spark, str(data_root / "sf0.001")).count() >= 14
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_a_failure_blocks_only_the_steps_that_need_it(site):
     deliver(site, production_tape=[report()])
     site = Site(site.spark, replace(site.settings, wells_tape=site.settings.wells_tape + ".absent"))

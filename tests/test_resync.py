@@ -1,7 +1,18 @@
 """All damage in these tests is made up."""
 
-from tapewell.formats import PRODUCTION, WELLS
-from tapewell.jobs.repair import read_damaged_files
+import random
+
+import pyarrow.parquet as pq
+import pytest
+
+from tapewell.formats import P4, PRODUCTION, TAPE_FORMATS, WELLS
+from tapewell.jobs.repair import SET_ASIDE_TABLE, read_damaged_files, repair_tape
+from tapewell.operators.relational import literal_table
+from tapewell.operators.resync import realign
+from tapewell.queries.deliveries import tape_resync
+from tapewell.queries.tapes import stamp_production_records
+from tapewell.sources.tables import read_table
+from tapewell.sources.tapes import read_tape
 from tests.compare import rows_of
 from tests.records import bore, cycle, lease, record, report
 
@@ -19,20 +30,35 @@ def production_records(leases: int) -> list[bytes]:
             cycle("2402", oil_allowable_cycle_bbls=n),
             report(b"\xff" * 5, item_number=f"{n:04}"),
             record(PRODUCTION, "06", code="02", amount=n),
-            record(PRODUCTION, "22", text=f"REMARK A{n}"),
-            record(PRODUCTION, "22", text=f"REMARK B{n}"),
+            record(PRODUCTION, "22", remark=f"REMARK A{n}"),
+            record(PRODUCTION, "22", remark=f"REMARK B{n}"),
         ]
     return records
 
 
-def recovered(spark, path, tape_format=PRODUCTION) -> list[bytes | None]:
-    return [data for _, data in rows_of(read_damaged_files(spark, str(path), tape_format), "ordinal", "record")]
+def recovered(spark, stored: list[bytes], tape_format=PRODUCTION, **options) -> list[bytes]:
+    data = b"".join(stored)
+    chunks = [("file", at, data[at : at + 7001]) for at in range(0, len(data), 7001)]
+    chunks = literal_table(spark, chunks, "file_name string, byte_offset long, chunk binary")
+    return [data for _, data in rows_of(realign(chunks, tape_format, **options), "byte_offset", "record")]
+
+
+def resized(records: list[bytes], changes: dict[int, int], at: int = 12) -> list[bytes]:
+    """The records, some of which have gained or lost that many bytes."""
+    return [
+        data[:at] + b"\xf0" * change + data[at + max(-change, 0) :]
+        for index, data in enumerate(records)
+        for change in [changes.get(index, 0)]
+    ]
+
 
+def without(records: list[bytes], damaged) -> list[bytes]:
+    return [data for index, data in enumerate(records) if index not in damaged]
 
-def test_an_intact_tape_is_read_whole(spark, tmp_path):
+
+def test_an_intact_tape_is_read_whole(spark):
     records = production_records(3)[4:-5]
-    (tmp_path / "tape").write_bytes(b"".join(records))
-    assert recovered(spark, tmp_path) == records
+    assert recovered(spark, records) == records
 
 
 def test_only_the_damaged_records_are_lost(spark, tmp_path):
@@ -47,22 +73,74 @@ def test_only_the_damaged_records_are_lost(spark, tmp_path):
     (tmp_path / "reel-1").write_bytes(b"".join(stored[:58]))
     (tmp_path / "reel-2").write_bytes(b"".join(stored[58:]))
 
-    found = recovered(spark, tmp_path)
-    assert [data for data in found if data] == [data for index, data in enumerate(records) if index not in damaged]
-    assert None in found
+    found = sorted(read_damaged_files(spark, str(tmp_path), PRODUCTION).collect())
+    assert [row.record for row in found] == without(records, damaged)
+    assert [records.index(row.record) for row in found if row.follows_gap] == [12, 43, 72]
+    assert [records.index(row.record) for row in found if row.precedes_gap] == [10, 41, 70, 118]
+    assert found[56][:2] == ("reel-2", 0)
 
 
-def test_other_formats_are_repaired_by_their_own_layouts(spark, tmp_path):
+def test_other_formats_are_repaired_by_their_own_layouts(spark):
     records = []
     for n in range(6):
         records += [bore(f"{n:08}"), record(WELLS, "06", code="01", amount=n), record(WELLS, "13", latitude=30 + n)]
-    (tmp_path / "tape").write_bytes(b"".join(records)[100:])
-    assert [data for data in recovered(spark, tmp_path, WELLS) if data] == records[1:]
+        records.append(record(WELLS, "04", remark="A FULL RECORD" * 20))
+    assert recovered(spark, [records[0][100:], *records[1:]], WELLS) == records[1:]
 
 
-def test_digits_that_look_like_a_key_do_not_start_a_record(spark, tmp_path):
+def test_digits_that_look_like_a_key_do_not_start_a_record(spark):
     # Two bytes are gained, and two bytes into every record its well number reads as a completion's key.
     records = [bore(f"02{n:06}") for n in range(10)]
-    damaged = records[6][:50] + bytes(2) + records[6][50:]
-    (tmp_path / "tape").write_bytes(b"".join([*records[:6], damaged, *records[7:]]))
-    assert recovered(spark, tmp_path, WELLS) == [*records[:6], None, *records[7:]]
+    assert recovered(spark, resized(records, {6: 2}, at=50), WELLS) == without(records, {6})
+
+
+def test_remarks_that_hold_filler_and_a_key_do_not_start_a_record(spark):
+    remarks = [record(PRODUCTION, "22", remark=f"{n:<30}22 SEE ABOVE") for n in range(200)]
+    records = [lease(), *remarks, cycle()]
+    assert recovered(spark, resized(records, {100: -3})) == without(records, {100})
+
+
+@pytest.mark.parametrize("changes", [(-3, 3), (-3, -5)])
+@pytest.mark.parametrize("tape_format", [PRODUCTION, P4], ids=lambda each: each.name)
+def test_text_between_two_damages_is_recovered_and_nothing_false_is(spark, tape_format, changes):
+    if tape_format == PRODUCTION:
+        records = [lease(), *(record(PRODUCTION, "22", remark=f"REMARK {n:04}") for n in range(200)), cycle()]
+    else:
+        records = [data for n in range(500) for data in (record(P4, "01", lease_nbr=f"{n:06}"), record(P4, "02"))]
+    damaged = dict(zip((10, len(records) - 12), changes))
+    assert recovered(spark, resized(records, damaged), tape_format) == without(records, damaged)
+
+
+@pytest.mark.parametrize("tape_format", TAPE_FORMATS, ids=lambda each: each.name)
+def test_random_damage_to_a_sample_tape_gives_no_false_record_however_blocks_are_cut(spark, data_root, tape_format):
+    stored = pq.read_table(data_root / f"sf0.01/{tape_format.tape_name}.parquet").sort_by("ordinal")["record"]
+    records, chance = [data for data in stored.to_pylist() if len(data) == tape_format.record_length], random.Random(1)
+    damaged = {index: chance.choice([-1, 1]) * chance.randint(1, 40) for index in range(50, len(records), 97)}
+    stored = [resized([data], {0: damaged.get(at, 0)}, chance.randint(1, 50))[0] for at, data in enumerate(records)]
+
+    found, intact = recovered(spark, stored, tape_format), without(records, damaged)
+    remaining = iter(intact)
+    assert all(data in remaining for data in found) and len(intact) - len(found) <= 0.1 * len(damaged) + 2
+    assert found == recovered(spark, stored, tape_format, records_per_block=300)
+
+
+def test_children_of_a_lost_root_are_set_aside_and_not_handed_to_the_root_before(spark, tmp_path):
+    records = production_records(3)
+    (tmp_path / "damaged").write_bytes(b"".join(resized(records, {10: -4})))
+    repaired = str(tmp_path / "repaired")
+    repair_tape(spark, str(tmp_path / "damaged"), repaired, PRODUCTION)
+    assert rows_of(read_tape(spark, repaired, PRODUCTION)) == list(enumerate(records[:10] + records[20:]))
+    assert [row[2] for row in rows_of(read_table(spark, repaired, SET_ASIDE_TABLE))] == records[11:20]
+
+
+def test_no_record_of_the_sample_tape_gets_another_lease_or_month(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    stamps = {row.ordinal: row for row in stamp_production_records(spark, data_dir).collect()}
+    truth, offset = {}, 0
+    for ordinal, data in rows_of(read_table(spark, data_dir, "production_tape")):
+        truth[offset], offset = stamps.get(ordinal), offset + len(data)
+
+    found = tape_resync(spark, data_dir).where("source = 'production_tape'").collect()
+    assert len(found) > 0.999 * len(stamps) and sum(row.lease_nbr is not None for row in found) > 0.9 * len(found)
+    for row in found:
+        assert all(row[name] in (None, truth[row.byte_offset][name]) for name in ("lease_nbr", "rpt_cycle_key_yymm"))

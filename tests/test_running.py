@@ -30,6 +30,12 @@ def test_running_sum_equals_a_sequential_loop(spark):
     assert rows_of(running_sum(rows, "position", ["amount"], (3, 2))) == list(zip(POSITIONS, accumulate(amounts)))
 
 
+def test_running_values_start_afresh_for_each_group(spark):
+    rows = literal_table(spark, [(at % 3, at, 1) for at in POSITIONS], "file int, position bigint, amount int")
+    expected = sorted((at % 3, at, sum(p <= at and p % 3 == at % 3 for p in POSITIONS)) for at in POSITIONS)
+    assert rows_of(running_sum(rows, "position", ["amount"], within=["file"])) == expected
+
+
 @pytest.mark.parametrize("values", [[5], [0] * 400 + [int(1.03**power) for power in range(700)]])
 def test_exact_quantiles_equal_numpy(spark, values):
     quantiles = ["0.0", "0.25", "0.5", "0.999", "1.0"]

@@ -15,7 +15,7 @@ from tapewell.plans.lease_months import lease_months
 from tapewell.plans.tape_encoding import encode_tape
 from tapewell.queries import catalog
 from tapewell.session import overridden
-from tapewell.sources.scratch import scratch_folder, stage
+from tapewell.sources.scratch import LOCAL_SCRATCH_VARIABLE, scratch_folder, stage
 from tapewell.validation.checks import check
 from tapewell.validation.suites import SUITES
 from tests.compare import rows_of
@@ -35,8 +35,8 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture
 def cluster(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1000)
+    for module in (joins, views):
+        monkeypatch.setattr(module, "MIN_ROWS_PER_PIECE", 1000)
     with overridden(spark, AS_ON_A_CLUSTER):
         yield spark
 
@@ -54,7 +54,7 @@ def plan_of(frame) -> str:
 
 
 def rows_per_task(frame) -> list[int]:
-    return list(frame.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts())
+    return list(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts())
 
 
 DISTINCT, A_THIRD_EQUAL, NOISE = "string(id)", "string(if(id % 3 = 0, 0, id))", "md5(string(id))"
@@ -68,14 +68,17 @@ def test_spark_can_split_the_leases_of_one_operator(cluster):
     assert joined.toArrow().num_rows == ROWS and "skew=true" in plan_of(joined)
 
 
-def test_spark_can_split_the_wells_of_one_lease_in_the_saved_view(cluster):
-    joined = cluster.sql(
+def wells_of_a_lease_in_the_saved_view(spark, api_number=NOISE):
+    return spark.sql(
         views.WELL_DETAILS.sql,
-        wells=many(cluster, "wells", api_number=NOISE, lease_id=A_THIRD_EQUAL),
-        lease_operators=many(cluster, "lease_operators", 100, lease_id=DISTINCT),
-        rrc_districts=districts(cluster),
+        wells=stage(many(spark, "wells", api_number=api_number, lease_id=A_THIRD_EQUAL).coalesce(1), "wells"),
+        lease_operators=many(spark, "lease_operators", 100, lease_id=DISTINCT),
+        rrc_districts=districts(spark),
     )
-    assert joined.toArrow().num_rows == ROWS and "skew=true" in plan_of(joined)
+
+
+def copies_in_the_saved_view(spark):
+    return wells_of_a_lease_in_the_saved_view(spark, api_number="'the same'")
 
 
 def copies_of_a_well(spark):
@@ -107,7 +110,16 @@ def copies_in_one_file(spark):
 
 
 @pytest.mark.parametrize(
-    "build", [copies_of_a_well, copies_of_a_report, copies_of_a_cycle, copies_on_a_lease, copies_in_one_file]
+    "build",
+    [
+        copies_of_a_well,
+        copies_of_a_report,
+        copies_of_a_cycle,
+        copies_on_a_lease,
+        copies_in_one_file,
+        wells_of_a_lease_in_the_saved_view,
+        copies_in_the_saved_view,
+    ],
 )
 def test_copies_that_are_a_third_of_the_rows_are_joined_in_many_tasks(cluster, build):
     with overridden(cluster, {"spark.sql.adaptive.enabled": "false"}):
@@ -115,6 +127,28 @@ def test_copies_that_are_a_third_of_the_rows_are_joined_in_many_tasks(cluster, b
     assert sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
 
 
+def test_millions_of_copies_in_a_tiny_file_are_joined_in_many_tasks(spark):
+    roots = stage(many(spark, "wells_root", 3_000_000).coalesce(1), "roots")
+    assert spark.read.load(roots.inputFiles(), "binaryFile").select("length").first()[0] < 200_000
+    with overridden(spark, AS_ON_A_CLUSTER):
+        wells = analytics.wells(roots, many(spark, "wells_completion", 1), many(spark, "wells_new_location", 1))
+        sizes = rows_per_task(wells.select("is_active"))
+    assert sum(sizes) == 3_000_000 and max(sizes) < 0.1 * sum(sizes)
+
+
+def test_each_of_many_hot_keys_is_split(spark):
+    rows = stage(spark.range(6_000_000).selectExpr("id div 40000 AS key"), "keys")
+    with overridden(spark, AS_ON_A_CLUSTER):
+        assert joins.hot_keys(rows, ["key"]).count() == 150
+
+
+@pytest.mark.parametrize("name", ["view_violations", "view_wells"])
+def test_a_view_runs_no_job_until_it_is_read(spark, data_root, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    catalog()[name](spark, str(data_root / "sf0.1"))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(cluster, how):
     def keyed(name: str, key: str):
@@ -122,7 +156,7 @@ def test_salting_changes_no_result(cluster, how):
 
     left = keyed("a", "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END")
     right = keyed("b", "CASE id % 4 WHEN 0 THEN 3 ELSE id div 2 END")
-    assert len(joins.hot_keys(left, ["key"])) == 3 and len(joins.hot_keys(right, ["key"])) == 1
+    assert joins.hot_keys(left, ["key"]).count() == 3 and joins.hot_keys(right, ["key"]).count() == 1
     salted = joins.salted_join(left, right, ["key"], how, salt_right=how == "inner")
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
@@ -180,17 +214,20 @@ def test_equal_violations_are_sorted_in_many_tasks(cluster):
 def test_plans_need_neither_python_nor_all_pairs_nor_a_growing_broadcast(cluster, data_root, name):
     plan = plan_of(catalog()[name](cluster, str(data_root / "sf0.001")))
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
-    assert all("LocalTableScan" in below for below in re.findall(r"BroadcastExchange.*\n(.*)", plan))
+    assert all(re.search("LocalTableScan|_hot_key", below) for below in re.findall(r"BroadcastExchange.*\n(.*)", plan))
+
+
+def test_the_top_operators_need_no_well_table(spark, data_root):
+    read = catalog()["top_operators_by_district"](spark, str(data_root / "sf0.001")).inputFiles()
+    assert len(read) == 4 and not any("wells_" in path for path in read)
 
 
 def test_scans_read_only_what_a_query_needs(spark, data_root):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(catalog()["chart_depth_histogram"](spark, str(data_root / "sf0.001")))
     assert "EqualTo(oil_code,O)" in plan
-    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
-        "api_number:string,oil_code:string",
-        "api_number:string,total_depth:string",
-    ]
+    schemas = re.findall(r"ReadSchema: struct<(.*?)(?:,_tmp_metadata_row_index:bigint)?>", plan)
+    assert set(schemas) == {f"api_number:string{more}" for more in ("", ",oil_code:string", ",total_depth:string")}
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -198,7 +235,8 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(shared)
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(monkeypatch, tmp_path):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, str(tmp_path))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")

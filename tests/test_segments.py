@@ -73,12 +73,12 @@ def test_parents_equal_those_of_a_sequential_reader(spark, tape_format):
 def test_minor_segments_are_decoded_by_their_own_layouts(spark):
     records = [
         record(P5, "A "),
-        record(P5, "K ", officer_name="A. EXAMPLE", officer_title="PARTNER"),
+        record(P5, "K ", name="A. EXAMPLE", title="PARTNER"),
         record(P5, "U ", code="02", amount=-7),
-        record(P5, "1T", text="CODE TABLE"),
+        record(P5, "1T", remark="CODE TABLE"),
         record(P5, "ZZ"),
     ]
-    columns = ("ordinal", "segment_name", "operator_number", "officer_name", "officer_title", "code", "amount", "text")
+    columns = ("ordinal", "segment_name", "operator_number", "name", "title", "code", "amount", "remark")
     assert rows_of(minor_segments(tape(spark, records), P5), *columns) == [
         (1, "Officer or agent", "100200", "A. EXAMPLE", "PARTNER", None, None, None),
         (2, "Activity", "100200", None, None, "02", -7, None),
@@ -86,6 +86,19 @@ def test_minor_segments_are_decoded_by_their_own_layouts(spark):
     ]
 
 
+def test_a_record_that_fits_no_layout_is_flagged_and_keeps_its_bytes(spark):
+    bodies = ["07SMITH A", "0712\x00\x00\x00\x00*", "07" + "X" * 33, "05AB", "02" + " " * 16 + "20230229", "03"]
+    decoded = minor_segments(tape(spark, [body.ljust(92).encode("cp037") for body in bodies]), P4)
+    assert rows_of(decoded, "ordinal", "layout", "fits_layout", "name", "code", "amount", "remainder_hex") == [
+        (0, "lease_name", True, "SMITH A", None, None, None),
+        (1, "amount", True, None, "12", 5, None),
+        (2, "lease_name", False, None, None, None, "E7" * 33),
+        (3, "amount", False, None, None, None, "C1C2"),
+        (4, "filing", False, None, None, None, "40" * 16 + "F2F0F2F3F0F2F2F9"),
+        (5, "amount", False, None, None, None, ""),
+    ]
+
+
 def test_every_known_record_without_a_table_is_decoded(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     loaded = {(each.tape_name, segment.key) for each in TAPE_FORMATS for segment in each.tables.values()}
@@ -94,7 +107,7 @@ def test_every_known_record_without_a_table_is_decoded(spark, data_root):
     decoded = decode_remaining_segments(spark, data_dir).toPandas()
     counts = decoded.groupby(["tape", "seg_key"]).size()
     assert [(*key, count) for key, count in counts.items()] == [row for row in tallied if row[:2] not in loaded]
-    assert decoded[["amount", "text", "officer_name", "effective_year"]].notna().any(axis=1).mean() > 0.99
+    assert decoded["fits_layout"].mean() > 0.99 and (decoded["fits_layout"] == decoded["remainder_hex"].isna()).all()
 
 
 def test_a_tape_survives_decoding_and_encoding(spark):

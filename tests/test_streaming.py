@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapewell.formats import PRODUCTION
+from tapewell.session import separate_session, shuffle_partitions
 from tapewell.sources.tables import FIXED_SCHEMAS, TableFolder
 from tapewell.streaming.arrivals import read_inbox
 from tapewell.streaming.key_tally import TALLY_TABLE, tally_keys
+from tapewell.streaming.live_table import LiveTable
 from tapewell.streaming.monthly_totals import TOTALS_TABLE, total_reports
 from tapewell.streaming.tape_load import load_chunks, read_loaded
 from tests.compare import rows_of
@@ -65,12 +67,12 @@ def test_the_tally_counts_late_records_and_no_batch_twice(spark, tmp_path):
     rows = numbered([lease(), lease()[:9], record(PRODUCTION, "99"), lease()])
     feed.deliver(rows[3:])
     job().awaitTermination()
-    assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 1, 3, 3, True)]
+    assert rows_of(LiveTable(feed.store, TALLY_TABLE).read()) == [("01", 1, 3, 3, True)]
 
     feed.lose_last_commit()
     feed.deliver(rows[:3], days_under_way=400)
     job().awaitTermination()
-    assert rows_of(feed.store.read(TALLY_TABLE)) == [("01", 2, 0, 3, True), ("99", 1, 2, 2, False)]
+    assert rows_of(LiveTable(feed.store, TALLY_TABLE).read()) == [("01", 2, 0, 3, True), ("99", 1, 2, 2, False)]
 
 
 def test_totals_take_in_late_reports_and_no_batch_twice(spark, tmp_path):
@@ -84,5 +86,23 @@ def test_totals_take_in_late_reports_and_no_batch_twice(spark, tmp_path):
     feed.lose_last_commit()
     job().awaitTermination()
 
-    totals = rows_of(feed.store.read(TOTALS_TABLE), "report_month", "total_oil_production_bbl")
+    totals = rows_of(LiveTable(feed.store, TOTALS_TABLE).read(), "report_month", "total_oil_production_bbl")
     assert totals == [(date(2005, 1, 1), 6), (date(2024, 1, 1), 15)]
+
+
+def test_a_live_table_stays_readable_while_it_is_replaced_and_after_a_failed_write(spark, tmp_path):
+    live = LiveTable(TableFolder(spark, str(tmp_path)), "counts")
+    with pytest.raises(FileNotFoundError):
+        live.read()
+    for count in range(1, 5):
+        live.replace(spark.range(count))
+    opened_earlier = live.read()
+    live.replace(spark.range(5))
+    with pytest.raises(Exception, match="stopped"):
+        live.replace(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"))
+    assert (opened_earlier.count(), live.read().count()) == (4, 5)
+
+
+def test_a_stream_can_have_settings_that_no_other_job_sees(spark):
+    own = separate_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert (shuffle_partitions(own), shuffle_partitions(spark)) == (3, 8)
