@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewell.llm.arrays import distinct, owners_of, sums_between, window_hashes
+from tapewell.llm.arrays import owners_of, sums_between, window_hashes
 from tapewell.llm.frames import few_values, map_text_batches, valid_text, with_measures
 from tapewell.llm.language import MAX_LANGUAGES, UNDETERMINED
 from tapewell.llm.words import NOT_WHITE_SPACE, Words, places_in, split_words

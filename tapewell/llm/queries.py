@@ -18,7 +18,7 @@ from tapewell.llm.quality import judge_quality, language_references
 from tapewell.llm.repeats import remove_repeats
 from tapewell.llm.tokens import token_pieces
 from tapewell.llm.toxicity import fit_toxicity_model, score_toxicity
-from tapewell.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, declared_links, filter_urls
+from tapewell.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, declared_links, filter_urls, implied_links
 from tapewell.operators.relational import literal_table
 from tapewell.sources.tables import read_table
 
@@ -46,10 +46,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by the crawl policy and the links that pages declare."""
+    """Whether each page is allowed or blocked, by the crawl policy and the verdicts on its aliases."""
     pages = read_table(spark, data_dir, "pages")
-    judged = filter_urls(pages, literal_table(spark, URL_RULES, RULE_SCHEMA), declared_links(pages))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_by")
+    links = declared_links(pages).union(implied_links(pages))
+    judged = filter_urls(pages, literal_table(spark, URL_RULES, RULE_SCHEMA), links)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "n_aliases", "blocked_by")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

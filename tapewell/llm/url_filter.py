@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapewell.llm.frames import computed_once, map_text_batches, valid_text
 from tapewell.operators.graphs import connected_components
 from tapewell.operators.joins import salted_join, splittable_join
-from tapewell.operators.relational import overall
+from tapewell.operators.relational import overall, union_all
 from tapewell.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,6 +25,15 @@ RULE_SCHEMA = "verdict string, host string, path string"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# What sites commonly redirect away, in this order: a `www.` or `m.` host, tracking parameters, the separator that
+# these leave behind, and an index page or slash at the end of the path.
+_DISPENSABLE = (
+    r"(?<=\A://)(?:www|m)\.(?=[^/?]*\.)",
+    r"(?<=[?&])(?:utm_[a-z]+|fbclid|gclid)=[^&]*&?",
+    r"[?&]\z",
+    r"/(?:index\.html?)?(?=\?|\z)",
+)
+
 # Comments and scripts are matched only so that the tags quoted in them are skipped.
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta)\s([^>]*)", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -39,13 +48,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     rule blocks, and else allowed. An explicit allow comes first: it is never overruled, and no block travels
     through it. Links may lead over URLs that are not among the pages; scheme and fragment do not matter to them.
 
-    Every row is returned with `host`, `path`, `rule`, `verdict`, and in `blocked_by` the alias whose block it
-    took over. These replace columns of the same name. A URL that is null or has no `://` has an empty host
-    and path and is allowed. Links and rules with nulls are ignored, and repeated ones count once. An empty
+    Every row is returned with `host`, `path`, `rule`, `verdict`, `n_aliases`, and in `blocked_by` the alias whose
+    block it took over. These replace columns of the same name. A URL that is null or has no `://` has an empty
+    host and path and is allowed. Links and rules with nulls are ignored, and repeated ones count once. An empty
     table gives an empty table.
     """
     rules = rules.select("verdict", _lower(F.col("host")).alias("host"), "path").dropna().where("host != ''")
-    added = ("host", "path", "rule", "verdict", "blocked_by")
+    added = ("host", "path", "rule", "verdict", "n_aliases", "blocked_by")
     addressed = pages.drop(*added).withColumn("_address", _address(valid_text("url")))
 
     def verdicts() -> DataFrame:
@@ -57,16 +66,22 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
         allowed = ruled.where(F.col("verdict") == ALLOW).select("node")
         for end in ("a", "b"):
             edges = splittable_join(edges, allowed.toDF(end), [end], "left_anti")
-        aliases = connected_components(edges).join(ruled, "node", "left")
-        blocks = aliases.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("node").alias("cause"))
-        inherited = splittable_join(aliases.where(F.isnull("rule")), blocks, ["component"]).select(
-            "node", F.lit(BLOCK).alias("verdict"), F.substr("cause", F.lit(len("://") + 1)).alias("blocked_by")
+        nodes = stage(connected_components(edges).join(ruled, "node", "full"), "aliases")
+        linked = nodes.where(F.isnotnull("component"))
+        cause = F.min(F.when(F.col("verdict") == BLOCK, F.substr("node", F.lit(len("://") + 1))))
+        groups = linked.groupBy("component").agg(cause.alias("cause"), (F.count("*") - 1).alias("n_aliases"))
+        nodes = union_all([splittable_join(linked, groups, ["component"]), nodes.where(F.isnull("component"))])
+        return nodes.select(
+            F.col("node").alias("_address"),
+            "rule",
+            F.coalesce("verdict", F.when(F.isnotnull("cause"), BLOCK)).alias("verdict"),
+            "n_aliases",
+            F.when(F.isnull("rule"), F.col("cause")).alias("blocked_by"),
         )
-        return ruled.unionByName(inherited, allowMissingColumns=True).withColumnRenamed("node", "_address")
 
     judged = salted_join(addressed, computed_once(pages.sparkSession, verdicts, "verdicts"), ["_address"], "left")
     parts = {"host": _part("_address", 1), "path": _part("_address", 2)}
-    return judged.withColumns(parts | {"verdict": F.coalesce("verdict", F.lit(ALLOW))}).drop("_address")
+    return judged.withColumns(parts).fillna({"verdict": ALLOW, "n_aliases": 0}).drop("_address")
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
@@ -84,6 +99,14 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return map_text_batches(linking, read_links, "url string, target string")
 
 
+def implied_links(pages: DataFrame) -> DataFrame:
+    """The redirects that a crawl rarely records: from each decorated `url` to its plain form as `target`."""
+    address = plain = _address(valid_text("url"))
+    for pattern in _DISPENSABLE:
+        plain = F.regexp_replace(plain, pattern, "")
+    return pages.select(address.alias("url"), plain.alias("target")).where("url NOT IN (target, '://')")
+
+
 def _targets(url: str, markup: str) -> Iterator[str]:
     for tag, inside in _TAG.findall(markup):
         attributes = {name.lower(): html.unescape(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(inside)}

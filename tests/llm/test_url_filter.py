@@ -1,5 +1,5 @@
 from tapewell.llm import queries
-from tapewell.llm.url_filter import RULE_SCHEMA, declared_links, filter_urls
+from tapewell.llm.url_filter import RULE_SCHEMA, declared_links, filter_urls, implied_links
 from tapewell.operators.relational import literal_table
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -49,6 +49,7 @@ def test_blocks_reach_all_aliases_but_neither_overrule_nor_pass_an_explicit_allo
     rows = judged(spark, urls, links * 2)
     assert [row.verdict for row in rows] == ["block"] * 2 + ["allow"] * 5
     assert [row.blocked_by for row in rows] == ["example.net/es/1"] * 2 + [None] * 5
+    assert [row.n_aliases for row in rows] == [40, 40, 0, 0, 1, 0, 0]
     assert [row.rule for row in rows] == [None, None, "com/", None, None, None, None]
 
 
@@ -72,6 +73,12 @@ def test_links_are_read_from_markup(spark):
     assert rows_of(declared_links(pages), "target") == [("http://example.net/c",), ("http://example.org/b?x=1&y=2",)]
 
 
+def test_decorated_urls_redirect_to_their_plain_form(spark):
+    decorated = ["http://WWW.example.org/a/index.html?utm_source=x&p=2&gclid=y#top", "https://m.example.org/a/?p=2"]
+    pages = literal_table(spark, zip([*decorated, "http://example.org/a?p=2", "http://m.org/a", None]), "url string")
+    assert rows_of(implied_links(pages), "target") == [("://example.org/a?p=2",)] * 2
+
+
 def test_every_sample_page_is_judged(spark, data_root):
     rows = queries.url_verdicts(spark, str(data_root / "sf0.01")).collect()
     assert len(rows) == spark.read.parquet(str(data_root / "sf0.01/pages.parquet")).count()
