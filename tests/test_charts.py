@@ -55,4 +55,5 @@ def test_a_repeated_well_counts_once_on_its_lease(wells):
 
 
 def test_map_points_need_both_coordinates(wells):
-    assert rows_of(charts.map_points(wells), "api_number", "lat_long") == [("w1", "31,-101.25"), ("w3", "0.0000001,-100")]
+    points = rows_of(charts.map_points(wells), "api_number", "lat_long")
+    assert points == [("w1", "31,-101.25"), ("w3", "0.0000001,-100")]
