@@ -3,7 +3,8 @@
 Each string ends in a terminator that sorts before all other symbols and matches nothing, not even another
 terminator. A transform has a row for each suffix, in sorted order, holding the symbol before that suffix.
 
-The merge is that of Holt and McMillan (2014). It derives common prefixes as Egidi and Manzini (2017) do.
+The merge is that of Holt and McMillan (2014), taking several symbols in each pass. It derives common prefixes
+as Egidi and Manzini (2017) do.
 """
 
 from typing import NamedTuple
@@ -55,33 +56,53 @@ def transform(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def merge(transforms: np.ndarray, offsets: np.ndarray, depth: int) -> Merged:
-    """Merge the transforms that lie end to end at `offsets`, without comparing any suffixes.
+    """Merge the transforms that lie end to end at `offsets`, without sorting their suffixes again.
 
-    The interleave says which row of which transform comes at each place of the merged order. If it is
-    right for the first h symbols, dealing it out by the symbol before each suffix makes it right for
-    h + 1. Neighbours that are first parted by pass h + 1 share exactly h symbols.
+    The interleave says which row of which transform comes at each place of the merged order. If it is right
+    for the first h symbols, dealing it out, in order, by the few symbols before each suffix makes it right for
+    that many more. The pass that first parts two neighbours tells their common prefix, up to those few symbols.
     """
+    size = len(transforms)
+    place_bits = size.bit_length()
+    stride = min((63 - place_bits) // 8, depth)
     longer = _longer_suffixes(transforms, offsets)
-    ends = ranges(offsets[:-1], sums_between(transforms == TERMINATOR, offsets))
-    size, n_strings = len(transforms), len(ends)
+    before, leaps = _symbols_before(transforms, longer, stride)
+    before <<= place_bits
 
-    interleave = np.concatenate([ends, np.delete(np.arange(size), ends)])
+    interleave = places = np.arange(size)
     block, is_joined = np.zeros(size, np.int32), np.zeros(size, bool)
-    symbol_starts = np.cumsum(np.bincount(transforms))[:-1]
-    common_prefixes = np.zeros(size, np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(transforms.take(interleave), kind="stable")[n_strings:]
-        interleave[n_strings:] = longer.take(interleave.take(dealt))
-        came_from = block.take(dealt)
-        np.equal(came_from[1:], came_from[:-1], out=is_joined[n_strings + 1 :])
-        is_joined[symbol_starts] = False
-        common_prefixes += is_joined
+    passes_joined = np.zeros(size, np.min_scalar_type(depth))
+    for _ in range(0, depth, stride):
+        piles = np.sort(before.take(interleave) | places)
+        dealt = piles & (1 << place_bits) - 1
+        interleave, came_from = leaps.take(interleave.take(dealt)), block.take(dealt)
+        piles >>= place_bits
+        is_joined[1:] = (piles[1:] == piles[:-1]) & (came_from[1:] == came_from[:-1])
+        is_joined &= piles.astype(np.uint8) != TERMINATOR
+        passes_joined += is_joined
         np.cumsum(~is_joined, dtype=np.int32, out=block)
 
-    positions = _positions(transforms, longer, ends)
-    symbols = np.empty_like(transforms)
+    positions = _positions(transforms, longer, ranges(offsets[:-1], sums_between(transforms == TERMINATOR, offsets)))
+    symbols, suffixes = np.empty_like(transforms), positions[interleave]
     symbols[positions - 1] = transforms
-    return Merged(symbols, positions[interleave], common_prefixes)
+    shared = stride * passes_joined.astype(np.int64)
+    for _ in range(stride - 1):
+        following = symbols.take(suffixes[1:] + shared[1:])
+        shared[1:] += (following == symbols.take(suffixes[:-1] + shared[1:])) & (following != TERMINATOR)
+    return Merged(symbols, suffixes, np.minimum(shared, depth))
+
+
+def _symbols_before(transforms: np.ndarray, longer: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the `count` symbols before its suffix as one number, and the row of the suffix that starts there.
+
+    Symbols that follow a terminator read as terminators.
+    """
+    before, rows = np.zeros_like(longer), np.arange(len(longer))
+    for distance in range(count):
+        symbol = transforms.take(rows)
+        before = (symbol.astype(np.int64) << 8 * distance | before) * (symbol != TERMINATOR)
+        rows = longer.take(rows)
+    return before, rows
 
 
 def _longer_suffixes(transforms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
