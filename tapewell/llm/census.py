@@ -7,21 +7,24 @@ sends packed answers back. The shard then derives its hashes a second time and l
 
 A hash that is everywhere costs its range a few bytes for each shard, so nothing gathers in one task.
 Hashes are shortened on the way: two may be taken for one, but one is never taken for two.
+
+Shards grow with the square root of the corpus, which keeps the packed rows full, until they are as large as a task
+should hold. Beyond some tens of gigabytes the rows thin out, at worst to one for each distinct hash of a shard.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewell.llm.arrays import owners_of, run_offsets
+from tapewell.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 from tapewell.llm.words import binary_values, flat_bytes
 
-SHARD_BYTES = 2 << 20
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2 << 20, 16 << 20
 SHARDS_PER_RANGE = 2
 
 
@@ -30,10 +33,12 @@ class Census:
     """The layout of one exchange: how many shards there are, and so how many ranges of hashes."""
 
     n_shards: int
+    shard_bytes: int
 
     @classmethod
-    def of(cls, text_bytes: int, shard_bytes: int) -> "Census":
-        return cls(max(1, ceil(text_bytes / shard_bytes)))
+    def of(cls, text_bytes: int, shard_bytes: int | None = None) -> "Census":
+        shard_bytes = shard_bytes or min(max(64 * isqrt(text_bytes), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+        return cls(max(1, ceil(text_bytes / shard_bytes)), shard_bytes)
 
     def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shortened hashes in rising order, and each hash's place among them."""
@@ -100,13 +105,16 @@ def _packed_answers(reports: pa.Table, decide: Callable) -> pa.Table:
     answers = np.empty_like(decided)
     answers[order] = decided
 
-    answered = np.flatnonzero(answers)
+    answered, n_keys = np.flatnonzero(answers), np.diff(offsets)
+    bitmap_offsets = offsets_of(-(-n_keys // 8))
+    bits = np.zeros(8 * bitmap_offsets[-1], bool)
+    bits[ranges(8 * bitmap_offsets[:-1], n_keys)[answered]] = True
     return pa.table(
         {
             "range": reports["range"],
             "shard": reports["shard"],
-            "n_keys": np.diff(offsets),
-            "is_answered": [np.packbits(part).tobytes() for part in np.split(answers != 0, offsets[1:-1])],
+            "n_keys": n_keys,
+            "is_answered": binary_values(np.packbits(bits), bitmap_offsets),
             "answers": binary_values(answers[answered], np.searchsorted(answered, offsets)),
         }
     )
@@ -114,9 +122,7 @@ def _packed_answers(reports: pa.Table, decide: Callable) -> pa.Table:
 
 def _unpacked_answers(packed: pa.Table) -> np.ndarray:
     data, offsets = flat_bytes(packed["is_answered"].combine_chunks())
-    bits = np.unpackbits(data).view(bool)
-    parts = [bits[8 * start :][:count] for start, count in zip(offsets, packed["n_keys"].to_numpy())]
-    is_answered = np.concatenate([bits[:0], *parts])
+    is_answered = np.unpackbits(data).view(bool)[ranges(8 * offsets[:-1], packed["n_keys"].to_numpy())]
     given = _numbers(packed["answers"], np.count_nonzero(is_answered))
     answers = np.zeros(len(is_answered), np.int64)
     answers[is_answered] = given

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewell.llm.arrays import distinct, offsets_of, owners_of, sums_between, window_hashes
-from tapewell.llm.census import SHARD_BYTES, Census
+from tapewell.llm.census import Census
 from tapewell.llm.frames import computed_once, valid_text
 from tapewell.llm.words import NOT_WHITE_SPACE, split_words
 from tapewell.operators.graphs import connected_components
@@ -38,7 +38,7 @@ def near_duplicate_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     docs_per_group: int = 8,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `n_shingles`, and the smallest id that links reach, `component_id`.
 

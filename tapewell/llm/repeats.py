@@ -19,6 +19,7 @@ Hashes only route. Whether two windows are equal is decided by the merge alone,
 
 from dataclasses import dataclass
 from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -39,13 +40,13 @@ from tapewell.llm.arrays import (
     starts_a_run,
     sums_between,
 )
-from tapewell.llm.census import SHARD_BYTES, Census
+from tapewell.llm.census import Census
 from tapewell.llm.frames import computed_once, valid_text, with_measures
 from tapewell.llm.words import binary_values, flat_bytes
 from tapewell.operators.relational import union_all
 from tapewell.sources.scratch import stage_and_measure
 
-BUCKETS_PER_SHARD = 2
+TEXT_PER_BUCKET = 1 << 20
 WINDOWS_PER_STRING = 512
 SYMBOLS_PER_SORT = 1 << 16
 WINDOWS_PER_SCAN = 1 << 14
@@ -59,7 +60,7 @@ _ORIGIN = np.dtype([("string", "i4"), ("doc_id", "i8"), ("text_hash", "i8"), ("s
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, docs_per_merge: int = 100, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_bytes: int = 50, docs_per_merge: int = 100, shard_bytes: int | None = None
 ) -> DataFrame:
     """Cut from each `text` every byte covered by `min_bytes` bytes that a smaller `doc_id` also holds.
 
@@ -181,8 +182,9 @@ class _Pass:
         _, firsts, part = np.unique(anchor << 32 | shards % n_parts, return_index=True, return_inverse=True)
         is_split = np.bincount(anchor[firsts])[anchor] > 1
         place = (scrambled(shards[firsts] << 16 | blocks[firsts]) >> np.uint64(32)).astype(np.int64)
+        n_buckets = self.census.n_shards * ceil(self.census.shard_bytes / TEXT_PER_BUCKET)
         routes = np.zeros(len(facts), np.uint32)
-        routes[shared] = (place[part] % (self.census.n_shards * BUCKETS_PER_SHARD) + 1) << 1 | is_split
+        routes[shared] = (place[part] % n_buckets + 1) << 1 | is_split
         return routes
 
     def transform(self, shard: pa.Table, routes: np.ndarray) -> pa.Table:
