@@ -6,15 +6,16 @@ Neither gives a broadcast hint for its sides: Spark broadcasts one only if its s
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewell.operators.relational import overall
-from tapewell.session import shuffle_partitions
-
 SAMPLE_EVERY = 64
+
+# Keys are counted in a fixed number of hash slots. A slot is hot if it fills more than one piece, and a piece has at
+# least the minimum number of rows and at least an even share of the table.
+KEY_SLOTS = 1 << 18
 MIN_ROWS_PER_PIECE = 20_000
-PIECES_PER_PARTITION = 64
+PIECES_PER_TABLE = 1 << 16
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,31 +45,35 @@ def salted_join(
     """
     if how != "inner" and (salt_right or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would keep the repeats of an unmatched row")
-    hot = hot_keys(left, keys).select("key_hash", F.col("pieces").alias("left"), F.lit(1).alias("right"))
+    hot = hot_keys(left, keys).select("slot", F.col("pieces").alias("left"), F.lit(1).alias("right"))
     if salt_right:
-        both = hot.union(hot_keys(right, keys).select("key_hash", F.lit(1), "pieces")).groupBy("key_hash")
+        both = hot.union(hot_keys(right, keys).select("slot", F.lit(1), "pieces")).groupBy("slot")
         # A key that is hot on both sides is cut on the side where it has more pieces.
         larger = F.max(F.struct(F.greatest("left", "right"), "left", "right")).alias("cut")
-        hot = both.agg(larger).select("key_hash", "cut.left", "cut.right")
-    hot = hot.select(F.col("key_hash").alias("_hot_key"), F.struct("left", "right").alias("_pieces"))
+        hot = both.agg(larger).select("slot", "cut.left", "cut.right")
+    hot = hot.select(F.col("slot").alias("_hot_key"), F.struct("left", "right").alias("_pieces"))
     left, right = _salted(left, keys, hot, "left", "right"), _salted(right, keys, hot, "right", "left")
     return splittable_join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `key_hash` of every key that fills several pieces, with its number of `pieces`.
+    """Every hash `slot` whose keys fill several pieces, with its number of `pieces`.
 
-    A piece is a fixed fraction of a shuffle partition, so there are at most `PIECES_PER_PARTITION` such keys
-    for each partition, however large the table. Stored rows are sampled by their place in their file, and
-    others are all counted; either way every evaluation gives the same answer.
+    However large the table, there are at most `KEY_SLOTS` counts, so they can be totalled in one task and
+    broadcast. Stored rows are sampled by their place in their file, and others are all counted; either way every
+    evaluation gives the same answer.
     """
     place = _place_in_file(rows)
     sampled = rows if place is None else rows.where(F.hash(place) % SAMPLE_EVERY == 0)
     size = F.count("*") * (1 if place is None else SAMPLE_EVERY)
-    sizes = sampled.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
-    even_share = overall(sizes, F.sum("size")) / (PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    sizes = sampled.groupBy(_slot(keys).alias("slot")).agg(size.alias("size"))
+    even_share = F.sum("size").over(Window.partitionBy()) / PIECES_PER_TABLE
     pieces = F.ceil(F.col("size") / F.greatest(even_share, F.lit(MIN_ROWS_PER_PIECE))).cast("int")
-    return sizes.select("key_hash", pieces.alias("pieces")).where("pieces > 1")
+    return sizes.select("slot", pieces.alias("pieces")).where("pieces > 1")
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, cut: str, repeated: str) -> DataFrame:
@@ -79,7 +84,7 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, cut: str, repe
     """
     place = _place_in_file(rows)
     rows = rows.withColumn("_salt", F.hash(F.spark_partition_id() if place is None else place))
-    rows = rows.drop(*hot.columns).join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    rows = rows.drop(*hot.columns).join(F.broadcast(hot), _slot(keys) == F.col("_hot_key"), "left")
     n_cuts, n_repeats = (F.coalesce(F.col("_pieces")[side], F.lit(1)) for side in (cut, repeated))
     own_piece = F.pmod("_salt", n_cuts)
     return rows.withColumn("_salt", F.explode(F.sequence(own_piece, own_piece + n_repeats - 1))).drop(*hot.columns)

@@ -12,12 +12,9 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from tapewell.functions.identifiers import STATE_FIPS
-from tapewell.operators.joins import MIN_ROWS_PER_PIECE, salted_join
+from tapewell.operators.joins import KEY_SLOTS, MIN_ROWS_PER_PIECE, PIECES_PER_TABLE, salted_join
 from tapewell.plans.districts import DISTRICT_TABLE, districts
 
-# A saved view cannot know the cluster that will read it, so it cuts its facts into a fixed number of pieces at most.
-MAX_PIECES = 1 << 16
-
 
 @dataclass(frozen=True)
 class View:
@@ -56,22 +53,22 @@ class RowLevelView(View):
 
     @property
     def sql(self) -> str:
+        slot = f"pmod(xxhash64(lease_id), {KEY_SLOTS})"
         leased = f"""(
             WITH fact AS ({self.facts}),
-            sizes AS (SELECT xxhash64(lease_id) AS lease_hash, count(*) AS size FROM fact GROUP BY ALL),
+            sizes AS (SELECT {slot} AS slot, count(*) AS size FROM fact GROUP BY ALL),
             cuts AS (
-                SELECT lease_hash,
-                       ceil(size / greatest((SELECT sum(size) FROM sizes) / {MAX_PIECES}, {MIN_ROWS_PER_PIECE})) AS n
+                SELECT slot, ceil(size / greatest(sum(size) OVER () / {PIECES_PER_TABLE}, {MIN_ROWS_PER_PIECE})) AS n
                 FROM sizes
             ),
             hot AS (SELECT * FROM cuts WHERE n > 1),
             cut AS (
                 SELECT /*+ BROADCAST(hot) */ fact.*, pmod(hash(monotonically_increasing_id()), nvl(n, 1)) AS salt
-                FROM fact LEFT JOIN hot ON xxhash64(lease_id) = lease_hash
+                FROM fact LEFT JOIN hot ON {slot} = slot
             ),
             repeated AS (
                 SELECT /*+ BROADCAST(hot) */ lease.*, explode(sequence(0L, nvl(n, 1) - 1)) AS salt
-                FROM ({self.leases}) AS lease LEFT JOIN hot ON xxhash64(lease_id) = lease_hash
+                FROM ({self.leases}) AS lease LEFT JOIN hot ON {slot} = slot
             )
             SELECT * EXCEPT (salt) FROM cut LEFT JOIN repeated USING (lease_id, salt)
         )"""
