@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 ITERATIONS = 50
-PSEUDO_COUNT = 0.1
 
 # Weaker correlations are left for the class to explain, or the class could not be told from the dependencies.
 MIN_CORRELATION = 0.5
@@ -44,7 +43,8 @@ class LabelModel:
         """The correlation between each two voters that the class does not explain."""
         rates = self.firing_rates
         covariance = np.tensordot(self.class_shares, self.joint[..., 1, 1] - rates[:, :, None] * rates[:, None], 1)
-        return covariance / np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
+        spread = np.sqrt(self.class_shares @ (rates * (1 - rates)))
+        return covariance / np.outer(spread, spread)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
@@ -60,14 +60,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     """Fit the model to patterns of `votes` that were seen `counts` times.
 
     `labels` holds a pattern's class where that is known, and NaN elsewhere. None need be known: the fit starts
-    from the guess that each voter who fires makes class 1 somewhat likelier.
+    from the guess that each voter who fires halves the chance of class 0.
     """
     is_known, said = ~np.isnan(labels), np.eye(2)[votes.astype(int)]
-    belief = np.where(is_known, labels, 1 - 0.75 ** votes.sum(axis=1))
+    belief = np.where(is_known, labels, 1 - 0.5 ** votes.sum(axis=1))
+    imagined = _imagined_votes(votes, counts)
     for _ in range(ITERATIONS):
         weights = np.stack([1 - belief, belief]) * counts
-        totals = weights.sum(axis=1) + 4 * PSEUDO_COUNT
-        joint = np.einsum("yp,pia,pjb->yijab", weights, said, said, optimize=True) + PSEUDO_COUNT
+        totals = weights.sum(axis=1) + 1
+        joint = np.einsum("yp,pia,pjb->yijab", weights, said, said, optimize=True) + imagined
         joint /= totals[:, None, None, None, None]
         model = LabelModel(totals / totals.sum(), joint, np.arange(votes.shape[1]))
         model = replace(model, parents=_strong_parents(abs(model.correlations)))
@@ -75,6 +76,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     return model
 
 
+def _imagined_votes(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The prior, as one text in each class: a silent one, and the average of those on which any voter fired."""
+    average = counts @ votes / max(counts @ votes.any(axis=1), 1)
+    rates = np.stack([np.zeros_like(average), average]).clip(0.01, 0.99)
+    said = np.stack([1 - rates, rates], axis=2)
+    return np.einsum("yia,yjb->yijab", said, said)
+
+
 def _strong_parents(strengths: np.ndarray) -> np.ndarray:
     """Each voter's parent in the maximum spanning tree, or the voter itself where that edge is weak."""
     parents = np.arange(len(strengths))
