@@ -1,10 +1,13 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +18,9 @@ from tapewell.llm.words import NOT_WHITE_SPACE, binary_values, flat_bytes, split
 
 TOKEN = np.dtype("<u4")
 WORDS_REMEMBERED = 1 << 19
-WORDS_PER_CALL = 256
+
+# The letters of Latin-1. Some others turn into a letter and a mark when normalised, and a mark joins punctuation.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def token_pieces(
@@ -30,17 +35,18 @@ def token_pieces(
 
     `tokenizer_file` is in the JSON format of the `tokenizers` library and is read where the application starts.
     `word_by_word` encodes each distinct word only once, which is several times faster. It gives the same ids
-    if the tokenizer splits at white space and drops it.
+    if the tokenizer lower-cases, drops white space, and takes each run of letters on its own.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, remembered = Tokenizer.from_str(definition.value), {}
+        tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        word_ids = lru_cache(WORDS_REMEMBERED)(partial(_word_ids, tokenizer))
         for batch in text_batches(arriving):
             texts = batch["text"]
-            ids, offsets = _encode_words(tokenizer, texts, remembered) if word_by_word else _encode(tokenizer, texts)
+            ids, offsets = _encode_words(word_ids, texts) if word_by_word else _encode(tokenizer, texts)
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
@@ -53,22 +59,33 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The same, put together from the ids of single words, which are kept in `remembered`."""
-    if len(remembered) > WORDS_REMEMBERED:
-        remembered.clear()
+def _encode_words(word_ids: Callable[[str], bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same, put together from the ids of single words.
+
+    Words of plain letters are first put in lower case and parted from their punctuation, so that fewer differ.
+    """
     words = split_words(texts, NOT_WHITE_SPACE)
-    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-    unknown = [word for word in spellings if word not in remembered]
-    for first in range(0, len(unknown), WORDS_PER_CALL):
-        some = unknown[first : first + WORDS_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        by_word = binary_values(np.array(encoded.ids, TOKEN), np.searchsorted(encoded.word_ids, range(len(some) + 1)))
-        remembered.update(zip(some, by_word.to_numpy(zero_copy_only=False)))
-    data, offsets = flat_bytes(pa.array([remembered[word] for word in spellings], pa.large_binary()).take(words.ids))
+    stems = pc.ascii_rtrim(words.vocabulary, ".,;:!?")
+    stems = pc.if_else(pc.match_substring_regex(stems, _PLAIN_LETTERS), pc.ascii_lower(stems), words.vocabulary)
+    (data, offsets), stem_lengths = flat_bytes(words.vocabulary), pc.binary_length(stems).to_numpy()
+    rest = np.diff(offsets) - stem_lengths
+    endings = binary_values(data[ranges(offsets[1:] - rest, rest)], offsets_of(rest)).cast(pa.string())
+
+    parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+    ids = pa.array(map(word_ids, parts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(parts.indices)
+    data, offsets = flat_bytes(pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"").take(words.ids))
     return data.view(TOKEN), offsets[words.offsets] // TOKEN.itemsize
 
 
+def _word_ids(tokenizer: Tokenizer, word: str) -> bytes:
+    """A word of a-z alone needs neither normalising nor splitting, which take most of the time."""
+    if word.isascii() and word.isalpha():
+        ids = [token.id for token in tokenizer.model.tokenize(word)]
+    else:
+        ids = tokenizer.encode(word, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> pa.RecordBatch:
     n_pieces = -(-doc_tokens // max_length)
     document, start = owners_of(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces) * max_length

@@ -44,12 +44,14 @@ def binary_values(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of `word_bytes` in each text."""
     data, offsets = flat_bytes(texts)
-    in_word = word_bytes[data]
+    raw, separators = data.tobytes(), bytes(np.flatnonzero(~word_bytes).tolist())
+    in_word = np.frombuffer(raw.translate(word_bytes.tobytes()), bool)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[offsets] = False
     starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
-    encoded = binary_values(data[in_word], offsets_of(lasts - starts + 1)).dictionary_encode()
+    joined = np.frombuffer(raw.translate(None, separators), np.uint8)
+    encoded = binary_values(joined, offsets_of(lasts - starts + 1)).dictionary_encode()
     return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -71,6 +72,14 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, name, word_by_word
     assert read_back == plain_pieces(rows, 500, tokenizer_file(name))
 
 
+def test_word_by_word_gives_the_same_ids_for_random_junk(spark):
+    chance = random.Random(0)
+    bits = [*"aAsStT'.,!?;: \n\t1-éÉßİΣ\u212a\u0301\u0338\xa0\x1c\x00漢\u1100\u1161", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = [(doc_id, "".join(chance.choices([*bits, *" " * 8], k=40))) for doc_id in range(2000)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(), 1, 999, word_by_word=True).drop("length")
+    assert Counter(rows_of(pieces)) == plain_pieces(rows, 999, tokenizer_file())
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(number, 0, number, length, b"\1\0\0\0" * length) for number, length in enumerate((3, 4))]
     placed = literal_table(spark, pieces, "sequence_id long, offset long, doc_id long, length long, token_ids binary")
