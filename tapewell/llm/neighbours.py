@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tapewell.llm.arrays import ranges
 
 # Distances lie on the unit sphere. A window reaches this many radii to either side of the query.
-FIRST_RADIUS = 0.25
 RADIUS_GROWTH = sqrt(2)
 HALF_WIDTH = 1.15
 QUERIES_AT_ONCE = 16
@@ -70,12 +69,16 @@ class CollisionIndex:
         self.scale = lengths.max()
         self.directions = np.random.default_rng(seed).standard_normal((n_projections, vectors.shape[1] + 1))
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (lengths / self.scale) ** 2)])
-        projections = self.directions @ lifted.T
+        self.centroid, projections = lifted.mean(axis=0), self.directions @ lifted.T
         order = np.argsort(projections, axis=1)
         self.sorted_projections = np.take_along_axis(projections, order, axis=1)
         self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
         np.put_along_axis(self.places, order, np.arange(len(vectors)), axis=1)
 
+    def first_radii(self, unit_queries: np.ndarray) -> np.ndarray:
+        """Half of each query's typical distance to the vectors, within which next to none collides by chance."""
+        return np.sqrt(np.maximum(2 - 2 * unit_queries @ self.centroid[:-1], 1e-6)) / 2
+
     def collisions(self, unit_queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of sorted arrays in which the query's window holds the vector."""
         centres, reach = self.directions[:, :-1] @ unit_queries.T, HALF_WIDTH * radii
@@ -112,34 +115,34 @@ class _Search:
         query_ids, vec_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if len(shard) and len(block):
             (vec_ids, vectors), (query_ids, queries) = _by_id(shard), _by_id(block)
-            is_own = query_ids[:, None] == vec_ids
-            scores, is_verified = self.verified_scores(vectors, queries, is_own)
-            query, vector = np.nonzero(is_verified & ~is_own & (scores >= self._kth_best(scores)[:, None]))
+            scores, is_best = self.search(vectors, queries, skipped=query_ids[:, None] == vec_ids)
+            query, vector = np.nonzero(is_best)
             counts = np.bincount(query)
             top = np.lexsort((-scores[query, vector], query))[ranges(counts.cumsum() - counts, counts.clip(0, self.k))]
             query_ids, vec_ids, best = query_ids[query[top]], vec_ids[vector[top]], scores[query[top], vector[top]]
         return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": best})
 
-    def verified_scores(self, vectors: np.ndarray, queries: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Widen each query's windows until its k-th best lies within their radius, or nothing is left to find."""
+    def search(self, vectors: np.ndarray, queries: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Widen each query's windows until its k-th best lies within their radius, or nothing is left to find.
+
+        The result is a matrix of scores, and one that marks the verified vectors that are no worse than the k-th.
+        """
         index, lengths = CollisionIndex(vectors, self.n_projections, self.seed), _lengths(queries)
         scores, is_verified = np.full(skipped.shape, -np.inf), skipped.copy()
-        searching, radii = np.arange(len(queries)), np.full(len(queries), FIRST_RADIUS)
+        units, searching = queries / lengths[:, None], np.arange(len(queries))
+        radii, kth_best = index.first_radii(units), np.full(len(queries), -np.inf)
         while len(searching):
-            is_frequent = index.collisions(queries[searching] / lengths[searching, None], radii) >= self.threshold
+            is_frequent = index.collisions(units[searching], radii) >= self.threshold
             for query, is_new in zip(searching, is_frequent & ~is_verified[searching]):
-                scores[query, is_new] = (vectors[is_new] * queries[query]).sum(axis=1)
-            is_verified[searching] |= is_frequent
+                new = np.flatnonzero(is_new)
+                scores[query, new], is_verified[query, new] = (vectors[new] * queries[query]).sum(axis=1), True
+                if len(known := scores[query, is_verified[query]]) >= self.k:
+                    kth_best[query] = np.partition(known, -self.k)[-self.k]
 
-            cosines = self._kth_best(scores[searching]) / lengths[searching] / index.scale
-            distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+            distances = np.sqrt(np.maximum(2 - 2 * (kth_best / lengths)[searching] / index.scale, 0))
             goes_on = ~(distances <= radii) & ~is_verified[searching].all(axis=1)
             searching, radii = searching[goes_on], np.fmin(radii * RADIUS_GROWTH, distances)[goes_on]
-        return scores, is_verified
-
-    def _kth_best(self, scores: np.ndarray) -> np.ndarray:
-        place = max(scores.shape[1] - self.k, 0)
-        return np.partition(scores, place, axis=1)[:, place]
+        return scores, is_verified & ~skipped & (scores >= kth_best[:, None])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
