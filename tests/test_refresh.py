@@ -48,11 +48,11 @@ def statuses(site: Site, run_id: str, only=resumable.STEP_NAMES) -> list[Status]
     return [outcome.status for outcome in refresh_data(site, run_id, only).values()]
 
 
-def test_full_refresh_takes_flat_files_to_the_views(site):
-    scratch = SharedPath(site.spark, site.spark.sparkContext.getCheckpointDir())
-    in_scratch = set(scratch.names_within())
+def test_full_refresh_takes_flat_files_to_the_views(site, monkeypatch):
+    scratch, make = [], SharedPath.make_temporary_folder
+    monkeypatch.setattr(SharedPath, "make_temporary_folder", lambda folder: scratch.append(folder) or make(folder))
     refreshed = full_refresh(site)
-    assert set(scratch.names_within()) == in_scratch
+    assert scratch and not any(folder.exists() for folder in scratch)
     assert tuple(refreshed.written) == FULL_REFRESH_OUTPUTS
     assert tables_in(site.exports) == {"oil_production", "lease_operators", "wells"}
     violations = site.warehouse.read("oil_production_violations_view")
