@@ -7,7 +7,7 @@ last return the columns they were given. Null texts go in the first stage, and a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewell.llm.frames import computed_once
+from tapewell.llm.frames import computed_once, make_room_for_python
 from tapewell.llm.language import UNDETERMINED, fit_language_model, identify_language
 from tapewell.llm.mixing import mix_sources
 from tapewell.llm.near_duplicates import near_duplicate_components
@@ -21,6 +21,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told. If none has a `lang` to learn from, those without letters."""
+    make_room_for_python(spark)
     model = fit_language_model(docs)
     if model.languages == (UNDETERMINED,):
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -30,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, once. Documents without an id all stay."""
+    make_room_for_python(spark)
     firsts = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id")
     kept = _wrapped(docs, "doc_id").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.select("document.*").union(docs.where(F.isnull("doc_id")))
@@ -37,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier document already holds, and drop the documents of which that leaves only white space."""
+    make_room_for_python(spark)
     cut = remove_repeats(_wrapped(docs, "doc_id", "text"))
     is_whole, text = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
@@ -46,11 +49,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch with the sources in their target shares. Copies keep their document's id."""
+    make_room_for_python(spark)
     return mix_sources(_wrapped(docs, "doc_id", "text", "source")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece of each document with its token ids and its place in a sequence."""
+    make_room_for_python(spark)
     return pack_pieces(production_pieces(docs), SEQUENCE_LENGTH)
 
 

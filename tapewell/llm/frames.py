@@ -71,6 +71,18 @@ def computed_once(spark: SparkSession, compute: Callable[[], DataFrame], label:
         return stage_result(spark, compute, label)
 
 
+def make_room_for_python(spark: SparkSession) -> None:
+    """Keep an executor's JVM from crowding out its Python workers in a long chain of jobs.
+
+    From now on the session hands text to Python in small batches. Each JVM is also asked to collect its garbage,
+    since it gives back the heap that earlier jobs grew only after that.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
+    n_cores = spark.sparkContext.defaultParallelism
+    collected = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(n_cores, numPartitions=n_cores).select(collected).write.save(format="noop", mode="overwrite")
+
+
 def with_position(rows: DataFrame, name: str, block: Column, *order: Column | str) -> DataFrame:
     """Number the rows from 0 without gaps, by an integer `block` and within it by `order`.
 
