@@ -62,7 +62,9 @@ def mix_sources(
     else:
         rated = salted_join(docs, rates, ["_source"])
     rated = rated.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    counted = rated.withColumn("_count", F.arrow_udf(_poisson_counts, "long")(_uniform(F.col("_draw")), "rate"))
+    # Passing the count through a generator keeps the filter on it from starting a second Python worker in each task.
+    count = F.arrow_udf(_poisson_counts, "long")(_uniform(F.col("_draw")), "rate")
+    counted = rated.withColumn("_count", F.explode(F.array(count)))
 
     # Copies are listed in two steps, so that a very high rate never builds one very long list.
     lists = F.sequence(F.lit(0), F.col("_count") - 1, F.lit(COPIES_PER_LIST))

@@ -53,6 +53,11 @@ def test_the_mix_depends_on_the_seed_and_on_nothing_about_the_run(docs, monkeypa
     assert mixed == rows_of(mix_sources(docs.repartition(5), epochs=5), "position", "doc_id", "copy")
 
 
+def test_a_task_needs_only_one_python_worker(docs):
+    plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("Range (")
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "rate", "copy", "position", "_source", "_count", "size")
     mixed = mix_sources(docs, exponent=1, epochs=12).drop("text").collect()
