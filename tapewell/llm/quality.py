@@ -73,11 +73,11 @@ def language_references(docs: DataFrame, n_common_words: int = 24, limits: Limit
     tallies = map_text_batches(texts, partial(_tally, limits=limits), schema).groupBy("lang", "kind", "item")
     tallies = tallies.agg(F.sum("n_texts").alias("n_texts"), F.sum("n").alias("n"))
 
-    # Spark cuts each task's rows to a limit of up to 1000 before it shuffles them. No class share is cut off.
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n_texts"), "item"))
-    leading = tallies.withColumn("rank", rank).where(F.col("rank") <= max(n_common_words, SHARE_STEPS + 1))
+    # Only words compete for places. Spark cuts each task's words to the limit before it shuffles them.
+    rivals = Window.partitionBy("lang", "kind", F.when(F.col("kind") != "word", F.col("item")))
+    ranked = tallies.withColumn("rank", F.row_number().over(rivals.orderBy(F.desc("n_texts"), "item")))
     found = defaultdict(lambda: defaultdict(list))
-    for row in sorted(leading.where((F.col("kind") != "word") | (F.col("rank") <= n_common_words)).collect()):
+    for row in sorted(ranked.where(F.col("rank") <= n_common_words).collect()):
         found[row.lang][row.kind].append(row)
     return [_reference(language, by_kind) for language, by_kind in found.items()]
 
