@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewell.llm.frames import map_text_batches, valid_text, with_measures
+from tapewell.llm.frames import computed_once, map_text_batches, valid_text, with_measures
 from tapewell.llm.label_model import LabelModel, fit_label_model
+from tapewell.llm.sketches import with_original, with_sketch
 from tapewell.llm.voters import STEM_LENGTHS, VOTERS, Lexicon, Terms, Voter, cast_votes
 from tapewell.sources.scratch import scratch_scope, stage
 
-# These bound the histogram of voting patterns and the classifier, which are gathered in one place.
+# This bounds the histogram of voting patterns, which is gathered in one place.
 MAX_VOTERS = 16
-MAX_TERMS = 4096
 
 # A term is telling if its G statistic, and the share of its uses that lie in toxic texts, reach these.
 MIN_EVIDENCE = 15
@@ -77,16 +77,20 @@ def fit_toxicity_model(
     Votes are counted over all documents. Lexicons and the classifier are fitted on a sample of at most
     `sample_size` distinct labelled texts and as many others, the same on every run. Null labels and labels of
     other documents are ignored. A text with conflicting labels counts as toxic, and a null text as empty.
+
+    Copies and near copies with the same label count once in the sample, and once for each pattern of votes that
+    they get, or a much copied text's ordinary words would pass for abuse. Every telling term of the sample is kept.
     """
     if not 0 < len(voters) <= MAX_VOTERS - 1 - len(STEM_LENGTHS):
         raise ValueError(f"there must be a voter, and with the learned lexicons at most {MAX_VOTERS}")
     texts = docs.select("doc_id", valid_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     lexicons = [voter for voter in voters if isinstance(voter, Lexicon)]
     with scratch_scope():
-        chosen = stage(_choose_sample(texts, labels, sample_size), "toxicity-choice")
+        groups = computed_once(docs.sparkSession, lambda: _group_copies(texts, labels), "toxicity-groups")
+        chosen = stage(_choose_sample(groups, sample_size), "toxicity-choice")
         sample = stage(texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).distinct(), "toxicity-sample")
         voters = [*voters, *_learned_lexicons(sample.where(F.isnotnull("toxic")))]
-        label_model = _fit_to_votes(texts.join(F.broadcast(chosen), ["doc_id", "text_hash"], "left"), voters)
+        label_model = _fit_to_votes(texts, groups, voters)
 
         def label(batch: pa.Array) -> dict[str, np.ndarray]:
             return {"posterior": label_model.posterior(cast_votes(Terms(batch), voters))}
@@ -108,11 +112,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_measures(docs, model.classifier.score, "score double", valid_text())
 
 
-def _choose_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """One document for each of the labelled, and of the unlabelled, texts with the lowest hashes."""
+def _group_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each `text_hash` one `doc_id`, its label, and the hash of the `original` that stands for its near copies.
+
+    Labels are kept apart, since a few added words can make a toxic text of a clean one.
+    """
     labels = labels.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") > 0).cast("double")).alias("toxic"))
-    labelled = texts.where(F.isnotnull("doc_id")).join(labels, "doc_id", "left").groupBy("text_hash")
-    each = labelled.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    labelled = with_sketch(texts.where(F.isnotnull("doc_id"))).join(labels, "doc_id", "left").groupBy("text_hash")
+    each = labelled.agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"), F.first("sketch").alias("sketch")
+    )
+    return with_original(stage(each, "toxicity-sketches"), "text_hash", within="toxic")
+
+
+def _choose_sample(groups: DataFrame, size: int) -> DataFrame:
+    """One document for each of the labelled, and of the unlabelled, originals with the lowest hashes."""
+    each = groups.where("text_hash = original").drop("original")
     known, unknown = (each.where(test("toxic")).orderBy("text_hash").limit(size) for test in (F.isnotnull, F.isnull))
     return known.union(unknown)
 
@@ -126,7 +141,7 @@ def _learned_lexicons(labelled: DataFrame) -> list[Lexicon]:
 
 
 def _telling_terms(sample: DataFrame, min_purity: float) -> list[str]:
-    """The terms most strongly tied to `toxic`, which may be a probability."""
+    """All terms that are strongly tied to `toxic`, which may be a probability."""
 
     def tally(batch: pa.RecordBatch) -> dict:
         terms = Terms(batch["text"])
@@ -144,18 +159,20 @@ def _telling_terms(sample: DataFrame, min_purity: float) -> list[str]:
     tallies = tallies.agg(*[F.round(F.sum(name), 6).alias(name) for name in ("uses", "toxic")])
     evidence = surprise(F.col("toxic"), base_rate) + surprise(F.col("uses") - F.col("toxic"), 1 - base_rate)
     telling = tallies.where((F.col("toxic") >= max(min_purity, base_rate) * F.col("uses")) & (evidence >= MIN_EVIDENCE))
-    found = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()
+    found = sorted(telling.collect())
 
     # A stem that is used no more often than some narrower term would only add innocent words to it.
     too_wide = {(f"{term[:n]}*", uses) for term, uses, _ in found for n in STEM_LENGTHS if term[n:] != "*"}
     return [term for term, uses, _ in found if (term, uses) not in too_wide]
 
 
-def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+def _fit_to_votes(texts: DataFrame, groups: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     bits = 1 << np.arange(len(voters))
     voted = with_measures(
         texts, lambda batch: {"votes": cast_votes(Terms(batch), voters) @ bits}, "votes long", F.col("text")
     )
+    voted = voted.select("text_hash", "votes").distinct().join(groups, "text_hash", "left")
+    voted = voted.select(F.coalesce("original", "text_hash"), "votes", "toxic").distinct()
     seen = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in seen.columns)
     return fit_label_model(patterns[:, None] & bits > 0, counts, labels)

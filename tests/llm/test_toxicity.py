@@ -7,7 +7,7 @@ from tapewell.llm import queries
 from tapewell.llm.label_model import fit_label_model
 from tapewell.llm.toxicity import fit_toxicity_model, score_toxicity
 from tapewell.operators.relational import literal_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns
 
 # The abusive texts here are made up for the tests, and so are the last two lists of words.
 KNOWN = ["idiot", "moron", "stupid", "pathetic", "loser"]
@@ -61,6 +61,29 @@ def test_a_few_labels_teach_an_unknown_vocabulary_and_odd_rows_do_no_harm(spark)
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(0, 400, 5))
 
 
+@pytest.mark.parametrize("copies_are_labelled", [True, False])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, copies_are_labelled):
+    rows = [(seed, laced(seed, FOREIGN) if seed % 5 == 0 else prose(seed)) for seed in range(400)]
+    long_text = f"{prose(1000, 20_000, 'de')} {laced(1000, KNOWN, 200)}"
+    copies = [(seed, edited(long_text, seed, 200)) for seed in range(1000, 1200)]
+    labels = [(seed, int(seed % 5 == 0)) for seed in range(200)]
+    labels += [(seed, 1) for seed, _ in copies if copies_are_labelled]
+    model = fit_toxicity_model(documents(spark, rows + copies), labels_of(spark, labels))
+    assert flagged(spark, model, [laced(500, FOREIGN), prose(501), prose(502, 2000, "de")]) == [True, False, False]
+    assert not set(model.classifier.terms) & set(long_text.split())
+    assert model.label_model.class_shares[1] == pytest.approx(0.2, abs=0.02)
+
+
+def test_every_telling_term_is_kept(spark):
+    # Each made-up word is used three times in each of two toxic texts, in another order.
+    words = [f"{number:04}word" for number in range(5000)]
+    rows = [(seed, " ".join(random.Random(seed).sample(words * 3, 3 * len(words)))) for seed in range(2)]
+    rows += [(seed, prose(seed)) for seed in range(2, 40)]
+    model = fit_toxicity_model(documents(spark, rows), labels_of(spark, [(seed, int(seed < 2)) for seed, _ in rows]))
+    assert set(words) <= set(model.classifier.terms)
+    assert set(words) == set(next(voter.terms for voter in model.voters if voter.name == "learned words"))
+
+
 def test_an_empty_table_gives_a_model_that_flags_nothing(spark):
     model = fit_toxicity_model(documents(spark, []), labels_of(spark, []))
     assert flagged(spark, model, []) == [] and flagged(spark, model, [prose(1), None]) == [False, False]
