@@ -4,10 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns they were given. Null texts go in the first stage, and an empty table stays empty.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewell.llm.frames import computed_once, make_room_for_python
+from tapewell.llm.frames import computed_once, make_room_for_python, valid_text
 from tapewell.llm.language import UNDETERMINED, fit_language_model, identify_language
 from tapewell.llm.mixing import mix_sources
 from tapewell.llm.near_duplicates import near_duplicate_components
@@ -17,16 +19,19 @@ from tapewell.llm.repeats import remove_repeats
 from tapewell.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
+LANGUAGE_FOLDS = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told. If none has a `lang` to learn from, those without letters."""
+    """Drop the documents whose language cannot be told by a model that has not seen their text.
+
+    A model knows every n-gram that it was fitted on, so each fold is judged by one fitted on all the others. Equal
+    texts share a fold. If the other folds have no `lang` to learn from, only documents without letters go.
+    """
     make_room_for_python(spark)
-    model = fit_language_model(docs)
-    if model.languages == (UNDETERMINED,):
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_language(_wrapped(docs, "text"), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    fold = F.pmod(F.xxhash64(valid_text()), F.lit(LANGUAGE_FOLDS))
+    kept = [_in_known_language(docs.where(fold == n), docs.where(fold != n)) for n in range(LANGUAGE_FOLDS)]
+    return reduce(DataFrame.union, kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,6 +85,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def _in_known_language(docs: DataFrame, training: DataFrame) -> DataFrame:
+    model = fit_language_model(training)
+    if model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(_wrapped(docs, "text"), model)
+    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole row out of its reach, so that no column is replaced."""
     return docs.select(*needed, F.struct("*").alias("document"))

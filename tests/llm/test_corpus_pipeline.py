@@ -16,6 +16,8 @@ PLANTED = [
     (44, PASSAGE),
     (45, "これは誰も知らない言葉で書かれた文章です", None),
 ]
+# This odd row claims to be English, but is a jumble of scripts.
+IN_NO_LANGUAGE = {1004}
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +25,15 @@ def results(spark):
     """The rows after each stage, which is stored and read again as in a real run."""
     docs = documents(spark, CLEAN + PLANTED + ODD_ROWS)
     docs, results = with_clashing_columns(docs, "document", "score", "kept_text", "position"), {}
-    columns = docs.dtypes
+    columns, odd = docs.dtypes, docs.where(docs.doc_id.isin(IN_NO_LANGUAGE))
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = stage(apply(spark, docs, ""), name)
         results[name] = docs.collect()
+        if name == "language_id":
+            # The later stages must cope with these texts too.
+            docs = docs.union(odd)
+            results["before_near_duplicates"] = docs.collect()
     return results
 
 
@@ -36,11 +42,24 @@ def ids(rows) -> Counter:
 
 
 def test_texts_without_a_known_language_go(results):
-    assert set(ids(CLEAN + PLANTED + ODD_ROWS) - ids(results["language_id"])) == {45, 1000, 1001, 1002, 1003}
+    dropped = ids(CLEAN + PLANTED + ODD_ROWS) - ids(results["language_id"])
+    assert set(dropped) == {45, 1000, 1001, 1002, 1003} | IN_NO_LANGUAGE
+
+
+def test_neither_a_label_nor_copies_make_an_unknown_script_known(spark):
+    # The two sentences and their labels are made up for the test.
+    unknown = [(doc_id, "これは誰も知らない言葉で書かれた文章です", "en") for doc_id in range(50, 58)]
+    unknown += [(58, "этот текст написан на незнакомом языке", "xx")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, CLEAN + unknown), "")
+    assert ids(kept.collect()) == ids(CLEAN)
+
+
+def test_a_text_with_no_other_to_learn_from_stays(spark):
+    assert ids(corpus_pipeline.keep_known_languages(spark, documents(spark, CLEAN[:1]), "").collect()) == {0: 1}
 
 
 def test_one_document_of_each_group_stays(results):
-    assert ids(results["language_id"]) - ids(results["near_duplicates"]) == {40: 1, 41: 1, 1007: 1}
+    assert ids(results["before_near_duplicates"]) - ids(results["near_duplicates"]) == {40: 1, 41: 1, 1007: 1}
 
 
 def test_only_the_first_copy_of_a_passage_stays(results):
