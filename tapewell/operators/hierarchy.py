@@ -13,6 +13,9 @@ from tapewell.formats.layout import SEGMENT_KEY, Segment, TapeFormat
 from tapewell.operators.records import has_key, whole_records
 from tapewell.operators.running import fill_forward
 
+# What a number or a short text takes in a row that is being sorted.
+BYTES_PER_COLUMN = 16
+
 
 def open_ordinal(segment: Segment) -> str:
     """The column in which `with_open_records` puts the ordinal of this segment's open record."""
@@ -31,6 +34,8 @@ def with_open_records(
     The added columns are null where no such record is open. `records` must hold all records of
     `parents` and of their ancestors; any others may be filtered out first, to shuffle less. The columns
     `within` tell separate tapes apart. Nothing earlier stays open at a record that `follows_gap`.
+
+    The records are counted at once, so that a longer tape gets more tasks rather than larger ones.
     """
     tracked = list(dict.fromkeys([*tape_format.ancestors_of_any(parents), *parents]))
     if not tracked:
@@ -42,7 +47,9 @@ def with_open_records(
         is_own = has_key([segment.key])
         marks[open_ordinal(segment)] = F.when(is_own, F.col("ordinal"))
         marks |= {field.name: F.when(is_own, field.read()) for field in segment.identity_fields}
-    latest = fill_forward(records.withColumns(marks), "ordinal", list(marks), within=within)
+    marked = records.withColumns(marks)
+    row_bytes = tape_format.record_length + BYTES_PER_COLUMN * len(marked.columns)
+    latest = fill_forward(marked, "ordinal", list(marks), within=within, row_bytes=row_bytes)
 
     # A segment's latest record is still open only if no gap or record of a higher segment has come since.
     still_open = {}

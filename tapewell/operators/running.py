@@ -11,6 +11,7 @@ unique, non-null integer. The input is read twice, so it must be deterministic.
 """
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tapewell.functions.sql_text import identifier
+from tapewell.session import partition_bytes
 
 # The bits of a position that each level takes. The top level is left with 16 of the 64, so no window
 # ever spans more than 2^17 rows and a seed, however many positions there are and however far apart.
 BLOCK_BITS = (14, 17, 17)
 BLOCK_BITS_FOR_INT = (16,)
 
+MIN_ROWS_PER_TASK = 4096
+
 
 class _Aggregate(NamedTuple):
     """How to combine a column's values: for a block's rows in any order, and along a sorted window."""
@@ -43,9 +47,15 @@ def fill_forward(
     include_current: bool = True,
     block_bits: Sequence[int] | None = None,
     within: Sequence[str] = (),
+    row_bytes: int | None = None,
 ) -> DataFrame:
-    """Replace each of `columns` by its last non-null value up to the current row."""
-    return _run(rows, position, columns, _LAST, include_current, block_bits or _levels(rows, position), within)
+    """Replace each of `columns` by its last non-null value up to the current row.
+
+    Spark sizes tasks by compressed bytes, so it gives one task far too many rows to sort if they compress well.
+    With `row_bytes`, a row's rough size in memory, the rows are counted now and tasks are sized by that instead.
+    """
+    n_tasks = _task_count(rows, row_bytes) if row_bytes else None
+    return _run(rows, position, columns, _LAST, include_current, block_bits or _levels(rows, position), within, n_tasks)
 
 
 def running_sum(
@@ -64,6 +74,13 @@ def _levels(rows: DataFrame, position: str) -> Sequence[int]:
     return BLOCK_BITS_FOR_INT if rows.schema[position].dataType == IntegerType() else BLOCK_BITS
 
 
+def _task_count(rows: DataFrame, row_bytes: int) -> int:
+    """Enough tasks to keep to the session's partition size and to use every core, if there are rows for so many."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    wanted = max(ceil(n_rows * row_bytes / partition_bytes(spark)), spark.sparkContext.defaultParallelism)
+    return min(wanted, n_rows // MIN_ROWS_PER_TASK + 1)
+
+
 def _run(
     rows: DataFrame,
     position: str,
@@ -72,6 +89,7 @@ def _run(
     include_current: bool,
     block_bits: Sequence[int],
     within: Sequence[str],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     order = identifier(position)
 
@@ -94,4 +112,6 @@ def _run(
     summaries = rows.groupBy(*within, block).agg(*of_block)
     seeds = _run(summaries, block, columns, aggregate, False, block_bits[1:], within)
     seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    if n_tasks:
+        seeded = seeded.repartition(n_tasks, *within, block)
     return along(seeded, *within, block).where(f"{order} IS NOT NULL").drop(block)

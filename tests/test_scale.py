@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from tapewell.formats import PRODUCTION, WELLS, production
 from tapewell.operators import joins
+from tapewell.operators.hierarchy import segment_tree
 from tapewell.operators.segments import decode_segment
 from tapewell.plans import analytics, views
 from tapewell.plans.districts import districts
 from tapewell.plans.lease_months import lease_months
+from tapewell.plans.tape_contents import minor_segments
 from tapewell.plans.tape_encoding import encode_tape
 from tapewell.queries import catalog
-from tapewell.session import overridden
+from tapewell.session import overridden, partition_bytes
 from tapewell.sources.scratch import LOCAL_SCRATCH_VARIABLE, scratch_folder, stage
 from tapewell.validation.checks import check
 from tapewell.validation.suites import SUITES
 from tests.compare import rows_of
-from tests.records import cycle, lease, report, table
+from tests.records import bore, cycle, lease, record, report, table
 
 ROWS = 60_000
 
@@ -192,6 +194,31 @@ def test_the_children_of_one_parent_are_decoded_in_many_tasks(cluster):
     assert sum(sizes) == 299_998 and max(sizes) < 0.2 * sum(sizes)
 
 
+def locations(tape, tape_format):
+    return decode_segment(tape, tape_format, tape_format.segment("13"))
+
+
+@pytest.mark.parametrize("decode, key", [(minor_segments, "06"), (segment_tree, "06"), (locations, "13")])
+def test_a_longer_tape_takes_more_tasks_and_not_larger_ones_however_well_it_compresses(spark, decode, key):
+    task_bytes = 16 << 20
+    as_on_busy_cores = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    data = F.when(F.col("id") == 0, F.lit(bore("00300007"))).otherwise(F.lit(record(WELLS, key)))
+    for children in (250_000, 1_000_000):
+        one_well = spark.range(children + 1).select(F.col("id").alias("ordinal"), data.alias("record"))
+        with overridden(spark, as_on_busy_cores):
+            sizes = rows_per_task(decode(one_well, WELLS).where("ordinal > 0 AND api_number = '00300007'").select())
+        assert sum(sizes) == children and max(sizes) * WELLS.record_length < 3 * task_bytes
+
+
+@pytest.mark.parametrize("size, expected", [("5000", 5000), ("5000b", 5000), ("16k", 16 << 10), ("64MB", 64 << 20)])
+def test_the_partition_size_may_be_set_in_any_unit(spark, size, expected):
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size}):
+        assert partition_bytes(spark) == expected
+
+
 def test_equal_records_are_sorted_in_many_tasks(cluster):
     sizes = rows_per_task(encode_tape(WELLS, {"wells_root": many(cluster, "wells_root")}))
     assert sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
