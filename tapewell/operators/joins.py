profile_duplicates: count both kinds of repeat in one shuffle

Symptom: profile_duplicates wrote and read 153 MB of shuffle for 41 MB of input.
Evidence: Each table was shuffled by whole row (114 MB in all) and then again by key (39 MB), and neither step merged many rows.
Fix: Shuffle once by key and rank the rows within each key. Hot keys are found in the fixed hash slots and keep the two-step count, so that none fills a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 300 s, shuffle 1.77 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1764 -> 1090 s, shuffle 10.57 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 3.74 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 462 -> 492 s, shuffle 1.76 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -72,6 +72,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.select("slot", pieces.alias("pieces")).where("pieces > 1")
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the slots of `hot_keys`, and those within. A key's rows stay together, also if it is null."""
+    hot = F.broadcast(hot_keys(rows, keys).select(F.col("slot").alias("_hot_key")))
+    is_hot = _slot(keys) == F.col("_hot_key")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 

@@ -1,13 +1,14 @@
-"""Profiles that fit any table. Each scans it once."""
+"""Profiles that fit any table. All but `duplicates` scan it once."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tapewell.functions.sql_text import identifier, literal
 from tapewell.functions.text import BLANK, anchored
+from tapewell.operators.joins import split_off_hot_keys
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -26,14 +27,14 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The number of rows, of those that repeat an earlier key, and of those that repeat a whole row."""
-    distinct_rows = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    keys = distinct_rows.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
-    return keys.agg(
-        F.sum("_rows").alias("row_count"),
-        F.sum(F.col("_rows") - 1).alias("repeated_keys"),
-        F.sum(F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
-    ).fillna(0)
+    """The number of rows, of those that repeat an earlier key, and of those that repeat a whole row.
+
+    Equal rows have equal keys, so one shuffle by key shows both kinds of repeat. A hot key would fill one task
+    that way, so those are found first and counted apart. The rows must therefore be the same on every read.
+    """
+    ordinary, hot = split_off_hot_keys(rows, key)
+    repeats = _repeats_by_row(ordinary, key).unionByName(_repeats_by_key(hot, key))
+    return repeats.agg(*[F.sum(name).alias(name) for name in repeats.columns]).fillna(0)
 
 
 def flag_counts(rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
@@ -50,6 +51,28 @@ def field_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.unpivot([], list(columns), "field_name", "field_value")
 
 
+def _repeats_by_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each row adds to the counts. Equal rows share a rank, which is the place of the first of them."""
+    within_key = Window.partitionBy(*key).orderBy(*rows.columns)
+    place, rank = F.row_number().over(within_key), F.rank().over(within_key)
+    return rows.select(
+        F.lit(1).alias("row_count"),
+        (place > 1).cast("int").alias("repeated_keys"),
+        (place > rank).cast("int").alias("repeated_rows"),
+    )
+
+
+def _repeats_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each key adds to the counts. This takes two shuffles, but neither gathers a key's rows in one task."""
+    distinct_rows = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    keys = distinct_rows.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
+    return keys.select(
+        F.col("_rows").alias("row_count"),
+        (F.col("_rows") - 1).alias("repeated_keys"),
+        (F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
+    )
+
+
 def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """One row for each struct of aggregates, also if the table is empty."""
     return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))

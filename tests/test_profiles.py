@@ -1,5 +1,8 @@
 """Each profile against rows worked out by hand."""
 
+import pytest
+
+from tapewell.operators import joins
 from tapewell.plans import profiles
 from tests.compare import rows_of
 from tests.records import table_of
@@ -16,6 +19,22 @@ def test_missing_values_and_repeats(spark):
     assert rows_of(profiles.duplicates_by_table(tables)) == [("p5_organizations", 4, 2, 1)]
 
 
+@pytest.mark.parametrize("rows_per_piece", [100, 3, 1], ids=["no hot key", "one hot key", "every repeated key hot"])
+def test_repeats_equate_nulls_zeros_and_nans_but_not_case_or_padding(spark, monkeypatch, rows_per_piece):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", rows_per_piece)
+    nan = float("nan")
+    rows = [
+        *[(None, None, 1.0), (None, 1.0, None), (None, None, 1.0)],
+        *[("a", 0.0, 1.0), ("a", -0.0, 2.0), ("a", -0.0, 1.0), ("a", nan, 1.0), ("a", nan, 1.0)],
+        *[("A", 0.0, 1.0), ("a ", 0.0, 1.0), ("", None, 1.0)],
+    ]
+    tables = {
+        "wells_new_location": table_of(spark, "wells_new_location", "api_number latitude longitude", *rows),
+        "wells_root": table_of(spark, "wells_root", "api_number"),
+    }
+    assert rows_of(profiles.duplicates_by_table(tables)) == [("wells_new_location", 11, 6, 3), ("wells_root", 0, 0, 0)]
+
+
 def test_districts_are_counted_for_oil_completions_only(spark):
     counts = profiles.code_counts(
         table_of(spark, "production_report", "posting_year", ("2024",), ("2024",)),

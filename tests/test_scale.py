@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapewell.formats import PRODUCTION, WELLS, production
 from tapewell.operators import joins
 from tapewell.operators.hierarchy import segment_tree
+from tapewell.operators.profiling import duplicates
 from tapewell.operators.segments import decode_segment
 from tapewell.plans import analytics, views
 from tapewell.plans.districts import districts
@@ -59,6 +60,20 @@ def rows_per_task(frame) -> list[int]:
     return list(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts())
 
 
+def shuffled(frame, metric: str) -> list[int]:
+    """Run the frame, and give a metric of each shuffle in the plan that ran."""
+    frame.toArrow()
+    nodes, values = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            values.append(node.longMetric(metric).value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return values
+
+
 DISTINCT, A_THIRD_EQUAL, NOISE = "string(id)", "string(if(id % 3 = 0, 0, id))", "md5(string(id))"
 
 
@@ -170,6 +185,20 @@ def test_joins_that_salting_would_change_are_refused(spark):
         joins.splittable_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_counting_repeats_shuffles_each_row_once(cluster):
+    roots = stage(many(cluster, "wells_root", api_number=DISTINCT), "roots")
+    assert ROWS <= sum(shuffled(duplicates(roots, ["api_number"]), "shuffleRecordsWritten")) < 1.1 * ROWS
+
+
+@pytest.mark.parametrize("key", [A_THIRD_EQUAL, f"nullif({A_THIRD_EQUAL}, '0')"])
+@pytest.mark.parametrize("depth, repeated_rows", [(DISTINCT, 0), ("string(NULL)", ROWS // 3 - 1)])
+def test_the_repeats_of_a_hot_key_are_counted_apart_from_the_other_rows(cluster, key, depth, repeated_rows):
+    roots = stage(many(cluster, "wells_root", api_number=key, total_depth=depth), "roots")
+    counts = duplicates(roots, ["api_number"])
+    assert max(shuffled(counts, "shuffleRecordsWritten")) == ROWS - ROWS // 3
+    assert rows_of(counts) == [(ROWS, ROWS // 3 - 1, repeated_rows)]
+
+
 def test_a_repeated_lease_month_is_summed_and_checked_without_forming_pairs(spark):
     copies = 300_000
     reports = many(spark, "production_report", copies, oil_production_bbl="2L")
