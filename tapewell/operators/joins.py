@@ -18,16 +18,23 @@ MIN_ROWS_PER_PIECE = 20_000
 PIECES_PER_TABLE = 1 << 16
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", salt: str | None = None
+) -> DataFrame:
     """A join whose hot keys adaptive execution can split. It suits sides whose rows are distinct.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
     relies on its partitioning. Joining to a table that was just deduplicated on the join key breaks
     the first condition, and grouping on that key afterwards breaks the second. Adding the keys' hash
     as a further key gives the join a shuffle of its own, which restores both.
+
+    The hash adds eight bytes that do not compress to every shuffled row. If both sides have a `salt`
+    column, that serves as the further key instead, and is dropped likewise.
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError("the keys must have the same types on both sides, or equal keys would hash differently")
+    if salt:
+        return left.join(right, [*keys, salt], how).drop(salt)
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
@@ -53,7 +60,7 @@ def salted_join(
         hot = both.agg(larger).select("slot", "cut.left", "cut.right")
     hot = hot.select(F.col("slot").alias("_hot_key"), F.struct("left", "right").alias("_pieces"))
     left, right = _salted(left, keys, hot, "left", "right"), _salted(right, keys, hot, "right", "left")
-    return splittable_join(left, right, [*keys, "_salt"], how).drop("_salt")
+    return splittable_join(left, right, keys, how, salt="_salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

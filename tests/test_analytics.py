@@ -118,6 +118,24 @@ def test_violations_come_worst_first_and_survive_missing_or_repeated_lookups(spa
     ]
 
 
+def test_the_wells_view_keeps_repeats_and_unmatched_leases_and_never_matches_null_keys(spark, wells):
+    built = wells(
+        roots=[{"api_number": number} for number in ("A", "A", "B", "", None)],
+        completions=[
+            {"api_number": "A"},
+            {"api_number": "B", "lease_nbr": None},
+            {"api_number": "", "lease_nbr": ""},
+            {"api_number": None},
+        ],
+    )
+    view = views.WELL_DETAILS.over(wells=built, lease_operators=table(spark, "lease_operators", {}, {"lease_id": None}))
+    assert rows_of(view, "api_number", "lease_id", "organization_name") == [
+        ("", "08-000000", None),
+        *[("A", "08-000042", "EXAMPLE OIL")] * 2,
+        ("B", None, None),
+    ]
+
+
 def test_map_positions_are_plain_decimals(spark):
     points = {(31.0, -101.25): "31,-101.25", (0.5, -0.0): "0.5,0", (1e-7, -100.0): "0.0000001,-100", (2.0, None): None}
     placed = table(spark, "wells", *[{"latitude": latitude, "longitude": longitude} for latitude, longitude in points])

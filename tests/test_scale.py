@@ -178,6 +178,21 @@ def test_salting_changes_no_result(cluster, how):
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
+def test_salting_adds_few_bytes_to_the_shuffle_of_ordinary_keys(cluster):
+    roots = stage(many(cluster, "wells_root", api_number=DISTINCT), "roots")
+    completions = many(cluster, "wells_completion", api_number=DISTINCT)
+    plain, salted = roots.join(completions, "api_number"), joins.salted_join(roots, completions, ["api_number"])
+    assert sum(shuffled(salted, "shuffleBytesWritten")) < 1.3 * sum(shuffled(plain, "shuffleBytesWritten"))
+
+
+def test_spark_can_split_a_salted_join_to_a_side_grouped_by_its_key(cluster):
+    # One key has too few rows to be salted, but most of the bytes.
+    wide = {"api_number": "string(if(id < 900, 0, id))", "total_depth": f"if(id < 900, sha2({NOISE}, 512), '')"}
+    completed = many(cluster, "wells_completion", 6000, api_number=DISTINCT).groupBy("api_number").count()
+    joined = joins.salted_join(many(cluster, "wells_root", 6000, **wide), completed, ["api_number"])
+    assert joined.toArrow().num_rows == 6000 and "skew=true" in plan_of(joined)
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError):
         joins.salted_join(spark.range(1), spark.range(1), ["id"], "left", salt_right=True)
