@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,10 +17,18 @@ def lowest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
     """One row per key with its lowest combination of `values`, compared in order with nulls last.
 
     This is an aggregate, so each task reduces its share of a hot key to one row before the shuffle.
+    The first value has a minimum of its own, so a query that uses no other neither reads nor shuffles the rest.
     """
-    ordering = [part for name in values for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    lowest = rows.groupBy(*keys).agg(F.min(F.struct(ordering)).alias("_lowest"))
-    return lowest.select(*keys, *[f"_lowest.{name}" for name in values])
+    first, *rest = values
+    combination, has_null = F.struct(*values), reduce(or_, map(F.isnull, values))
+    minima = rows.groupBy(*keys).agg(
+        F.min(first).alias(first),
+        # Null flags widen the rows that tasks sort, so only combinations with a null carry them.
+        F.min(F.when(~has_null, combination)).alias("_complete"),
+        F.min(F.when(has_null, _nulls_last(combination, values))).alias("_incomplete"),
+    )
+    lowest = minima.withColumn("_lowest", F.least(_nulls_last(F.col("_complete"), values), "_incomplete"))
+    return lowest.select(*keys, first, *[f"_lowest.{name}" for name in rest])
 
 
 def merge_group() -> Column:
@@ -56,3 +65,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _nulls_last(struct: Column, fields: Sequence[str]) -> Column:
+    """The struct with a flag before each field, which sorts a null after every value."""
+    pairs = [(F.isnull(struct[name]).alias(f"_no_{name}"), struct[name].alias(name)) for name in fields]
+    return F.struct([part for pair in pairs for part in pair])

@@ -301,6 +301,12 @@ def test_scans_read_only_what_a_query_needs(spark, data_root):
     assert set(schemas) == {f"api_number:string{more}" for more in ("", ",oil_code:string", ",total_depth:string")}
 
 
+def test_the_totals_by_lease_read_counties_but_no_coordinates(spark, data_root):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(catalog()["view_total_by_lease"](spark, str(data_root / "sf0.001")))
+    assert "loc_county" in plan and not re.search("latitude|longitude", plan)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "trial").startswith(shared)
